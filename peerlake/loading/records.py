@@ -1,0 +1,137 @@
+"""From raw text to typed values.
+
+The lines of all tables go through one plan and one scan. Fields of the same kind and position
+share a column there, and ``field_values`` says where a table finds its own.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
+
+from peerlake.functions.csv_text import parse_field, parse_value, split_fields
+from peerlake.functions.sql import quoted, switch, with_computed
+from peerlake.schema import STORED_TABLES, Field, Kind, TableSpec, stored_table
+
+ALL_TABLES = tuple(STORED_TABLES.values())
+
+IS_DATA = "line_no <> 1"
+
+
+def by_table(specs: Collection[TableSpec], expression: Callable[[TableSpec], str]) -> str:
+    """The ``expression`` of whichever table a line belongs to."""
+    return switch("table_name", {spec.name: expression(spec) for spec in specs})
+
+
+def is_file_of(specs: Collection[TableSpec]) -> str:
+    """Whether a line is from the file of one of the tables."""
+    return f"file_name IN ({', '.join(quoted(spec.file_name) for spec in specs)})"
+
+
+def split_lines(lines: DataFrame, specs: Collection[TableSpec], sep: str) -> DataFrame:
+    """The lines of the tables' files with ``table_name`` and ``fields``, null if ill-formed."""
+    own_lines = lines.where(is_file_of(specs)).selectExpr(
+        "* EXCEPT (file_name)", "substring_index(file_name, '.', 1) AS table_name"
+    )
+    width = by_table(specs, lambda spec: str(len(spec.fields)))
+    return with_computed(own_lines, pieces=split_fields("line_text", sep)).selectExpr(
+        "* EXCEPT (pieces)", f"if(size(pieces) = {width}, pieces, NULL) AS fields"
+    )
+
+
+def raw_field(position: int) -> str:
+    """The text at a position of a split line."""
+    return f"get(fields, {position})"
+
+
+def field_values(spec: TableSpec) -> dict[str, str]:
+    """For each column of a table, its value in a row of ``parse_lines``."""
+    return {
+        field.name: parse_field(raw_field(position), field)
+        if field.kind is Kind.TEXT
+        else f"{field.kind}_{position}"
+        for position, field in enumerate(spec.fields)
+    }
+
+
+def parse_lines(lines: DataFrame, specs: Collection[TableSpec], sep: str) -> DataFrame:
+    """``split_lines`` with typed values, and ``readable`` if every field fits its type."""
+    users = defaultdict(list)
+    for spec in specs:
+        for position, field in enumerate(spec.fields):
+            if field.kind is not Kind.TEXT:
+                users[field.kind, position].append(quoted(spec.name))
+
+    typed, fits = {}, ["fields IS NOT NULL"]
+    for (kind, position), tables in users.items():
+        applies, text = f"table_name IN ({', '.join(tables)})", raw_field(position)
+        typed[f"{kind}_{position}"] = f"if({applies}, {parse_value(text, kind)}, NULL)"
+        fits.append(f"({kind}_{position} IS NOT NULL OR {text} IS NULL OR NOT {applies})")
+    split = split_lines(lines, specs, sep)
+    parsed = with_computed(split, **typed) if typed else split
+    return parsed.selectExpr("*", f"{' AND '.join(fits)} AS readable")
+
+
+def table_rows(parsed: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
+    """The parsed lines of one table under its own column names, followed by ``extra`` columns."""
+    columns = (f"{value} AS {name}" for name, value in field_values(spec).items())
+    return parsed.where(f"table_name = {quoted(spec.name)}").selectExpr(*columns, *extra)
+
+
+def conform_records(lines: DataFrame, sep: str = ";") -> DataFrame:
+    """Each field of each well-formed line as a text, number or date, and whether it fits."""
+
+    def declared(spec: TableSpec) -> str:
+        described = (
+            f"struct('{field.name}' AS column_name, '{field.kind}' AS kind, "
+            f"{quoted(field.null_word) if field.null_word else 'string(NULL)'} AS null_word)"
+            for field in spec.fields
+        )
+        return f"array({', '.join(described)})"
+
+    def value_if(*kinds: Kind) -> str:
+        return switch("kind", {kind: parse_value("raw", kind) for kind in kinds})
+
+    return (
+        split_lines(lines.where(IS_DATA), ALL_TABLES, sep)
+        .selectExpr("line_id", "fields", f"{by_table(ALL_TABLES, declared)} AS declared")
+        .selectExpr("line_id", "inline(arrays_zip(fields, declared)) AS (text, field)")
+        .selectExpr("line_id", "field.*", "nullif(text, field.null_word) AS raw")
+        .selectExpr(
+            "line_id",
+            "column_name",
+            "raw",
+            f"{value_if(Kind.TEXT)} AS text_value",
+            f"{value_if(Kind.INT, Kind.BIGINT, Kind.TIME)} AS number_value",
+            f"{value_if(Kind.DATE)} AS date_value",
+        )
+        .selectExpr(
+            "* EXCEPT (raw)",
+            "raw IS NULL OR text_value IS NOT NULL OR number_value IS NOT NULL"
+            " OR date_value IS NOT NULL AS fits",
+        )
+    )
+
+
+def conform(raw: DataFrame, table: str) -> DataFrame:
+    """Coerce text columns to a table's types. A value that does not fit fails the job.
+
+    A column that ``raw`` lacks takes its default, so events without any state are Starts. A null
+    in a column that is there stays null.
+    """
+    present = raw.columns
+
+    def conformed(field: Field) -> str:
+        if field.name not in present:
+            if not field.nullable:
+                raise ValueError(f"{table} needs a column {field.name}")
+            default = quoted(field.default) if field.default else "NULL"
+            return f"CAST({default} AS {field.spark_type})"
+        value = parse_field(field.name, field)
+        if field.kind is Kind.TEXT:
+            return value
+        complaint = f"'{table}.{field.name} is no {field.kind}: ' || {field.name}"
+        return f"if({field.name} IS NULL, NULL, coalesce({value}, raise_error({complaint})))"
+
+    fields = stored_table(table).fields
+    return raw.selectExpr(*(f"{conformed(field)} AS {field.name}" for field in fields))

@@ -1,0 +1,80 @@
+"""Small file operations on whatever file system a path names.
+
+PySpark has no API for these, so this module alone talks to Hadoop's ``FileSystem``. It handles
+folder names and marker files, never table data.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a file system that the cluster shares."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._new_path(self.path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._new_path(self._root, name)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob; none if the folder is missing."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return sorted(status.getPath().getName() for status in found)
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob, without bringing the others over from the JVM."""
+        found = self._fs.globStatus(self._child(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. It must not exist yet."""
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry without ever replacing another."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+
+class TemporaryFolder(Folder):
+    """A newly made, uniquely named folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/peerlake-scratch-{uuid4().hex}")
+        self._handed_out: set[str] = set()
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        path = f"{self.path}/{uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def release(self, path: str) -> None:
+        """Remove early what was written to a path from ``new_path``. Other paths are refused."""
+        self._handed_out.remove(path)
+        self._fs.delete(self._new_path(path), True)

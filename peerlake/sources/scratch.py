@@ -1,0 +1,98 @@
+"""Intermediate tables in the folder that the cluster names in ``spark.checkpoint.dir``.
+
+Lineage is cut by writing Parquet there. Such a table survives the loss of any executor, and its
+size is known, so Spark plans the next join on a measurement instead of an estimate.
+"""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from peerlake.functions.sql import exprs
+from peerlake.sources.files import TemporaryFolder
+
+_tables_in_scope: ContextVar[list["WorkingTable"]] = ContextVar("tables_in_scope")
+
+
+@cache
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return tempfile.mkdtemp(prefix="peerlake-")
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+
+
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new, lasting folder for the output of a job whose caller named none."""
+    return f"{shared_folder(spark)}/peerlake-{label}-{uuid4().hex}"
+
+
+@cache
+def _scratch(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+def write_measured(rows: DataFrame, path: str, *measures: str) -> dict[str, Any]:
+    """Write ``rows`` to a new Parquet folder and take aggregate ``measures`` in the same pass."""
+    if not measures:
+        rows.write.parquet(path)
+        return {}
+    observation = Observation()
+    rows.observe(observation, *exprs(*measures)).write.parquet(path)
+    return observation.get
+
+
+class WorkingTable:
+    """An intermediate table that a loop may rewrite. Only its latest version stays on disk."""
+
+    rows: DataFrame
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path: str | None = None
+        _tables_in_scope.get([]).append(self)
+
+    def write(self, rows: DataFrame, *measures: str) -> dict[str, Any]:
+        """Make ``rows``, which may be computed from the current version, the next version."""
+        path = _scratch(self._spark).new_path()
+        measured = write_measured(rows, path, *measures)
+        self.release()
+        self._path = path
+        self.rows = self._spark.read.schema(rows.schema).parquet(path)
+        return measured
+
+    def release(self) -> None:
+        """Free the space of the current version, which nothing may read afterwards."""
+        if self._path:
+            _scratch(self._spark).release(self._path)
+            self._path = None
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them without their lineage."""
+    table = WorkingTable(rows.sparkSession)
+    table.write(rows)
+    return table.rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the intermediate tables of a block at its end instead of the application's."""
+    tables: list[WorkingTable] = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in tables:
+            table.release()
