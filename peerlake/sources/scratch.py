@@ -59,12 +59,13 @@ class WorkingTable:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._folder = _scratch(spark)
         self._path: str | None = None
         _tables_in_scope.get([]).append(self)
 
     def write(self, rows: DataFrame, *measures: str) -> dict[str, Any]:
         """Make ``rows``, which may be computed from the current version, the next version."""
-        path = _scratch(self._spark).new_path()
+        path = self._folder.new_path()
         measured = write_measured(rows, path, *measures)
         self.release()
         self._path = path
@@ -74,7 +75,7 @@ class WorkingTable:
     def release(self) -> None:
         """Free the space of the current version, which nothing may read afterwards."""
         if self._path:
-            _scratch(self._spark).release(self._path)
+            self._folder.release(self._path)
             self._path = None
 
 

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from peerlake.operators.combine import union_all
 from peerlake.operators.concurrent import run_concurrently
@@ -63,12 +64,15 @@ class Snapshot(Tables):
         written = {name: _Layout(**layout) for name, layout in manifest["tables"].items()}
         self._layouts = _EMPTY_STORED_TABLES | written
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._layouts
+    def has_rows(self, name: str) -> bool:
+        """Whether the table exists and rows were ever written to it."""
+        return name in self._layouts and bool(self._layouts[name].parts)
 
     def not_in(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose key is not in a table; all of them if there is no such table yet."""
-        return rows.join(self[name].select(*key), list(key), "left_anti") if name in self else rows
+        if not self.has_rows(name):
+            return rows
+        return rows.join(self[name].select(*key), list(key), "left_anti")
 
     def _scan(self, columns: dict[str, str], folders: Iterable[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -104,6 +108,11 @@ class Transaction(Snapshot):
         super().__init__(spark, root, manifest)
         self._writes: dict[str, Callable[[], _Layout]] = {}
 
+    def create(self, name: str, schema: str) -> None:
+        """Declare a table that stays empty until it is written to, unless it exists."""
+        columns = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
+        self._layouts.setdefault(name, _Layout(columns))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
         layout = self._layouts.get(name) or _Layout(dict(rows.dtypes))

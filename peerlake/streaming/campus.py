@@ -29,7 +29,8 @@ def stream_daily_attendance(sink: Sink, swipes: DataFrame) -> StreamingQuery:
     def apply(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(DAILY_ATTENDANCE, changed, ["peer", "visit_date"])
 
-    return sink.start(DAILY_ATTENDANCE, fold_swipes(swipes), apply)
+    schema = "peer string, visit_date date, entries bigint, exits bigint, breaks bigint"
+    return sink.start(fold_swipes(swipes), apply, DAILY_ATTENDANCE, schema)
 
 
 def stream_campus_presence(sink: Sink, swipes: DataFrame) -> StreamingQuery:
@@ -45,7 +46,8 @@ def stream_campus_presence(sink: Sink, swipes: DataFrame) -> StreamingQuery:
             "peer", "last.visit_date AS last_date", "last.time_s AS last_time_s", "last.inside"
         )
     )
-    return sink.start(CAMPUS_PRESENCE, register, apply)
+    schema = "peer string, last_date date, last_time_s int, inside boolean"
+    return sink.start(register, apply, CAMPUS_PRESENCE, schema)
 
 
 def stream_campus_traffic(sink: Sink, swipes: DataFrame) -> StreamingQuery:
@@ -59,13 +61,14 @@ def stream_campus_traffic(sink: Sink, swipes: DataFrame) -> StreamingQuery:
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         arrived = Arrivals(transaction.spark, batch.distinct(), "visit_date")
         new = arrived.rows
-        if COUNTED_SWIPES in transaction:
+        if transaction.has_rows(COUNTED_SWIPES):
             counted = arrived.nearby(transaction[COUNTED_SWIPES], "visit_date")
             new = new.join(counted, _SWIPE, "left_anti")
         transaction.append(COUNTED_SWIPES, new)
         add_to(transaction, CAMPUS_TRAFFIC, _window_counts(new), _WINDOW)
 
-    return sink.start(CAMPUS_TRAFFIC, swipes.select(*_SWIPE), apply)
+    schema = "window_date date, window_start_s int, entries bigint, exits bigint"
+    return sink.start(swipes.select(*_SWIPE), apply, CAMPUS_TRAFFIC, schema)
 
 
 def _window_counts(swipes: DataFrame) -> DataFrame:

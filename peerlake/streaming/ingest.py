@@ -19,6 +19,12 @@ NEW_CHECKS = "new_checks"
 
 _CHECKS = STORED_TABLES["checks"]
 
+# Where a check came from, which decides a later contest for its id.
+_ORIGIN = (
+    "line_id bigint, delivery_id bigint, table_name string, line_no bigint, line_text string, "
+    "wave bigint"
+)
+
 
 def stream_csv_ingest(sink: Sink, tables: Tables, landing: Landing, sep: str = ";") -> StreamingQuery:
     """Keep in ``new_checks`` the valid lines of all ``checks.csv`` files, one for each id.
@@ -47,12 +53,13 @@ def stream_csv_ingest(sink: Sink, tables: Tables, landing: Landing, sep: str = "
         transaction.upsert(NEW_CHECKS, winners, ["id"])
         transaction.append(QUARANTINE, refused.select(*LINE, "line_text", "reason"))
 
-    return sink.start(NEW_CHECKS, landing.watch(_CHECKS.file_name, **FILE_SOURCE_OPTIONS), apply)
+    files = landing.watch(_CHECKS.file_name, **FILE_SOURCE_OPTIONS)
+    return sink.start(files, apply, NEW_CHECKS, f"{_CHECKS.ddl}, {_ORIGIN}")
 
 
 def _earliest_lines(transaction: Transaction, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The winners and losers among ``valid`` lines and the earlier winners of the same ids."""
-    if NEW_CHECKS in transaction:
+    if transaction.has_rows(NEW_CHECKS):
         holders = transaction[NEW_CHECKS].join(valid.select("id").distinct(), "id", "left_semi")
         valid = valid.unionByName(holders)
     earliest = valid.groupBy("id").agg(F.expr("min(struct(wave, line_id)) AS earliest"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.analytics.reviewing import fold_reviews
-from peerlake.changes.awards import admit_awards
+from peerlake.changes.awards import REJECTED_AWARDS, admit_awards
 from peerlake.changes.points import PAIR, point_moves
 from peerlake.changes.reviews import (
     REVIEW_KEY,
@@ -20,6 +20,7 @@ from peerlake.functions.events import IS_START
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join
 from peerlake.reports.outcomes import fold_logs, keyed_checks
+from peerlake.schema import SCHEMAS
 from peerlake.sources.scratch import materialize
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Transaction
@@ -42,7 +43,8 @@ def stream_point_transfers(sink: Sink, tables: Tables, p2p: DataFrame) -> Stream
         points = moves.groupBy(*PAIR).agg(F.expr("count(*) AS points_amount"))
         add_to(transaction, POINT_TOTALS, points, PAIR)
 
-    return sink.start(POINT_TOTALS, p2p.where(IS_START), apply)
+    schema = "checking_peer string, checked_peer string, points_amount bigint"
+    return sink.start(p2p.where(IS_START), apply, POINT_TOTALS, schema)
 
 
 def stream_validate_xp(sink: Sink, tables: Tables, awards: DataFrame) -> StreamingQuery:
@@ -58,7 +60,7 @@ def stream_validate_xp(sink: Sink, tables: Tables, awards: DataFrame) -> Streami
         )
         admit_awards(transaction, concerned, arrived.rows)
 
-    return sink.start("xp", awards, apply)
+    return sink.start(awards, apply, REJECTED_AWARDS, f"{SCHEMAS['xp']}, reject_reason string")
 
 
 def _with_checks(tables: Tables, changed: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def stream_check_outcomes(
         transaction.upsert(CHECK_OUTCOMES, outcomes, ["check_id"])
 
     outcomes = fold_logs(p2p, autograder).select("check_id", "outcome")
-    return sink.start(CHECK_OUTCOMES, outcomes, apply)
+    schema = "check_id bigint, peer string, task string, outcome string"
+    return sink.start(outcomes, apply, CHECK_OUTCOMES, schema)
 
 
 def stream_overdue_reviews(
@@ -96,7 +99,10 @@ def stream_overdue_reviews(
         listed = begun.select("check_id", "check_date", *review)
         transaction.upsert(OVERDUE_REVIEWS, listed, ["check_id"], keep=overdue)
 
-    return sink.start(OVERDUE_REVIEWS, fold_reviews(p2p).select("check_id", *review), apply)
+    schema = (
+        "check_id bigint, check_date date, checking_peer string, start_time_s int, duration_s int"
+    )
+    return sink.start(fold_reviews(p2p).select("check_id", *review), apply, OVERDUE_REVIEWS, schema)
 
 
 def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> StreamingQuery:
@@ -110,11 +116,11 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
         arrived = Arrivals(transaction.spark, calls_of_stage(batch, "p2p"), "seq")
         unseen = arrived.rows
         for name in (VALID_CALLS, DROPPED_CALLS):
-            if name in transaction:
+            if transaction.has_rows(name):
                 unseen = unseen.join(arrived.nearby(transaction[name], "seq"), "seq", "left_anti")
         screened = materialize(screen_review_calls(tables, unseen))
         history = valid = screened.where("valid").select("seq", *REVIEW_KEY, "state")
-        if VALID_CALLS in transaction:
+        if transaction.has_rows(VALID_CALLS):
             touched = valid.select(*REVIEW_KEY).distinct()
             earlier = lookup_join(transaction[VALID_CALLS], touched, REVIEW_KEY, "left_semi")
             history = materialize(valid.unionByName(earlier))
@@ -122,7 +128,11 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
         transaction.append(DROPPED_CALLS, screened.where("NOT valid").drop("valid"))
         transaction.upsert(REVIEW_STATES, _review_states(history), REVIEW_KEY)
 
-    return sink.start(REVIEW_STATES, calls, apply)
+    schema = (
+        "checked_peer string, task string, checking_peer string, "
+        "opened bigint, closed bigint, rejected bigint, open_seq bigint"
+    )
+    return sink.start(calls, apply, REVIEW_STATES, schema)
 
 
 def _review_states(valid_calls: DataFrame) -> DataFrame:

@@ -35,17 +35,25 @@ class Sink:
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
 
     def start(
-        self, name: str, stream: DataFrame, apply: Callable[[Transaction, DataFrame], None]
+        self,
+        stream: DataFrame,
+        apply: Callable[[Transaction, DataFrame], None],
+        name: str,
+        schema: str,
     ) -> StreamingQuery:
-        """Start, or resume, the stream called ``name`` and ``apply`` each batch in one commit.
+        """Start, or resume, the stream that keeps the table ``name``, one commit per batch.
 
         The commit records the batch's number, so a batch that Spark repeats after a stop has no
-        second effect.
+        second effect. The table can be read, empty, before the first batch.
         """
         mark = f"stream/{name}"
+        if mark not in self.warehouse.snapshot().marks:
+            with self.warehouse.transaction() as opening:
+                opening.create(name, schema)
+                opening.marks[mark] = -1
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= self.warehouse.snapshot().marks.get(mark, -1):
+            if batch_id <= self.warehouse.snapshot().marks[mark]:
                 # Spark rebuilds its own state only for a batch that is read to the end.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -81,7 +89,7 @@ class Arrivals:
 
 def add_to(transaction: Transaction, name: str, amounts: DataFrame, key: Sequence[str]) -> None:
     """Upsert ``amounts``, one row per key, added to what the table holds for those keys."""
-    if name in transaction:
+    if transaction.has_rows(name):
         amounts = materialize(amounts)
         held = transaction[name].join(amounts, list(key), "left_semi")
         sums = (f"sum({column}) AS {column}" for column in amounts.columns if column not in key)
