@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.analytics import campus, peers, reviewing, study
-from peerlake.sources.tables import read_tables
+from peerlake.sources.folders import read_tables
 
 
 def peer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

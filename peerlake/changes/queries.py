@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlake import defaults
 from peerlake.changes import awards, calls, points, reviews
 from peerlake.operators import numbering
-from peerlake.sources.tables import read_tables
+from peerlake.sources.folders import read_tables
 from peerlake.sources.warehouse import Warehouse, open_warehouse
 
 _REVIEW_TABLES = ("peers", "tasks", "checks", "p2p", "transferred_points")

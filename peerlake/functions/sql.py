@@ -23,10 +23,11 @@ def switch(subject: str, branches: Mapping[str, str]) -> str:
 
 
 def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add large or costly expressions as columns that are computed once per row.
 
-    Catalyst copies a projected expression into every filter that mentions it. It cannot do that
-    with the output of a generator, so the columns come out of a one-row ``inline``.
+    Catalyst copies a projected expression into every filter that mentions it, which it cannot do
+    with the output of a generator. The lambda keeps the expressions out of the stage's generated
+    method, which would otherwise grow too long for the JVM to compile and run many times slower.
     """
     members = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({members})))")
+    return rows.selectExpr("*", f"inline(transform(array(0), once -> struct({members})))")

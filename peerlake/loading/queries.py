@@ -5,37 +5,17 @@ of the stored tables. Both lie in ``work_dir``, by default a new folder in the c
 one. Naming the same folder again resumes a run.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.loading import backup, loaders, records
-from peerlake.operators.concurrent import run_concurrently
-from peerlake.schema import STORED_TABLES, stored_table
-from peerlake.sources.landing import unpack_lines
+from peerlake.loading.archive import prepare_load
+from peerlake.schema import stored_table
+from peerlake.sources.folders import read_tables
 from peerlake.sources.scratch import output_folder
-from peerlake.sources.tables import Tables, read_tables
 from peerlake.sources.warehouse import Warehouse
 
 
-def prepare_load(
-    tables: Tables,
-    lines: DataFrame,
-    work_dir: str | None,
-    table_names: Collection[str] = tuple(STORED_TABLES),
-) -> tuple[Warehouse, str]:
-    """A warehouse with a copy of the named tables, and the landing folder that holds ``lines``."""
-    spark = lines.sparkSession
-    work_dir = work_dir or output_folder(spark, "load")
-    warehouse, landing = Warehouse(spark, f"{work_dir}/warehouse"), f"{work_dir}/landing"
-    run_concurrently(
-        spark,
-        [lambda: warehouse.copy_from(tables, table_names), lambda: unpack_lines(lines, landing)],
-    )
-    return warehouse, landing
-
-
 def load_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load each delivery whole or not at all, and report on every file."""
     tables = read_tables(spark, data_dir)

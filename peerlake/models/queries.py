@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlake import defaults
 from peerlake.models import campus, checks, dropout, matchmaking
 from peerlake.models.learning import Evaluated
-from peerlake.sources.tables import read_tables
+from peerlake.sources.folders import read_tables
 
 logger = logging.getLogger(__name__)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.network import circles, standing
-from peerlake.sources.tables import read_tables
+from peerlake.sources.folders import read_tables
 
 
 def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.loading.queries import prepare_load
+from peerlake.loading.archive import prepare_load
 from peerlake.plans import publishing
 from peerlake.plans.nightly import NightlyRefresh
+from peerlake.sources.folders import read_tables
 from peerlake.sources.scratch import output_folder
-from peerlake.sources.tables import read_tables
 
 
 def publish_reports(

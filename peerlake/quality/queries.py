@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.quality import constraints, model_rules
-from peerlake.sources.tables import read_tables
+from peerlake.sources.folders import read_tables
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

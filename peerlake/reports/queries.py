@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.reports import attendance, outcomes, points, progress, recommendations
-from peerlake.sources.tables import read_tables
+from peerlake.sources.folders import read_tables
 
 
 def check_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.sketches import estimates
-from peerlake.sources.tables import read_tables
+from peerlake.sources.folders import read_tables
 
 
 def approx_active_peers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from peerlake import defaults
 from peerlake.changes.awards import screened_awards
 from peerlake.schema import STORED_TABLES
+from peerlake.sources.folders import read_tables
 from peerlake.sources.landing import Landing, unpack_lines
-from peerlake.sources.tables import read_tables
 from peerlake.sources.warehouse import Snapshot, open_warehouse
 from peerlake.streaming import campus, ingest, reviews
 from peerlake.streaming.runner import Sink, stream_table

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.schema import CATALOG_FILES, SCHEMAS, STORED_TABLES, Field, Kind
@@ -13,13 +14,21 @@ from peerlake.schema import CATALOG_FILES, SCHEMAS, STORED_TABLES, Field, Kind
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "date": pa.date32()}
 
 
+def _arrow_table(ddl: str, rows: list[tuple]) -> pa.Table:
+    columns = [column.split() for column in ddl.split(", ")]
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
+    """Rows as a DataFrame. Going through Arrow spares starting Python workers."""
+    return spark.createDataFrame(_arrow_table(ddl, rows))
+
+
 def write_file(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows as one Parquet file with a table's declared schema."""
-    columns = [column.split() for column in SCHEMAS[table].split(", ")]
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -162,7 +171,7 @@ class AwkwardSchool:
         checks = self.rows(300, names, titles, days)
         last_check = max(checks)[0]
         check_ids = [check[0] for check in checks] + list(range(last_check + 1, last_check + 30))
-        ledger = self.rows(150, names, others, [1, 2, 3, None, MAX_INT])
+        ledger = self.rows(150, names, others, [2, 1, 4, 3, None, MAX_INT])
         tips = self.rows(80, names, [*others, None])
         return {
             "peers": [(name, self.pick(days)) for name in [*_NAMES, "two\nlines", 'cr\r\n"lf']],
