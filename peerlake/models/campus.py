@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _SETTLED_WITHIN_S = 1.0
 _PATTERN_WEEKS = 26
 _LEVEL_WEEKS = 4
 
+# A week this many times as busy as usual, say from a stuck badge reader, teaches no pattern.
+_FREAK_FACTOR = 2
+
 
 def attendance_segments(tables: Tables, segments: int = 3) -> DataFrame:
     """Peers clustered by their mean time of arrival and departure, from early to late.
@@ -70,7 +74,7 @@ def _nearest(centres: Sequence[Centre]) -> str:
 def forecast_campus_entries(tables: Tables, start: date, days: int = 14) -> Evaluated:
     """The entries to expect in each hour of the ``days`` from ``start``, beside the actual ones.
 
-    A forecast is the recent weekly total times the long-run share of that weekday and hour. That
+    A forecast is the median recent week times the long-run share of that weekday and hour. That
     averages away the noise that repeating the last week would copy.
     """
     first_day = F.lit(start)
@@ -85,15 +89,10 @@ def forecast_campus_entries(tables: Tables, start: date, days: int = 14) -> Eval
         .count()
         .toDF("day", "hour_of_day", "entries")
     )
-    past = hourly.where("day < 0")
-    (growth,) = past.selectExpr(
-        f"sum(if(day >= -{7 * _LEVEL_WEEKS}, entries, 0)) / sum(entries)"
-        f" / least({_LEVEL_WEEKS}, ceil(-min(day) / 7))"
-    ).first()
+    past = hourly.where("day < 0").selectExpr("*", "floor(day / 7) AS week")
     pattern = past.groupBy(F.expr("pmod(day, 7) AS weekday"), "hour_of_day").agg(
         *exprs(
-            f"sum(entries) * {growth or 0}D AS forecast",
-            "sum(if(day >= -7, entries, 0)) AS last_week",
+            f"{_expected_entries(past)} AS forecast", "sum(if(week = -1, entries, 0)) AS last_week"
         )
     )
     hours = (
@@ -112,3 +111,15 @@ def forecast_campus_entries(tables: Tables, start: date, days: int = 14) -> Eval
         "visit_date", "hour_of_day", "entries AS actual_entries", "forecast"
     )
     return Evaluated(predictions, errors.first().asDict())
+
+
+def _expected_entries(past: DataFrame) -> str:
+    """The forecast as an aggregate over past hours. One total per week is collected."""
+    totals = dict(past.groupBy("week").sum("entries").collect())
+    if not totals:
+        return "0D"
+    level = median(totals.get(week, 0) for week in range(max(min(totals), -_LEVEL_WEEKS), 0))
+    limit = _FREAK_FACTOR * median(totals.values())
+    ordinary = {week: entries for week, entries in totals.items() if entries <= limit}
+    weeks = ", ".join(map(str, ordinary))
+    return f"sum(if(week IN ({weeks}), entries, 0)) * {level / sum(ordinary.values())}D"

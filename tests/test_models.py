@@ -148,9 +148,10 @@ def test_the_forecast_beats_repeating_the_last_week(medium, medium_dir):
     assert own < 0.8 * repeating
 
 
-def test_a_steady_week_is_forecast_exactly_whatever_comes_later(tables_of):
+@pytest.mark.parametrize("freak_day", [START, START - timedelta(9)])
+def test_a_steady_week_is_forecast_exactly_despite_a_freak_day(tables_of, freak_day):
     swipes = [("a", START - timedelta(7 * weeks), clock(9, 59), 1) for weeks in (1, 2, 3)] * 2
-    swipes += [("a", START, clock(5), 1)] * 40
+    swipes += [("a", freak_day, clock(5), 1)] * 40
     predictions, _ = forecast_campus_entries(tables_of(time_tracking=numbered(swipes)), START)
     assert sorted(rows_of(predictions.where("forecast > 0"))) == [
         (START + timedelta(days), 9, 0, pytest.approx(2)) for days in (0, 7)
