@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.curriculum import BLOCK, PREREQUISITE
+from peerlake.functions.numbers import then_by_id
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join
 from peerlake.operators.hierarchy import ancestors
@@ -38,6 +39,7 @@ def task_blocks(tables: Tables) -> DataFrame:
 
 def task_difficulty(tables: Tables) -> DataFrame:
     """How often each task is tried, passed, failed and passed at the first try."""
+    taken = then_by_id("unix_date(check_date)", "check_id")
     per_peer = (
         check_outcomes(tables)
         .groupBy("task", "peer")
@@ -46,7 +48,7 @@ def task_difficulty(tables: Tables) -> DataFrame:
                 "count(*) AS attempts",
                 "count_if(outcome = 'success') AS successes",
                 "count_if(outcome = 'failure') AS failures",
-                "min_by(outcome = 'success', struct(check_date, check_id)) AS passed_first",
+                f"min_by(outcome = 'success', {taken}) AS passed_first",
             )
         )
     )

@@ -62,11 +62,14 @@ def parse_value(text: str, kind: Kind) -> str:
     return f"if({text} RLIKE {quoted(_INTEGER)}, try_cast({text} AS {kind}), NULL)"
 
 
+def without_null_word(text: str, field: Field) -> str:
+    """``text``, or null where it is the word that stands for null in ``field``."""
+    return f"nullif({text}, {quoted(field.null_word)})" if field.null_word else text
+
+
 def parse_field(text: str, field: Field) -> str:
     """``text`` as the stored value of ``field``, or null if it does not fit."""
-    if field.null_word:
-        text = f"nullif({text}, {quoted(field.null_word)})"
-    return f"CAST({parse_value(text, field.kind)} AS {field.spark_type})"
+    return f"CAST({parse_value(without_null_word(text, field), field.kind)} AS {field.spark_type})"
 
 
 def format_field(field: Field) -> str:

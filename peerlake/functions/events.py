@@ -10,9 +10,6 @@ IS_VERDICT = "state IN ('Success', 'Failure')"
 IS_ENTRY = f"state = {ENTRY}"
 IS_EXIT = f"state = {EXIT}"
 
-# Orders a day's swipes by time, then id. Unlike a struct, one number fits a hash aggregation.
-SWIPE_ORDER = f"time_s * {2**64}BD + id"
-
 
 def elapsed(start: str, end: str) -> str:
     """Seconds between two times of day; an earlier ``end`` falls after midnight."""

@@ -8,3 +8,11 @@ def percent(part: str, whole: str) -> str:
     """
     thousandths = f"(200000L * abs({part}) + ({whole})) div nullif(2L * ({whole}), 0)"
     return f"(if(({part}) < 0, -1, 1) * ({thousandths}) / 1000D)"
+
+
+def then_by_id(first: str, row_id: str) -> str:
+    """One number that orders rows by the int ``first`` and then by a 64-bit id.
+
+    A struct orders them too, but would turn a hash aggregation into a sort.
+    """
+    return f"({first} * {2**64}BD + {row_id})"

@@ -5,11 +5,11 @@ share a column there, and ``field_values`` says where a table finds its own.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from peerlake.functions.csv_text import parse_field, parse_value, split_fields
+from peerlake.functions.csv_text import parse_field, parse_value, split_fields, without_null_word
 from peerlake.functions.sql import quoted, switch, with_computed
 from peerlake.schema import STORED_TABLES, Field, Kind, TableSpec, stored_table
 
@@ -44,38 +44,43 @@ def raw_field(position: int) -> str:
     return f"get(fields, {position})"
 
 
+def is_line_of(names: Iterable[str]) -> str:
+    """Whether a split line belongs to one of the named tables."""
+    return f"table_name IN ({', '.join(map(quoted, names))})"
+
+
 def field_values(spec: TableSpec) -> dict[str, str]:
     """For each column of a table, its value in a row of ``parse_lines``."""
     return {
-        field.name: parse_field(raw_field(position), field)
-        if field.kind is Kind.TEXT
-        else f"{field.kind}_{position}"
+        field.name: without_null_word(f"{field.kind}_{position}", field)
         for position, field in enumerate(spec.fields)
     }
 
 
 def parse_lines(lines: DataFrame, specs: Collection[TableSpec], sep: str) -> DataFrame:
-    """``split_lines`` with typed values, and ``readable`` if every field fits its type."""
+    """``split_lines`` with typed values for its fields, and ``readable`` if all of them fit."""
     users = defaultdict(list)
     for spec in specs:
         for position, field in enumerate(spec.fields):
-            if field.kind is not Kind.TEXT:
-                users[field.kind, position].append(quoted(spec.name))
+            users[field.kind, position].append(spec.name)
 
-    typed, fits = {}, ["fields IS NOT NULL"]
+    texts, typed, fits = [], {}, ["fields IS NOT NULL"]
     for (kind, position), tables in users.items():
-        applies, text = f"table_name IN ({', '.join(tables)})", raw_field(position)
-        typed[f"{kind}_{position}"] = f"if({applies}, {parse_value(text, kind)}, NULL)"
-        fits.append(f"({kind}_{position} IS NOT NULL OR {text} IS NULL OR NOT {applies})")
+        name, applies, text = f"{kind}_{position}", is_line_of(tables), raw_field(position)
+        if kind is Kind.TEXT:
+            texts.append(f"if({applies}, {text}, NULL) AS {name}")
+        else:
+            typed[name] = f"if({applies}, {parse_value(text, kind)}, NULL)"
+            fits.append(f"({name} IS NOT NULL OR {text} IS NULL OR NOT {applies})")
     split = split_lines(lines, specs, sep)
     parsed = with_computed(split, **typed) if typed else split
-    return parsed.selectExpr("*", f"{' AND '.join(fits)} AS readable")
+    return parsed.selectExpr("* EXCEPT (fields)", *texts, f"{' AND '.join(fits)} AS readable")
 
 
 def table_rows(parsed: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     """The parsed lines of one table under its own column names, followed by ``extra`` columns."""
     columns = (f"{value} AS {name}" for name, value in field_values(spec).items())
-    return parsed.where(f"table_name = {quoted(spec.name)}").selectExpr(*columns, *extra)
+    return parsed.where(is_line_of([spec.name])).selectExpr(*columns, *extra)
 
 
 def conform_records(lines: DataFrame, sep: str = ";") -> DataFrame:

@@ -25,6 +25,9 @@ from peerlake.sources.tables import Tables
 # Readers merge at most this many upserts; the next one folds them together.
 MAX_CHANGE_SETS = 8
 
+# Readers list at most this many appends; the next one absorbs the smaller half of them.
+MAX_PARTS = 64
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -153,7 +156,12 @@ class Transaction(Snapshot):
         return {folder: count} if count else {}
 
     def _add_part(self, name: str, layout: _Layout, rows: DataFrame) -> _Layout:
-        return replace(layout, parts=layout.parts | self._write(name, layout.columns, rows))
+        kept = layout.parts
+        if len(kept) >= MAX_PARTS:
+            small = sorted(kept, key=kept.get)[: len(kept) // 2]
+            rows = self._scan(layout.columns, small).unionByName(rows.select(*layout.columns))
+            kept = {folder: count for folder, count in kept.items() if folder not in small}
+        return replace(layout, parts=kept | self._write(name, layout.columns, rows))
 
     def _add_changes(self, name: str, layout: _Layout, changes: DataFrame) -> _Layout:
         """Write only the changes. The table is rewritten once they have outgrown it."""

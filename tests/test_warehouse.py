@@ -65,6 +65,16 @@ def test_upserts_and_removals_survive_folding_and_rewriting(spark, warehouse, mo
         assert sorted(rows_of(warehouse.snapshot()["pairs"])) == sorted(expected.items())
 
 
+def test_many_small_appends_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 4)
+    for key in range(7):
+        with warehouse.transaction() as transaction:
+            transaction.append("pairs", frame(spark, PAIRS, [(key, 0)]))
+    pairs = warehouse.snapshot()["pairs"]
+    assert sorted(rows_of(pairs)) == [(key, 0) for key in range(7)]
+    assert len({Path(file).parent for file in pairs.inputFiles()}) <= 4
+
+
 def test_a_removed_key_can_be_appended_again(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append("pairs", frame(spark, PAIRS, [(1, 1), (2, 2)]))
