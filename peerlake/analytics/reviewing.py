@@ -80,7 +80,10 @@ def friend_review_bias(tables: Tables) -> DataFrame:
         .join(keyed_checks(tables), "check_id")
         .where("judged_by <> peer")
         .selectExpr(
-            "task", "passed", "least(peer, judged_by) AS peer1", "greatest(peer, judged_by) AS peer2"
+            "task",
+            "passed",
+            "least(peer, judged_by) AS peer1",
+            "greatest(peer, judged_by) AS peer2",
         )
     )
     friendships = friend_pairs(tables).selectExpr("*", "true AS friends")

@@ -9,8 +9,8 @@ SELECT nickname AS peer,
        coalesce((SELECT b.points_change FROM {{points_balance}} b WHERE b.peer = nickname), 0)
            AS points_change,
        (SELECT count(*) FROM {{mutual_friends}} f WHERE f.peer = nickname) AS friend_count,
-       (SELECT count(DISTINCT visit_date) FROM time_tracking t WHERE t.peer = nickname AND state = 1)
-           AS days_on_campus,
+       (SELECT count(DISTINCT visit_date) FROM time_tracking t
+        WHERE t.peer = nickname AND state = 1) AS days_on_campus,
        (SELECT max(visit_date) FROM time_tracking t WHERE t.peer = nickname AND state = 1)
            AS last_visit
 FROM peers

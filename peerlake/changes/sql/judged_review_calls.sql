@@ -1,6 +1,7 @@
 -- The valid peer-review calls. Each key's calls are stepped through one at a time.
 WITH RECURSIVE valid AS (
-    SELECT *, row_number() OVER (PARTITION BY checked_peer, task, checking_peer ORDER BY seq) AS turn
+    SELECT *,
+           row_number() OVER (PARTITION BY checked_peer, task, checking_peer ORDER BY seq) AS turn
     FROM (SELECT DISTINCT * FROM review_calls)
     WHERE stage = 'p2p' AND checked_peer <> checking_peer AND time_s BETWEEN 0 AND 86399
       AND state IN ('Start', 'Success', 'Failure') AND task IN (SELECT title FROM tasks)
@@ -28,5 +29,6 @@ SELECT seq, checked_peer, task, checking_peer, state, call_date, time_s, result,
        if(result IN ('opened', 'closed'), coalesce(new_id, stored_id), NULL) AS check_id,
        if(result IN ('opened', 'closed'),
           (SELECT coalesce(max(id), 0) FROM p2p)
-              + count(*) FILTER (result IN ('opened', 'closed')) OVER (ORDER BY seq), NULL) AS p2p_id
+              + count(*) FILTER (result IN ('opened', 'closed')) OVER (ORDER BY seq),
+          NULL) AS p2p_id
 FROM judged LEFT JOIN openings USING (opened_by)

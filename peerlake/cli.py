@@ -60,7 +60,8 @@ def _init(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_csv(spark: SparkSession, arguments: Arguments) -> int:
     warehouse = Warehouse(spark, arguments.warehouse)
-    return _show_refused(load_csv(warehouse, arguments.table, arguments.path, arguments.sep).refused)
+    load = load_csv(warehouse, arguments.table, arguments.path, arguments.sep)
+    return _show_refused(load.refused)
 
 
 def _load_dataset(spark: SparkSession, arguments: Arguments) -> int:
@@ -72,7 +73,8 @@ def _load_dataset(spark: SparkSession, arguments: Arguments) -> int:
         arguments.delivery_id,
         dict(arguments.rename),
     )
-    return _show_refused(report.where("result <> 'loaded'" if arguments.quarantine else "NOT loaded"))
+    is_refused = "result <> 'loaded'" if arguments.quarantine else "NOT loaded"
+    return _show_refused(report.where(is_refused))
 
 
 def _save_csv(spark: SparkSession, arguments: Arguments) -> None:
@@ -158,7 +160,7 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     known = {
-        "name": {"choices": ready_made_queries(), "metavar": "name", "help": "see the list command"},
+        "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one from the list"},
         "table": {"choices": STORED_TABLES, "metavar": "table", "help": "one of the stored tables"},
         "tables": {"help": "a warehouse, or a folder of <table>.parquet"},
         "warehouse": {"help": "the warehouse's folder, made if it is missing"},
@@ -171,7 +173,12 @@ def _parser() -> argparse.ArgumentParser:
         "--set": {**assignments, "help": "a parameter; for reports, NAME is REPORT.PARAMETER"},
         "--rename": {**assignments, "help": "a delivered file name and the <table>.csv it means"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
-        "--report": {"action": "append", "choices": REPORTS, "metavar": "NAME", "help": "only this"},
+        "--report": {
+            "action": "append",
+            "choices": REPORTS,
+            "metavar": "NAME",
+            "help": "publish only this report; may be repeated",
+        },
         "--delivery-id": {"type": int, "help": "the landing folder is itself this one delivery"},
         "--quarantine": {"action": "store_true", "help": "set bad lines aside and load the rest"},
         "--settled-before": {

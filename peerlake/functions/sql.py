@@ -1,6 +1,6 @@
 """Small helpers for composing SQL expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,14 @@ def switch(subject: str, branches: Mapping[str, str]) -> str:
     return f"CASE {subject} {cases} END"
 
 
+def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> str:
+    """The window of the rows that come before the current one in its group."""
+    return (
+        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+
+
 def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add large or costly expressions as columns that are computed once per row.
 

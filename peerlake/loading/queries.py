@@ -45,6 +45,12 @@ def load_csv(
     return added.select(spec.key.name, "delivery_id", *spec.columns[1:])
 
 
+def conform(spark: SparkSession, data_dir: str, table: str = "p2p") -> DataFrame:
+    """The readable delivered lines of one table as typed rows, before any rule is checked."""
+    lines = read_tables(spark, data_dir).csv_lines
+    return records.conform(records.readable_text(lines, table, defaults.DELIMITER), table)
+
+
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered field as a typed value, and whether it fits its type."""
     return records.conform_records(read_tables(spark, data_dir).csv_lines, defaults.DELIMITER)

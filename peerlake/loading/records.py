@@ -140,3 +140,16 @@ def conform(raw: DataFrame, table: str) -> DataFrame:
 
     fields = stored_table(table).fields
     return raw.selectExpr(*(f"{conformed(field)} AS {field.name}" for field in fields))
+
+
+def readable_text(lines: DataFrame, table: str, sep: str = ";") -> DataFrame:
+    """The readable data lines of one table's files, with one text column per field."""
+    spec = stored_table(table)
+    texts = (f"{raw_field(position)} AS {name}" for position, name in enumerate(spec.columns))
+    fits = (
+        f"({field.name} IS NULL OR {parse_value(field.name, field.kind)} IS NOT NULL)"
+        for field in spec.fields
+    )
+    well_formed = split_lines(lines.where(IS_DATA), [spec], sep).where("fields IS NOT NULL")
+    checked = with_computed(well_formed.selectExpr(*texts), readable=" AND ".join(fits))
+    return checked.where("readable").drop("readable")

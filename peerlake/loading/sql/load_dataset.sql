@@ -4,7 +4,8 @@ orphans AS (
     ANTI JOIN lines l ON l.delivery_id = p.delivery_id AND table_name = parent AND v[1] = value),
 bad AS (SELECT * FROM lines WHERE fault IS NOT NULL OR line_id IN (FROM orphans)),
 expected AS (
-    SELECT DISTINCT delivery_id, unnest((SELECT list(table_name) FROM {{table_names}})) AS table_name
+    SELECT DISTINCT delivery_id,
+           unnest((SELECT list(table_name) FROM {{table_names}})) AS table_name
     FROM csv_lines),
 files AS (
     SELECT e.delivery_id, table_name, count_if(line_no <> 1)::BIGINT AS lines_read,

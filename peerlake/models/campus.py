@@ -47,8 +47,8 @@ def attendance_segments(tables: Tables, segments: int = 3) -> DataFrame:
     )
     times = ("mean_arrival_s", "mean_departure_s")
     shares = ", ".join(str((n + 0.5) / segments) for n in range(segments))
-    quantiles = habits.selectExpr(*(f"approx_percentile({time}, array({shares}))" for time in times))
-    arrivals, departures = quantiles.first()
+    quantiles = (f"approx_percentile({time}, array({shares}))" for time in times)
+    arrivals, departures = habits.selectExpr(*quantiles).first()
     if arrivals is None:
         return habits.selectExpr("*", "0 AS segment")
 

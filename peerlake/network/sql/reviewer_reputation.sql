@@ -2,7 +2,8 @@ WITH RECURSIVE links AS (
     SELECT peer, recommended_peer, count(*) OVER (PARTITION BY peer) AS fan_out
     FROM (SELECT DISTINCT peer, recommended_peer FROM recommendations)
     WHERE peer <> recommended_peer
-      AND peer IN (SELECT nickname FROM peers) AND recommended_peer IN (SELECT nickname FROM peers)),
+      AND peer IN (SELECT nickname FROM peers)
+      AND recommended_peer IN (SELECT nickname FROM peers)),
 scores(peer, score, step) AS (
     SELECT nickname, 1 / count(*) OVER (), 0 FROM peers
     UNION ALL

@@ -73,33 +73,35 @@ def _smallest_labels(links: DataFrame, ways: Sequence[str]) -> DataFrame:
     table = WorkingTable(links.sparkSession)
     ends = links.selectExpr("way", "stack(2, target, source, source, source) AS (node, offer)")
     first = (f"min(if(way = '{way}', least(node, offer), node)) AS {way}" for way in ways)
-    table.write(
-        ends.groupBy("node").agg(*exprs(*first)).selectExpr("*", "node AS leader", "true AS changed")
+    start = ends.groupBy("node").agg(*exprs(*first))
+    table.write(start.selectExpr("*", "node AS leader", "true AS changed"))
+    while table.write(_improved(table.rows, links, ways), "count_if(changed) AS nodes")["nodes"]:
+        pass
+    return table.rows.select("node", *ways)
+
+
+def _improved(labels: DataFrame, links: DataFrame, ways: Sequence[str]) -> DataFrame:
+    """One step: every node takes the smallest labels on offer."""
+    jumps = (
+        labels.selectExpr(f"{way} AS source", "node AS target", f"'{way}' AS way", "true AS jump")
+        for way in ways
     )
+    carried = (f"if(way = '{way}', {way}, NULL) AS {way}" for way in ways)
+    offers = (
+        union_all([links, *jumps], fill_missing=True)
+        .join(labels.withColumnRenamed("node", "source"), "source")
+        .where("changed OR jump")
+        .selectExpr("target AS node", *carried)
+    )
+    news = labels.where("changed AND leader IS NOT NULL").selectExpr("leader AS node", *ways)
+    own = labels.selectExpr("node", *ways, *(f"{way} AS old_{way}" for way in ways))
 
     agreed = " AND ".join(f"old_{way} = old_{ways[0]}" for way in ways)
+    leader = f"if({agreed}, old_{ways[0]}, NULL) AS leader"
     changed = " OR ".join(f"{way} <> old_{way}" for way in ways)
-    while True:
-        labels = table.rows
-        jumps = (
-            labels.selectExpr(f"{way} AS source", "node AS target", f"'{way}' AS way", "true AS jump")
-            for way in ways
-        )
-        offers = (
-            union_all([links, *jumps], fill_missing=True)
-            .join(labels.withColumnRenamed("node", "source"), "source")
-            .where("changed OR jump")
-            .selectExpr("target AS node", *(f"if(way = '{way}', {way}, NULL) AS {way}" for way in ways))
-        )
-        news = labels.where("changed AND leader IS NOT NULL").selectExpr("leader AS node", *ways)
-        own = labels.selectExpr("node", *ways, *(f"{way} AS old_{way}" for way in ways))
-        improved = (
-            union_all([own, offers, news], fill_missing=True)
-            .groupBy("node")
-            .agg(*exprs(*(f"min({name}) AS {name}" for name in own.columns[1:])))
-            .selectExpr(
-                "node", *ways, f"if({agreed}, old_{ways[0]}, NULL) AS leader", f"{changed} AS changed"
-            )
-        )
-        if not table.write(improved, "count_if(changed) AS nodes")["nodes"]:
-            return table.rows.select("node", *ways)
+    return (
+        union_all([own, offers, news], fill_missing=True)
+        .groupBy("node")
+        .agg(*exprs(*(f"min({name}) AS {name}" for name in own.columns[1:])))
+        .selectExpr("node", *ways, leader, f"{changed} AS changed")
+    )

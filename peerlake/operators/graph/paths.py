@@ -22,9 +22,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         layers.append(layer.rows)
         if not reached:
             return union_all(layers)
-        neighbours = edges.join(layer.rows.withColumnRenamed("node", "source"), "source").selectExpr(
-            "target AS node", "origin", "hops + 1 AS hops"
-        )
+        outward = edges.join(layer.rows.withColumnRenamed("node", "source"), "source")
+        neighbours = outward.selectExpr("target AS node", "origin", "hops + 1 AS hops")
         frontier = (
             union_all([neighbours, *layers[-2:]])
             .groupBy("node")

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from peerlake.functions.sql import exprs
+from peerlake.functions.sql import earlier_rows, exprs
 from peerlake.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.peerlake.hotGroupRows"
@@ -96,10 +96,7 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
-    frame = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    frame = earlier_rows(keys, order)
     summaries = (
         f"{fold.running.format(value=fold.value, frame=frame)} AS {name}"
         for name, fold in folds.items()

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
-from peerlake.quality import constraints, model_rules
+from peerlake.quality import constraints, logs, model_rules
 from peerlake.sources.folders import read_tables
 
 
@@ -42,3 +42,13 @@ def ledger_reconciliation(
 ) -> DataFrame:
     """The corrections that would bring the ledger in line with the review log."""
     return model_rules.ledger_reconciliation(read_tables(spark, data_dir), settled_before)
+
+
+def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows that record an earlier row's event again."""
+    return logs.repeated_events(read_tables(spark, data_dir))
+
+
+def unpaired_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Badge swipes whose entry or exit is missing."""
+    return logs.unpaired_swipes(read_tables(spark, data_dir))

@@ -74,9 +74,10 @@ def stream_campus_traffic(sink: Sink, swipes: DataFrame) -> StreamingQuery:
 def _window_counts(swipes: DataFrame) -> DataFrame:
     """Windows are numbered by plain arithmetic, because badge times have no time zone."""
     per_day = SECONDS_PER_DAY // _SLIDE_S
+    last = f"unix_date(visit_date) * {per_day}L + time_s div {_SLIDE_S}"
+    first = f"{last} - {_WINDOW_S // _SLIDE_S - 1}"
     return (
-        swipes.selectExpr("state", f"unix_date(visit_date) * {per_day}L + time_s div {_SLIDE_S} AS slot")
-        .selectExpr("state", f"explode(sequence(slot - {_WINDOW_S // _SLIDE_S - 1}, slot)) AS slot")
+        swipes.selectExpr("state", f"explode(sequence({first}, {last})) AS slot")
         .groupBy("slot")
         .agg(*exprs(f"count_if({IS_ENTRY}) AS entries", f"count_if({IS_EXIT}) AS exits"))
         .selectExpr(

@@ -26,7 +26,9 @@ _ORIGIN = (
 )
 
 
-def stream_csv_ingest(sink: Sink, tables: Tables, landing: Landing, sep: str = ";") -> StreamingQuery:
+def stream_csv_ingest(
+    sink: Sink, tables: Tables, landing: Landing, sep: str = ";"
+) -> StreamingQuery:
     """Keep in ``new_checks`` the valid lines of all ``checks.csv`` files, one for each id.
 
     A line is valid if it is readable and complete, its peer and task are stored and its id is
@@ -39,14 +41,12 @@ def stream_csv_ingest(sink: Sink, tables: Tables, landing: Landing, sep: str = "
         refusals = Screening(tables, staged, [_CHECKS]).against_stored().select("line_id", "reason")
         # Unpacked lines know their order of arrival. Other files are numbered batch by batch.
         wave = 0 if landing.is_unpacked else transaction.version
+        lines = staged.where(IS_DATA).drop("reason").join(refusals, "line_id", "left")
         judged = materialize(
-            table_rows(
-                staged.where(IS_DATA).drop("reason").join(refusals, "line_id", "left"),
-                _CHECKS,
-                *(*LINE, "line_text", f"{wave}L AS wave", "reason"),
-            )
+            table_rows(lines, _CHECKS, *LINE, "line_text", f"{wave}L AS wave", "reason")
         )
-        winners, losers = _earliest_lines(transaction, judged.where("reason IS NULL").drop("reason"))
+        valid = judged.where("reason IS NULL").drop("reason")
+        winners, losers = _earliest_lines(transaction, valid)
         refused = judged.where("reason IS NOT NULL").unionByName(
             losers.selectExpr("*", "'duplicate_key' AS reason")
         )

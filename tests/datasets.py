@@ -139,8 +139,9 @@ _DAYS = [
 _TIMES = [0, 1, 899, 900, 3600, 3601, 32399, 32400, 43199, 43200, 86399]
 
 # Deliberately corrupted field texts, and unusual valid ones, for each kind of column.
+_BROKEN_QUOTING = ['a"b', '"open', '"a"b"', '"a" ']
 _ODD_FIELDS = {
-    Kind.TEXT: ['a"b', '"open', '"a"b"', '"a" ', " ", "None", '"None"', '""""', "start", "\\", "a\r"],
+    Kind.TEXT: [*_BROKEN_QUOTING, " ", "None", '"None"', '""""', "start", "\\", "a\r"],
     Kind.INT: ["0", "-1", "+2", "01", " 1", "1.0", "1e3", "٣", str(MAX_INT + 1), "3"],
     Kind.BIGINT: ["007", "+7", "-0", "7 ", "0" * 30 + "9", str(2**63), str(-(2**63)), "-", "0x1"],
     Kind.DATE: ["2023-02-29", "29.02.2024", "0000-01-01", "01.01.0001", "10.10.1582", "2024-1-1"],
@@ -240,9 +241,11 @@ class AwkwardSchool:
                     continue
                 texts = ["header"]
                 for _ in range(0 if (delivery, spec.name) == (1, "friends") else 25):
-                    text = ";".join(self.field_text(field, check_ids, dirt) for field in spec.fields)
+                    fields = (self.field_text(field, check_ids, dirt) for field in spec.fields)
+                    text = ";".join(fields)
                     damaged = ["", text + ";", text[:-3], text.replace(";", ","), texts[-1]]
-                    texts.append(self.random.choice(damaged) if self.random.random() < dirt else text)
+                    is_damaged = self.random.random() < dirt
+                    texts.append(self.random.choice(damaged) if is_damaged else text)
                 lines += [(delivery, spec.file_name, *line) for line in enumerate(texts, start=1)]
         self.random.shuffle(lines)
         return numbered(lines)

@@ -133,7 +133,8 @@ def test_paying_in_overlapping_steps_rebuilds_the_ledger(warehouse, school):
 
 def test_a_payment_may_take_a_pair_past_32_bits(spark):
     ledger = frame(spark, SCHEMAS["transferred_points"], [(4, "a", "b", 1), (3, "a", "b", MAX_INT)])
-    moves = frame(spark, "p2p_id bigint, checking_peer string, checked_peer string", [(1, "a", "b")])
+    move = "p2p_id bigint, checking_peer string, checked_peer string"
+    moves = frame(spark, move, [(1, "a", "b")])
     assert rows_of(points.ledger_changes(ledger, moves)) == [(3, "a", "b", MAX_INT + 1)]
 
 

@@ -34,7 +34,8 @@ def comparisons(request, spark):
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if "comparisons" in item.fixturenames and item.callspec.params["comparisons"] == request.param
+        if "comparisons" in item.fixturenames
+        and item.callspec.params["comparisons"] == request.param
     ]
     write_parquet = DataFrameWriter.parquet
 

@@ -115,7 +115,7 @@ def test_study_groups_are_the_planted_cliques_in_any_row_order(tables_of):
 def test_study_groups_are_close_knit(spark, medium_dir):
     groups = dict(rows_of(study_groups(read_tables(spark, medium_dir)).drop("group_size")))
     links = sql_rows(medium_dir, definition("mutual_friends"))
-    circles = {peer: circle for peer, circle, _ in sql_rows(medium_dir, definition("friend_circles"))}
+    circles = dict(row[:2] for row in sql_rows(medium_dir, definition("friend_circles")))
     inside = sum(groups[a] == groups[b] for a, b in links) / len(links)
     volumes = Counter(groups[a] for a, _ in links)
     assert inside - sum((volume / len(links)) ** 2 for volume in volumes.values()) > 0.6

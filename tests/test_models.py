@@ -49,7 +49,7 @@ def test_xp_shares_beat_the_training_mean(medium):
 
 
 @pytest.mark.parametrize("predict", [predict_check_outcome, predict_xp_share])
-def test_a_prediction_ignores_the_results_of_its_own_day_and_later(awkward_rows, tables_of, predict):
+def test_a_prediction_ignores_results_from_its_own_day_on(awkward_rows, tables_of, predict):
     days = {check[0]: check[3] for check in awkward_rows["checks"]}
     hidden = {check for check, day in days.items() if day >= CUTOFF}
     changed = awkward_rows | {
@@ -122,7 +122,8 @@ def test_segments_are_tight_and_numbered_by_arrival(medium):
     times, segments = rows[:, :2], rows[:, 2].astype(int)
     centres = np.array([times[segments == segment].mean(axis=0) for segment in range(3)])
     assert list(centres[:, 0]) == sorted(centres[:, 0])
-    assert ((times - centres[segments]) ** 2).sum() < 0.2 * ((times - times.mean(axis=0)) ** 2).sum()
+    overall_spread = ((times - times.mean(axis=0)) ** 2).sum()
+    assert ((times - centres[segments]) ** 2).sum() < 0.2 * overall_spread
 
 
 def test_segments_skip_days_without_a_later_exit(tables_of):

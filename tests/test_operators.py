@@ -79,9 +79,8 @@ def test_runs_are_joined_across_all_levels(spark):
         for key, hits in enumerate(flags)
         for n, hit in enumerate(hits)
     ]
-    runs = longest_runs(
-        frame(spark, "key int, n int, flag int", rows), ["key"], ["n div 20", "n div 4", "n"], "flag = 1"
-    )
+    flagged = frame(spark, "key int, n int, flag int", rows)
+    runs = longest_runs(flagged, ["key"], ["n div 20", "n div 4", "n"], "flag = 1")
     assert dict(rows_of(runs)) == {
         key: max(sum(run) for _, run in groupby(hits)) for key, hits in enumerate(flags)
     }

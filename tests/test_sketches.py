@@ -42,7 +42,8 @@ def test_review_durations(tables_of):
         if task != "unfinished":
             events += [(check, "a", "Failure", (start + duration) % 86_400), (check, "a", None, 0)]
             durations[task].append(duration)
-    tables = tables_of(checks=numbered(("b", task, march(1)) for task in tasks), p2p=numbered(events))
+    checks = numbered(("b", task, march(1)) for task in tasks)
+    tables = tables_of(checks=checks, p2p=numbered(events))
     found = rows_of(estimates.approx_review_durations(tables))
     assert {task: count for task, count, *_ in found} == {"busy": 30_000, "few": 3, "one": 1}
     for task, count, *quantiles in found:

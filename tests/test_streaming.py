@@ -114,5 +114,5 @@ def test_the_earliest_line_wins_even_from_a_later_batch(
     stored = warehouse.snapshot()
     added = stored[ingest.NEW_CHECKS].select(*STORED_TABLES["checks"].columns, "delivery_id")
     assert_as_defined(added, "stream_csv_ingest", awkward_dir)
-    accounted = stored[ingest.NEW_CHECKS].select("line_id").union(stored[QUARANTINE].select("line_id"))
-    assert sorted(rows_of(accounted)) == [line[:1] for line in lines if line[3] != 1]
+    won, lost = (stored[name].select("line_id") for name in (ingest.NEW_CHECKS, QUARANTINE))
+    assert sorted(rows_of(won.union(lost))) == [line[:1] for line in lines if line[3] != 1]

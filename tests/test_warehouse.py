@@ -103,6 +103,7 @@ def test_scratch_never_removes_a_path_that_it_did_not_hand_out(spark, tmp_path):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = Mock(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
