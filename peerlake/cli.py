@@ -66,13 +66,8 @@ def _load_csv(spark: SparkSession, arguments: Arguments) -> int:
 
 def _load_dataset(spark: SparkSession, arguments: Arguments) -> int:
     load = load_with_quarantine if arguments.quarantine else load_dataset
-    report = load(
-        Warehouse(spark, arguments.warehouse),
-        arguments.landing,
-        arguments.sep,
-        arguments.delivery_id,
-        dict(arguments.rename),
-    )
+    warehouse = Warehouse(spark, arguments.warehouse)
+    report = load(warehouse, arguments.landing, arguments.sep, dict(arguments.rename))
     is_refused = "result <> 'loaded'" if arguments.quarantine else "NOT loaded"
     return _show_refused(report.where(is_refused))
 
@@ -164,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         "table": {"choices": STORED_TABLES, "metavar": "table", "help": "one of the stored tables"},
         "tables": {"help": "a warehouse, or a folder of <table>.parquet"},
         "warehouse": {"help": "the warehouse's folder, made if it is missing"},
-        "landing": {"help": "the folder with one numbered subfolder per delivery"},
+        "landing": {"help": "a folder of CSV files, or of one numbered such folder per delivery"},
         "calls": {"help": "Parquet files of review calls"},
         "path": {"help": "where the CSV files lie"},
         "output": {"help": "the folder to publish in"},
@@ -179,7 +174,6 @@ def _parser() -> argparse.ArgumentParser:
             "metavar": "NAME",
             "help": "publish only this report; may be repeated",
         },
-        "--delivery-id": {"type": int, "help": "the landing folder is itself this one delivery"},
         "--quarantine": {"action": "store_true", "help": "set bad lines aside and load the rest"},
         "--settled-before": {
             "type": date.fromisoformat,
@@ -195,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         (
             "load-dataset",
             _load_dataset,
-            "warehouse landing --sep --delivery-id --rename --quarantine",
+            "warehouse landing --sep --rename --quarantine",
             "load deliveries of ten CSV files",
         ),
         ("save-csv", _save_csv, "tables table path --sep", "export a table"),

@@ -217,6 +217,19 @@ class Warehouse:
                     transaction.append(name, source[name])
                     transaction.marks[f"copied/{name}"] = 1
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only older versions, or jobs that never committed, have written.
+
+        They may be removed once no reader of an older version and no writer is running.
+        """
+        tables = self._latest_manifest()["tables"]
+        return [
+            f"{self.root}/{folder}"
+            for name, layout in tables.items()
+            for child in Folder(self.spark, f"{self.root}/{name}").names()
+            if (folder := f"{name}/{child}") not in layout["parts"] | layout["changes"]
+        ]
+
 
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """The warehouse under ``root``, or a new one in the cluster's shared folder."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.loading.loaders import QUARANTINE
-from peerlake.loading.records import IS_DATA, table_rows
+from peerlake.loading.records import IS_DATA, is_file_of, table_rows
 from peerlake.loading.screening import LINE, Screening, stage_lines
 from peerlake.operators.combine import lookup_join
 from peerlake.schema import STORED_TABLES
@@ -53,7 +53,7 @@ def stream_csv_ingest(
         transaction.upsert(NEW_CHECKS, winners, ["id"])
         transaction.append(QUARANTINE, refused.select(*LINE, "line_text", "reason"))
 
-    files = landing.watch(_CHECKS.file_name, **FILE_SOURCE_OPTIONS)
+    files = landing.watch(is_file_of([_CHECKS]), **FILE_SOURCE_OPTIONS)
     return sink.start(files, apply, NEW_CHECKS, f"{_CHECKS.ddl}, {_ORIGIN}")
 
 

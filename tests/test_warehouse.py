@@ -44,6 +44,8 @@ def test_a_reader_keeps_its_version(warehouse, school):
     with warehouse.transaction() as transaction:
         transaction.overwrite("peers", transaction.peers.where("nickname = 'ann'"))
     assert (before.peers.count(), warehouse.snapshot().peers.count()) == (5, 1)
+    (superseded,) = warehouse.unused_folders()
+    assert all(superseded in file for file in before.peers.inputFiles())
 
 
 def test_a_commit_on_an_outdated_version_fails(warehouse):
