@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerlake.operators.combine import lookup_join, union_all
 from peerlake.sources.scratch import WorkingTable, materialize
 
-_STEPS_PER_JOB = 5
+_STEPS_PER_JOB = 4
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
