@@ -3,31 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.analytics.peers import days_present
+from peerlake.derived.attendance import PEER_DAY, days_present, with_previous_swipe
+from peerlake.derived.checks import keyed_checks
+from peerlake.derived.friendships import friend_pairs
 from peerlake.functions.events import IS_ENTRY, IS_EXIT, IS_START
 from peerlake.functions.sql import exprs, with_computed
-from peerlake.network.friendships import friend_pairs
 from peerlake.operators.combine import lookup_join
 from peerlake.operators.ordered import latest, look_back
-from peerlake.reports.outcomes import keyed_checks
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
-_PEER_DAY = ["peer", "visit_date"]
-
 
 def campus_visits(tables: Tables) -> DataFrame:
     """One row per entry that is directly followed by an exit of the same peer on the same day."""
-    swipes = look_back(
-        tables.time_tracking,
-        _PEER_DAY,
-        ["time_s", "id"],
-        entry_id=latest("id"),
-        entered_s=latest("time_s"),
-        was_inside=latest(IS_ENTRY),
-    )
-    return swipes.where(f"was_inside AND {IS_EXIT}").selectExpr(
-        "entry_id", "id AS exit_id", *_PEER_DAY, "entered_s", "time_s - entered_s AS duration_s"
+    exits = with_previous_swipe(tables).where(f"was_inside AND {IS_EXIT}")
+    return exits.selectExpr(
+        "previous_id AS entry_id",
+        "id AS exit_id",
+        *PEER_DAY,
+        "previous_s AS entered_s",
+        "time_s - previous_s AS duration_s",
     )
 
 
@@ -36,7 +31,7 @@ def _stays(tables: Tables) -> DataFrame:
     return (
         campus_visits(tables)
         .where("duration_s > 0")
-        .selectExpr(*_PEER_DAY, "entered_s", "entered_s + duration_s AS left_s")
+        .selectExpr(*PEER_DAY, "entered_s", "entered_s + duration_s AS left_s")
     )
 
 
@@ -82,7 +77,7 @@ def review_presence(tables: Tables) -> DataFrame:
     timeline = tables.time_tracking.unionByName(moments, allowMissingColumns=True)
     # Swipes have a null in ``checking`` and so sort first.
     return (
-        look_back(timeline, _PEER_DAY, ["time_s", "checking", "id"], inside=latest(IS_ENTRY))
+        look_back(timeline, PEER_DAY, ["time_s", "checking", "id"], inside=latest(IS_ENTRY))
         .where("checking IS NOT NULL")
         .groupBy(F.expr("id AS p2p_id"), "check_id")
         .agg(
@@ -127,7 +122,7 @@ def friends_time_together(tables: Tables) -> DataFrame:
     """
     days = materialize(
         _stays(tables)
-        .groupBy(*_PEER_DAY)
+        .groupBy(*PEER_DAY)
         .agg(
             *exprs(
                 "flatten(collect_list(array(entered_s, left_s))) AS edges",

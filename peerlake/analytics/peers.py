@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.derived.attendance import days_present
+from peerlake.derived.checks import keyed_checks
+from peerlake.derived.friendships import both_directions, friend_pairs
+from peerlake.derived.ledger import postings
 from peerlake.functions.events import IS_ENTRY, IS_START
 from peerlake.functions.sql import exprs
-from peerlake.network.friendships import both_directions, friend_pairs
 from peerlake.operators.combine import union_all
-from peerlake.reports.outcomes import keyed_checks
-from peerlake.reports.points import postings
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 _PROFILE_TOTALS = (
@@ -23,11 +24,6 @@ _PROFILE_TOTALS = (
 )
 
 
-def days_present(tables: Tables) -> DataFrame:
-    """``(peer, visit_date)`` once for each day on which a peer entered the campus."""
-    return tables.time_tracking.where(IS_ENTRY).select("peer", "visit_date").distinct()
-
-
 def peer_profile(tables: Tables) -> DataFrame:
     """One row per registered peer on study, reviewing, points, friends and attendance.
 

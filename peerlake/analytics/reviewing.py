@@ -2,38 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from peerlake.changes.points import point_moves
-from peerlake.functions.events import IS_FAILURE, IS_START, IS_SUCCESS, IS_VERDICT, elapsed
+from peerlake.derived.checks import keyed_checks
+from peerlake.derived.friendships import friend_pairs
+from peerlake.derived.ledger import point_moves
+from peerlake.derived.reviews import fold_reviews
+from peerlake.functions.events import IS_FAILURE
 from peerlake.functions.sql import exprs
-from peerlake.network.friendships import friend_pairs
 from peerlake.operators.combine import lookup_join
-from peerlake.reports.outcomes import keyed_checks
 from peerlake.sources.tables import Tables
 
 
-def fold_reviews(p2p: DataFrame) -> DataFrame:
-    """One row per check in the review log, batch or streaming.
-
-    The first recorded Start gives ``checking_peer`` and ``start_time_s``, the first recorded
-    verdict gives ``judged_by`` and ``passed``, and both together give ``duration_s``. Whatever
-    is missing is null.
-    """
-    start, verdict = f"if({IS_START}, id, NULL)", f"if({IS_VERDICT}, id, NULL)"
-    return (
-        p2p.groupBy("check_id")
-        .agg(
-            *exprs(
-                f"min_by(checking_peer, {start}) AS checking_peer",
-                f"min_by(time_s, {start}) AS start_time_s",
-                f"min_by(checking_peer, {verdict}) AS judged_by",
-                f"min_by({IS_SUCCESS}, {verdict}) AS passed",
-                f"min_by(time_s, {verdict}) AS end_time_s",
-            )
-        )
-        .selectExpr("*", f"{elapsed('start_time_s', 'end_time_s')} AS duration_s")
-    )
-
-
 def reviewer_scorecard(tables: Tables) -> DataFrame:
     """Per checking peer: reviews, verdicts, passes that the autograder overturned, and duration.
 

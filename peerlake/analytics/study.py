@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.curriculum import BLOCK, PREREQUISITE
+from peerlake.derived.checks import awarded, check_outcomes, keyed_checks
+from peerlake.derived.curriculum import task_blocks, task_parents
 from peerlake.functions.numbers import then_by_id
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join
 from peerlake.operators.hierarchy import ancestors
 from peerlake.operators.ordered import look_back, total
-from peerlake.reports.outcomes import check_outcomes, keyed_checks
-from peerlake.reports.progress import awarded, task_parents
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 
@@ -32,11 +31,6 @@ def task_records(tables: Tables) -> DataFrame:
     )
 
 
-def task_blocks(tables: Tables) -> DataFrame:
-    """``(task, block)`` for the tasks that belong to a block."""
-    return tables.tasks.selectExpr("title AS task", f"{BLOCK} AS block").dropna(subset="block")
-
-
 def task_difficulty(tables: Tables) -> DataFrame:
     """How often each task is tried, passed, failed and passed at the first try."""
     taken = then_by_id("unix_date(check_date)", "check_id")
@@ -124,10 +118,6 @@ def xp_leaderboard(tables: Tables) -> DataFrame:
     )
 
 
-def _prerequisites(tables: Tables) -> DataFrame:
-    return tables.tasks.selectExpr("title AS task", f"{PREREQUISITE} AS parent_task")
-
-
 def prerequisite_violations(tables: Tables) -> DataFrame:
     """Checks taken before the day on which the peer completed the task's direct prerequisite."""
     completions = (
@@ -135,7 +125,7 @@ def prerequisite_violations(tables: Tables) -> DataFrame:
         .groupBy("peer", F.expr("task AS parent_task"))
         .agg(F.expr("min(check_date) AS parent_completed_on"))
     )
-    gated = keyed_checks(tables).join(_prerequisites(tables).dropna(), "task")
+    gated = keyed_checks(tables).join(task_parents(tables).dropna(), "task")
     return (
         lookup_join(gated, completions, ["peer", "parent_task"])
         .where("parent_completed_on IS NULL OR parent_completed_on > check_date")
@@ -148,7 +138,7 @@ def unlocked_tasks(tables: Tables) -> DataFrame:
     records = materialize(
         task_records(tables).select("peer", "task", "attempts", "first_awarded_on")
     )
-    prerequisites = _prerequisites(tables)
+    prerequisites = task_parents(tables)
     peers = tables.peers.selectExpr("nickname AS peer")
     # The curriculum is meant to have one root, so the list of roots stays tiny.
     roots = prerequisites.where("parent_task IS NULL").selectExpr("collect_list(task)").scalar()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.catalog import routines
+from peerlake.runtime.scratch import WorkingTable
 from peerlake.sources.folders import read_tables
-from peerlake.sources.scratch import WorkingTable
 
 logger = logging.getLogger(__name__)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.loading.records import IS_DATA, parse_lines, table_rows
 from peerlake.schema import CATALOG_FILES
+from peerlake.sources.csv_lines import IS_DATA, parse_lines, table_rows
 
 _IS_SCALAR_FUNCTION = "routine_type = 'FUNCTION' AND returns_set = 'f'"
 

@@ -5,41 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.events import IS_START
+from peerlake.derived.ledger import PAIR, point_moves
 from peerlake.functions.sql import exprs
 from peerlake.operators.numbering import last_id, number_rows
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Transaction, Warehouse
 
-PAIR = ["checking_peer", "checked_peer"]
-
 # The ``p2p_id`` of each review Start whose point the ledger holds, so that none is paid twice.
 PAID_REVIEWS = "paid_reviews"
 
 
-def point_moves(p2p: DataFrame, checks: DataFrame) -> DataFrame:
-    """``(p2p_id, checking_peer, checked_peer, check_date)`` for each Start that moves a point.
-
-    Self-reviews and events without a check move none.
-    """
-    return (
-        p2p.where(IS_START)
-        .selectExpr("id AS p2p_id", "check_id", "checking_peer")
-        .join(checks.selectExpr("id AS check_id", "peer AS checked_peer", "check_date"), "check_id")
-        .where("checking_peer <> checked_peer")
-        .drop("check_id")
-    )
-
-
-def ledger_by_pair(ledger: DataFrame) -> DataFrame:
-    """The ledger with one row per directed pair, under the pair's lowest id."""
-    return (
-        ledger.groupBy(*PAIR)
-        .agg(*exprs("min(id) AS id", "coalesce(sum(points_amount), 0) AS points_amount"))
-        .select("id", *PAIR, "points_amount")
-    )
-
-
 def ledger_changes(ledger: DataFrame, moves: DataFrame) -> DataFrame:
     """The ledger rows that ``moves`` alter or add.
 

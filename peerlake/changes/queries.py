@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.changes import awards, calls, points, reviews
+from peerlake.derived.ledger import ledger_by_pair
 from peerlake.operators import numbering
 from peerlake.sources.folders import read_tables
 from peerlake.sources.warehouse import Warehouse, open_warehouse
@@ -73,7 +74,7 @@ def apply_point_transfers(
     warehouse = open_warehouse(spark, warehouse_dir)
     warehouse.copy_from(tables, ["transferred_points"])
     points.apply_point_transfers(warehouse, tables, settled_before)
-    return points.ledger_by_pair(warehouse.snapshot().transferred_points)
+    return ledger_by_pair(warehouse.snapshot().transferred_points)
 
 
 def validate_xp(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

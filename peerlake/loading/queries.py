@@ -8,11 +8,12 @@ one. Naming the same folder again resumes a run.
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
-from peerlake.loading import backup, loaders, records
+from peerlake.loading import backup, conforming, loaders
 from peerlake.loading.archive import prepare_load
+from peerlake.runtime.scratch import output_folder
 from peerlake.schema import stored_table
+from peerlake.sources.csv_lines import is_file_of
 from peerlake.sources.folders import read_tables
-from peerlake.sources.scratch import output_folder
 from peerlake.sources.warehouse import Warehouse
 
 
@@ -39,7 +40,7 @@ def load_csv(
     spec = stored_table(table)
     tables = read_tables(spark, data_dir)
     needed = {table, *(field.parent for field in spec.fields if field.parent)}
-    lines = tables.csv_lines.where(records.is_file_of([spec]))
+    lines = tables.csv_lines.where(is_file_of([spec]))
     warehouse, landing = prepare_load(tables, lines, work_dir, needed)
     added = loaders.load_csv(warehouse, table, landing, defaults.DELIMITER).added
     return added.select(spec.key.name, "delivery_id", *spec.columns[1:])
@@ -48,12 +49,12 @@ def load_csv(
 def conform(spark: SparkSession, data_dir: str, table: str = "p2p") -> DataFrame:
     """The readable delivered lines of one table as typed rows, before any rule is checked."""
     lines = read_tables(spark, data_dir).csv_lines
-    return records.conform(records.readable_text(lines, table, defaults.DELIMITER), table)
+    return conforming.conform(conforming.readable_text(lines, table, defaults.DELIMITER), table)
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered field as a typed value, and whether it fits its type."""
-    return records.conform_records(read_tables(spark, data_dir).csv_lines, defaults.DELIMITER)
+    return conforming.conform_records(read_tables(spark, data_dir).csv_lines, defaults.DELIMITER)
 
 
 def save_csv(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.events import IS_ENTRY, IS_EXIT
 from peerlake.functions.sql import exprs
 from peerlake.models.learning import Evaluated
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 Centre = tuple[float, float]

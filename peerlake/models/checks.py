@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from peerlake.analytics.reviewing import fold_reviews
+from peerlake.derived.checks import best_awards, check_outcomes, keyed_checks
+from peerlake.derived.reviews import fold_reviews
 from peerlake.models.learning import (
     Evaluated,
     area_under_roc,
@@ -12,8 +13,7 @@ from peerlake.models.learning import (
     fit_value,
     with_history,
 )
-from peerlake.reports.outcomes import best_awards, check_outcomes, keyed_checks
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 # A track record starts as if it held this many checks, so that a short one says little.

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.analytics.peers import days_present
+from peerlake.derived.attendance import days_present
+from peerlake.derived.checks import best_awards, keyed_checks
 from peerlake.functions.sql import exprs
 from peerlake.models.learning import Evaluated, area_under_roc, fit_probability
-from peerlake.reports.outcomes import best_awards, keyed_checks
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 # A peer is active if they came within this many days, and has dropped out after as many away.

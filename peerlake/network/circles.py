@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.derived.checks import awarded
+from peerlake.derived.friendships import both_directions, friend_pairs
 from peerlake.functions.sql import exprs
-from peerlake.network.friendships import both_directions, friend_pairs
 from peerlake.operators.combine import lookup_join
 from peerlake.operators.graph.communities import communities
 from peerlake.operators.graph.components import connected_components, with_sizes
 from peerlake.operators.graph.paths import nearest_origins
 from peerlake.operators.graph.triangles import triangles
-from peerlake.reports.progress import awarded
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.changes.points import ledger_by_pair
+from peerlake.derived.ledger import ledger_by_pair
 from peerlake.operators.graph.components import strong_components, with_sizes
 from peerlake.operators.graph.pagerank import pagerank
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 

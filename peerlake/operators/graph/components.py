@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join, union_all
-from peerlake.sources.scratch import WorkingTable
+from peerlake.runtime.scratch import WorkingTable
 
 # Trimming goes on for as long as a pass leaves no more than this share of the edges.
 _WORTH_TRIMMING = 0.75

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.combine import lookup_join, union_all
-from peerlake.sources.scratch import WorkingTable, materialize
+from peerlake.runtime.scratch import WorkingTable, materialize
 
 _STEPS_PER_JOB = 4
 

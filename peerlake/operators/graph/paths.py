@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import union_all
-from peerlake.sources.scratch import WorkingTable
+from peerlake.runtime.scratch import WorkingTable
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:

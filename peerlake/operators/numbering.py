@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.sql import exprs
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 
 # Spark documents the lower 33 bits of this id as the row's position in its partition.
 _POSITION_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}L) + 1"

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from peerlake.functions.sql import earlier_rows, exprs
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.peerlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000

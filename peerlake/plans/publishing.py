@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake import defaults
-from peerlake.operators.concurrent import run_concurrently
 from peerlake.reports import attendance, outcomes, points, progress, recommendations
+from peerlake.runtime.concurrent import run_concurrently
+from peerlake.runtime.files import Folder
+from peerlake.runtime.scratch import scratch_scope
 from peerlake.schema import STORED_TABLES
-from peerlake.sources.files import Folder
-from peerlake.sources.scratch import scratch_scope
 from peerlake.sources.tables import Tables
 
 Parameters = Mapping[str, Mapping[str, Any]]

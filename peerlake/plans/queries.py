@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlake.loading.archive import prepare_load
 from peerlake.plans import publishing
 from peerlake.plans.nightly import NightlyRefresh
+from peerlake.runtime.scratch import output_folder
 from peerlake.sources.folders import read_tables
-from peerlake.sources.scratch import output_folder
 
 
 def publish_reports(

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from peerlake.derived.attendance import PEER_DAY, with_previous_swipe
 from peerlake.functions.events import IS_ENTRY, IS_EXIT
 from peerlake.functions.numbers import then_by_id
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join, union_all
-from peerlake.operators.ordered import latest, look_back
 from peerlake.schema import STORED_TABLES
 from peerlake.sources.tables import Tables
 
@@ -38,29 +38,19 @@ def _repeats(log: DataFrame, name: str) -> DataFrame:
 
 def unpaired_swipes(tables: Tables) -> DataFrame:
     """The swipes that belong to no visit, each with what is ``missing``: its entry or its exit."""
-    day = ["peer", "visit_date"]
-    swipes = look_back(
-        tables.time_tracking,
-        day,
-        ["time_s", "id"],
-        previous_id=latest("id"),
-        previous_s=latest("time_s"),
-        was_inside=latest(IS_ENTRY),
-    )
+    swipes = with_previous_swipe(tables)
     # An entry while inside shows that the entry before it has no exit.
     out_of_turn = swipes.where(f"({IS_ENTRY}) = (was_inside IS TRUE)").selectExpr(
         f"if({IS_EXIT}, id, previous_id) AS id",
-        *day,
+        *PEER_DAY,
         f"if({IS_EXIT}, time_s, previous_s) AS time_s",
         f"if({IS_EXIT}, 'entry', 'exit') AS missing",
     )
-    last = (
-        f"max_by({name}, {then_by_id('time_s', 'id')}) AS {name}" for name in ("id", "state")
-    )
+    last = (f"max_by({name}, {then_by_id('time_s', 'id')}) AS {name}" for name in ("id", "state"))
     never_left = (
-        tables.time_tracking.groupBy(*day)
+        tables.time_tracking.groupBy(*PEER_DAY)
         .agg(*exprs(*last, "max(time_s) AS time_s"))
         .where(IS_ENTRY)
-        .selectExpr("id", *day, "time_s", "'exit' AS missing")
+        .selectExpr("id", *PEER_DAY, "time_s", "'exit' AS missing")
     )
     return out_of_turn.unionByName(never_left)

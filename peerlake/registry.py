@@ -12,6 +12,7 @@ AREAS = (
     "changes",
     "quality",
     "catalog",
+    "derived",
     "reports",
     "analytics",
     "network",

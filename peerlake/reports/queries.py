@@ -9,16 +9,6 @@ from peerlake.reports import attendance, outcomes, points, progress, recommendat
 from peerlake.sources.folders import read_tables
 
 
-def check_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check as a success, a failure or pending."""
-    return outcomes.check_outcomes(read_tables(spark, data_dir))
-
-
-def daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries, exits and breaks per peer and day."""
-    return attendance.daily_attendance(read_tables(spark, data_dir))
-
-
 def net_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as one net amount per pair of peers."""
     return points.net_transfers(read_tables(spark, data_dir))

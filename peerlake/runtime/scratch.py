@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from peerlake.functions.sql import exprs
-from peerlake.sources.files import TemporaryFolder
+from peerlake.runtime.files import TemporaryFolder
 
 _tables_in_scope: ContextVar[list["WorkingTable"]] = ContextVar("tables_in_scope")
 

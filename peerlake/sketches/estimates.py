@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.analytics.reviewing import fold_reviews
-from peerlake.analytics.study import task_blocks
+from peerlake.derived.checks import keyed_checks
+from peerlake.derived.curriculum import task_blocks
+from peerlake.derived.reviews import fold_reviews
 from peerlake.functions.events import IS_ENTRY, IS_START
 from peerlake.functions.sql import exprs
-from peerlake.reports.outcomes import keyed_checks
-from peerlake.sources.scratch import materialize
+from peerlake.runtime.scratch import materialize
 from peerlake.sources.tables import Tables
 
 # With 2^14 slots, a distinct count has a standard error of 0.8%.

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions.csv_text import checked_delimiter, format_field
+from peerlake.runtime.files import Folder
 from peerlake.schema import stored_table
-from peerlake.sources.files import Folder
 
 _COMPLETE_MARKER = "_COMPLETE"
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from peerlake.operators.combine import union_all
-from peerlake.operators.concurrent import run_concurrently
+from peerlake.runtime.concurrent import run_concurrently
+from peerlake.runtime.files import Folder
+from peerlake.runtime.scratch import output_folder, write_measured
 from peerlake.schema import STORED_TABLES
-from peerlake.sources.files import Folder
-from peerlake.sources.scratch import output_folder, write_measured
 from peerlake.sources.tables import Tables
 
 # Readers merge at most this many upserts; the next one folds them together.

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from peerlake.derived.attendance import fold_swipes
 from peerlake.functions.events import IS_ENTRY, IS_EXIT
 from peerlake.functions.sql import exprs
-from peerlake.reports.attendance import fold_swipes
 from peerlake.schema import SECONDS_PER_DAY
 from peerlake.sources.warehouse import Transaction
 from peerlake.streaming.runner import Arrivals, Sink, add_to

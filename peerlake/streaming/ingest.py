@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.loading.loaders import QUARANTINE
-from peerlake.loading.records import IS_DATA, is_file_of, table_rows
 from peerlake.loading.screening import LINE, Screening, stage_lines
 from peerlake.operators.combine import lookup_join
+from peerlake.runtime.scratch import materialize
 from peerlake.schema import STORED_TABLES
+from peerlake.sources.csv_lines import IS_DATA, is_file_of, table_rows
 from peerlake.sources.landing import Landing
-from peerlake.sources.scratch import materialize
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Transaction
 from peerlake.streaming.runner import FILE_SOURCE_OPTIONS, Sink

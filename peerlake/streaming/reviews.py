@@ -7,21 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlake.analytics.reviewing import fold_reviews
 from peerlake.changes.awards import REJECTED_AWARDS, admit_awards
-from peerlake.changes.points import PAIR, point_moves
-from peerlake.changes.reviews import (
-    REVIEW_KEY,
-    calls_of_stage,
-    judge_review_calls,
-    screen_review_calls,
-)
+from peerlake.changes.reviews import calls_of_stage, judge_review_calls, screen_review_calls
+from peerlake.derived.checks import fold_logs, keyed_checks
+from peerlake.derived.ledger import PAIR, point_moves
+from peerlake.derived.reviews import REVIEW_KEY, fold_reviews
 from peerlake.functions.events import IS_START
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join
-from peerlake.reports.outcomes import fold_logs, keyed_checks
+from peerlake.runtime.scratch import materialize
 from peerlake.schema import SCHEMAS
-from peerlake.sources.scratch import materialize
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Transaction
 from peerlake.streaming.runner import Arrivals, Sink, add_to

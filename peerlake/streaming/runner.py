@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.functions.sql import exprs
+from peerlake.runtime.scratch import WorkingTable, materialize, scratch_scope
 from peerlake.schema import SCHEMAS
-from peerlake.sources.scratch import WorkingTable, materialize, scratch_scope
 from peerlake.sources.warehouse import Transaction, Warehouse
 
 # Bounds the work of one micro-batch, and so what a failure can cost, while catching up.
@@ -26,9 +26,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sink:
-    """A warehouse that streams write to. By default they stop once they have caught up.
+    """The warehouse that a stream writes to. Streams that run at the same time need one each.
 
-    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``.
+    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default, a stream stops
+    once it has caught up.
     """
 
     warehouse: Warehouse

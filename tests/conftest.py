@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from peerlake import Warehouse, build_session, read_tables
-from peerlake.sources.files import Folder
+from peerlake.runtime.files import Folder
 from tests.datasets import AwkwardSchool, small_school, write_tables
 
 

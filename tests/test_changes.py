@@ -4,6 +4,7 @@ from collections import Counter
 
 from peerlake import read_tables
 from peerlake.changes import awards, calls, points
+from peerlake.derived.ledger import ledger_by_pair
 from peerlake.quality.model_rules import ledger_reconciliation
 from peerlake.schema import SCHEMAS, STAGE_STATES
 from tests.comparing import bag_of, rows_of
@@ -88,7 +89,7 @@ def test_a_replay_leaves_the_tables_as_one_call_at_a_time_would(
     for name in ("checks", "p2p", "autograder"):
         assert len(expected.rows[name]) > len(awkward_rows[name])
         assert bag_of(stored[name]) == Counter(expected.rows[name])
-    ledger = rows_of(points.ledger_by_pair(stored.transferred_points))
+    ledger = rows_of(ledger_by_pair(stored.transferred_points))
     assert {(to, by): amount for _, to, by, amount in ledger} == dict(expected.points)
     assert len({row[0] for row in ledger}) == len(ledger)
     assert dict(rows_of(stored[calls.REJECTED_CALLS].select("seq", "reason"))) == expected.rejected

@@ -13,7 +13,7 @@ from peerlake.operators.graph.components import connected_components, strong_com
 from peerlake.operators.graph.pagerank import pagerank
 from peerlake.operators.graph.paths import nearest_origins
 from peerlake.operators.graph.triangles import triangles
-from peerlake.sources.scratch import WorkingTable
+from peerlake.runtime.scratch import WorkingTable
 from tests.comparing import rows_of, sql_rows
 from tests.datasets import frame, numbered
 

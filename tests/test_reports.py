@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
+from peerlake.derived.checks import check_outcomes
 from peerlake.plans.publishing import REPORTS
-from peerlake.reports.outcomes import check_outcomes
 from tests.comparing import bag_of, rows_of
 from tests.datasets import clock, march, numbered
 

@@ -56,7 +56,7 @@ def test_busiest_checking_peers(tables_of):
     exact = Counter({"mentor": 33_000, "": 500, "🦉": 700, "nearly": 399})
     exact.update(f"p{number}" for number in range(100_000 - exact.total()))
     names = random.Random(0).sample(list(exact.elements()), 100_000)
-    events = [(1, name, "Start", 0) for name in names] + [(1, "judge", "Success", 0)] * 9_000
+    events = [(1, name, "Start", 0) for name in names] + [(1, "closer", "Success", 0)] * 9_000
     found = dict(rows_of(estimates.approx_busiest_reviewers(tables_of(p2p=numbered(events)))))
     assert found == pytest.approx({name: exact[name] for name in ("mentor", "", "🦉")}, abs=25)
 

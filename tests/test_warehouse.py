@@ -9,9 +9,9 @@ from urllib.parse import urlparse
 import pytest
 
 from peerlake import read_tables
+from peerlake.runtime.files import TemporaryFolder
+from peerlake.runtime.scratch import materialize, scratch_scope, shared_folder
 from peerlake.sources import warehouse as warehouse_module
-from peerlake.sources.files import TemporaryFolder
-from peerlake.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.comparing import rows_of
 from tests.datasets import frame
 
