@@ -140,7 +140,7 @@ def unlocked_tasks(tables: Tables) -> DataFrame:
     )
     prerequisites = task_parents(tables)
     peers = tables.peers.selectExpr("nickname AS peer")
-    # The curriculum is meant to have one root, so the list of roots stays tiny.
+    # The list of roots is bounded by the curriculum, which does not grow with the data.
     roots = prerequisites.where("parent_task IS NULL").selectExpr("collect_list(task)").scalar()
     open_to_all = peers.withColumn("roots", roots).selectExpr(
         "peer", "explode(roots) AS task", "date(NULL) AS unlocked_on"

@@ -4,6 +4,7 @@ Lineage is cut by writing Parquet there. Such a table survives the loss of any e
 size is known, so Spark plans the next join on a measurement instead of an estimate.
 """
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from peerlake.functions.sql import exprs
 from peerlake.runtime.files import TemporaryFolder
 
+logger = logging.getLogger(__name__)
+
 _tables_in_scope: ContextVar[list["WorkingTable"]] = ContextVar("tables_in_scope")
 
 
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, label: str) -> str:
     """A new, lasting folder for the output of a job whose caller named none."""
-    return f"{shared_folder(spark)}/peerlake-{label}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/peerlake-{label}-{uuid4().hex}"
+    logger.info("writing to %s", folder)
+    return folder
 
 
 @cache
