@@ -19,6 +19,10 @@ class Tables:
         """Bundle DataFrames that come from anywhere."""
         return cls(frames.__getitem__)
 
+    def latest(self) -> "Tables":
+        """The same tables opened afresh, with whatever has been stored since."""
+        return Tables(self._open_table)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)

@@ -67,6 +67,9 @@ class Snapshot(Tables):
         written = {name: _Layout(**layout) for name, layout in manifest["tables"].items()}
         self._layouts = _EMPTY_STORED_TABLES | written
 
+    def latest(self) -> "Snapshot":
+        return Warehouse(self.spark, self.root).snapshot()
+
     def has_rows(self, name: str) -> bool:
         """Whether the table exists and rows were ever written to it."""
         return name in self._layouts and bool(self._layouts[name].parts)

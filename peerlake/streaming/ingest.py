@@ -38,7 +38,8 @@ def stream_csv_ingest(
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         staged = stage_lines(landing.number_lines(batch), [_CHECKS], sep)
-        refusals = Screening(tables, staged, [_CHECKS]).against_stored().select("line_id", "reason")
+        screening = Screening(tables.latest(), staged, [_CHECKS])
+        refusals = screening.against_stored().select("line_id", "reason")
         # Unpacked lines know their order of arrival. Other files are numbered batch by batch.
         wave = 0 if landing.is_unpacked else transaction.version
         lines = staged.where(IS_DATA).drop("reason").join(refusals, "line_id", "left")

@@ -1,6 +1,7 @@
 """Streams of review events, autograder events, calls and awards.
 
-``tables`` holds the static side. A check must be stored before its events arrive.
+``tables`` holds the stored side and is opened afresh for every batch. A check must be stored
+before its events arrive.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ def stream_point_transfers(sink: Sink, tables: Tables, p2p: DataFrame) -> Stream
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         starts = Arrivals(transaction.spark, batch, "check_id")
-        moves = point_moves(starts.rows, starts.nearby(tables.checks, "id"))
+        moves = point_moves(starts.rows, starts.nearby(tables.latest().checks, "id"))
         points = moves.groupBy(*PAIR).agg(F.expr("count(*) AS points_amount"))
         add_to(transaction, POINT_TOTALS, points, PAIR)
 
@@ -47,11 +48,12 @@ def stream_validate_xp(sink: Sink, tables: Tables, awards: DataFrame) -> Streami
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         arrived = Arrivals(transaction.spark, batch, "check_id")
+        stored = tables.latest()
         concerned = Tables.of(
-            tasks=tables.tasks,
-            checks=arrived.nearby(tables.checks, "id"),
-            p2p=arrived.nearby(tables.p2p, "check_id"),
-            autograder=arrived.nearby(tables.autograder, "check_id"),
+            tasks=stored.tasks,
+            checks=arrived.nearby(stored.checks, "id"),
+            p2p=arrived.nearby(stored.p2p, "check_id"),
+            autograder=arrived.nearby(stored.autograder, "check_id"),
         )
         admit_awards(transaction, concerned, arrived.rows)
 
@@ -60,7 +62,7 @@ def stream_validate_xp(sink: Sink, tables: Tables, awards: DataFrame) -> Streami
 
 def _with_checks(tables: Tables, changed: DataFrame) -> DataFrame:
     """Join after the streaming aggregation, where even the busiest check is down to one row."""
-    checks = keyed_checks(tables)
+    checks = keyed_checks(tables.latest())
     arrived = Arrivals(checks.sparkSession, changed, "check_id")
     return arrived.rows.join(arrived.nearby(checks, "check_id"), "check_id")
 
@@ -113,7 +115,7 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
         for name in (VALID_CALLS, DROPPED_CALLS):
             if transaction.has_rows(name):
                 unseen = unseen.join(arrived.nearby(transaction[name], "seq"), "seq", "left_anti")
-        screened = materialize(screen_review_calls(tables, unseen))
+        screened = materialize(screen_review_calls(tables.latest(), unseen))
         history = valid = screened.where("valid").select("seq", *REVIEW_KEY, "state")
         if transaction.has_rows(VALID_CALLS):
             touched = valid.select(*REVIEW_KEY).distinct()

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -117,6 +118,21 @@ def test_suggestions_are_new_complete_and_counted_right(spark, request, folder):
         assert hits > 1.5 * baseline
 
 
+def test_suggestions_put_the_own_community_first_and_ignore_later_reviews(tables_of):
+    small, large = ([f"{letter}{n}" for n in range(size)] for letter, size in (("z", 5), ("b", 8)))
+    past = [pair for group in (small, large) for pair in permutations(group, 2)]
+    reviews = [(*pair, march(1)) for pair in past if pair != ("z0", "z4")]
+    reviews += [("z0", "b7", CUTOFF), ("z0", "newcomer", CUTOFF)] * 20
+    tables = tables_of(
+        checks=numbered((peer, "A1", day) for peer, _, day in reviews),
+        p2p=[(check, check, checking, "Start", 0) for check, _, checking, _ in numbered(reviews)],
+    )
+    suggestions = suggest_new_reviewers(tables, CUTOFF).predictions.where("peer = 'z0'")
+    assert sorted(rows_of(suggestions.drop("peer"))) == numbered(
+        (name,) for name in ("z4", "b0", "b1", "b2", "b3")
+    )
+
+
 def test_segments_are_tight_and_numbered_by_arrival(medium):
     rows = np.array(rows_of(attendance_segments(medium).drop("peer")))
     times, segments = rows[:, :2], rows[:, 2].astype(int)

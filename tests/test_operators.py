@@ -52,6 +52,16 @@ def test_look_back_spreads_a_hot_group_over_tasks(spark, configure):
     assert max(tasks.values()) < 10_000
 
 
+def test_range_cuts_hold_when_all_shuffle_output_is_lost(spark, configure):
+    configure({HOT_GROUP_SETTING: 100})
+    rows = spark.range(3_000).selectExpr("string(id div 3000) AS key", "id")
+    counted = look_back(number_rows(rows, ["id"], nth="true"), ["key"], ["id"], before=total("1"))
+    environment = spark.sparkContext._jsc.sc().env()
+    for _ in range(2):
+        assert sorted(rows_of(counted)) == [("0", n, n + 1, n) for n in range(3_000)]
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def test_numbers_are_consecutive_over_sparse_and_clustered_keys(spark):
     keys = [*range(-5, 200), *(2**bits for bits in range(10, 63))]
     shuffled = random.Random(0).sample(keys, len(keys))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from peerlake import read_tables
+from peerlake import Warehouse, read_tables
 from peerlake.loading.loaders import QUARANTINE
 from peerlake.schema import SCHEMAS, STORED_TABLES
 from peerlake.sources.landing import Landing, unpack_lines
@@ -80,6 +80,23 @@ def test_a_late_timely_verdict_withdraws_an_overdue_review(
     assert overdue() == [(2, 3601)]
 
 
+def test_a_running_stream_sees_checks_stored_after_its_start(spark, school, warehouse, tmp_path):
+    stored = Warehouse(spark, str(tmp_path / "stored"))
+    sink = Sink(warehouse, trigger={"processingTime": "100 milliseconds"})
+    write_file(tmp_path / "p2p.parquet/1.parquet", "p2p", [(1, 99, "bob", "Start", 0)])
+    events = stream_table(spark, str(tmp_path), "p2p")
+    query = reviews.stream_point_transfers(sink, stored.snapshot(), events)
+    try:
+        query.processAllAvailable()
+        stored.copy_from(school, ["checks"])
+        write_file(tmp_path / "next.parquet", "p2p", [(2, 1, "bob", "Start", 0)])
+        (tmp_path / "next.parquet").rename(tmp_path / "p2p.parquet/2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.snapshot()[reviews.POINT_TOTALS]) == [("bob", "ann", 1)]
+
+
 def test_checks_are_ingested_from_csv_files_as_they_arrive(spark, school, warehouse, tmp_path):
     # The second file is made up to hold a taken id, a stored id and an unknown peer.
     files = [
