@@ -11,9 +11,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from peerlake.functions.sql import exprs
@@ -21,17 +23,23 @@ from peerlake.runtime.files import TemporaryFolder
 
 logger = logging.getLogger(__name__)
 
+_scratch_lock = Lock()
+_scratch_folders: dict[SparkContext, TemporaryFolder] = {}
 _tables_in_scope: ContextVar[list["WorkingTable"]] = ContextVar("tables_in_scope")
 
 
 @cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="peerlake-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return tempfile.mkdtemp(prefix="peerlake-")
+        return _local_folder()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
@@ -42,9 +50,12 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-@cache
 def _scratch(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, shared_folder(spark))
+    """One folder per application, not per session, because every micro-batch has its own."""
+    with _scratch_lock:
+        if spark.sparkContext not in _scratch_folders:
+            _scratch_folders[spark.sparkContext] = TemporaryFolder(spark, shared_folder(spark))
+        return _scratch_folders[spark.sparkContext]
 
 
 def write_measured(rows: DataFrame, path: str, *measures: str) -> dict[str, Any]:

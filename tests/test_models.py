@@ -16,7 +16,7 @@ from peerlake.models.checks import predict_check_outcome, predict_xp_share
 from peerlake.models.dropout import predict_dropout
 from peerlake.models.matchmaking import suggest_new_reviewers
 from tests.comparing import rows_of, sql_rows
-from tests.datasets import clock, march, numbered
+from tests.datasets import ODD_NAMES, clock, march, numbered
 
 CUTOFF, AS_OF, START = defaults.TRAINING_CUTOFF, defaults.DROPOUT_AS_OF, defaults.FORECAST_START
 
@@ -69,6 +69,43 @@ def test_a_prediction_ignores_results_from_its_own_day_on(awkward_rows, tables_o
     assert first_day_scores(changed) == pytest.approx(scores)
 
 
+def test_planted_skill_is_learned_and_newcomers_fall_in_between(tables_of):
+    skill = {name: number % 2 for number, name in enumerate(ODD_NAMES)}
+    days = [CUTOFF - timedelta(ago) for ago in range(12)]
+    checks = numbered((name, "A1", day) for name in skill for day in days)
+    tables = tables_of(
+        tasks=[("A1", None, 100), ("A2", "A1", 100)],
+        checks=[*checks, (0, "newcomer", "A2", CUTOFF)],
+        p2p=[(n, n, "", ("Failure", "Success")[skill[name]], 0) for n, name, _, _ in checks],
+        xp=[(0, 0, 999), *((n, n, (-5, 90)[skill[name]]) for n, name, _, _ in checks)],
+    )
+    for predict in (predict_check_outcome, predict_xp_share):
+        scores = {row[0]: row[2] for row in rows_of(predict(tables, CUTOFF).predictions)}
+        weak, strong = (
+            [scores[n] for n, name, _, day in checks if day == CUTOFF and skill[name] == level]
+            for level in (0, 1)
+        )
+        assert 0 <= min(weak) <= max(weak) < scores[0] < min(strong) <= max(strong) <= 1
+
+
+def test_peers_who_have_been_away_for_weeks_are_the_riskiest(tables_of):
+    # Leavers came every third day until they stopped, and someone stopped every fifth day.
+    last_seen = {f"leaver{ago}": ago for ago in range(10, 300, 5)} | dict.fromkeys(ODD_NAMES, -9)
+    swipes = [
+        (name, AS_OF - timedelta(ago), 0, 1)
+        for name, stopped in last_seen.items()
+        for ago in range(stopped, 330, 3)
+    ]
+    swipes += [("unregistered", AS_OF, 0, 1), ("leaver10", AS_OF + timedelta(1), 0, 2)]
+    peers = [(name, march(1)) for name in last_seen]
+    tables = tables_of(peers=peers, time_tracking=numbered(swipes))
+    predictions, quality = predict_dropout(tables, AS_OF)
+    assert dict(rows_of(predictions.drop("risk"))) == {
+        name: ago > 0 for name, ago in last_seen.items() if ago < 60
+    }
+    assert quality == {"area_under_roc": 1.0}
+
+
 def test_dropouts_are_ranked_well_without_a_look_at_the_future(medium, medium_dir, tables_of):
     rows = rows_of(predict_dropout(medium, AS_OF).predictions)
     active = """
@@ -142,6 +179,16 @@ def test_segments_are_tight_and_numbered_by_arrival(medium):
     assert ((times - centres[segments]) ** 2).sum() < 0.2 * overall_spread
 
 
+def test_a_badge_that_is_always_in_claims_no_segment_of_its_own(tables_of):
+    kinds = {f"{name}{kind}": kind for name in ODD_NAMES for kind in range(3)}
+    swipes = [("guest", march(1), 0, 1), ("guest", march(1), 86_399, 2)]
+    for minutes, (name, kind) in enumerate(kinds.items()):
+        arrival = clock(7 + 4 * kind, minutes)
+        swipes += [(name, march(1), arrival, 1), (name, march(1), arrival + clock(5), 2)]
+    segments = attendance_segments(tables_of(time_tracking=numbered(swipes)))
+    assert dict(rows_of(segments.where("peer <> 'guest'").select("peer", "segment"))) == kinds
+
+
 def test_segments_skip_days_without_a_later_exit(tables_of):
     swipes = [("a", march(1), 10, 1), ("a", march(1), 20, 2), ("a", march(1), 50, 2)]
     swipes += [("a", march(2), 5, 1), ("b", march(1), 7, 2), ("b", march(1), 7, 1)]
