@@ -1,8 +1,8 @@
 """Scoring toxicity on text whose disguises have been undone.
 
-One insult makes a text toxic however long it is, so the classifier is a noisy OR: each *cue*, a
-word or the start of one, makes a text toxic with a probability of its own that is learned from
-labels. There is no built-in word list.
+There is no built-in word list. From the labelled texts that hold a word follows the probability
+that it is an insult, a word that clean texts hardly use. The sum of these is the number of
+insults to expect in a text, and a logistic regression turns that into a score.
 """
 
 from collections.abc import Iterator
@@ -13,33 +13,65 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.arrays import changes, hash_spans, lists, mix, octets, owners_of, true_runs
+from peerlake.llm.arrays import changes, hash_spans, mix, owners_of, true_runs
 from peerlake.llm.deobfuscation import Deobfuscator, learn_deobfuscator
 from peerlake.llm.documents import boxed, unboxed, whole_text
 from peerlake.llm.staging import Staged
 from peerlake.llm.texts import flat_characters, is_letter, steps
 
 TOXIC_FROM = 0.5
-MAX_CUES = 2000
+MAX_LEXICON_WORDS = 100_000
+
+# Beforehand, one word in a thousand is an insult, and this share of an insult's texts are clean.
+_INSULT_ODDS = 1e-3
+_CLEAN_SHARE = 0.02
+_RIDGE = 0.01
 
-# Words also count by their first letters, which lets a cue cover forms that no label shows.
-_STEM_LETTERS = (4, 5, 6)
 _FILTER_BITS = 20
 _COUNTING_BYTES = 2 << 20
-# The prior on a cue: it must explain this many toxic texts, and has seen this many clean ones.
-_SPARSITY, _CLEAN_PRIOR = 0.5, 0.5
 
 
-class ToxicityModel(NamedTuple):
-    """Sorted cue hashes, each one's ``-log(1 - probability)``, and the same for having no cue."""
+class Lexicon(NamedTuple):
+    """Sorted word hashes with the toxic and clean examples that hold each.
+
+    ``toxic_share`` is the share of toxic ones that an ordinary word has.
+    """
+
+    words: np.ndarray
+    toxic: np.ndarray
+    clean: np.ndarray
+    toxic_share: float
+
+    def evidence(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
+        """``log(1 + insults)`` per restored text. Examples give their labels, to be left out."""
+        hashes, owners = _words(texts)
+        low_bits = (1 << _FILTER_BITS) - 1
+        possible = np.zeros(low_bits + 1, bool)
+        possible[self.words & low_bits] = True
+        likely = np.flatnonzero(possible[hashes & low_bits])
+        places = np.searchsorted(self.words, hashes[likely]).clip(max=len(self.words) - 1)
+        listed = self.words[places] == hashes[likely]
+        owners, places = owners[likely[listed]], places[listed]
+
+        toxic, clean = self.toxic[places], self.clean[places]
+        if own_labels is not None:
+            toxic, clean = toxic - own_labels[owners], clean - ~own_labels[owners]
+        log_odds = (
+            np.log(_INSULT_ODDS)
+            + toxic * np.log((1 - _CLEAN_SHARE) / self.toxic_share)
+            + clean * np.log(_CLEAN_SHARE / (1 - self.toxic_share))
+        )
+        return np.log1p(np.bincount(owners, _logistic(log_odds) * (log_odds > 0), len(texts)))
 
+
+class ToxicityModel(NamedTuple):
     deobfuscator: Deobfuscator
-    cues: np.ndarray
-    weights: np.ndarray
-    leak: float
+    lexicon: Lexicon
+    intercept: float
+    slope: float
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Fit the language model on all ``docs``, and the classifier on their ``labels``.
 
     ``labels`` has a ``doc_id`` and ``toxic`` (0 or 1). Null labels are left out, and a text with
@@ -60,40 +92,34 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_00
         .join(F.broadcast(sample), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .withColumn("text", restored_text(F.col("text"), deobfuscator)),
-        "count_if(toxic) AS toxic",
-        "count_if(NOT toxic) AS clean",
+        .withColumn("text", restored_text(F.col("text"), deobfuscator))
     )
-    candidates = _candidate_cues(examples.rows, **examples.measured)
-    cues, holders = candidates["cue"].to_numpy(), candidates["holders"].to_numpy()
-
-    @F.arrow_udf("array<int>")
-    def cues_in(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_present_cues(texts[step], cues) for step in steps(texts)])
+    lexicon = _learn_lexicon(examples.rows)
 
-    # At most max_examples rows of at most MAX_CUES small numbers. Clean texts enter as counts only.
-    present = examples.rows.where("toxic").select(cues_in("text").alias("cues")).toArrow()["cues"]
+    @F.arrow_udf("double")
+    def evidence_of_others(texts: pa.Array, toxic: pa.Array) -> pa.Array:
+        own = toxic.to_numpy(zero_copy_only=False)
+        return pa.array(np.concatenate([lexicon.evidence(texts[s], own[s]) for s in steps(texts)]))
+
+    # Rounded, the examples make a histogram of a few thousand rows at most.
+    evidence = F.round(evidence_of_others("text", "toxic"), 2).alias("evidence")
+    histogram = examples.rows.select(evidence, "toxic").groupBy("evidence", "toxic").count()
+    points = np.array(sorted(histogram.collect()), float).reshape(-1, 3)
     examples.release()
-    chances, leak = _fit_noisy_or(present.combine_chunks(), holders, sum(examples.measured.values()))
-    used = chances > 0
-    return ToxicityModel(deobfuscator, cues[used], -np.log1p(-chances[used]), -np.log1p(-leak))
+    return ToxicityModel(deobfuscator, lexicon, *_fit_logistic(*points.T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a ``score``: the probability that its restored text is toxic.
 
-    Only the text counts. Null and empty texts get the small score of any text without a cue.
+    Only the text counts. Null and empty texts get the score of any text without an insult.
     """
-    deobfuscator, cues, weights, leak = model
+    deobfuscator, lexicon, intercept, slope = model
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        evidence = np.full(len(texts), leak)
-        for step in steps(texts):
-            present = _present_cues(deobfuscator.restore(texts[step]), cues)
-            owners, found = present.value_parent_indices(), present.values.to_numpy()
-            evidence[step] += np.bincount(owners, weights[found], len(present))
-        return pa.array(-np.expm1(-evidence))
+        evidence = [lexicon.evidence(deobfuscator.restore(texts[step])) for step in steps(texts)]
+        return pa.array(_logistic(intercept + slope * np.concatenate(evidence)))
 
     rows = docs.select(boxed(docs.columns), score(whole_text()).alias("score"))
     return unboxed(rows, score=F.col("score"))
@@ -109,89 +135,87 @@ def restored_text(text: Column, deobfuscator: Deobfuscator) -> Column:
     return restore(F.coalesce(text, F.lit("")))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and stem, and the text that it is in."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of letters, and the text that it is in.
+
+    A double letter counts as one, since a stretched letter does not show which of them it was.
+    """
     characters, offsets = flat_characters(texts)
+    single = changes(characters)
+    offsets = offsets - np.searchsorted(np.flatnonzero(~single), offsets)
+    characters = characters[single]
     starts, ends = true_runs(is_letter(characters))
-    owners = owners_of(np.searchsorted(starts, offsets))
-    narrow = (characters ^ characters >> 16).astype(np.uint16)
-    hashes, holders = [hash_spans(narrow, starts, ends)], [owners]
-
-    stems = octets(narrow)[2 * starts]
-    for letters in _STEM_LETTERS:
-        long = ends - starts >= letters
-        starts, ends, owners = starts[long], ends[long], owners[long]
-        stems = mix(stems[long] + narrow[starts + letters - 1])
-        hashes.append(stems)
-        holders.append(owners)
-    return np.concatenate(hashes).view(np.int64), np.concatenate(holders)
-
-
-def _present_cues(texts: pa.Array, cues: np.ndarray) -> pa.ListArray:
-    """Per text, the places in ``cues`` of those that it holds."""
-    features, owners = _features(texts)
-    low_bits = (1 << _FILTER_BITS) - 1
-    possible = np.zeros(low_bits + 1, bool)
-    possible[cues & low_bits] = True
-    likely = np.flatnonzero(possible[features & low_bits])
-    places = np.searchsorted(cues, features[likely]).clip(max=len(cues) - 1)
-    cells = np.unique((owners[likely] << 32 | places)[cues[places] == features[likely]])
-    return lists(np.searchsorted(cells >> 32, np.arange(len(texts) + 1)), cells.astype(np.int32))
-
-
-def _candidate_cues(examples: DataFrame, toxic: int, clean: int) -> pa.Table:
-    """``(cue, holders)`` by cue: the features whose texts are most surprisingly often toxic."""
+    hashes = hash_spans(characters, starts, ends).view(np.int64)
+    return hashes, owners_of(np.searchsorted(starts, offsets))
+
+
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
+    """Count every word in the examples, and keep those that could be insults.
+
+    Near copies of one toxic text would make all its rare words look like insults. So a word counts
+    no more toxic texts than it has different words after it in them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in steps(batch["text"], _COUNTING_BYTES):
-                features, owners = _features(batch["text"][step])
-                cells = features + mix(owners).view(np.int64)
-                order = np.argsort(cells)
-                once = order[changes(cells[order])]
-                cues, groups = np.unique(features[once], return_inverse=True)
-                is_toxic = batch["toxic"][step].to_numpy(zero_copy_only=False)[owners[once]]
-                hits = np.bincount(groups[is_toxic], minlength=len(cues))
-                yield pa.record_batch({"cue": cues, "hits": hits, "holders": np.bincount(groups)})
-
-    rate = (toxic + 1) / (toxic + clean + 2)
-    surprise = (
-        f"hits * ln(hits / (holders * {rate})) + "
-        f"coalesce((holders - hits) * ln((holders - hits) / (holders * {1 - rate})), 0)"
+                hashes, owners = _words(batch["text"][step])
+                is_toxic = batch["toxic"][step].to_numpy(zero_copy_only=False)[owners]
+                followed = np.diff(owners, append=-1) == 0
+                follower = np.where(is_toxic & followed, np.roll(hashes, -1), is_toxic)
+                _, once = np.unique(hashes + mix(owners).view(np.int64), return_index=True)
+                _, first, places = np.unique(
+                    hashes + mix(follower).view(np.int64), return_index=True, return_inverse=True
+                )
+                yield pa.record_batch(
+                    {
+                        "word": hashes[first],
+                        "follower": pa.array(follower[first], mask=~is_toxic[first]),
+                        "texts": np.bincount(places[once], minlength=len(first)),
+                    }
+                )
+
+    counts = Staged(
+        examples.mapInArrow(count, "word long, follower long, texts long")
+        .groupBy("word")
+        .agg(
+            F.expr("least(sum(nvl2(follower, texts, 0)), count(DISTINCT follower)) AS toxic"),
+            F.expr("sum(nvl2(follower, 0, texts)) AS clean"),
+        ),
+        "coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D) AS share",
     )
-    return (
-        examples.mapInArrow(count, "cue long, hits long, holders long")
-        .groupBy("cue")
-        .agg(F.sum("hits").alias("hits"), F.sum("holders").alias("holders"))
-        .where(f"hits > 1 AND hits > holders * {rate}")
-        .orderBy(F.expr(surprise).desc(), "cue")
-        .limit(MAX_CUES)
-        .select("cue", "holders")
+    share = counts.measured["share"]
+    # An example that is left out may be one of a word's clean texts.
+    likelihood_ratio = F.expr(
+        f"toxic * ln({(1 - _CLEAN_SHARE) / share}D)"
+        f" + greatest(clean - 1, 0) * ln({_CLEAN_SHARE / (1 - share)}D)"
+    )
+    kept = (
+        counts.rows.where(likelihood_ratio > -np.log(_INSULT_ODDS))
+        .orderBy(likelihood_ratio.desc(), "word")
+        .limit(MAX_LEXICON_WORDS)
         .toArrow()
-        .sort_by("cue")
+        .sort_by("word")
     )
-
-
-def _fit_noisy_or(
-    present: pa.ListArray, holders: np.ndarray, examples: int
-) -> tuple[np.ndarray, float]:
-    """Each cue's probability and the leak, by expectation maximisation until they settle.
-
-    ``present`` has the cues of each toxic text. The blame for one is shared among its cues, so a
-    harmless word that only keeps company with insults is explained away and drops out.
-    """
-    owners, cues = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
-    precision = np.bincount(cues, minlength=len(holders)) / (holders + 2)
-    chances, leak = precision**4 / 2, 0.01
-    for sparsity in (0.0, _SPARSITY):
-        while True:
-            spared = np.bincount(owners, np.log1p(-chances)[cues], len(present)) + np.log1p(-leak)
-            blame = -1 / np.expm1(spared)
-            explained = chances * np.bincount(cues, blame[owners], len(holders))
-            updated = np.maximum(explained - sparsity, 0) / (holders + _CLEAN_PRIOR)
-            new_leak = (leak * blame.sum() + 0.01) / (examples + 1)
-            moved = max(np.abs(updated - chances).max(initial=0), abs(new_leak - leak))
-            chances, leak = updated, new_leak
-            if moved < 1e-4:
-                break
-    return chances.round(6), round(leak, 9)
+    counts.release()
+    return Lexicon(*(column.to_numpy() for column in kept.columns), share)
+
+
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> list[float]:
+    """The intercept and slope by Newton's method. One clean text without evidence is the prior."""
+    features = np.column_stack([np.ones(len(evidence) + 1), np.append(evidence, 0)])
+    toxic, counts = np.append(toxic, 0), np.append(counts, 1)
+    weights = np.zeros(2)
+    while True:
+        predicted = _logistic(features @ weights)
+        gradient = features.T @ (counts * (toxic - predicted)) - _RIDGE * weights
+        curvature = (features.T * counts * predicted * (1 - predicted)) @ features
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(2), gradient)
+        if np.abs(step).max() < 1e-6:
+            return weights.tolist()
+        # Damped, so that a long step cannot overshoot where the classes are well apart.
+        weights += step / (1 + np.abs(features @ step).max())
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
