@@ -105,9 +105,8 @@ def _parts(docs: DataFrame) -> DataFrame:
     """``(text_key, scope, start, end, kind, role, strong)`` for the candidates of distinct texts."""
     # Nothing is reported without a strong finding or a secret, so these screen texts for the rest.
     screens = [detector for detector in DETECTORS if detector.strong or detector.role == "secret"]
-    suspects = docs.select(whole_text().alias("text")).where(
-        " OR ".join(f"text RLIKE {quoted(detector.pattern)}" for detector in screens)
-    )
+    suspicious = " OR ".join(f"text RLIKE {quoted(detector.pattern)}" for detector in screens)
+    suspects = docs.where(suspicious).select(whole_text().alias("text"))
     matches = ", ".join(_matches(detector) for detector in (*DETECTORS, _SCOPE_BREAK))
     found = (
         with_computed(suspects.distinct(), matches=f"concat({matches})")
