@@ -60,6 +60,7 @@ def cut_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
                         "content": [content],
                     }
                 )
+                _release_memory()
 
     return rows.mapInArrow(cut, "block long, text_bytes long, content binary")
 
@@ -96,6 +97,7 @@ def ask_buckets(
                 if parcels := ask(_deserialize(block, content)):
                     addresses = {"bucket": list(parcels), "block": pa.repeat(block, len(parcels))}
                     yield pa.record_batch({**addresses, "parcel": _pack(parcels.values())})
+                _release_memory()
 
     def reply(requests: pa.Table) -> pa.Table:
         return requests.set_column(2, "parcel", _pack(answer(_unpack(requests["parcel"]))))
@@ -118,6 +120,7 @@ def revisit(
     """Apply ``finish`` to the rows of each block and the ``notes`` that carry its id."""
 
     def meet(block: pa.Table, its_notes: pa.Table) -> pa.Table:
+        _release_memory()
         if not block.num_rows:
             return pa.table({})
         return finish(_deserialize(block["block"][0], block["content"][0]), its_notes)
@@ -183,6 +186,11 @@ def _reduce(
     return order[first], combine.reduceat(values[order], np.flatnonzero(first)), groups
 
 
+def _release_memory() -> None:
+    """Arrow keeps freed memory, so every worker, even an idle one, would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def _serialize(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:

@@ -114,7 +114,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, round_trip: bool = False)
             # Spark may partition a computed input differently on its second reading.
             table = model.segment(chunks.distinct)
         ids = chunks.ids_by_position(table)
-        decoded = {"decoded": model.decode(ids)} if round_trip else {}
+        decoded = {"decoded": pa.chunked_array(map(model.decode, ids.chunks))} if round_trip else {}
         return pa.table({"doc_id": rows["doc_id"], "ids": ids, **decoded})
 
     replies = ask_buckets(blocks, lambda rows: _Chunks(rows["text"], buckets).requests(), answer)
@@ -136,22 +136,13 @@ class _Chunks:
     """The chunks of a block: the ``distinct`` ones by bucket, and which stands at each position."""
 
     def __init__(self, texts: pa.Array, buckets: int):
-        spaced = pc.replace_substring(texts.cast(pa.string()), _MARKER, " ")
-        lead = pc.if_else(pc.equal(spaced, ""), "", " ")
-        data, offsets = raw_bytes(pc.binary_join_element_wise(lead, spaced, ""))
-
-        is_space = data == ord(" ")
-        begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = is_space[1:] > is_space[:-1]
-        begins[offsets] = True
-        starts = np.flatnonzero(begins)
-        self._text_offsets = np.searchsorted(starts, offsets)
-
-        encoded = from_bytes(data, starts).dictionary_encode()
+        cut = [_cut_chunks(texts[step]) for step in steps(texts)]
+        encoded = pa.chunked_array(chunks for chunks, _ in cut).dictionary_encode().combine_chunks()
         words, bounds = raw_bytes(encoded.dictionary)
         order, self._shares = deal(hash_spans(words, bounds[:-1], bounds[1:]), buckets)
         self.distinct = encoded.dictionary.take(order)
-        self._entries = np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()]
+        self._entries = np.argsort(order).astype(np.int32).take(encoded.indices.to_numpy())
+        self._text_offsets = [offsets for _, offsets in cut]
 
     def requests(self) -> dict[int, Parcel]:
         data, offsets = raw_bytes(self.distinct)
@@ -161,7 +152,25 @@ class _Chunks:
             for bucket, share in self._shares.items()
         }
 
-    def ids_by_position(self, table: pa.ListArray) -> pa.ListArray:
-        """The ids of each text, given those of each distinct chunk."""
-        placed = table.take(self._entries)
-        return lists(placed.offsets.to_numpy()[self._text_offsets], placed.values)
+    def ids_by_position(self, table: pa.ListArray) -> pa.ChunkedArray:
+        """The ids of each text, given those of each distinct chunk, in small batches."""
+        batches, done = [], 0
+        for offsets in self._text_offsets:
+            placed = table.take(self._entries[done : done + offsets[-1]])
+            batches.append(lists(placed.offsets.to_numpy()[offsets], placed.values))
+            done += offsets[-1]
+        return pa.chunked_array(batches)
+
+
+def _cut_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The chunks of some texts, with spaces for markers, and the offsets of each text's."""
+    spaced = pc.replace_substring(texts.cast(pa.string()), _MARKER, " ")
+    lead = pc.if_else(pc.equal(spaced, ""), "", " ")
+    data, offsets = raw_bytes(pc.binary_join_element_wise(lead, spaced, ""))
+
+    is_space = data == ord(" ")
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = is_space[1:] > is_space[:-1]
+    begins[offsets] = True
+    starts = np.flatnonzero(begins)
+    return from_bytes(data, starts), np.searchsorted(starts, offsets)
