@@ -6,28 +6,41 @@ buckets, as one packed row per bucket. A bucket answers each such row in the ord
 answers are co-grouped with the block, which still knows where each key occurred.
 
 A frequent key therefore costs one entry per block however often it occurs, and the number of
-buckets grows with the corpus so that their size does not.
+buckets grows with the corpus so that their size does not. With very many buckets, a packed row
+holds few keys, and the plan turns smoothly into a plain shuffle of pre-aggregated rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from itertools import pairwise
-from typing import Protocol, TypeVar
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.llm.arrays import changes, offsets_of
+from peerlake.llm.arrays import changes, lists, owners_of, span_sums
 from peerlake.llm.staging import Staged
-from peerlake.llm.texts import steps
+from peerlake.llm.texts import from_bytes, raw_bytes, steps
 
-# What one block and one bucket tell each other: a few arrays of integers.
-Parcel = list[np.ndarray]
+# What blocks and buckets tell each other: a few columns with one list of integers per message.
+Parcels = list[pa.ListArray]
 
 _PARCEL_ROWS = "bucket long, block long, parcel array<binary>"
+# Shorter lists are not worth a call to the compressor.
+_COMPRESS_FROM_BYTES = 512
+_COMPRESSED = 0x80
+
+
+class Deal(NamedTuple):
+    """In this ``order``, the keys between two ``offsets`` belong to one of the ``buckets``."""
+
+    order: np.ndarray
+    offsets: np.ndarray
+    buckets: np.ndarray
 
 
 class Occurrences(Protocol):
@@ -75,40 +88,42 @@ def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> in
     return max(-(-total_bytes // bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def deal(routes: np.ndarray, buckets: int) -> tuple[np.ndarray, dict[int, slice]]:
-    """The stable order that sorts 64-bit hashes by bucket, and each bucket's share of it."""
-    tagged = np.sort((routes >> 32) * buckets >> 32 << 32 | np.arange(len(routes), dtype=np.uint64))
-    numbers = tagged >> 32
-    bounds = [*np.flatnonzero(changes(numbers)).tolist(), len(routes)]
-    shares = {int(numbers[start]): slice(start, end) for start, end in pairwise(bounds)}
-    return (tagged & 0xFFFFFFFF).view(np.int64), shares
+def deal(routes: np.ndarray, buckets: int) -> Deal:
+    """Sort 64-bit hashes by bucket, keeping their order within each."""
+    places = np.arange(len(routes), dtype=np.uint64)
+    tagged = np.sort((routes >> 32) * buckets >> 32 << 32 | places).view(np.int64)
+    firsts = np.flatnonzero(changes(tagged >> 32))
+    return Deal(tagged & 0xFFFFFFFF, np.append(firsts, len(routes)), tagged[firsts] >> 32)
 
 
 def ask_buckets(
     blocks: DataFrame,
-    ask: Callable[[pa.RecordBatch], dict[int, Parcel]],
-    answer: Callable[[list[Parcel]], Iterable[Parcel]],
+    ask: Callable[[pa.RecordBatch], tuple[np.ndarray, Parcels]],
+    answer: Callable[..., Parcels],
 ) -> DataFrame:
-    """The replies to every block's parcels. ``answer`` sees all parcels of one bucket together."""
+    """The replies to the parcels that ``ask`` addresses to buckets, for every block.
+
+    ``answer`` takes the columns of all parcels of one bucket and replies row by row.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch["block"], batch["content"]):
-                if parcels := ask(_deserialize(block, content)):
-                    addresses = {"bucket": list(parcels), "block": pa.repeat(block, len(parcels))}
-                    yield pa.record_batch({**addresses, "parcel": _pack(parcels.values())})
+                buckets, parcels = ask(_deserialize(block, content))
+                addresses = {"bucket": buckets, "block": pa.repeat(block, len(buckets))}
+                yield pa.record_batch({**addresses, "parcel": _pack(parcels)})
                 _release_memory()
 
     def reply(requests: pa.Table) -> pa.Table:
-        return requests.set_column(2, "parcel", _pack(answer(_unpack(requests["parcel"]))))
+        return requests.set_column(2, "parcel", _pack(answer(*_unpack(requests["parcel"]))))
 
     return blocks.mapInArrow(send, _PARCEL_ROWS).groupBy("bucket").applyInArrow(reply, _PARCEL_ROWS)
 
 
-def read_replies(replies: pa.Table) -> Parcel:
-    """A block's replies as one parcel in the order of ``deal``. It is empty if there are none."""
+def read_replies(replies: pa.Table) -> list[np.ndarray]:
+    """Each column of a block's replies, in the order of its ``Deal``. No replies, no columns."""
     parcels = _unpack(replies.sort_by("bucket")["parcel"]) if replies.num_rows else []
-    return [np.concatenate(arrays) for arrays in zip(*parcels)]
+    return [column.values.to_numpy() for column in parcels]
 
 
 def revisit(
@@ -145,30 +160,28 @@ def aggregate_by_key(
     """
     buckets = bucket_count(blocks.rows.sparkSession, blocks.measured["text_bytes"], bucket_bytes)
 
-    def ask(rows: pa.RecordBatch) -> dict[int, Parcel]:
+    def ask(rows: pa.RecordBatch) -> tuple[np.ndarray, Parcels]:
         found = read(rows)
         examples, values, _ = _reduce(found.keys, found.values, combine)
-        order, shares = deal(found.routes[examples], buckets)
-        keys, values = found.keys[examples[order]], values[order]
-        return {
-            bucket: [np.diff(keys[share], prepend=np.uint64(0)), values[share]]
-            for bucket, share in shares.items()
-        }
-
-    def answer(parcels: list[Parcel]) -> Iterator[Parcel]:
-        keys = np.concatenate([np.cumsum(gaps) for gaps, _ in parcels])
-        values = np.concatenate([values for _, values in parcels])
+        order, offsets, addressed = deal(found.routes[examples], buckets)
+        keys = found.keys[examples[order]]
+        # A parcel's keys ascend, so the gaps between them take fewer bits.
+        gaps = np.diff(keys, prepend=np.uint64(0))
+        gaps[offsets[:-1]] = keys[offsets[:-1]]
+        return addressed, [lists(offsets, gaps), lists(offsets, values[order])]
+
+    def answer(gaps: pa.ListArray, given: pa.ListArray) -> Parcels:
+        offsets, values = given.offsets.to_numpy(), given.values.to_numpy()
+        keys = span_sums(gaps.values.to_numpy(), offsets[owners_of(offsets)], slice(1, None))
         _, totals, groups = _reduce(keys, values, combine)
         # Most keys occur in one block only. Their correction is zero and compresses away.
-        corrections = totals[groups] ^ values
-        bounds = offsets_of([len(values) for _, values in parcels])
-        return ([corrections[start:end]] for start, end in pairwise(bounds))
+        return [lists(offsets, totals[groups] ^ values)]
 
     def join_back(rows: pa.RecordBatch, replies: pa.Table) -> pa.Table:
         found = read(rows)
         examples, totals, groups = _reduce(found.keys, found.values, combine)
         if len(totals):
-            totals[deal(found.routes[examples], buckets)[0]] ^= read_replies(replies)[0]
+            totals[deal(found.routes[examples], buckets).order] ^= read_replies(replies)[0]
         return finish(found, totals[groups])
 
     replies = Staged(ask_buckets(blocks.rows, ask, answer))
@@ -204,23 +217,41 @@ def _deserialize(block: pa.Int64Scalar, content: pa.BinaryScalar) -> pa.RecordBa
     return rows.append_column("block", pa.repeat(block, len(rows)))
 
 
-def _pack(parcels: Iterable[Parcel]) -> pa.Array:
-    """Each array as its item size and its compressed bytes, those of equal weight together."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+def _pack(parcels: Parcels) -> pa.ListArray:
+    """One list of binaries per row, with an entry for each column."""
+    places = np.arange(len(parcels) * len(parcels[0])).reshape(len(parcels), -1).T
+    entries = pa.concat_arrays(list(map(_pack_column, parcels))).take(places.ravel())
+    return lists(len(parcels) * np.arange(len(places) + 1), entries)
 
-    def packed(array: np.ndarray) -> bytes:
-        planes = array.view(np.uint8).reshape(-1, array.itemsize).T
-        return bytes([array.itemsize]) + compress(np.ascontiguousarray(planes))
 
-    return pa.array([list(map(packed, parcel)) for parcel in parcels], pa.list_(pa.binary()))
+def _unpack(rows: pa.ChunkedArray) -> Parcels:
+    columns = (pc.list_element(rows, place).combine_chunks() for place in range(len(rows[0])))
+    return list(map(_unpack_column, columns))
 
 
-def _unpack(column: pa.ChunkedArray) -> list[Parcel]:
-    """The parcels that ``_pack`` made, as signed integers."""
-    decompress = zstandard.ZstdDecompressor().decompress
+def _pack_column(column: pa.ListArray) -> pa.BinaryArray:
+    """Each list as its item size and its bytes. Compressed, bytes of equal weight lie together."""
+    values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+    width, data = values.itemsize, values.view(np.uint8)
+    if len(data) <= _COMPRESS_FROM_BYTES * len(column):
+        return pc.binary_join_element_wise(bytes([width]), from_bytes(data, offsets * width), b"")
+    compress, planes = zstandard.ZstdCompressor(level=1).compress, data.reshape(-1, width).T
+    return pa.array(
+        bytes([width | _COMPRESSED]) + compress(np.ascontiguousarray(planes[:, start:end]))
+        for start, end in pairwise(offsets.tolist())
+    )
 
-    def unpacked(packed: bytes) -> np.ndarray:
-        planes = np.frombuffer(decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-        return np.stack(planes, axis=1).view(f"<i{packed[0]}").ravel()
 
-    return [list(map(unpacked, parcel.as_py())) for parcel in column]
+def _unpack_column(packed: pa.BinaryArray) -> pa.ListArray:
+    """The lists that ``_pack_column`` was given, as signed integers."""
+    headers, _ = raw_bytes(pc.binary_slice(packed, 0, 1))
+    width, is_compressed = int(headers[0]) & ~_COMPRESSED, pa.array(headers >= _COMPRESSED)
+    bodies = pc.binary_replace_slice(packed, 0, 1, b"")
+    decompress = zstandard.ZstdDecompressor().decompress
+    expanded = [
+        np.stack(np.frombuffer(decompress(body), np.uint8).reshape(width, -1), axis=1).tobytes()
+        for body in bodies.filter(is_compressed).to_pylist()
+    ]
+    bodies = pc.replace_with_mask(bodies, is_compressed, pa.array(expanded, bodies.type))
+    data, offsets = raw_bytes(bodies)
+    return lists(offsets // width, data.view(f"<i{width}"))

@@ -7,7 +7,6 @@ are those of its chunks in order. Each distinct chunk of the corpus is then segm
 
 import os
 import re
-from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -21,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from peerlake.llm.arrays import hash_spans, lists, offsets_of
 from peerlake.llm.blocks import (
-    Parcel,
+    Parcels,
     ask_buckets,
     bucket_count,
     cut_blocks,
@@ -79,7 +78,9 @@ class PieceModel:
         """The text of each list of ids. A null list is empty."""
         flat = ids.flatten().to_numpy()
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy()).tolist()
-        texts = [self._processor.decode(flat[start:end].tolist()) for start, end in pairwise(offsets)]
+        texts = [
+            self._processor.decode(flat[start:end].tolist()) for start, end in pairwise(offsets)
+        ]
         return pa.array(texts, pa.string())
 
 
@@ -98,13 +99,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, round_trip: bool = False)
     # In a fixed order, a task that is run again cuts the same blocks, so none are written down.
     blocks = cut_blocks(texts.sortWithinPartitions("doc_id", "text"), BLOCK_BYTES)
 
-    def answer(parcels: list[Parcel]) -> Iterator[Parcel]:
-        asked = [from_bytes(data, offsets_of(lengths)) for lengths, data in parcels]
-        encoded = pa.chunked_array(asked).dictionary_encode()
-        table = model.segment(encoded.chunks[-1].dictionary)
-        for request in encoded.chunks:
-            ids = table.take(request.indices)
-            yield [ids.value_lengths().to_numpy(), ids.flatten().to_numpy()]
+    def answer(lengths: pa.ListArray, data: pa.ListArray) -> Parcels:
+        asked = from_bytes(data.values.to_numpy(), offsets_of(lengths.values.to_numpy()))
+        encoded, offsets = asked.dictionary_encode(), lengths.offsets.to_numpy()
+        ids = model.segment(encoded.dictionary).take(encoded.indices)
+        id_offsets = ids.offsets.to_numpy()[offsets]
+        return [lists(offsets, ids.value_lengths()), lists(id_offsets, ids.values)]
 
     def join_back(rows: pa.RecordBatch, replies: pa.Table) -> pa.Table:
         chunks = _Chunks(rows["text"], buckets)
@@ -139,18 +139,16 @@ class _Chunks:
         cut = [_cut_chunks(texts[step]) for step in steps(texts)]
         encoded = pa.chunked_array(chunks for chunks, _ in cut).dictionary_encode().combine_chunks()
         words, bounds = raw_bytes(encoded.dictionary)
-        order, self._shares = deal(hash_spans(words, bounds[:-1], bounds[1:]), buckets)
+        hashes = hash_spans(words, bounds[:-1], bounds[1:])
+        order, self._shares, self._buckets = deal(hashes, buckets)
         self.distinct = encoded.dictionary.take(order)
         self._entries = np.argsort(order).astype(np.int32).take(encoded.indices.to_numpy())
         self._text_offsets = [offsets for _, offsets in cut]
 
-    def requests(self) -> dict[int, Parcel]:
+    def requests(self) -> tuple[np.ndarray, Parcels]:
         data, offsets = raw_bytes(self.distinct)
         lengths = np.diff(offsets).astype(np.int32)
-        return {
-            bucket: [lengths[share], data[offsets[share.start] : offsets[share.stop]]]
-            for bucket, share in self._shares.items()
-        }
+        return self._buckets, [lists(self._shares, lengths), lists(offsets[self._shares], data)]
 
     def ids_by_position(self, table: pa.ListArray) -> pa.ChunkedArray:
         """The ids of each text, given those of each distinct chunk, in small batches."""
