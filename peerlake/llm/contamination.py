@@ -111,13 +111,15 @@ def _probe(docs: DataFrame, known: DataFrame, windows: int, widths: Sequence[int
                     starts, hashes = starts[passing], hashes[passing]
                 yield width, starts, hashes
 
-    return _windows(docs.select(text_key().alias("key"), whole_text().alias("text")), likely_windows)
+    return _windows(
+        docs.select(text_key().alias("key"), whole_text().alias("text")), likely_windows
+    )
 
 
 def _windows(
     texts: DataFrame, choose: Callable[["_Tokens"], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 ) -> DataFrame:
-    """A row for each window of ``(key, text)`` that ``choose`` gives as width, starts and hashes."""
+    """A row for each window of ``(key, text)`` that ``choose`` gives: width, starts, hashes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,14 +148,14 @@ def _leaks(probed: DataFrame, known: DataFrame, min_match: int) -> DataFrame:
     """``(key, leaks)``. An alignment's group is bounded by the length of its item."""
     originals = known.toDF("item", "item_tokens", "window", "place", "kinds", "originals")
     slots = f"filter(arrays_zip(kinds, originals, fills), slot -> slot.kinds <> {WORD})"
+    places = "sequence(place, place + size(kinds) - 1)"
     alignments = (
         probed.select("key", "window", "start", "fills")
         .join(originals, "window")
         .groupBy("key", "item", "item_tokens", F.expr("start - place AS offset"))
         .agg(
             *exprs(
-                "size(array_distinct(flatten(collect_set(sequence(place, place + size(kinds) - 1)))))"
-                " AS matched_tokens",
+                f"size(array_distinct(flatten(collect_set({places})))) AS matched_tokens",
                 f"array_distinct(flatten(collect_set({slots}))) AS slots",
             )
         )
@@ -170,7 +172,9 @@ def _leaks(probed: DataFrame, known: DataFrame, min_match: int) -> DataFrame:
         .groupBy("key")
         .agg(
             F.array_sort(
-                F.collect_list(F.struct("item_id", "matched_tokens", "item_tokens", "reparameterised"))
+                F.collect_list(
+                    F.struct("item_id", "matched_tokens", "item_tokens", "reparameterised")
+                )
             ).alias("leaks")
         )
     )
@@ -188,7 +192,9 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(changes(classes))
     tokens = np.flatnonzero(classes[edges])
     starts, ends = edges[tokens], edges[tokens + 1]
-    capitalised = (written[starts] != characters[starts]) & (written[ends - 1] == characters[ends - 1])
+    capitalised = (written[starts] != characters[starts]) & (
+        written[ends - 1] == characters[ends - 1]
+    )
     kinds = np.select([numeric[starts], capitalised], [NUMBER, NAME], WORD).astype(np.int8)
     narrow = (characters ^ characters >> 16).astype(np.uint16)
     return hash_spans(narrow, starts, ends), kinds, np.searchsorted(starts, offsets)
@@ -196,12 +202,14 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 _LISTED = {
     NUMBER: _tokenize(pa.array(NUMBER_WORDS))[0],
-    UNIT: _tokenize(pa.array([*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]))[0],
+    UNIT: _tokenize(
+        pa.array([*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)])
+    )[0],
 }
 
 
 class _Tokens:
-    """The tokens of a batch of texts: their ``values`` as hashes, their ``kinds`` and ``owners``."""
+    """The tokens of some texts: their ``values`` as hashes, their ``kinds`` and ``owners``."""
 
     def __init__(self, texts: pa.Array):
         self.values, self.kinds, self.offsets = _tokenize(texts)

@@ -1,4 +1,4 @@
-"""Finding credentials in text, including those that only count together. Built-in functions only."""
+"""Finding credentials in text with built-in functions, also those that only count together."""
 
 from typing import NamedTuple
 
@@ -102,7 +102,7 @@ def scan_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
 
 
 def _parts(docs: DataFrame) -> DataFrame:
-    """``(text_key, scope, start, end, kind, role, strong)`` for the candidates of distinct texts."""
+    """``(text_key, scope, start, end, kind, role, strong)`` of each distinct text's candidates."""
     # Nothing is reported without a strong finding or a secret, so these screen texts for the rest.
     screens = [detector for detector in DETECTORS if detector.strong or detector.role == "secret"]
     suspicious = " OR ".join(f"text RLIKE {quoted(detector.pattern)}" for detector in screens)
@@ -159,7 +159,9 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
     others = on_grid(parts.where("role <> 'secret'"), 0).toDF(*place, "other", "cell")
     return (
         secrets.join(others, [*place, "cell"])
-        .where(f"greatest(secret.start - other.end, other.start - secret.end) BETWEEN 0 AND {reach}")
+        .where(
+            f"greatest(secret.start - other.end, other.start - secret.end) BETWEEN 0 AND {reach}"
+        )
         .selectExpr("text_key", "inline(array(secret, other))")
         .drop("end")
         .distinct()

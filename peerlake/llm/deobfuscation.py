@@ -51,7 +51,7 @@ _SPACER_FOR_BREAK = 2.5
 _SYMBOL_BITS, _ORDER = 5, 4
 _SYMBOLS = 1 << _SYMBOL_BITS
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-_REMEMBERED_SPANS = 100_000
+_REMEMBERED_SPANS, _REMEMBERED_LENGTH = 100_000, 64
 
 _IS_LOOKALIKE = np.isin(np.arange(128), list(map(ord, LOOKALIKES)))
 _IS_SPACER = np.isin(np.arange(128), list(map(ord, SPACERS)))
@@ -109,6 +109,8 @@ class Deobfuscator:
         return "".join(reversed(readings))
 
     def _decode(self, span: str) -> str:
+        if len(span) > _REMEMBERED_LENGTH:
+            return self.best_path(build_lattice(span))
         if span not in self._decoded:
             if len(self._decoded) >= _REMEMBERED_SPANS:
                 self._decoded.clear()
@@ -152,7 +154,9 @@ def build_lattice(span: str) -> list[Choices]:
         if times == 2:
             lattice.append([*choices, ("", _DOUBLE_FOR_SINGLE)])
         elif times > 2:
-            lattice.append([("", 0.0), *((one, cost + _STRETCH_FOR_DOUBLE) for one, cost in choices)])
+            lattice.append(
+                [("", 0.0), *((one, cost + _STRETCH_FOR_DOUBLE) for one, cost in choices)]
+            )
     return lattice
 
 
@@ -169,7 +173,9 @@ def _disguised_spans(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words that mix letters with lookalikes, hold a letter three times in a row, or are spaced."""
     letters = is_letter(characters)
     tripled = np.zeros(len(characters), bool)
-    triples = np.flatnonzero((characters[:-2] == characters[1:-1]) & (characters[:-2] == characters[2:]))
+    triples = np.flatnonzero(
+        (characters[:-2] == characters[1:-1]) & (characters[:-2] == characters[2:])
+    )
     tripled[np.add.outer(triples, [0, 1, 2])] = True
 
     # At the end of a word, exclamation marks and rows of a sign are punctuation.

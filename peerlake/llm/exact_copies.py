@@ -22,7 +22,7 @@ def content_hash(text: Column) -> Column:
 
 
 def mark_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the ``keep_id`` and ``group_size`` of equal texts, and whether a row is ``kept``.
+    """``docs`` with the ``keep_id`` and ``group_size`` of equal texts, and which is ``kept``.
 
     Texts are equal when their ``normalized_text`` is. Rows are grouped by a 128-bit hash, and the
     bytes are compared inside each group, so a collision never costs a document. Null and empty

@@ -95,7 +95,9 @@ def jaccard_classes(
 
 def _incidence(docs: DataFrame, carry: Sequence[str], width: int, bound: Fraction) -> DataFrame:
     """Per document, its set's key and size and, if it can link, its shared columns rarest first."""
-    about = F.struct(boxed(carry), F.col("doc_id").cast("long").alias("doc_id"), id_rank().alias("rank"))
+    about = F.struct(
+        boxed(carry), F.col("doc_id").cast("long").alias("doc_id"), id_rank().alias("rank")
+    )
     texts = docs.select(about.alias("about"), whole_text().alias("text"))
     blocks = stage_blocks(texts, BLOCK_BYTES)
     sets = aggregate_by_key(
@@ -258,7 +260,7 @@ def _link(rows: pa.Table, bound: Fraction) -> pa.Table:
 
 
 def _overlaps(columns: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The product of the ``left`` and ``right`` rows, summed over panels of their common columns."""
+    """The product of the ``left`` and ``right`` rows, summed over panels of common columns."""
     entries = columns.flatten().to_numpy()
     order = np.argsort(entries)
     first = changes(entries[order])

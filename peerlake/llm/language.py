@@ -24,7 +24,8 @@ MAX_LANGUAGES = 2000
 
 # Three code points fit into the 64 bits that name a trigram.
 _GRAM_LETTERS, _LETTER_BITS = 3, 21
-_PANEL_GRAMS, _PANEL_TEXTS = 1024, 512
+_PANEL_GRAMS = 1024
+_MAX_CELLS = 1 << 22
 
 
 class LanguageProfiles(NamedTuple):
@@ -35,7 +36,7 @@ class LanguageProfiles(NamedTuple):
 
 
 def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
-    """Bundle the trigrams of all ``text`` of each ``lang``. Rows with a null ``lang`` are left out."""
+    """Bundle the trigrams of all ``text`` of each ``lang``. A null ``lang`` is left out."""
     if dimensions < 64 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64")
 
@@ -53,7 +54,9 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfi
         for batch in batches:
             for lang in batch["lang"].unique():
                 rows = batch.filter(pc.equal(batch["lang"], lang))
-                (sums,) = _bundle(rows["gram"].to_numpy(), rows["count"].to_numpy()[None], dimensions)
+                (sums,) = _bundle(
+                    rows["gram"].to_numpy(), rows["count"].to_numpy()[None], dimensions
+                )
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(lang, dimensions),
@@ -94,27 +97,30 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     def nearest(texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), len(profiles.languages)), np.zeros(len(texts))
         for step in steps(texts) if profiles.languages else []:
-            for start in range(step.start, step.stop, _PANEL_TEXTS):
-                some = texts[start : min(start + _PANEL_TEXTS, step.stop)]
-                lettered, cosines = _cosines(some, profiles.prototypes)
-                best[start + lettered] = cosines.argmax(axis=1)
-                scores[start + lettered] = cosines.max(axis=1).clip(0, 1)
+            for places, cosines in _cosines(texts[step], profiles.prototypes, step.start):
+                best[places], scores[places] = cosines.argmax(1), cosines.max(1).clip(0, 1)
         return pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
 
     rows = docs.select(boxed(docs.columns), nearest(whole_text()).alias("nearest"))
     return unboxed(rows, lang_pred=F.col("nearest.lang"), score=F.col("nearest.score"))
 
 
-def _cosines(texts: pa.Array, prototypes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the texts that have a letter, and their cosines with each prototype."""
+def _cosines(
+    texts: pa.Array, prototypes: np.ndarray, first: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places, from ``first`` on, of texts with a letter, and their cosines with prototypes."""
     occurrences, owners = _trigrams(texts)
     grams, columns = distinct(occurrences)
+    if (half := len(texts) // 2) and len(texts) * (len(grams) + prototypes.shape[1]) > _MAX_CELLS:
+        yield from _cosines(texts[:half], prototypes, first)
+        yield from _cosines(texts[half:], prototypes, first + half)
+        return
     cells = np.bincount(owners * len(grams) + columns, minlength=len(texts) * len(grams))
     vectors = _bundle(grams, cells.reshape(len(texts), len(grams)), prototypes.shape[1])
     lettered = np.flatnonzero(vectors.any(axis=1))
     vectors = vectors[lettered]
     lengths = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(prototypes, axis=1))
-    return lettered, vectors @ prototypes.T / lengths
+    yield first + lettered, vectors @ prototypes.T / lengths
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

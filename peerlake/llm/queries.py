@@ -48,7 +48,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Per document, the number of its piece ids, and digests of them and of what they decode to."""
     docs = read_table(spark, data_dir, "documents")
     return encode_pieces(docs, PieceModel(model_path), round_trip=True).selectExpr(
@@ -72,7 +74,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that it loses to passages of earlier ones and a digest of the rest."""
+    """Per document, the words lost to passages of earlier ones and a digest of the rest."""
     return remove_repeated_windows(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
     )
@@ -121,7 +123,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of equal texts and whether it is the one that stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return mark_exact_copies(docs).select(
-        "doc_id", "keep_id", "group_size", "kept", F.sha2(normalized_text(), 256).alias("text_sha256")
+        "doc_id", "keep_id", "group_size", "kept", F.sha2(
+            normalized_text(), 256
+        ).alias("text_sha256")
     )
 
 

@@ -1,13 +1,21 @@
 """Intermediate tables of jobs whose shuffles are as large as the corpus."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from peerlake.runtime.scratch import WorkingTable
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, str] = {}
+
 
 class Staged(WorkingTable):
     """``rows`` written to the shared checkpoint folder, with ``measures`` taken on the way.
@@ -20,10 +28,22 @@ class Staged(WorkingTable):
 
     def __init__(self, rows: DataFrame, *measures: str):
         super().__init__(rows.sparkSession)
-        settings = rows.sparkSession.conf
-        earlier = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _shuffle_cleanup(rows.sparkSession):
             self.measured = self.write(rows, *measures)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, earlier)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The session gets its own setting back when the last of its writers is done."""
+    with _lock:
+        _own_settings.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] += 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _own_settings.pop(spark))

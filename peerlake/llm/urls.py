@@ -45,18 +45,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     Adds ``host``, ``path``, the page's own ``rule``, ``verdict``, the ``alias_rule`` that decided
     in its place, and ``alias_group``, the smallest address of the component. A url that is null or
-    has no ``://`` has an empty host and path and no aliases, and is allowed. Null html has no links.
+    has no ``://`` has an empty host and path and no aliases, and is allowed. Null html has no
+    links.
     """
     url = F.col("url").cast("string")
     links = page_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("source", "target"))
-    links = Staged(links.where("contains(source, '://') AND contains(target, '://')").distinct()).rows
+    links = Staged(
+        links.where("contains(source, '://') AND contains(target, '://')").distinct()
+    ).rows
 
     ends = links.selectExpr("explode(array(source, target)) AS url")
     ruled = Staged(_best_rules(pages.select(url.alias("url")).union(ends).distinct(), rules)).rows
     source, target = address(F.col("source")), address(F.col("target"))
-    edges = links.select(F.stack(F.lit(2), source, target, target, source).alias("source", "target"))
+    edges = links.select(
+        F.stack(F.lit(2), source, target, target, source).alias("source", "target")
+    )
     components = connected_components(Staged(edges.distinct()).rows)
 
     def in_groups(rows: DataFrame) -> DataFrame:
@@ -80,7 +85,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 def page_links(pages: DataFrame) -> DataFrame:
     """``(source, target)`` for each canonical link and refresh tag, as absolute urls."""
     tags = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_LINKING_TAGS))
-    reference = F.concat(F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1))
+    reference = F.concat(
+        F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1)
+    )
     return (
         pages.select(F.col("url").cast("string").alias("source"), F.explode(tags).alias("tag"))
         .select("source", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
