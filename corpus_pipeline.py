@@ -24,11 +24,13 @@ _OWN_COLUMNS = ("doc_id", "text")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Empty texts stay, and repeated rows go together."""
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return _as_given(score_toxicity(_shielded(docs), model).where(F.col("score") < TOXIC_FROM), docs)
+    return _as_given(
+        score_toxicity(_shielded(docs), model).where(F.col("score") < TOXIC_FROM), docs
+    )
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the smallest id. Empty texts are copies of each other."""
+    """Keep one row of each text, that with the smallest id. Empty texts are all copies."""
     return _as_given(mark_exact_copies(_shielded(docs)).where("kept"), docs)
 
 
@@ -42,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Empty texts stay, repeated rows go together."""
+    """Drop documents that hold a benchmark item. Empty texts stay; repeated rows go together."""
     checked = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return _as_given(checked.where("NOT contaminated"), docs)
 
@@ -81,6 +83,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def _as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    others = F.col("others")
     return rows.select(
-        *(name if name in _OWN_COLUMNS else F.col("others")[name].alias(name) for name in docs.columns)
+        *(name if name in _OWN_COLUMNS else others[name].alias(name) for name in docs.columns)
     )
