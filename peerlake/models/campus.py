@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from datetime import date
-from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +15,17 @@ from peerlake.sources.tables import Tables
 
 Centre = tuple[float, float]
 
-_MAX_REFINEMENTS = 50
 _SETTLED_WITHIN_S = 1.0
 
-# The weekly pattern changes slowly and is learned over long; the level follows the last weeks.
-_PATTERN_WEEKS = 26
-_LEVEL_WEEKS = 4
-
-# A week this many times as busy as usual, say from a stuck badge reader, teaches no pattern.
-_FREAK_FACTOR = 2
+# A week's level is the median traffic of itself and this many weeks on either side.
+_LEVEL_REACH = 2
 
 
 def attendance_segments(tables: Tables, segments: int = 3) -> DataFrame:
     """Peers clustered by their mean time of arrival and departure, from early to late.
 
     This is k-means, started from evenly spaced quantiles so that no chance is involved and no
-    outlier claims a segment. Each refinement collects only the centres.
+    outlier claims a segment. It runs until the centres settle, and collects only those.
     """
     habits = materialize(
         tables.time_tracking.groupBy("peer", "visit_date")
@@ -53,7 +47,7 @@ def attendance_segments(tables: Tables, segments: int = 3) -> DataFrame:
         return habits.selectExpr("*", "0 AS segment")
 
     centres = list(zip(arrivals, departures))
-    for _ in range(_MAX_REFINEMENTS):
+    while True:
         means = habits.groupBy(F.expr(_nearest(centres))).avg(*times).collect()
         moved = {segment: (arrival, departure) for segment, arrival, departure in means}
         if all(math.dist(centres[n], centre) <= _SETTLED_WITHIN_S for n, centre in moved.items()):
@@ -71,28 +65,33 @@ def _nearest(centres: Sequence[Centre]) -> str:
     return f"array_min(array({options})).n"
 
 
-def forecast_campus_entries(tables: Tables, start: date, days: int = 14) -> Evaluated:
+def forecast_campus_entries(
+    tables: Tables, start: date, days: int = 14, half_life_weeks: float = 5
+) -> Evaluated:
     """The entries to expect in each hour of the ``days`` from ``start``, beside the actual ones.
 
-    A forecast is the median recent week times the long-run share of that weekday and hour. That
-    averages away the noise that repeating the last week would copy.
+    A forecast is the median of that weekday and hour over all earlier weeks, each scaled to the
+    present level of traffic and weighted by its age. A freak day cannot move a median, while a
+    change that has lasted longer than ``half_life_weeks`` takes it over.
     """
     first_day = F.lit(start)
-    period = F.col("visit_date").between(
-        F.date_sub(first_day, 7 * _PATTERN_WEEKS), F.date_add(first_day, days - 1)
-    )
     # ``day`` counts from ``start``, so the model may only look at negative ones.
     hourly = materialize(
         tables.time_tracking.where(IS_ENTRY)
-        .where(period)
+        .where(F.col("visit_date") < F.date_add(first_day, days))
         .groupBy(F.datediff("visit_date", first_day), F.expr("int(time_s div 3600)"))
         .count()
         .toDF("day", "hour_of_day", "entries")
     )
-    past = hourly.where("day < 0").selectExpr("*", "floor(day / 7) AS week")
-    pattern = past.groupBy(F.expr("pmod(day, 7) AS weekday"), "hour_of_day").agg(
-        *exprs(
-            f"{_expected_entries(past)} AS forecast", "sum(if(week = -1, entries, 0)) AS last_week"
+    weight = f"greatest(ceil(1e9 * pow(2, week / {half_life_weeks}D)), 1)"
+    pattern = (
+        _past_weeks(hourly.where("day < 0"))
+        .groupBy("weekday", "hour_of_day")
+        .agg(
+            *exprs(
+                f"percentile(entries * scale, 0.5, {weight}) AS forecast",
+                "sum(if(week = -1, entries, 0)) AS last_week",
+            )
         )
     )
     hours = (
@@ -113,13 +112,26 @@ def forecast_campus_entries(tables: Tables, start: date, days: int = 14) -> Eval
     return Evaluated(predictions, errors.first().asDict())
 
 
-def _expected_entries(past: DataFrame) -> str:
-    """The forecast as an aggregate over past hours. One total per week is collected."""
-    totals = dict(past.groupBy("week").sum("entries").collect())
-    if not totals:
-        return "0D"
-    level = median(totals.get(week, 0) for week in range(max(min(totals), -_LEVEL_WEEKS), 0))
-    limit = _FREAK_FACTOR * median(totals.values())
-    ordinary = {week: entries for week, entries in totals.items() if entries <= limit}
-    weeks = ", ".join(map(str, ordinary))
-    return f"sum(if(week IN ({weeks}), entries, 0)) * {level / sum(ordinary.values())}D"
+def _past_weeks(past: DataFrame) -> DataFrame:
+    """Every hour since the first week, with its ``entries`` and the ``scale`` to today's level."""
+    first_week = past.selectExpr("floor(min(day) / 7)").first()[0] or 0
+    hours = (
+        past.sparkSession.range(7 * first_week, 0)
+        .selectExpr("int(id) AS day", "explode(sequence(0, 23)) AS hour_of_day")
+        .join(past, ["day", "hour_of_day"], "left")
+        .fillna(0)
+        .selectExpr("floor(day / 7) AS week", "pmod(day, 7) AS weekday", "hour_of_day", "entries")
+    )
+    around = f"explode(sequence(week - {_LEVEL_REACH}, week + {_LEVEL_REACH})) AS week"
+    levels = (
+        hours.groupBy("week")
+        .agg(F.expr("sum(entries) AS entries"))
+        .selectExpr(around, "entries")
+        .groupBy("week")
+        .agg(F.expr("median(entries) AS level"))
+    )
+    present = levels.where("week = -1").select("level").scalar()
+    scales = levels.select(
+        "week", F.coalesce(F.try_divide(present, "level"), F.lit(1)).alias("scale")
+    )
+    return hours.join(materialize(scales), "week")

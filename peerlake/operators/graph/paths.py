@@ -1,10 +1,17 @@
 """Shortest paths from many starting points at once."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from peerlake.operators.combine import lookup_join, union_all
+from peerlake.runtime.scratch import WorkingTable, materialize
 
-from peerlake.functions.sql import exprs
-from peerlake.operators.combine import union_all
-from peerlake.runtime.scratch import WorkingTable
+# The hops of one job share a single scan and shuffle of the edges.
+HOPS_PER_JOB = 4
+# Finished layers are folded together whenever they make up this many tables.
+MAX_LAYER_TABLES = 8
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -12,21 +19,45 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``edges`` must hold both directions and ``origins`` is one column of distinct nodes. In such a
     graph, a neighbour of the frontier is new unless it lies in one of the last two layers, so the
-    search never rereads all that it has visited.
+    search never rereads all that it has visited, and no plan grows with the distance.
     """
-    layers: list[DataFrame] = []
-    frontier = origins.toDF("node").selectExpr("node", "node AS origin", "0 AS hops")
-    while True:
-        layer = WorkingTable(edges.sparkSession)
-        reached = layer.write(frontier, "count(*) AS nodes")["nodes"]
-        layers.append(layer.rows)
-        if not reached:
-            return union_all(layers)
-        outward = edges.join(layer.rows.withColumnRenamed("node", "source"), "source")
-        neighbours = outward.selectExpr("target AS node", "origin", "hops + 1 AS hops")
-        frontier = (
-            union_all([neighbours, *layers[-2:]])
-            .groupBy("node")
-            .agg(*exprs("min(origin) AS origin", "min(hops) AS hops"))
-            .where(f"hops = {len(layers)}")
+    # A step of length 0 carries a node over to the next hop, so a hop reads its input only once.
+    stays = edges.selectExpr("source", "source AS target", "0 AS length").distinct()
+    steps = materialize(edges.selectExpr("source", "target", "1 AS length").union(stays))
+
+    recent = materialize(origins.toDF("node").selectExpr("node", "node AS origin", "0 AS hops"))
+    start, finished = recent, {}
+    for depth in count(0, HOPS_PER_JOB):
+        reach = depth + HOPS_PER_JOB
+        for frontier in range(depth, reach):
+            recent = _hop(steps, recent, frontier)
+        layers = WorkingTable(edges.sparkSession)
+        found = layers.write(
+            recent.where(f"hops > {depth}"), "count(*) AS size", "max(hops) AS last"
         )
+        finished[layers] = found["size"]
+        if found["last"] != reach:
+            return union_all([start, *(table.rows for table in finished)])
+        recent = layers.rows.where(f"hops >= {reach - 1}")
+        if len(finished) >= MAX_LAYER_TABLES:
+            _fold_smallest(finished, spare=layers)
+
+
+def _hop(steps: DataFrame, reached: DataFrame, frontier: int) -> DataFrame:
+    return (
+        lookup_join(steps, reached.withColumnRenamed("node", "source"), ["source"], "inner")
+        .where(f"length = 0 OR hops = {frontier}")
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("min(struct(hops + length AS hops, origin)) AS way"))
+        .select("node", "way.origin", "way.hops")
+    )
+
+
+def _fold_smallest(sizes: dict[WorkingTable, int], spare: WorkingTable) -> None:
+    """Replace the smaller half of the tables by their union, so that large ones are left alone."""
+    small = sorted(sizes.keys() - {spare}, key=sizes.get)[: len(sizes) // 2]
+    folded = WorkingTable(spare.rows.sparkSession)
+    folded.write(union_all(table.rows for table in small).hint("rebalance"))
+    sizes[folded] = sum(map(sizes.pop, small))
+    for table in small:
+        table.release()

@@ -11,7 +11,7 @@ from peerlake.definitions import definition
 from peerlake.network.circles import study_groups
 from peerlake.operators.graph.components import connected_components, strong_components
 from peerlake.operators.graph.pagerank import pagerank
-from peerlake.operators.graph.paths import nearest_origins
+from peerlake.operators.graph.paths import MAX_LAYER_TABLES, nearest_origins
 from peerlake.operators.graph.triangles import triangles
 from peerlake.runtime.scratch import WorkingTable
 from tests.comparing import rows_of, sql_rows
@@ -82,6 +82,14 @@ def test_nearest_origins_prefer_fewer_hops_then_the_smaller_origin(spark):
     )
 
 
+def test_the_plan_stays_small_however_far_the_origin_is(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.enabled": False})
+    chain = frame(spark, EDGES, mutual(pairwise(range(201))))
+    nearest = nearest_origins(chain, frame(spark, "node int", [(0,)]))
+    assert sorted(rows_of(nearest)) == [(node, 0, node) for node in range(201)]
+    assert len({file.rpartition("/")[0] for file in nearest.inputFiles()}) <= MAX_LAYER_TABLES + 1
+
+
 def test_pagerank_shares_out_the_scores_of_dead_ends(spark):
     edges, scores = [(0, 1), (0, 2), (1, 2), (3, 0)], [0.2] * 5
     for _ in range(3):
@@ -121,3 +129,14 @@ def test_study_groups_are_close_knit(spark, medium_dir):
     assert inside - sum((volume / len(links)) ** 2 for volume in volumes.values()) > 0.6
     assert groups.keys() == {a for a, _ in links}
     assert all(circles[peer] == circles[group] for peer, group in groups.items())
+
+    # Neither moving one peer nor merging two groups would raise modularity any further.
+    degrees, pulls = Counter(a for a, _ in links), Counter((a, groups[b]) for a, b in links)
+
+    def worth(peer: str, group: str) -> int:
+        others = volumes[group] - degrees[peer] * (group == groups[peer])
+        return len(links) * pulls[peer, group] - degrees[peer] * others
+
+    assert all(worth(peer, group) <= worth(peer, groups[peer]) for peer, group in pulls)
+    between = Counter((groups[a], groups[b]) for a, b in links if groups[a] != groups[b])
+    assert all(len(links) * ties <= volumes[a] * volumes[b] for (a, b), ties in between.items())

@@ -222,6 +222,19 @@ def test_a_steady_week_is_forecast_exactly_despite_a_freak_day(tables_of, freak_
     ]
 
 
+def test_the_forecast_follows_a_lasting_new_peak(tables_of):
+    swipes = [("a", START - timedelta(7 * weeks), clock(9), 1) for weeks in range(1, 61)] * 10
+    swipes += [("a", START - timedelta(7 * weeks), clock(18), 1) for weeks in range(1, 9)] * 20
+    tables = tables_of(time_tracking=numbered(swipes))
+
+    def forecast(**options) -> dict[int, float]:
+        predictions, _ = forecast_campus_entries(tables, START, days=7, **options)
+        return dict(rows_of(predictions.where("forecast > 0").select("hour_of_day", "forecast")))
+
+    assert forecast() == pytest.approx({9: 10, 18: 20})
+    assert 18 not in forecast(half_life_weeks=1000)
+
+
 @pytest.mark.parametrize(
     ("query", "row_count"),
     [
