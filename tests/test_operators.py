@@ -4,10 +4,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from peerlake.operators import voting
 from peerlake.operators.combine import lookup_join
 from peerlake.operators.hierarchy import ancestors, depths
+from peerlake.operators.narrowing import Touched
 from peerlake.operators.numbering import assign_ids, number_rows
 from peerlake.operators.ordered import HOT_GROUP_SETTING, highest, latest, look_back, total
 from peerlake.operators.runs import longest_runs
@@ -112,7 +116,9 @@ def test_long_chains_cycles_and_unknown_parents(spark):
 
 
 @pytest.mark.parametrize("weights", [[1], [1, 1, 2, 5]])
-def test_holding_back_the_longest_ballot_changes_no_winner(spark, weights):
+@pytest.mark.parametrize("hub_size", [1, 16, 100])
+def test_holding_back_hubs_changes_no_winner(spark, monkeypatch, weights, hub_size):
+    monkeypatch.setattr(voting, "HUB_SIZE", hub_size)
     chance = random.Random(0)
 
     def links(count: int, hub_side: int) -> list[tuple]:
@@ -156,3 +162,38 @@ def test_a_hot_key_is_split_in_a_lookup_join_but_not_in_a_plain_one(spark, confi
 
     assert not is_split(rows.join(sums, "key", "left"))
     assert is_split(lookup_join(rows, sums, ["key"]))
+
+
+def test_several_hubs_are_tallied_once_and_not_per_follower(spark, monkeypatch):
+    tally, joined = voting._tally, []
+
+    def counted(voters, ballots, key):
+        joined[-1] += voters.join(ballots, "voter").count()
+        return tally(voters, ballots, key)
+
+    monkeypatch.setattr(voting, "_tally", counted)
+    for size in (200, 2000):
+        joined.append(0)
+        pairs = spark.range(size).selectExpr("id", "explode(array(1, 2, 3)) AS voter")
+        voters = pairs.where("voter < 3 OR id % 2 = 0").selectExpr(
+            "id subject", "voter", "1 weight"
+        )
+        ballots = pairs.selectExpr("voter", "if(id = 0, -1, 4 * id + voter) candidate", "1 marks")
+        assert bag_of(top_voted(voters, ballots)) == Counter((n, -1) for n in range(size))
+    assert joined[1] <= 11 * joined[0]
+
+
+def test_late_and_unknown_keys_do_not_make_a_batch_read_the_history(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": False})
+
+    def rows_scanned(history: int) -> int:
+        path = str(tmp_path / f"{history}.parquet")
+        pq.write_table(pa.table({"id": range(history)}), path, row_group_size=500)
+        keys = [*range(history - 900, history, 3), 7, 10**12, None]
+        batch = Touched(frame(spark, "id bigint", [(key,) for key in keys]), "id")
+        found = batch.matching(spark.read.parquet(path), "id")
+        assert len(found.collect()) == 301
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(20_000) == rows_scanned(200_000) == 1500
