@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.changes.increments import checks_with_news, of_checks
 from peerlake.derived.ledger import PAIR, point_moves
 from peerlake.functions.sql import exprs
+from peerlake.operators.narrowing import Touched
 from peerlake.operators.numbering import last_id, number_rows
+from peerlake.runtime.scratch import materialize, scratch_scope
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Transaction, Warehouse
 
@@ -22,8 +25,10 @@ def ledger_changes(ledger: DataFrame, moves: DataFrame) -> DataFrame:
     first move.
     """
     gains = moves.groupBy(*PAIR).agg(*exprs("count(*) AS gained", "min(p2p_id) AS first_move"))
-    first_rows = ledger.groupBy(*PAIR).agg(
-        *exprs("min(id) AS id", "min_by(points_amount, id) AS held")
+    first_rows = (
+        ledger.join(moves, PAIR, "left_semi")
+        .groupBy(*PAIR)
+        .agg(*exprs("min(id) AS id", "min_by(points_amount, id) AS held"))
     )
     return (
         number_rows(gains.join(first_rows, PAIR, "left"), ["first_move"], new_pair="id IS NULL")
@@ -45,7 +50,24 @@ def pay(transaction: Transaction, moves: DataFrame) -> None:
 
 def apply_point_transfers(warehouse: Warehouse, tables: Tables, settled_before: date) -> None:
     """Pay for the unpaid reviews in ``tables`` on checks dated ``settled_before`` or later."""
+    with scratch_scope(), warehouse.transaction() as transaction:
+        _pay_unpaid(transaction, tables, settled_before)
+
+
+def pay_stored_reviews(warehouse: Warehouse, settled_before: date) -> None:
+    """The same for a warehouse's own reviews. Later runs look only at checks with a new row."""
+    with scratch_scope(), warehouse.transaction() as transaction:
+        tables, columns = transaction, {"checks": "id", "p2p": "check_id"}
+        news = checks_with_news(transaction, f"paid/{settled_before}", columns)
+        if news is not None:
+            tables = of_checks(tables, Touched(materialize(news.distinct()), "check_id"))
+        _pay_unpaid(transaction, tables, settled_before)
+
+
+def _pay_unpaid(transaction: Transaction, tables: Tables, settled_before: date) -> None:
     unsettled = tables.checks.where(F.col("check_date") >= settled_before)
-    moves = point_moves(tables.p2p, unsettled)
-    with warehouse.transaction() as transaction:
-        pay(transaction, transaction.not_in(PAID_REVIEWS, moves, ["p2p_id"]))
+    moves = materialize(point_moves(tables.p2p, unsettled))
+    if transaction.has_rows(PAID_REVIEWS):
+        paid = Touched(moves, "p2p_id").nearby(transaction[PAID_REVIEWS], "p2p_id")
+        moves = materialize(moves.join(paid, "p2p_id", "left_anti"))
+    pay(transaction, moves)

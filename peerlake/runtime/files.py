@@ -6,6 +6,7 @@ folder names and marker files, never table data.
 
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -53,10 +54,15 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry without ever replacing another."""
+        failure = None
+        try:
+            if not self.has(new_name) and self._fs.rename(self._child(name), self._child(new_name)):
+                return
+        except Py4JJavaError as error:
+            failure = error
         if self.has(new_name):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._fs.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+            raise FileExistsError(f"{self.path}/{new_name}") from failure
+        raise OSError(f"could not rename {name} to {new_name} in {self.path}") from failure
 
 
 class TemporaryFolder(Folder):

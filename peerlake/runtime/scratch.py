@@ -44,8 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
-    """A new, lasting folder for the output of a job whose caller named none."""
-    folder = f"{shared_folder(spark)}/peerlake-{label}-{uuid4().hex}"
+    """A new folder for a job whose caller named none. It lasts as long as the application."""
+    folder = f"{_scratch(spark).path}/{label}-{uuid4().hex}"
     logger.info("writing to %s", folder)
     return folder
 

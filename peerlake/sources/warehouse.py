@@ -4,17 +4,21 @@ Jobs only ever write new Parquet folders. A small numbered manifest says which f
 each table, and publishing the next manifest is the commit. A job that stops before that has
 changed nothing, and readers keep the version that they opened. One job writes at a time; a
 commit on top of an outdated version fails.
+
+Appended rows move to ``<table>/added-<version>`` once they are committed, and not before. Streams
+and incremental jobs follow a table by those folders.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from peerlake.functions.sql import exprs
 from peerlake.operators.combine import union_all
 from peerlake.runtime.concurrent import run_concurrently
 from peerlake.runtime.files import Folder
@@ -25,21 +29,27 @@ from peerlake.sources.tables import Tables
 # Readers merge at most this many upserts; the next one folds them together.
 MAX_CHANGE_SETS = 8
 
-# Readers list at most this many appends; the next one absorbs the smaller half of them.
+# Readers list at most this many appends; the next one merges the smaller half of them.
 MAX_PARTS = 64
 
+ADDED = "added-"
+
 
 @dataclass(frozen=True)
 class _Layout:
     """A table's column types, and its folders with their row counts, oldest first.
 
-    Rows in ``changes`` supersede, or remove, older rows with the same ``key``.
+    Rows in ``changes`` supersede, or remove, older rows with the same ``key``. In a ``summed``
+    table, rows with the same key add up instead. ``revised`` is the last version that replaced
+    rows.
     """
 
     columns: dict[str, str]
     parts: dict[str, int] = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
     key: Sequence[str] = ()
+    summed: bool = False
+    revised: int = 0
 
     @property
     def change_columns(self) -> dict[str, str]:
@@ -68,7 +78,7 @@ class Snapshot(Tables):
         self._layouts = _EMPTY_STORED_TABLES | written
 
     def latest(self) -> "Snapshot":
-        return Warehouse(self.spark, self.root).snapshot()
+        return Warehouse(self.spark, self.root, known_version=self.version).snapshot()
 
     def has_rows(self, name: str) -> bool:
         """Whether the table exists and rows were ever written to it."""
@@ -80,6 +90,16 @@ class Snapshot(Tables):
             return rows
         return rows.join(self[name].select(*key), list(key), "left_anti")
 
+    def appended_since(self, name: str, version: int) -> DataFrame:
+        """The rows that commits after ``version`` have appended to a table."""
+        folders = (f"{name}/{ADDED}{later + 1}" for later in range(version, self.version))
+        exists = Folder(self.spark, self.root).has
+        return self._scan(self._layouts[name].columns, filter(exists, folders))
+
+    def revised_since(self, name: str, version: int) -> bool:
+        """Whether a commit after ``version`` has upserted into a table or overwritten it."""
+        return self._layouts[name].revised > version
+
     def _scan(self, columns: dict[str, str], folders: Iterable[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         paths = [f"{self.root}/{folder}" for folder in folders]
@@ -91,6 +111,11 @@ class Snapshot(Tables):
 
     def _read(self, layout: _Layout) -> DataFrame:
         rows = self._scan(layout.columns, layout.parts)
+        if layout.summed:
+            amounts = (
+                f"sum({name}) AS {name}" for name in layout.columns if name not in layout.key
+            )
+            return rows.groupBy(*layout.key).agg(*exprs(*amounts))
         if not layout.changes:
             return rows
         changed = _newest(self._change_sets(layout), layout.key)
@@ -113,6 +138,7 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: str, manifest: dict):
         super().__init__(spark, root, manifest)
         self._writes: dict[str, Callable[[], _Layout]] = {}
+        self._moves: dict[str, str] = {}
 
     def create(self, name: str, schema: str) -> None:
         """Declare a table that stays empty until it is written to, unless it exists."""
@@ -122,23 +148,28 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
         layout = self._layouts.get(name) or _Layout(dict(rows.dtypes))
-        if layout.changes:
-            # The rows must come after any earlier removal of their keys.
-            self.upsert(name, rows, layout.key)
-        else:
-            self._plan(name, lambda: self._add_part(name, layout, rows))
+        self._plan(name, lambda: self._append(name, layout, rows))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         layout = _EMPTY_STORED_TABLES.get(name) or _Layout(dict(rows.dtypes))
+        layout = replace(layout, revised=self.version + 1)
         self._plan(name, lambda: self._add_part(name, layout, rows))
 
+    def increment(self, name: str, amounts: DataFrame, key: Sequence[str]) -> None:
+        """Upsert by adding ``amounts`` to those of the same keys, without reading the table."""
+        layout = self._layouts.get(name) or _Layout(dict(amounts.dtypes))
+        self._plan(
+            name, lambda: self._add_part(name, replace(layout, key=key, summed=True), amounts)
+        )
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
         """Put rows, one per key, in place of stored rows with the same key.
 
         A row that fails the SQL condition ``keep`` only removes its key from the table.
         """
-        layout = replace(self._layouts.get(name) or _Layout(dict(rows.dtypes)), key=key)
+        layout = self._layouts.get(name) or _Layout(dict(rows.dtypes))
+        layout = replace(layout, key=key, revised=self.version + 1)
         if layout.parts:
             changes = rows.selectExpr(*layout.columns, f"({keep}) IS NOT TRUE AS _removed")
             self._plan(name, lambda: self._add_changes(name, layout, changes))
@@ -151,20 +182,41 @@ class Transaction(Snapshot):
         self._writes[name] = write
 
     def _write(self, name: str, columns: dict[str, str], rows: DataFrame) -> dict[str, int]:
+        """Write a new folder, each file in order of the first column so that ranges of it prune."""
         folder = f"{name}/{self.version + 1}-{uuid4().hex}"
         typed = rows.selectExpr(
             *(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items())
-        )
+        ).sortWithinPartitions(1)
         count = write_measured(typed, f"{self.root}/{folder}", "count(*) AS rows")["rows"]
         return {folder: count} if count else {}
 
+    def _append(self, name: str, layout: _Layout, rows: DataFrame) -> _Layout:
+        written = self._write(name, layout.columns, rows)
+        if not written:
+            return layout
+        ((draft, count),) = written.items()
+        self._moves[draft] = folder = f"{name}/{ADDED}{self.version + 1}"
+        if layout.changes:
+            # The rows must come after any earlier removal of their keys.
+            changes = self._scan(layout.columns, [draft]).selectExpr("*", "false AS _removed")
+            return self._add_changes(name, layout, changes)
+        return replace(layout, parts=self._few_parts(name, layout) | {folder: count})
+
     def _add_part(self, name: str, layout: _Layout, rows: DataFrame) -> _Layout:
-        kept = layout.parts
-        if len(kept) >= MAX_PARTS:
-            small = sorted(kept, key=kept.get)[: len(kept) // 2]
-            rows = self._scan(layout.columns, small).unionByName(rows.select(*layout.columns))
-            kept = {folder: count for folder, count in kept.items() if folder not in small}
-        return replace(layout, parts=kept | self._write(name, layout.columns, rows))
+        written = self._write(name, layout.columns, rows)
+        return replace(layout, parts=self._few_parts(name, layout) | written)
+
+    def _few_parts(self, name: str, layout: _Layout) -> dict[str, int]:
+        """The table's parts, merged if there is no room for another."""
+        parts = layout.parts
+        if len(parts) < MAX_PARTS:
+            return parts
+        small = {
+            folder: parts[folder] for folder in sorted(parts, key=parts.get)[: len(parts) // 2]
+        }
+        merged = self._read(replace(layout, parts=small, changes={}))
+        large = {folder: count for folder, count in parts.items() if folder not in small}
+        return large | self._write(name, layout.columns, merged)
 
     def _add_changes(self, name: str, layout: _Layout, changes: DataFrame) -> _Layout:
         """Write only the changes. The table is rewritten once they have outgrown it."""
@@ -181,22 +233,45 @@ class Transaction(Snapshot):
         """Run the collected writes and return the manifest that would make them visible."""
         written = dict(zip(self._writes, run_concurrently(self.spark, self._writes.values())))
         tables = {name: asdict(layout) for name, layout in (self._layouts | written).items()}
-        return {"version": self.version + 1, "marks": self.marks, "tables": tables}
+        return {
+            "version": self.version + 1,
+            "marks": self.marks,
+            "tables": tables,
+            "moves": self._moves,
+        }
 
 
 class Warehouse:
     """The tables under one folder, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, known_version: int = 0):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._folder = Folder(spark, self.root)
         self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._known_version = known_version
 
     def _latest_manifest(self) -> dict:
-        name = self._manifests.last_name("*.json")
-        if name is None:
+        """Versions have no gaps, so the last is found by strides and without a listing."""
+        version, stride = self._known_version, 1
+        while stride:
+            if self._manifests.has(_manifest_name(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        if not version:
             return {"version": 0, "marks": {}, "tables": {}}
-        return json.loads(self._manifests.read_text(name))
+        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        if version != self._known_version:
+            self._finish_commit(manifest)
+        return manifest
+
+    def _finish_commit(self, manifest: dict) -> None:
+        """Move appended folders into place. If their writer stops first, the next reader does."""
+        for draft, folder in manifest.get("moves", {}).items():
+            with suppress(FileExistsError):
+                self._folder.rename(draft, folder)
+        self._known_version = manifest["version"]
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed. Later commits do not change the snapshot."""
@@ -208,7 +283,8 @@ class Warehouse:
         transaction = Transaction(self.spark, self.root, self._latest_manifest())
         yield transaction
         manifest = transaction.write_tables()
-        self._manifests.publish_text(f"{manifest['version']:012d}.json", json.dumps(manifest))
+        self._manifests.publish_text(_manifest_name(manifest["version"]), json.dumps(manifest))
+        self._finish_commit(manifest)
 
     def copy_from(self, source: Tables, names: Iterable[str] = tuple(STORED_TABLES)) -> None:
         """Copy tables in. Each is copied once; asking again leaves later changes in place."""
@@ -223,7 +299,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders that only older versions, or jobs that never committed, have written.
 
-        They may be removed once no reader of an older version and no writer is running.
+        They may be removed once no writer and no reader of an older version is running, and the
+        streams and nightly runs that follow the warehouse have caught up.
         """
         tables = self._latest_manifest()["tables"]
         return [
@@ -234,6 +311,10 @@ class Warehouse:
         ]
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """The warehouse under ``root``, or a new one in the cluster's shared folder."""
     return Warehouse(spark, root or output_folder(spark, "warehouse"))

@@ -9,7 +9,7 @@ from peerlake.functions.events import IS_ENTRY, IS_EXIT
 from peerlake.functions.sql import exprs
 from peerlake.schema import SECONDS_PER_DAY
 from peerlake.sources.warehouse import Transaction
-from peerlake.streaming.runner import Arrivals, Sink, add_to
+from peerlake.streaming.runner import Arrivals, Sink
 
 DAILY_ATTENDANCE = "daily_attendance"
 CAMPUS_PRESENCE = "campus_presence"
@@ -19,7 +19,7 @@ COUNTED_SWIPES = "counted_swipes"
 _WINDOW_S = 3600
 _SLIDE_S = 900
 
-_SWIPE = ["peer", "visit_date", "time_s", "state"]
+_SWIPE = ["visit_date", "peer", "time_s", "state"]
 _WINDOW = ["window_date", "window_start_s"]
 
 
@@ -55,7 +55,7 @@ def stream_campus_traffic(sink: Sink, swipes: DataFrame) -> StreamingQuery:
 
     A double swipe counts once. Without a watermark, ``dropDuplicates`` would keep every swipe ever
     seen in the state store. They go to a Parquet table instead, of which a batch reads only the
-    days that it spans.
+    days that it holds.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
@@ -65,7 +65,7 @@ def stream_campus_traffic(sink: Sink, swipes: DataFrame) -> StreamingQuery:
             counted = arrived.nearby(transaction[COUNTED_SWIPES], "visit_date")
             new = new.join(counted, _SWIPE, "left_anti")
         transaction.append(COUNTED_SWIPES, new)
-        add_to(transaction, CAMPUS_TRAFFIC, _window_counts(new), _WINDOW)
+        transaction.increment(CAMPUS_TRAFFIC, _window_counts(new), _WINDOW)
 
     schema = "window_date date, window_start_s int, entries bigint, exits bigint"
     return sink.start(swipes.select(*_SWIPE), apply, CAMPUS_TRAFFIC, schema)

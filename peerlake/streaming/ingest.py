@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peerlake.loading.loaders import QUARANTINE
 from peerlake.loading.screening import LINE, Screening, stage_lines
 from peerlake.operators.combine import lookup_join
+from peerlake.operators.narrowing import Touched
 from peerlake.runtime.scratch import materialize
 from peerlake.schema import STORED_TABLES
 from peerlake.sources.csv_lines import IS_DATA, is_file_of, table_rows
@@ -29,16 +30,21 @@ _ORIGIN = (
 def stream_csv_ingest(
     sink: Sink, tables: Tables, landing: Landing, sep: str = ";"
 ) -> StreamingQuery:
-    """Keep in ``new_checks`` the valid lines of all ``checks.csv`` files, one for each id.
+    """Add to the sink's ``checks`` the valid lines of all ``checks.csv`` files, one for each id.
 
     A line is valid if it is readable and complete, its peer and task are stored and its id is
     not. Of valid lines with one id the earliest wins, even if it is read in a later batch. All
-    other lines go to the quarantine.
+    other lines go to the quarantine, and ``new_checks`` tells which line each check came from.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         staged = stage_lines(landing.number_lines(batch), [_CHECKS], sep)
-        screening = Screening(tables.latest(), staged, [_CHECKS])
+        ids, stored = Touched(table_rows(staged, _CHECKS), "id"), tables.latest()
+        holders = ids.nearby(transaction[NEW_CHECKS], "id")
+        # Checks that this stream has added are contested below, so they do not count as stored.
+        checks = ids.nearby(stored.checks, "id").join(holders, "id", "left_anti")
+        concerned = Tables.of(peers=stored.peers, tasks=stored.tasks, checks=checks)
+        screening = Screening(concerned, staged, [_CHECKS])
         refusals = screening.against_stored().select("line_id", "reason")
         # Unpacked lines know their order of arrival. Other files are numbered batch by batch.
         wave = 0 if landing.is_unpacked else transaction.version
@@ -47,10 +53,14 @@ def stream_csv_ingest(
             table_rows(lines, _CHECKS, *LINE, "line_text", f"{wave}L AS wave", "reason")
         )
         valid = judged.where("reason IS NULL").drop("reason")
-        winners, losers = _earliest_lines(transaction, valid)
+        winners, losers = _earliest_lines(valid, holders)
         refused = judged.where("reason IS NOT NULL").unionByName(
             losers.selectExpr("*", "'duplicate_key' AS reason")
         )
+        if landing.is_unpacked:
+            transaction.upsert("checks", winners, ["id"])
+        else:
+            transaction.append("checks", winners.where(f"wave = {wave}"))
         transaction.upsert(NEW_CHECKS, winners, ["id"])
         transaction.append(QUARANTINE, refused.select(*LINE, "line_text", "reason"))
 
@@ -58,12 +68,10 @@ def stream_csv_ingest(
     return sink.start(files, apply, NEW_CHECKS, f"{_CHECKS.ddl}, {_ORIGIN}")
 
 
-def _earliest_lines(transaction: Transaction, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _earliest_lines(valid: DataFrame, holders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The winners and losers among ``valid`` lines and the earlier winners of the same ids."""
-    if transaction.has_rows(NEW_CHECKS):
-        holders = transaction[NEW_CHECKS].join(valid.select("id").distinct(), "id", "left_semi")
-        valid = valid.unionByName(holders)
+    valid = valid.unionByName(holders.join(valid.select("id").distinct(), "id", "left_semi"))
     earliest = valid.groupBy("id").agg(F.expr("min(struct(wave, line_id)) AS earliest"))
-    contest = lookup_join(valid, earliest, ["id"], "inner")
+    contest = materialize(lookup_join(valid, earliest, ["id"], "inner"))
     wins = F.expr("struct(wave, line_id) = earliest")
     return contest.where(wins).drop("earliest"), contest.where(~wins).drop("earliest")

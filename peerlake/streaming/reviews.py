@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlake.changes.awards import REJECTED_AWARDS, admit_awards
-from peerlake.changes.reviews import calls_of_stage, judge_review_calls, screen_review_calls
+from peerlake.changes.awards import REJECTED_AWARDS, REJECTED_AWARDS_SCHEMA, admit_awards
+from peerlake.changes.increments import of_checks
+from peerlake.changes.reviews import calls_of_stage, screen_review_calls
 from peerlake.derived.checks import fold_logs, keyed_checks
 from peerlake.derived.ledger import PAIR, point_moves
 from peerlake.derived.reviews import REVIEW_KEY, fold_reviews
 from peerlake.functions.events import IS_START
 from peerlake.functions.sql import exprs
-from peerlake.operators.combine import lookup_join
+from peerlake.operators.narrowing import Touched
+from peerlake.operators.ordered import latest, look_back
 from peerlake.runtime.scratch import materialize
-from peerlake.schema import SCHEMAS
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Transaction
-from peerlake.streaming.runner import Arrivals, Sink, add_to
+from peerlake.streaming.runner import Arrivals, Sink
 
 POINT_TOTALS = "point_totals"
 CHECK_OUTCOMES = "check_outcomes"
@@ -28,6 +29,10 @@ OVERDUE_REVIEWS = "overdue_reviews"
 REVIEW_STATES = "review_states"
 VALID_CALLS = "valid_calls"
 DROPPED_CALLS = "dropped_calls"
+CALL_SUMMARIES = "call_summaries"
+
+# Calls are summarised per review and block of this many neighbouring ``seq``.
+SEQ_BLOCK = 4096
 
 
 def stream_point_transfers(sink: Sink, tables: Tables, p2p: DataFrame) -> StreamingQuery:
@@ -37,7 +42,7 @@ def stream_point_transfers(sink: Sink, tables: Tables, p2p: DataFrame) -> Stream
         starts = Arrivals(transaction.spark, batch, "check_id")
         moves = point_moves(starts.rows, starts.nearby(tables.latest().checks, "id"))
         points = moves.groupBy(*PAIR).agg(F.expr("count(*) AS points_amount"))
-        add_to(transaction, POINT_TOTALS, points, PAIR)
+        transaction.increment(POINT_TOTALS, points, PAIR)
 
     schema = "checking_peer string, checked_peer string, points_amount bigint"
     return sink.start(p2p.where(IS_START), apply, POINT_TOTALS, schema)
@@ -48,16 +53,9 @@ def stream_validate_xp(sink: Sink, tables: Tables, awards: DataFrame) -> Streami
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         arrived = Arrivals(transaction.spark, batch, "check_id")
-        stored = tables.latest()
-        concerned = Tables.of(
-            tasks=stored.tasks,
-            checks=arrived.nearby(stored.checks, "id"),
-            p2p=arrived.nearby(stored.p2p, "check_id"),
-            autograder=arrived.nearby(stored.autograder, "check_id"),
-        )
-        admit_awards(transaction, concerned, arrived.rows)
+        admit_awards(transaction, of_checks(tables.latest(), arrived), arrived.rows)
 
-    return sink.start(awards, apply, REJECTED_AWARDS, f"{SCHEMAS['xp']}, reject_reason string")
+    return sink.start(awards, apply, REJECTED_AWARDS, REJECTED_AWARDS_SCHEMA)
 
 
 def _with_checks(tables: Tables, changed: DataFrame) -> DataFrame:
@@ -105,8 +103,9 @@ def stream_overdue_reviews(
 def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> StreamingQuery:
     """Keep in ``review_states`` what the calls of each peer, task and checking peer came to.
 
-    A late call can change the fate of those after it, so valid calls are kept, and the keys that
-    a batch touches are judged afresh. Invalid calls go to ``dropped_calls``.
+    A late call can change the fate of those after it, so valid calls are kept. A batch judges
+    afresh only the blocks of ``seq`` that it adds to, and merges their summaries with the stored
+    ones of the same reviews. Invalid calls go to ``dropped_calls``.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
@@ -116,14 +115,19 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
             if transaction.has_rows(name):
                 unseen = unseen.join(arrived.nearby(transaction[name], "seq"), "seq", "left_anti")
         screened = materialize(screen_review_calls(tables.latest(), unseen))
-        history = valid = screened.where("valid").select("seq", *REVIEW_KEY, "state")
-        if transaction.has_rows(VALID_CALLS):
-            touched = valid.select(*REVIEW_KEY).distinct()
-            earlier = lookup_join(transaction[VALID_CALLS], touched, REVIEW_KEY, "left_semi")
-            history = materialize(valid.unionByName(earlier))
+        block = f"seq div {SEQ_BLOCK} AS block"
+        valid = screened.where("valid").selectExpr("seq", block, *REVIEW_KEY, "state")
+        summaries = fresh = materialize(_summaries(_whole_blocks(transaction, valid)))
+        summary_key = ["review_hash", *REVIEW_KEY, "block"]
+        if transaction.has_rows(CALL_SUMMARIES):
+            stored = Touched(fresh, "review_hash").matching(
+                transaction[CALL_SUMMARIES], "review_hash"
+            )
+            summaries = materialize(fresh.unionByName(stored.join(fresh, summary_key, "left_anti")))
         transaction.append(VALID_CALLS, valid)
         transaction.append(DROPPED_CALLS, screened.where("NOT valid").drop("valid"))
-        transaction.upsert(REVIEW_STATES, _review_states(history), REVIEW_KEY)
+        transaction.upsert(CALL_SUMMARIES, fresh, summary_key)
+        transaction.upsert(REVIEW_STATES, _review_states(summaries), REVIEW_KEY)
 
     schema = (
         "checked_peer string, task string, checking_peer string, "
@@ -132,16 +136,45 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
     return sink.start(calls, apply, REVIEW_STATES, schema)
 
 
-def _review_states(valid_calls: DataFrame) -> DataFrame:
+def _whole_blocks(transaction: Transaction, calls: DataFrame) -> DataFrame:
+    """New ``calls`` with the stored ones of the same review and block."""
+    if not transaction.has_rows(VALID_CALLS):
+        return calls
+    stored = Touched(calls, "block").nearby(transaction[VALID_CALLS], "block")
+    return calls.unionByName(stored.join(calls, ["block", *REVIEW_KEY], "left_semi"))
+
+
+def _summaries(calls: DataFrame) -> DataFrame:
+    """What the calls of each review and block come to if nothing is open before them."""
+    review = ", ".join(REVIEW_KEY)
+    was_open = f"lag({IS_START}, 1, false) OVER (PARTITION BY {review}, block ORDER BY seq)"
     return (
-        judge_review_calls(valid_calls)
-        .groupBy(*REVIEW_KEY)
+        calls.selectExpr("*", f"{IS_START} AS starts", f"{was_open} AS was_open")
+        .groupBy(*REVIEW_KEY, "block")
         .agg(
             *exprs(
-                "count_if(result = 'opened') AS opened",
-                "count_if(result = 'closed') AS closed",
                 "count(*) AS calls",
-                "max(if(result = 'opened', seq, NULL)) AS last_opened",
+                "count_if(starts AND NOT was_open) AS opened",
+                "count_if(was_open AND NOT starts) AS closed",
+                "max(if(starts AND NOT was_open, seq, NULL)) AS last_opened",
+                "min_by(starts, seq) AS starts_first",
+            )
+        )
+        .selectExpr(f"xxhash64({review}) AS review_hash", "*")
+    )
+
+
+def _review_states(summaries: DataFrame) -> DataFrame:
+    """A review left open by one block changes only the fate of the next block's first call."""
+    return (
+        look_back(summaries, REVIEW_KEY, ["block"], was_open=latest("opened > closed"))
+        .withColumn("opened", F.expr("opened - if(was_open AND starts_first, 1, 0)"))
+        .withColumn("closed", F.expr("closed + if(was_open AND NOT starts_first, 1, 0)"))
+        .groupBy(*REVIEW_KEY)
+        .agg(
+            *exprs(
+                *(f"sum({name}) AS {name}" for name in ("opened", "closed", "calls")),
+                "max(if(opened > 0, last_opened, NULL)) AS last_opened",
             )
         )
         .selectExpr(

@@ -1,26 +1,35 @@
 """File streams, and a warehouse as their exactly-once sink."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlake.functions.sql import exprs
-from peerlake.runtime.scratch import WorkingTable, materialize, scratch_scope
+from peerlake.operators.narrowing import Touched
+from peerlake.runtime.files import Folder
+from peerlake.runtime.scratch import WorkingTable, scratch_scope
 from peerlake.schema import SCHEMAS
-from peerlake.sources.warehouse import Transaction, Warehouse
+from peerlake.sources.warehouse import ADDED, Transaction, Warehouse
 
 # Bounds the work of one micro-batch, and so what a failure can cost, while catching up.
 FILE_SOURCE_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table in a data folder as a stream of its Parquet files, with its declared schema."""
-    # As a glob, the path may name a single file as well as a folder that files are added to.
-    path = f"{data_dir}/{{{name}.parquet}}"
+    """A table as a stream with its declared schema.
+
+    From a data folder come the table's Parquet files, and from a warehouse the rows that its
+    commits have appended. Rows that replace others are no new events and are not streamed.
+    """
+    if Warehouse(spark, data_dir).snapshot().version:
+        path = f"{data_dir}/{name}/{ADDED}*"
+    elif Folder(spark, data_dir).has("."):
+        # As a glob, the path may name a single file as well as a folder that files are added to.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    else:
+        raise FileNotFoundError(f"no data folder or warehouse at {data_dir}")
     return spark.readStream.schema(SCHEMAS[name]).options(**FILE_SOURCE_OPTIONS).parquet(path)
 
 
@@ -71,28 +80,15 @@ class Sink:
         )
 
 
-class Arrivals:
-    """A micro-batch, computed once, with the range that one of its columns spans.
+class Arrivals(Touched):
+    """A micro-batch, computed once as ``rows``, with the keys in one of its columns.
 
-    New events mostly concern recent checks and days. Reading only that range of a large table
-    keeps the cost of a batch in line with the batch.
+    New events mostly concern recent checks and days. Reading only the matching ranges of a large
+    table keeps the cost of a batch in line with the batch.
     """
 
     def __init__(self, spark: SparkSession, batch: DataFrame, column: str):
         table = WorkingTable(spark)
-        self._span = table.write(batch, f"min({column}) AS low", f"max({column}) AS high")
+        table.write(batch)
         self.rows = table.rows
-
-    def nearby(self, table: DataFrame, column: str) -> DataFrame:
-        """The rows of ``table`` whose ``column`` lies in the batch's range."""
-        return table.where(F.col(column).between(self._span["low"], self._span["high"]))
-
-
-def add_to(transaction: Transaction, name: str, amounts: DataFrame, key: Sequence[str]) -> None:
-    """Upsert ``amounts``, one row per key, added to what the table holds for those keys."""
-    if transaction.has_rows(name):
-        amounts = materialize(amounts)
-        held = transaction[name].join(amounts, list(key), "left_semi")
-        sums = (f"sum({column}) AS {column}" for column in amounts.columns if column not in key)
-        amounts = amounts.unionByName(held).groupBy(*key).agg(*exprs(*sums))
-    transaction.upsert(name, amounts, key)
+        super().__init__(self.rows, column)

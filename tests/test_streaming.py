@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 
 from peerlake import Warehouse, read_tables
+from peerlake.changes.calls import record_reviews
 from peerlake.loading.loaders import QUARANTINE
+from peerlake.reports.progress import top_task_per_day
 from peerlake.schema import SCHEMAS, STORED_TABLES
 from peerlake.sources.landing import Landing, unpack_lines
 from peerlake.streaming import ingest, queries, reviews
 from peerlake.streaming.runner import Sink, stream_table
-from tests.comparing import assert_as_defined, rows_of
+from tests.comparing import assert_as_defined, bag_of, rows_of
 from tests.datasets import clock, frame, march, write_file
 
 STREAMED = {
@@ -51,7 +53,8 @@ def interrupted_runs(spark, awkward_rows, tmp_path_factory):
                 forget_batch(warehouse_dir, 1)
         return result
 
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(reviews, "SEQ_BLOCK", 16)
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED}
 
 
@@ -114,6 +117,7 @@ def test_checks_are_ingested_from_csv_files_as_they_arrive(spark, school, wareho
     stored = warehouse.snapshot()
     added = stored[ingest.NEW_CHECKS].select("id", "peer", "check_date", "delivery_id")
     assert sorted(rows_of(added)) == [(20, "ann", march(1), 1), (21, "eve", march(3), 2)]
+    assert rows_of(top_task_per_day(stored)) == [(march(1), "C1"), (march(3), "C2")]
     refused = stored[QUARANTINE].select("line_no", "reason")
     assert sorted(rows_of(refused)) == [(2, "duplicate_key"), (3, "duplicate_key"), (4, "orphan")]
 
@@ -133,3 +137,26 @@ def test_the_earliest_line_wins_even_from_a_later_batch(
     assert_as_defined(added, "stream_csv_ingest", awkward_dir)
     won, lost = (stored[name].select("line_id") for name in (ingest.NEW_CHECKS, QUARANTINE))
     assert sorted(rows_of(won.union(lost))) == [line[:1] for line in lines if line[3] != 1]
+
+
+def test_a_stream_follows_what_a_warehouse_has_committed(
+    spark, school, warehouse, tmp_path, power_cut
+):
+    def totals():
+        return bag_of(queries.stream_point_transfers(spark, warehouse.root, str(tmp_path / "sink")))
+
+    warehouse.copy_from(school)
+    call = frame(
+        spark, SCHEMAS["review_calls"], [(1, "p2p", "eve", "ann", "C1", "Start", march(9), 1)]
+    )
+    with power_cut():
+        record_reviews(warehouse, call)
+    ledger = bag_of(school.transferred_points.drop("id"))
+    assert totals() == ledger
+    record_reviews(warehouse, call)
+    assert totals() == {**ledger, ("ann", "eve", 1): 1}
+
+
+def test_a_missing_data_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        stream_table(spark, str(tmp_path / "mistyped"), "p2p")

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from peerlake import read_tables
+from peerlake import Warehouse, read_tables
 from peerlake.runtime.files import TemporaryFolder
 from peerlake.runtime.scratch import materialize, scratch_scope, shared_folder
 from peerlake.sources import warehouse as warehouse_module
@@ -87,6 +87,31 @@ def test_a_removed_key_can_be_appended_again(spark, warehouse):
     assert sorted(rows_of(warehouse.snapshot()["pairs"])) == [(1, 5), (2, 2)]
 
 
+def test_increments_add_up_across_merges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 4)
+    for amount in range(6):
+        with warehouse.transaction() as transaction:
+            transaction.increment("pairs", frame(spark, PAIRS, [(amount % 2, amount)]), ["key"])
+    assert sorted(rows_of(warehouse.snapshot()["pairs"])) == [(0, 6), (1, 9)]
+
+
+def test_a_commit_whose_writer_stopped_right_after_it_is_complete(
+    spark, warehouse, school, monkeypatch
+):
+    monkeypatch.setattr(warehouse, "_finish_commit", Mock(side_effect=OSError("power cut")))
+    with pytest.raises(OSError, match="power cut"):
+        warehouse.copy_from(school, ["peers"])
+    snapshot = Warehouse(spark, warehouse.root).snapshot()
+    assert snapshot.peers.count() == snapshot.appended_since("peers", 0).count() == 5
+
+
+def test_the_latest_of_many_versions_is_found(spark, warehouse):
+    for version in range(1, 40):
+        with warehouse.transaction():
+            pass
+        assert Warehouse(spark, warehouse.root).snapshot().version == version
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def first_file(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
