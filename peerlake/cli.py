@@ -1,31 +1,42 @@
-"""The command line. A load that refuses any input ends with status 1."""
+"""The command line. A load or call that refuses any input ends with status 1."""
 
 import argparse
 import inspect
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, time
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import Warehouse, build_session, defaults, read_tables
-from peerlake.changes.calls import CALL_RESULTS, replay_review_calls
+from peerlake.changes.calls import CALL_RESULTS, record_call, replay_review_calls
 from peerlake.loading.backup import export_tables, restore_tables
 from peerlake.loading.loaders import load_csv, load_dataset, load_with_quarantine
 from peerlake.plans.nightly import NightlyRefresh
 from peerlake.plans.publishing import REPORTS, publish_reports
 from peerlake.registry import ready_made_queries
-from peerlake.schema import SCHEMAS, STORED_TABLES
+from peerlake.schema import SCHEMAS, STAGE_STATES, STORED_TABLES, TimeOfDay
 from peerlake.sources.csv_export import save_csv
 
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
+
+
+def time_of_day(text: str) -> TimeOfDay:
+    """``HH:mm``, ``HH:mm:ss`` or a number of seconds since midnight."""
+    if text.isdigit():
+        return TimeOfDay(int(text))
+    clock = time.fromisoformat(text)
+    return TimeOfDay(3600 * clock.hour + 60 * clock.minute + clock.second)
+
+
 _FROM_TEXT = {
     str: str,
     int: int,
+    TimeOfDay: time_of_day,
     date: date.fromisoformat,
     bool: {"true": True, "false": False}.__getitem__,
 }
@@ -60,16 +71,17 @@ def _init(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_csv(spark: SparkSession, arguments: Arguments) -> int:
     warehouse = Warehouse(spark, arguments.warehouse)
-    load = load_csv(warehouse, arguments.table, arguments.path, arguments.sep)
+    options = (arguments.sep, arguments.multiline, arguments.retry)
+    load = load_csv(warehouse, arguments.table, arguments.path, *options)
     return _show_refused(load.refused)
 
 
 def _load_dataset(spark: SparkSession, arguments: Arguments) -> int:
-    load = load_with_quarantine if arguments.quarantine else load_dataset
     warehouse = Warehouse(spark, arguments.warehouse)
-    report = load(warehouse, arguments.landing, arguments.sep, dict(arguments.rename))
-    is_refused = "result <> 'loaded'" if arguments.quarantine else "NOT loaded"
-    return _show_refused(report.where(is_refused))
+    source = (warehouse, arguments.landing, arguments.sep, dict(arguments.rename))
+    if arguments.quarantine:
+        return _show_refused(load_with_quarantine(*source).where("result <> 'loaded'"))
+    return _show_refused(load_dataset(*source, arguments.retry).where("NOT loaded"))
 
 
 def _save_csv(spark: SparkSession, arguments: Arguments) -> None:
@@ -91,6 +103,16 @@ def _apply_calls(spark: SparkSession, arguments: Arguments) -> None:
     _show(warehouse.snapshot()[CALL_RESULTS].groupBy("stage", "result").count())
 
 
+def _record(spark: SparkSession, arguments: Arguments) -> int:
+    event = (arguments.peer, arguments.task, arguments.state, arguments.date, arguments.time)
+    outcome = record_call(Warehouse(spark, arguments.warehouse), *event, arguments.reviewer)
+    if outcome.new_id is None:
+        print(f"refused: {outcome.result}")
+        return 1
+    print(f"{outcome.result}: check {outcome.check_id}, {outcome.stage} event {outcome.new_id}")
+    return 0
+
+
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
     tables, parameters = read_tables(spark, arguments.tables), _report_parameters(arguments)
     _show(publish_reports(tables, arguments.output, arguments.report, parameters))
@@ -164,6 +186,14 @@ def _parser() -> argparse.ArgumentParser:
         "path": {"help": "where the CSV files lie"},
         "output": {"help": "the folder to publish in"},
         "run_id": {"help": "the run's name, such as its date; repeat it to resume"},
+        "peer": {"help": "the peer whose work is checked"},
+        "task": {"help": "the task's title"},
+        "state": {"choices": STAGE_STATES},
+        "time": {"type": time_of_day, "help": "the time of day, such as 17:50"},
+        "--reviewer": {"help": "the checking peer; without one, the event is the autograder's"},
+        "--date": {"type": date.fromisoformat, "default": date.today(), "help": "by default today"},
+        "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+        "--retry": {"action": "store_true", "help": "judge unchanged refused files again"},
         "--sep": {"default": defaults.DELIMITER, "help": "the CSV delimiter"},
         "--set": {**assignments, "help": "a parameter; for reports, NAME is REPORT.PARAMETER"},
         "--rename": {**assignments, "help": "a delivered file name and the <table>.csv it means"},
@@ -185,17 +215,28 @@ def _parser() -> argparse.ArgumentParser:
         ("list", None, "", "list the ready-made queries"),
         ("query", _query, "name tables --set --output", "run a ready-made query"),
         ("init", _init, "warehouse tables", "copy tables into a warehouse"),
-        ("load-csv", _load_csv, "warehouse table path --sep", "append a CSV file to a table"),
+        (
+            "load-csv",
+            _load_csv,
+            "warehouse table path --sep --multiline --retry",
+            "append a CSV file to a table",
+        ),
         (
             "load-dataset",
             _load_dataset,
-            "warehouse landing --sep --rename --quarantine",
+            "warehouse landing --sep --rename --quarantine --retry",
             "load deliveries of ten CSV files",
         ),
         ("save-csv", _save_csv, "tables table path --sep", "export a table"),
         ("backup", _backup, "tables path --sep", "export all tables"),
         ("restore", _restore, "warehouse path --sep", "restore all tables from a backup"),
         ("apply-calls", _apply_calls, "warehouse calls", "record review and autograder calls"),
+        (
+            "record",
+            _record,
+            "warehouse peer task state time --reviewer --date",
+            "record one review or autograder event",
+        ),
         ("publish", _publish, "tables output --report --set", "publish the standard reports"),
         (
             "nightly",

@@ -45,6 +45,11 @@ def split_fields(line: str, sep: str) -> str:
             END)"""
 
 
+def count_quotes(text: str) -> str:
+    """The number of double quotes in ``text``."""
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"', '')))"""
+
+
 def parse_value(text: str, kind: Kind) -> str:
     """``text`` as a value of ``kind``, or null if it does not fit. Nothing is trimmed."""
     if kind is Kind.TEXT:

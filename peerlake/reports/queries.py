@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.reports import attendance, outcomes, points, progress, recommendations
+from peerlake.schema import TimeOfDay
 from peerlake.sources.folders import read_tables
 
 
@@ -148,7 +149,7 @@ def stayed_all_day_as_coded(
 def early_arrivers(
     spark: SparkSession,
     data_dir: str,
-    before: int = defaults.EARLY_BEFORE_S,
+    before: TimeOfDay = defaults.EARLY_BEFORE_S,
     n: int = defaults.EARLY_ENTRIES,
 ) -> DataFrame:
     """Peers who came before a time of day at least ``n`` times."""

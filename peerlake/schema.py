@@ -7,9 +7,13 @@ all derive their work from these declarations.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
+from typing import NewType
 
 SECONDS_PER_DAY = 86_400
 
+# Seconds since midnight.
+TimeOfDay = NewType("TimeOfDay", int)
+
 # The states of a badge swipe.
 ENTRY = 1
 EXIT = 2

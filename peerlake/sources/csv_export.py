@@ -1,18 +1,22 @@
 """Exporting tables as CSV, and reading exports back.
 
 Each export is a new numbered folder under its path and takes the place of the one before once it
-is complete. An export that fails halfway therefore never costs the last good one.
+is complete. An export that fails halfway therefore never costs the last good one. Other programs
+find the current export as the last ``export-*`` folder that holds a file named ``_COMPLETE``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions.csv_text import checked_delimiter, format_field
+from peerlake.functions.csv_text import checked_delimiter, count_quotes, format_field
 from peerlake.runtime.files import Folder
 from peerlake.schema import stored_table
 
+_EXPORTS = "export-" + "[0-9]" * 6
 _COMPLETE_MARKER = "_COMPLETE"
 
 # A record may span lines, so a file is read back by one task. This bounds that task.
@@ -32,23 +36,35 @@ _DIALECT = {
 def save_csv(rows: DataFrame, table: str, path: str, sep: str = ";") -> str:
     """Export the rows of a stored table as CSV files with headers, and return their folder."""
     fields = stored_table(table).fields
-    exports = Folder(rows.sparkSession, path)
-    previous = exports.last_name("export-*") or "export-0"
+    with new_export(rows.sparkSession, path) as folder:
+        (
+            rows.selectExpr(*(f"{format_field(field)} AS {field.name}" for field in fields))
+            # The writer quotes a leading comment character; a double quote is quoted anyway.
+            .write.options(**_DIALECT, comment='"', maxRecordsPerFile=RECORDS_PER_FILE)
+            .csv(folder, sep=checked_delimiter(sep))
+        )
+    return folder
+
+
+@contextmanager
+def new_export(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folder for the next export under ``path``, which becomes current when the block ends."""
+    exports = Folder(spark, path)
+    previous = exports.last_name(_EXPORTS) or "export-0"
     name = f"export-{int(previous.removeprefix('export-')) + 1:06d}"
-    (
-        rows.selectExpr(*(f"{format_field(field)} AS {field.name}" for field in fields))
-        # The writer quotes a leading comment character; a double quote is quoted anyway.
-        .write.options(**_DIALECT, comment='"', maxRecordsPerFile=RECORDS_PER_FILE)
-        .csv(f"{exports.path}/{name}", sep=checked_delimiter(sep))
-    )
+    yield f"{exports.path}/{name}"
     exports.publish_text(f"{name}/{_COMPLETE_MARKER}", "")
-    return f"{exports.path}/{name}"
+
+
+def has_exports(spark: SparkSession, path: str) -> bool:
+    """Whether an export to ``path`` was ever begun."""
+    return Folder(spark, path).last_name(_EXPORTS) is not None
 
 
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the latest complete export under ``path``."""
     exports = Folder(spark, path)
-    for name in reversed(exports.names("export-*")):
+    for name in reversed(exports.names(_EXPORTS)):
         if exports.has(f"{name}/{_COMPLETE_MARKER}"):
             return f"{exports.path}/{name}"
     raise FileNotFoundError(f"no complete export in {path}")
@@ -69,7 +85,7 @@ def read_records(spark: SparkSession, table: str, path: str, sep: str = ";") ->
     """The records of the current export, as ``line_text`` exactly as it stands in the files."""
     header = sep.join(stored_table(table).columns)
     lines = spark.read.text(current_export(spark, path), lineSep="\n")
-    quotes = """(octet_length(value) - octet_length(replace(value, '"', '')))"""
+    quotes = count_quotes("value")
     if not lines.where(f"{quotes} % 2 = 1").isEmpty():
         lines = _rejoin_broken_records(lines, quotes)
     # Every table has a number or a date, so no record reads like the header.

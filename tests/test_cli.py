@@ -33,8 +33,34 @@ def test_a_restored_backup_can_be_published(spark, school_dir, tmp_path):
 
 
 def test_a_refused_file_is_shown_and_fails_the_command(tmp_path, capsys):
-    (tmp_path / "new.csv").write_text("name,born\nann,2000-03-01\n")
-    command = ["load-csv", str(tmp_path / "copy"), "peers", str(tmp_path / "new.csv"), "--sep", ","]
-    assert main(command) == 0
-    assert main(command) == 1
+    def load(name: str) -> int:
+        return main(
+            ["load-csv", str(tmp_path / "copy"), "peers", str(tmp_path / name), "--sep", ","]
+        )
+
+    for name in ("new.csv", "again.csv"):
+        (tmp_path / name).write_text("name,born\nann,2000-03-01\n")
+    assert [load("new.csv"), load("again.csv")] == [0, 1]
     assert "duplicate_key" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("before, peers", [("09:00", ["ann"]), ("32401", ["ann", "bob"])])
+def test_a_time_of_day_is_a_clock_time_or_seconds(spark, school_dir, tmp_path, before, peers):
+    output = str(tmp_path / "result")
+    settings = ["--set", f"before={before}", "--set", "n=1"]
+    assert main(["query", "early_arrivers", school_dir, "--output", output, *settings]) == 0
+    assert sorted(row[0] for row in rows_of(spark.read.parquet(output))) == peers
+
+
+def test_single_events_are_recorded_or_refused(school, warehouse, capsys):
+    warehouse.copy_from(school)
+    event = ["record", warehouse.root, "dan", "C1"]
+    assert main([*event, "Start", "17:45"]) == 1
+    assert main([*event, "Success", "17:50", "--reviewer", "ann"]) == 0
+    assert main([*event, "Start", "17:55:30"]) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "refused: no_successful_review",
+        "closed: check 9, p2p event 18",
+        "added: check 9, autograder event 7",
+    ]
+    assert rows_of(warehouse.snapshot().autograder.where("id = 7")) == [(7, 9, "Start", 64530)]
