@@ -26,6 +26,8 @@ MAX_LEXICON_WORDS = 100_000
 _INSULT_ODDS = 1e-3
 _CLEAN_SHARE = 0.02
 _RIDGE = 0.01
+# A text without insults stays below the threshold even if most examples are toxic.
+_MAX_INTERCEPT = -1.0
 
 _FILTER_BITS = 20
 _COUNTING_BYTES = 2 << 20
@@ -106,13 +108,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
     histogram = examples.rows.select(evidence, "toxic").groupBy("evidence", "toxic").count()
     points = np.array(sorted(histogram.collect()), float).reshape(-1, 3)
     examples.release()
-    return ToxicityModel(deobfuscator, lexicon, *_fit_logistic(*points.T))
+    intercept, slope = _fit_logistic(*points.T)
+    return ToxicityModel(deobfuscator, lexicon, min(intercept, _MAX_INTERCEPT), slope)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with a ``score``: the probability that its restored text is toxic.
 
-    Only the text counts. Null and empty texts get the score of any text without an insult.
+    Only the text counts. Null and empty texts score like any without an insult: below 0.5.
     """
     deobfuscator, lexicon, intercept, slope = model
 
