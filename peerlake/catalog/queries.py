@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
 from peerlake.catalog import routines
+from peerlake.runtime.reporting import report
 from peerlake.runtime.scratch import WorkingTable
 from peerlake.sources.folders import read_tables
 
@@ -15,7 +16,7 @@ logger = logging.getLogger(__name__)
 def routine_signatures(
     spark: SparkSession, data_dir: str, schema: str = defaults.ROUTINE_SCHEMA
 ) -> DataFrame:
-    """The signatures of the scalar functions that take input. Their number is logged."""
+    """The signatures of the scalar functions that take input. Their number is reported."""
     lines = read_tables(spark, data_dir).csv_lines
     signatures = routines.routine_signatures(
         routines.read_catalog(lines, "routines", defaults.DELIMITER),
@@ -24,7 +25,7 @@ def routine_signatures(
     )
     listing = WorkingTable(spark)
     found = listing.write(signatures, "count(*) AS functions")
-    logger.info("%d scalar functions in schema %s take input", found["functions"], schema)
+    report(logger, f"{found['functions']} scalar functions in schema {schema} take input")
     return listing.rows
 
 

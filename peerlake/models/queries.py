@@ -1,4 +1,4 @@
-"""The models, ready to run on a folder of tables. Each logs its quality on the held-out period."""
+"""The models, ready to run on a folder of tables. Each reports its held-out quality."""
 
 import logging
 from datetime import date
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlake import defaults
 from peerlake.models import campus, checks, dropout, matchmaking
 from peerlake.models.learning import Evaluated
+from peerlake.runtime.reporting import report
 from peerlake.sources.folders import read_tables
 
 logger = logging.getLogger(__name__)
 
 
 def _reported(model: str, evaluated: Evaluated) -> DataFrame:
-    logger.info("quality of the %s model: %s", model, evaluated.quality)
+    report(logger, f"quality of the {model} model: {evaluated.quality}")
     return evaluated.predictions
 
 

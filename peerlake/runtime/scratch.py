@@ -7,7 +7,7 @@ size is known, so Spark plans the next join on a measurement instead of an estim
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -58,13 +58,15 @@ def _scratch(spark: SparkSession) -> TemporaryFolder:
         return _scratch_folders[spark.sparkContext]
 
 
-def write_measured(rows: DataFrame, path: str, *measures: str) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, *measures: str, partition_by: Sequence[str] = ()
+) -> dict[str, Any]:
     """Write ``rows`` to a new Parquet folder and take aggregate ``measures`` in the same pass."""
     if not measures:
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return {}
     observation = Observation()
-    rows.observe(observation, *exprs(*measures)).write.parquet(path)
+    rows.observe(observation, *exprs(*measures)).write.partitionBy(*partition_by).parquet(path)
     return observation.get
 
 
@@ -73,8 +75,9 @@ class WorkingTable:
 
     rows: DataFrame
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, partition_by: Sequence[str] = ()):
         self._spark = spark
+        self._partition_by = partition_by
         self._folder = _scratch(spark)
         self._path: str | None = None
         _tables_in_scope.get([]).append(self)
@@ -82,7 +85,7 @@ class WorkingTable:
     def write(self, rows: DataFrame, *measures: str) -> dict[str, Any]:
         """Make ``rows``, which may be computed from the current version, the next version."""
         path = self._folder.new_path()
-        measured = write_measured(rows, path, *measures)
+        measured = write_measured(rows, path, *measures, partition_by=self._partition_by)
         self.release()
         self._path = path
         self.rows = self._spark.read.schema(rows.schema).parquet(path)
@@ -95,9 +98,9 @@ class WorkingTable:
             self._path = None
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them without their lineage."""
-    table = WorkingTable(rows.sparkSession)
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once and return them without their lineage, partition columns last."""
+    table = WorkingTable(rows.sparkSession, partition_by)
     table.write(rows)
     return table.rows
 

@@ -269,8 +269,9 @@ class Warehouse:
     def _finish_commit(self, manifest: dict) -> None:
         """Move appended folders into place. If their writer stops first, the next reader does."""
         for draft, folder in manifest.get("moves", {}).items():
-            with suppress(FileExistsError):
-                self._folder.rename(draft, folder)
+            if self._folder.has(draft):
+                with suppress(FileExistsError):
+                    self._folder.rename(draft, folder)
         self._known_version = manifest["version"]
 
     def snapshot(self) -> Snapshot:

@@ -129,7 +129,7 @@ def test_repeated_events_and_unpaired_swipes(spark, tmp_path):
     )
 
 
-def test_signatures_and_searches_of_a_small_catalog(spark, tmp_path):
+def test_signatures_and_searches_of_a_small_catalog(spark, tmp_path, capsys, caplog):
     lines = delivered(
         routines=[
             "f1;s;f;FUNCTION;f;x 100%_ y",
@@ -152,5 +152,6 @@ def test_signatures_and_searches_of_a_small_catalog(spark, tmp_path):
     assert bag_of(catalog.routine_signatures(spark, folder, "s")) == Counter(
         [("f1", "f", "f(a int, b text)"), ("f2", "f", "f(a date)")]
     )
+    assert "2 scalar functions" in capsys.readouterr().err + caplog.text
     found = catalog.search_routines(spark, folder, "100%_").select("specific_name", "routine_type")
     assert bag_of(found) == Counter([("f1", "FUNCTION"), ("g", "FUNCTION"), ("p", "PROCEDURE")])
