@@ -1,6 +1,6 @@
 """Exact deduplication of whole documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from peerlake.llm.documents import boxed, id_rank, unboxed, whole_text
@@ -33,18 +33,12 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     split by adaptive execution in the second.
     """
     # Written down, the row numbers stay the same when a lost task is run again.
-    rows = Staged(
-        docs.select(
-            boxed(docs.columns),
-            content_hash(normalized_text()).alias("digest"),
-            F.monotonically_increasing_id().alias("row_no"),
-        )
-    ).rows
+    rows = Staged(_hashed(docs).withColumn("row_no", F.monotonically_increasing_id())).rows
     text, doc_id = normalized_text("source_row.text"), F.col("source_row.doc_id")
 
     keeper = F.min(F.struct(id_rank("source_row.doc_id"), "row_no", doc_id))
     groups = (
-        rows.groupBy("digest", text.alias("text"))
+        _equal_texts(rows)
         .agg(keeper.alias("keeper"), F.count("*").alias("size"))
         .where("size > 1")
         .groupBy("digest")
@@ -60,3 +54,18 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
         group_size=F.coalesce("copies.size", F.lit(1)),
         kept=alone | (F.col("row_no") == F.col("copies.keeper.row_no")),
     )
+
+
+def keep_first_copies(docs: DataFrame) -> DataFrame:
+    """Only the rows that ``mark_exact_copies`` keeps, which spares joining back to the others."""
+    first = F.min_by("source_row", id_rank("source_row.doc_id")).alias("source_row")
+    return unboxed(_equal_texts(_hashed(docs)).agg(first))
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    return docs.select(boxed(docs.columns), content_hash(normalized_text()).alias("digest"))
+
+
+def _equal_texts(rows: DataFrame) -> GroupedData:
+    """Groups by hash. The text is compared only where hashes tie, and splits a collision."""
+    return rows.groupBy("digest", normalized_text("source_row.text").alias("text"))
