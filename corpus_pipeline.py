@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peerlake.llm.contamination import find_contamination
 from peerlake.llm.documents import boxed, is_held_out
-from peerlake.llm.exact_copies import mark_exact_copies
+from peerlake.llm.exact_copies import keep_first_copies
 from peerlake.llm.jaccard import jaccard_classes
 from peerlake.llm.pieces import PieceModel, encode_pieces
 from peerlake.llm.queries import read_table
@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that with the smallest id. Empty texts are all copies."""
-    return _as_given(mark_exact_copies(_shielded(docs)).where("kept"), docs)
+    return keep_first_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
