@@ -59,23 +59,8 @@ def cut_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
 
     A block's id depends on its place and content, so no other rows can ever come under it.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identity = blake2b(b"%d" % TaskContext.get().partitionId(), digest_size=8)
-        for batch in batches:
-            for step in steps(batch["text"], block_bytes):
-                content = _serialize(batch[step])
-                identity.update(content)
-                yield pa.record_batch(
-                    {
-                        "block": [int.from_bytes(identity.digest(), signed=True)],
-                        "text_bytes": [batch["text"][step].nbytes],
-                        "content": [content],
-                    }
-                )
-                _release_memory()
-
-    return rows.mapInArrow(cut, "block long, text_bytes long, content binary")
+    schema = "block long, text_bytes long, content binary"
+    return rows.mapInArrow(lambda batches: _cut(batches, block_bytes), schema)
 
 
 def stage_blocks(rows: DataFrame, block_bytes: int) -> Staged:
@@ -100,14 +85,16 @@ def ask_buckets(
     blocks: DataFrame,
     ask: Callable[[pa.RecordBatch], tuple[np.ndarray, Parcels]],
     answer: Callable[..., Parcels],
+    cut_at: int | None = None,
 ) -> DataFrame:
     """The replies to the parcels that ``ask`` addresses to buckets, for every block.
 
-    ``answer`` takes the columns of all parcels of one bucket and replies row by row.
+    ``answer`` takes the columns of all parcels of one bucket and replies row by row. With
+    ``cut_at``, ``blocks`` are still rows, and the asking worker cuts them as ``cut_blocks`` would.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _cut(batches, cut_at) if cut_at else batches:
             for block, content in zip(batch["block"], batch["content"]):
                 buckets, parcels = ask(_deserialize(block, content))
                 addresses = {"bucket": buckets, "block": pa.repeat(block, len(buckets))}
@@ -115,7 +102,9 @@ def ask_buckets(
                 _release_memory()
 
     def reply(requests: pa.Table) -> pa.Table:
-        return requests.set_column(2, "parcel", _pack(answer(*_unpack(requests["parcel"]))))
+        parcels = _pack(answer(*_unpack(requests["parcel"])))
+        _release_memory()
+        return requests.set_column(2, "parcel", parcels)
 
     return blocks.mapInArrow(send, _PARCEL_ROWS).groupBy("bucket").applyInArrow(reply, _PARCEL_ROWS)
 
@@ -188,6 +177,22 @@ def aggregate_by_key(
     return revisit(blocks.rows, replies.rows, join_back, schema)
 
 
+def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    identity = blake2b(b"%d" % TaskContext.get().partitionId(), digest_size=8)
+    for batch in batches:
+        for step in steps(batch["text"], block_bytes):
+            content = _serialize(batch[step])
+            identity.update(content)
+            yield pa.record_batch(
+                {
+                    "block": [int.from_bytes(identity.digest(), signed=True)],
+                    "text_bytes": [batch["text"][step].nbytes],
+                    "content": [content],
+                }
+            )
+            _release_memory()
+
+
 def _reduce(
     keys: np.ndarray, values: np.ndarray, combine: np.ufunc
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -97,7 +97,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel, round_trip: bool = False)
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(docs.sparkSession, total_bytes, BUCKET_BYTES)
     # In a fixed order, a task that is run again cuts the same blocks, so none are written down.
-    blocks = cut_blocks(texts.sortWithinPartitions("doc_id", "text"), BLOCK_BYTES)
+    texts = texts.sortWithinPartitions("doc_id", "text")
+
+    def ask(rows: pa.RecordBatch) -> tuple[np.ndarray, Parcels]:
+        return _Chunks(rows["text"], buckets).requests()
 
     def answer(lengths: pa.ListArray, data: pa.ListArray) -> Parcels:
         asked = from_bytes(data.values.to_numpy(), offsets_of(lengths.values.to_numpy()))
@@ -117,9 +120,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel, round_trip: bool = False)
         decoded = {"decoded": pa.chunked_array(map(model.decode, ids.chunks))} if round_trip else {}
         return pa.table({"doc_id": rows["doc_id"], "ids": ids, **decoded})
 
-    replies = ask_buckets(blocks, lambda rows: _Chunks(rows["text"], buckets).requests(), answer)
+    replies = ask_buckets(texts, ask, answer, cut_at=BLOCK_BYTES)
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
-    return revisit(blocks, replies, join_back, schema)
+    return revisit(cut_blocks(texts, BLOCK_BYTES), replies, join_back, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -49,16 +49,26 @@ def test_runs_of_spaces_and_rare_characters_round_trip(
 def test_a_block_that_was_cut_differently_still_gets_its_ids(
     documents, library, tangled_rows, monkeypatch
 ):
-    ask = pieces.ask_buckets
-    monkeypatch.setattr(
-        pieces, "ask_buckets", lambda *given: ask(*given).selectExpr(
-            "bucket", "~block block", "parcel"
-        )
-    )
+    cut_blocks = pieces.cut_blocks
+    monkeypatch.setattr(pieces, "cut_blocks", lambda rows, _: cut_blocks(rows, 3000))
     result = encode_pieces(documents(tangled_rows), PieceModel())
     assert dict(result.collect()) == {doc_id: library.encode(text) for doc_id, text in tangled_rows}
 
 
+def test_each_distinct_chunk_is_segmented_once(spark, documents, monkeypatch):
+    monkeypatch.setattr(pieces, "BLOCK_BYTES", 100)
+    segmented, segment = spark.sparkContext.accumulator(0), PieceModel.segment
+
+    def counted(model, chunks):
+        segmented.add(len(chunks))
+        return segment(model, chunks)
+
+    monkeypatch.setattr(PieceModel, "segment", counted)
+    docs = documents([(n, f"the same words and {n % 7}") for n in range(200)])
+    assert len(encode_pieces(docs, PieceModel()).collect()) == 200
+    assert segmented.value == 4 + 7
+
+
 def test_decoding_skips_nulls_and_control_ids(spark, library):
     ids = library.encode("so it goes")
     encoded = spark.createDataFrame([(None,), ([],), ([1, *ids, None, 2],)], "ids array<int>")
