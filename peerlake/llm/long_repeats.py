@@ -36,6 +36,7 @@ SHARD_BYTES = 1 << 19
 # An anchor with more different phrases than this would overfill its shard and is split.
 CROWDED_PHRASES = 2000
 
+_CACHED_WINDOWS = 1 << 14
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -141,23 +142,23 @@ class _Phrases:
     """The phrases of a block, keyed by their anchors, which are to be counted."""
 
     def __init__(self, rows: pa.RecordBatch, min_bytes: int, anchor_bytes: int):
-        self._block = rows["block"][0]
+        self._block, choices = rows["block"][0], min_bytes - anchor_bytes + 1
         self._data, offsets = flat_bytes(rows["text"])
-        places = max(len(self._data) - anchor_bytes + 1, 0)
-        symbols = mix(np.arange(256)).take(self._data)
-        hashes = rabin_karp(symbols, slice(places), slice(anchor_bytes, None))
-
-        # With its position in the low bits, the leftmost of equal hashes is the smallest.
-        tagged = hashes >> 32 << 32 | np.arange(places, dtype=np.uint64)
         windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - min_bytes, 0))
-        anchors = _sliding_minimum(tagged, min_bytes - anchor_bytes + 1)[windows]
+        hashes, minima = _anchors(self._data, min_bytes, anchor_bytes)
+        anchors = minima[windows]
         first = np.flatnonzero(changes(anchors))
-        self._starts = windows[first]
-        self._lengths = np.diff(first, append=len(windows)) + min_bytes - 1
+        keys, starts = hashes[anchors[first]], windows[first]
+
+        # In periodic text, an anchor recurs every few bytes. Such neighbours make one phrase.
+        in_new_text = changes(starts - first)
+        apart = np.flatnonzero(changes(keys) | changes(starts // choices) | in_new_text)
+        self._starts = starts[apart]
+        self._lengths = np.diff(first[apart], append=len(windows)) + min_bytes - 1
 
-        self.keys = hashes[anchors[first] & 0xFFFFFFFF]
+        self.keys = keys[apart]
         self.routes = mix(self.keys)
-        self.values = np.ones(len(first), np.int64)
+        self.values = np.diff(apart, append=len(first))
 
     def with_shared_anchors(self, counts: np.ndarray) -> pa.Table:
         """A phrase whose anchor occurs only once has nothing to match, and is sent nowhere."""
@@ -173,6 +174,22 @@ class _Phrases:
         )
 
 
+def _anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per position, the hash of an anchor starting there, and where its window's starts."""
+    windows, choices = len(data) - min_bytes + 1, min_bytes - anchor_bytes + 1
+    hashes, anchors = np.empty(len(data), np.uint64), np.empty(len(data), np.uint32)
+    symbols = mix(np.arange(256))
+    for start in range(0, windows, _CACHED_WINDOWS):
+        piece = symbols.take(data[start : start + _CACHED_WINDOWS + min_bytes - 1])
+        found = rabin_karp(piece, slice(len(piece) - anchor_bytes + 1), slice(anchor_bytes, None))
+        hashes[start : start + len(found)] = found
+        # With its position in the low bits, the leftmost of equal hashes is the smallest.
+        tagged = found << 32 | np.arange(start, start + len(found), dtype=np.uint64)
+        smallest = _sliding_minimum(tagged, choices)
+        anchors[start : start + len(smallest)] = smallest & 0xFFFFFFFF
+    return hashes, anchors
+
+
 def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     whole = data.tobytes()
     pieces = (whole[start:end] for start, end in zip(starts.tolist(), ends.tolist()))

@@ -56,11 +56,18 @@ class RunLengthIndex:
         ends, row = self._offsets[1:][longest_first] - 1, self._terminator_rows[longest_first]
         unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
 
+        # A bit per row marks where runs begin, so that finding a row's run is a count of bits.
+        begins = np.zeros(self._run_rows[-1] // 64 * 64 + 64, bool)
+        begins[self._run_rows] = True
+        marks = np.packbits(begins, bitorder="little").view(np.uint64)
+        last_run_before = offsets_of(np.bitwise_count(marks)) - 1
+
         statistics = np.zeros(self._offsets[-1], np.int32)
         above = below = np.zeros(len(lengths), np.int32)
         for done, count in enumerate(unfinished.tolist(), 1):
             row = row[:count]
-            run = np.searchsorted(self._run_rows, row, "right") - 1
+            word, later_bits = row >> 6, (~row & 63).view(np.uint64)
+            run = last_run_before[word] + np.bitwise_count(marks[word] << later_bits)
             depth = row - self._run_rows[run]
             is_last = row + 1 == self._run_rows[run + 1]
             above = np.where(depth == 0, self._match_above[run], above[:count] + 1)
