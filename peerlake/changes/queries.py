@@ -1,6 +1,6 @@
 """The change jobs, ready to run on a folder of tables.
 
-They work on a copy in the warehouse at ``warehouse_dir``, by default a new one in the cluster's
+They change a ``working_copy`` at ``warehouse_dir``, by default a temporary one in the cluster's
 shared folder. Naming the same warehouse again resumes or repeats a run without doubling anything.
 """
 
@@ -13,23 +13,23 @@ from peerlake import defaults
 from peerlake.changes import awards, calls, points, reviews
 from peerlake.derived.ledger import ledger_by_pair
 from peerlake.operators import numbering
-from peerlake.sources.folders import read_tables
+from peerlake.sources.folders import read_tables, working_copy
 from peerlake.sources.warehouse import Warehouse, open_warehouse
 
-_REVIEW_TABLES = ("peers", "tasks", "checks", "p2p", "transferred_points")
+_REGISTERS = ("peers", "tasks")
+_REVIEW_TABLES = ("checks", "p2p", "transferred_points")
 
 
 def _call_results(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None,
-    table_names: Sequence[str],
     job: Callable[[Warehouse, DataFrame], None],
+    changed: Sequence[str],
+    read: Sequence[str] = _REGISTERS,
 ) -> DataFrame:
-    tables = read_tables(spark, data_dir)
-    warehouse = open_warehouse(spark, warehouse_dir)
-    warehouse.copy_from(tables, table_names)
-    job(warehouse, tables.review_calls)
+    warehouse = working_copy(spark, data_dir, warehouse_dir, changed, read)
+    job(warehouse, read_tables(spark, data_dir).review_calls)
     return warehouse.snapshot()[calls.CALL_RESULTS]
 
 
@@ -37,7 +37,7 @@ def record_reviews(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Record the peer-review calls and return what became of each."""
-    results = _call_results(spark, data_dir, warehouse_dir, _REVIEW_TABLES, calls.record_reviews)
+    results = _call_results(spark, data_dir, warehouse_dir, calls.record_reviews, _REVIEW_TABLES)
     return results.where("stage = 'p2p'").drop("stage").withColumnRenamed("new_id", "p2p_id")
 
 
@@ -45,8 +45,8 @@ def add_autograder_results(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Record the autograder calls and return what became of each."""
-    names = ("checks", "p2p", "autograder")
-    results = _call_results(spark, data_dir, warehouse_dir, names, calls.add_autograder_results)
+    job = calls.add_autograder_results
+    results = _call_results(spark, data_dir, warehouse_dir, job, ["autograder"], ["checks", "p2p"])
     return (
         results.where("stage = 'autograder'")
         .drop("stage")
@@ -59,7 +59,7 @@ def replay_review_calls(
 ) -> DataFrame:
     """Record the calls of both stages in order and return what became of each."""
     names = (*_REVIEW_TABLES, "autograder")
-    results = _call_results(spark, data_dir, warehouse_dir, names, calls.replay_review_calls)
+    results = _call_results(spark, data_dir, warehouse_dir, calls.replay_review_calls, names)
     return results.drop("stage")
 
 
@@ -70,10 +70,8 @@ def apply_point_transfers(
     settled_before: date = defaults.LEDGER_SETTLED_BEFORE,
 ) -> DataFrame:
     """Pay for the reviews begun since the ledger was settled and return the ledger by pair."""
-    tables = read_tables(spark, data_dir)
-    warehouse = open_warehouse(spark, warehouse_dir)
-    warehouse.copy_from(tables, ["transferred_points"])
-    points.apply_point_transfers(warehouse, tables, settled_before)
+    warehouse = working_copy(spark, data_dir, warehouse_dir, changed=["transferred_points"])
+    points.apply_point_transfers(warehouse, read_tables(spark, data_dir), settled_before)
     return ledger_by_pair(warehouse.snapshot().transferred_points)
 
 

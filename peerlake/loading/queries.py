@@ -1,8 +1,8 @@
 """Loads and exports, ready to run on a folder of tables.
 
-The loads unpack the archived ``csv_lines`` into a landing folder and load its files into a copy
-of the stored tables. Both lie in ``work_dir``, by default a new folder in the cluster's shared
-one. Naming the same folder again resumes a run.
+The loads unpack the archived ``csv_lines`` into a landing folder and load its files into a
+``working_copy`` of the stored tables. Both lie in ``work_dir``, or else in temporary folders in the
+cluster's shared one. Naming the same folder again resumes a run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,7 @@ from peerlake.sources.warehouse import Warehouse
 
 def load_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load each delivery whole or not at all, and report on every file."""
-    tables = read_tables(spark, data_dir)
-    warehouse, landing = prepare_load(tables, tables.csv_lines, work_dir)
+    warehouse, landing = prepare_load(data_dir, read_tables(spark, data_dir).csv_lines, work_dir)
     return loaders.load_dataset(warehouse, landing, defaults.DELIMITER)
 
 
@@ -28,8 +27,7 @@ def load_with_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the good lines of all deliveries, and return the result of every line."""
-    tables = read_tables(spark, data_dir)
-    warehouse, landing = prepare_load(tables, tables.csv_lines, work_dir)
+    warehouse, landing = prepare_load(data_dir, read_tables(spark, data_dir).csv_lines, work_dir)
     return loaders.load_with_quarantine(warehouse, landing, defaults.DELIMITER)
 
 
@@ -38,10 +36,9 @@ def load_csv(
 ) -> DataFrame:
     """Load the faultless files of one table, and return the rows added."""
     spec = stored_table(table)
-    tables = read_tables(spark, data_dir)
-    needed = {table, *(field.parent for field in spec.fields if field.parent)}
-    lines = tables.csv_lines.where(is_file_of([spec]))
-    warehouse, landing = prepare_load(tables, lines, work_dir, needed)
+    parents = {field.parent for field in spec.fields if field.parent}
+    lines = read_tables(spark, data_dir).csv_lines.where(is_file_of([spec]))
+    warehouse, landing = prepare_load(data_dir, lines, work_dir, [table], parents)
     added = loaders.load_csv(warehouse, table, landing, defaults.DELIMITER).added
     return added.select(spec.key.name, "delivery_id", *spec.columns[1:])
 

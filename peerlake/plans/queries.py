@@ -31,7 +31,7 @@ def nightly_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, run_id: str = "first"
 ) -> DataFrame:
     """Take both feeds into a copy of the tables, then audit, publish and export it."""
-    work_dir = work_dir or output_folder(spark, "nightly")
     tables = read_tables(spark, data_dir)
-    warehouse, landing = prepare_load(tables, tables.csv_lines, work_dir)
-    return NightlyRefresh(warehouse, run_id, landing, tables.review_calls, f"{work_dir}/out").run()
+    warehouse, landing = prepare_load(data_dir, tables.csv_lines, work_dir)
+    output_dir = f"{work_dir}/out" if work_dir else output_folder(spark, "nightly")
+    return NightlyRefresh(warehouse, run_id, landing, tables.review_calls, output_dir).run()

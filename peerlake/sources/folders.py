@@ -1,10 +1,12 @@
-"""Opening the tables in a folder."""
+"""Opening the tables in a folder, to read them or to work on them."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from peerlake.schema import SCHEMAS
 from peerlake.sources.tables import Tables
-from peerlake.sources.warehouse import Warehouse
+from peerlake.sources.warehouse import Snapshot, Warehouse, open_warehouse
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -15,6 +17,32 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     snapshot = Warehouse(spark, data_dir).snapshot()
     if snapshot.version:
         return snapshot
-    return Tables(
-        lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    )
+    return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name)))
+
+
+def working_copy(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    changed: Iterable[str] = (),
+    read: Iterable[str] = (),
+) -> Warehouse:
+    """A warehouse for a job that adds to some tables and reads others. ``data_dir`` stays as it is.
+
+    One at ``root`` outlives the application, so all these tables are copied into it, once. Without
+    a root it is temporary, and plain Parquet tables that are only ``read`` stay where they lie.
+    """
+    tables, warehouse = read_tables(spark, data_dir), open_warehouse(spark, root)
+    if root or isinstance(tables, Snapshot):
+        warehouse.copy_from(tables, [*changed, *read])
+        return warehouse
+    with warehouse.transaction() as transaction:
+        for name in changed:
+            transaction.append(name, tables[name])
+        for name in read:
+            transaction.link(name, _path(data_dir, name))
+    return warehouse
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

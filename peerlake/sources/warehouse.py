@@ -41,7 +41,7 @@ class _Layout:
 
     Rows in ``changes`` supersede, or remove, older rows with the same ``key``. In a ``summed``
     table, rows with the same key add up instead. ``revised`` is the last version that replaced
-    rows.
+    rows. ``base`` is a Parquet table outside the warehouse that holds the oldest rows.
     """
 
     columns: dict[str, str]
@@ -50,6 +50,11 @@ class _Layout:
     key: Sequence[str] = ()
     summed: bool = False
     revised: int = 0
+    base: str | None = None
+
+    @property
+    def has_rows(self) -> bool:
+        return bool(self.base or self.parts)
 
     @property
     def change_columns(self) -> dict[str, str]:
@@ -82,7 +87,7 @@ class Snapshot(Tables):
 
     def has_rows(self, name: str) -> bool:
         """Whether the table exists and rows were ever written to it."""
-        return name in self._layouts and bool(self._layouts[name].parts)
+        return name in self._layouts and self._layouts[name].has_rows
 
     def not_in(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose key is not in a table; all of them if there is no such table yet."""
@@ -100,9 +105,11 @@ class Snapshot(Tables):
         """Whether a commit after ``version`` has upserted into a table or overwritten it."""
         return self._layouts[name].revised > version
 
-    def _scan(self, columns: dict[str, str], folders: Iterable[str]) -> DataFrame:
+    def _scan(
+        self, columns: dict[str, str], folders: Iterable[str], base: str | None = None
+    ) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        paths = [f"{self.root}/{folder}" for folder in folders]
+        paths = ([base] if base else []) + [f"{self.root}/{folder}" for folder in folders]
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
@@ -110,7 +117,7 @@ class Snapshot(Tables):
         return [self._scan(layout.change_columns, [folder]) for folder in layout.changes]
 
     def _read(self, layout: _Layout) -> DataFrame:
-        rows = self._scan(layout.columns, layout.parts)
+        rows = self._scan(layout.columns, layout.parts, layout.base)
         if layout.summed:
             amounts = (
                 f"sum({name}) AS {name}" for name in layout.columns if name not in layout.key
@@ -145,6 +152,14 @@ class Transaction(Snapshot):
         columns = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
         self._layouts.setdefault(name, _Layout(columns))
 
+    def link(self, name: str, path: str) -> None:
+        """Make the Parquet table at ``path`` a stored table's content, without copying it.
+
+        It is never written to, and must stay as it is for as long as the warehouse is used.
+        """
+        layout = replace(_EMPTY_STORED_TABLES[name], base=path, revised=self.version + 1)
+        self._plan(name, lambda: layout)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
         layout = self._layouts.get(name) or _Layout(dict(rows.dtypes))
@@ -170,7 +185,7 @@ class Transaction(Snapshot):
         """
         layout = self._layouts.get(name) or _Layout(dict(rows.dtypes))
         layout = replace(layout, key=key, revised=self.version + 1)
-        if layout.parts:
+        if layout.has_rows:
             changes = rows.selectExpr(*layout.columns, f"({keep}) IS NOT TRUE AS _removed")
             self._plan(name, lambda: self._add_changes(name, layout, changes))
         else:
@@ -214,7 +229,7 @@ class Transaction(Snapshot):
         small = {
             folder: parts[folder] for folder in sorted(parts, key=parts.get)[: len(parts) // 2]
         }
-        merged = self._read(replace(layout, parts=small, changes={}))
+        merged = self._read(replace(layout, parts=small, changes={}, base=None))
         large = {folder: count for folder, count in parts.items() if folder not in small}
         return large | self._write(name, layout.columns, merged)
 
@@ -225,9 +240,11 @@ class Transaction(Snapshot):
             return replace(layout, changes=layout.changes | written)
         folded = _newest([*self._change_sets(layout), changes], layout.key)
         layout = replace(layout, changes=self._write(name, layout.change_columns, folded))
-        if sum(layout.changes.values()) < sum(layout.parts.values()):
+        linked = self._scan(layout.columns, [], layout.base).count() if layout.base else 0
+        if sum(layout.changes.values()) < linked + sum(layout.parts.values()):
             return layout
-        return self._add_part(name, replace(layout, parts={}, changes={}), self._read(layout))
+        emptied = replace(layout, parts={}, changes={}, base=None)
+        return self._add_part(name, emptied, self._read(layout))
 
     def write_tables(self) -> dict:
         """Run the collected writes and return the manifest that would make them visible."""

@@ -1,6 +1,7 @@
 """Commits, upserts and scratch space."""
 
 import random
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -12,6 +13,7 @@ from peerlake import Warehouse, read_tables
 from peerlake.runtime.files import TemporaryFolder
 from peerlake.runtime.scratch import materialize, scratch_scope, shared_folder
 from peerlake.sources import warehouse as warehouse_module
+from peerlake.sources.folders import working_copy
 from tests.comparing import rows_of
 from tests.datasets import frame
 
@@ -31,6 +33,40 @@ def test_tables_are_copied_only_once_and_can_be_read_by_folder(spark, warehouse,
     assert (tables.peers.count(), tables.tasks.count()) == (5, 4)
 
 
+def test_a_temporary_copy_reads_unchanged_tables_in_place(spark, school, school_dir, tmp_path):
+    temporary = working_copy(spark, school_dir, changed=["xp"], read=["peers"]).snapshot()
+    lasting = working_copy(spark, school_dir, str(tmp_path), read=["peers"]).snapshot()
+    second_hand = working_copy(spark, str(tmp_path), read=["peers"]).snapshot()
+    assert temporary.peers.inputFiles() == school.peers.inputFiles()
+    assert all(temporary.root in file for file in temporary.xp.inputFiles())
+    assert all(str(tmp_path) in file for file in lasting.peers.inputFiles())
+    for tables in (temporary, lasting, second_hand):
+        assert sorted(rows_of(tables.peers)) == sorted(rows_of(school.peers))
+
+
+def test_a_linked_table_takes_changes_and_leaves_its_source_alone(
+    spark, school, school_dir, monkeypatch
+):
+    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_CHANGE_SETS", 1)
+    original = sorted(rows_of(school.peers))
+    warehouse, expected = working_copy(spark, school_dir, read=["peers"]), dict(original)
+    steps = [["x"], ["y"], ["z"], ["ann"], ["ann", "x"], [*expected, "x", "y", "z"]]
+    for day, names in enumerate(steps, start=1):
+        news = dict.fromkeys(names, date(2001, 1, day))
+        rows = frame(spark, "nickname string, birthday date", list(news.items()))
+        assert set(school.peers.inputFiles()) <= set(warehouse.snapshot().peers.inputFiles())
+        with warehouse.transaction() as transaction:
+            if news.keys() & expected.keys():
+                transaction.upsert("peers", rows, ["nickname"])
+            else:
+                transaction.append("peers", rows)
+        expected |= news
+        assert sorted(rows_of(warehouse.snapshot().peers)) == sorted(expected.items())
+    assert set(school.peers.inputFiles()).isdisjoint(warehouse.snapshot().peers.inputFiles())
+    assert sorted(rows_of(read_tables(spark, school_dir).peers)) == original
+
+
 def test_one_failing_write_keeps_all_others_out(warehouse, school):
     with pytest.raises(Exception, match="broken"), warehouse.transaction() as transaction:
         transaction.append("peers", school.peers)
