@@ -146,3 +146,31 @@ def friends_time_together(tables: Tables) -> DataFrame:
         .groupBy(*exprs("least(peer, friend) AS peer1", "greatest(peer, friend) AS peer2"))
         .agg(*exprs("count(*) AS days_together", "sum(together) AS seconds_together"))
     )
+
+
+def gate_outages(tables: Tables, least_usual: int = 10, least_share: float = 0.25) -> DataFrame:
+    """Each gate's swipes per hour, beside the ``usual``: their median over the five weeks before.
+
+    An ``outage`` is an hour with under ``least_share`` of a usual of ``least_usual`` or more. Each
+    count is handed on to the five weeks after it, so silent hours appear without a calendar.
+    """
+    slot = ["visit_date", "hour_of_day", "state"]
+    hours = tables.time_tracking.withColumn("hour_of_day", F.expr("int(time_s div 3600)"))
+    counts = materialize(hours.groupBy(*slot).count())
+    # Silent weeks are missing from the list, so the median of five is its third largest entry.
+    earlier = "sort_array(collect_list(if(weeks > 0, count, NULL)), false)"
+    usual = F.col("usual")
+    return (
+        counts.selectExpr("*", "explode(sequence(0, 5)) AS weeks")
+        .withColumn("visit_date", F.expr("date_add(visit_date, 7 * weeks)"))
+        .where(F.col("visit_date") <= counts.selectExpr("max(visit_date)").scalar())
+        .groupBy(*slot)
+        .agg(
+            *exprs(
+                "sum(if(weeks = 0, count, 0)) AS swipes",
+                f"coalesce(try_element_at({earlier}, 3), 0) AS usual",
+            )
+        )
+        .where("swipes > 0 OR usual > 0")
+        .withColumn("outage", (usual >= least_usual) & (F.col("swipes") < least_share * usual))
+    )

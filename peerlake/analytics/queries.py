@@ -84,3 +84,18 @@ def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def friends_time_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that friends have spent on campus together."""
     return campus.friends_time_together(read_tables(spark, data_dir))
+
+
+def gate_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gate's swipes per hour, and whether they are far fewer than usual."""
+    return campus.gate_outages(read_tables(spark, data_dir))
+
+
+def overlapping_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that a reviewer gave while busy with another."""
+    return reviewing.overlapping_reviews(read_tables(spark, data_dir))
+
+
+def task_completion_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of peers who complete each task within so many days of unlocking it."""
+    return study.task_completion_curves(read_tables(spark, data_dir))

@@ -1,6 +1,7 @@
 """How peers review each other."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerlake.derived.checks import keyed_checks
 from peerlake.derived.friendships import friend_pairs
@@ -9,6 +10,9 @@ from peerlake.derived.reviews import fold_reviews
 from peerlake.functions.events import IS_FAILURE
 from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join
+from peerlake.operators.ordered import look_back, total
+from peerlake.runtime.scratch import materialize
+from peerlake.schema import SECONDS_PER_DAY
 from peerlake.sources.tables import Tables
 
 
@@ -77,3 +81,30 @@ def friend_review_bias(tables: Tables) -> DataFrame:
             )
         )
     )
+
+
+def overlapping_reviews(tables: Tables) -> DataFrame:
+    """The finished reviews that share a second with ``other_reviews`` by the same reviewer.
+
+    Reviews are never paired up. Those that overlap one are all that began before its end, less
+    those that had ended by its start, so two running counts per reviewer are enough.
+    """
+    review = ["check_id", "checking_peer", "check_date", "start_time_s", "duration_s"]
+    lasting = fold_reviews(tables.p2p).where("duration_s > 0")
+    start = f"{SECONDS_PER_DAY}L * unix_date(check_date) + start_time_s"
+    edges = materialize(lasting.join(keyed_checks(tables), "check_id").select(*review)).selectExpr(
+        "*", f"stack(2, {start}, true, {start} + duration_s, false) AS (moment, opens)"
+    )
+    # Ends sort before starts, so reviews that only touch do not overlap.
+    counted = look_back(
+        edges,
+        ["checking_peer"],
+        ["moment", "opens", "check_id"],
+        begun=total("int(opens)"),
+        ended=total("int(NOT opens)"),
+    )
+    return (
+        counted.groupBy(*review)
+        .agg(F.expr("sum(if(opens, -ended, begun)) - 1 AS other_reviews"))
+        .where("other_reviews > 0")
+    )

@@ -1,6 +1,6 @@
 """How peers move through the curriculum."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlake.derived.checks import awarded, check_outcomes, keyed_checks
@@ -163,3 +163,32 @@ def unlocked_tasks(tables: Tables) -> DataFrame:
 def prerequisite_closure(tables: Tables) -> DataFrame:
     """Every direct and indirect prerequisite of each task. A task on a cycle lists itself."""
     return ancestors(task_parents(tables)).toDF("task", "ancestor", "distance")
+
+
+def task_completion_curves(tables: Tables) -> DataFrame:
+    """Per task, the share of peers who complete it within so many ``days`` of its prerequisite.
+
+    This is the Kaplan-Meier estimate: a peer who has not completed the task is ``at_risk`` up to
+    the day of the latest check. Peers who completed it before its prerequisite are left out. Waits
+    are counted by length first, so a task's window has at most one row per day.
+    """
+    completions = materialize(
+        awarded(tables, tables.checks).groupBy("peer", "task").agg(F.min("check_date"))
+    )
+    last_day = tables.checks.selectExpr("max(check_date)").scalar()
+    by_length = Window.partitionBy("task").orderBy("days")
+    this_and_longer = Window.partitionBy("task").orderBy(F.desc("days"))
+    still_waiting = F.product(F.expr("1 - completed / at_risk")).over(by_length)
+    return (
+        completions.toDF("peer", "parent_task", "unlocked_on")
+        .join(task_parents(tables), "parent_task")
+        .join(completions.toDF("peer", "task", "completed_on"), ["peer", "task"], "left")
+        .withColumn("days", F.datediff(F.coalesce("completed_on", last_day), "unlocked_on"))
+        .where("days >= 0")
+        .groupBy("task", "days")
+        .agg(*exprs("count(*) AS waits", "count(completed_on) AS completed"))
+        .withColumn("at_risk", F.sum("waits").over(this_and_longer))
+        .where("completed > 0")
+        .select("task", "days", "at_risk", "completed")
+        .withColumn("completed_share", 1 - still_waiting)
+    )
