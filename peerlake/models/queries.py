@@ -1,4 +1,4 @@
-"""The models, ready to run on a folder of tables. Each reports its held-out quality."""
+"""The models, ready to run on a folder of tables. Predictors report their held-out quality."""
 
 import logging
 from datetime import date
@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
-from peerlake.models import campus, checks, dropout, matchmaking
+from peerlake.models import campus, checks, dropout, matchmaking, ratings
 from peerlake.models.learning import Evaluated
 from peerlake.runtime.reporting import report
 from peerlake.sources.folders import read_tables
@@ -59,3 +59,8 @@ def forecast_campus_entries(
 def attendance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peers as early, midday and late types."""
     return campus.attendance_segments(read_tables(spark, data_dir))
+
+
+def skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each peer's skill, each task's difficulty and each reviewer's strictness."""
+    return ratings.skill_ratings(read_tables(spark, data_dir))
