@@ -66,7 +66,12 @@ def pay_stored_reviews(warehouse: Warehouse, settled_before: date) -> None:
 
 def _pay_unpaid(transaction: Transaction, tables: Tables, settled_before: date) -> None:
     unsettled = tables.checks.where(F.col("check_date") >= settled_before)
-    moves = materialize(point_moves(tables.p2p, unsettled))
+    pay_once(transaction, point_moves(tables.p2p, unsettled))
+
+
+def pay_once(transaction: Transaction, moves: DataFrame) -> None:
+    """Pay for those of ``moves`` that no job has paid for yet."""
+    moves = materialize(moves)
     if transaction.has_rows(PAID_REVIEWS):
         paid = Touched(moves, "p2p_id").nearby(transaction[PAID_REVIEWS], "p2p_id")
         moves = materialize(moves.join(paid, "p2p_id", "left_anti"))

@@ -5,15 +5,24 @@ import inspect
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import date, time
+from datetime import date
 from typing import Any, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from peerlake import Warehouse, build_session, defaults, read_tables
-from peerlake.changes.calls import CALL_RESULTS, record_call, replay_review_calls
+from peerlake.changes.calls import (
+    CALL_RESULTS,
+    record_autograder_event,
+    record_review_event,
+    replay_review_calls,
+)
+from peerlake.functions.events import time_of_day
 from peerlake.loading.backup import export_tables, restore_tables
 from peerlake.loading.loaders import load_csv, load_dataset, load_with_quarantine
+from peerlake.maintenance.erasure import erase_inactive_peers
+from peerlake.maintenance.monthly import MonthlyArchive
+from peerlake.maintenance.repair import REMOVED_ROWS, repair_tables
 from peerlake.plans.nightly import NightlyRefresh
 from peerlake.plans.publishing import REPORTS, publish_reports
 from peerlake.registry import ready_made_queries
@@ -24,15 +33,6 @@ Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
 
-
-def time_of_day(text: str) -> TimeOfDay:
-    """``HH:mm``, ``HH:mm:ss`` or a number of seconds since midnight."""
-    if text.isdigit():
-        return TimeOfDay(int(text))
-    clock = time.fromisoformat(text)
-    return TimeOfDay(3600 * clock.hour + 60 * clock.minute + clock.second)
-
-
 _FROM_TEXT = {
     str: str,
     int: int,
@@ -71,7 +71,7 @@ def _init(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_csv(spark: SparkSession, arguments: Arguments) -> int:
     warehouse = Warehouse(spark, arguments.warehouse)
-    options = (arguments.sep, arguments.multiline, arguments.retry)
+    options = (arguments.sep, arguments.multiline, arguments.retry, arguments.allow_orphans)
     load = load_csv(warehouse, arguments.table, arguments.path, *options)
     return _show_refused(load.refused)
 
@@ -103,9 +103,18 @@ def _apply_calls(spark: SparkSession, arguments: Arguments) -> None:
     _show(warehouse.snapshot()[CALL_RESULTS].groupBy("stage", "result").count())
 
 
-def _record(spark: SparkSession, arguments: Arguments) -> int:
-    event = (arguments.peer, arguments.task, arguments.state, arguments.date, arguments.time)
-    outcome = record_call(Warehouse(spark, arguments.warehouse), *event, arguments.reviewer)
+def _record_review(spark: SparkSession, arguments: Arguments) -> int:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    event = (arguments.task, arguments.state, arguments.time, arguments.date)
+    return _show_outcome(record_review_event(warehouse, arguments.peer, arguments.reviewer, *event))
+
+
+def _record_autograder(spark: SparkSession, arguments: Arguments) -> int:
+    event = (arguments.peer, arguments.task, arguments.state, arguments.time, arguments.date)
+    return _show_outcome(record_autograder_event(Warehouse(spark, arguments.warehouse), *event))
+
+
+def _show_outcome(outcome: Row) -> int:
     if outcome.new_id is None:
         print(f"refused: {outcome.result}")
         return 1
@@ -132,6 +141,22 @@ def _nightly(spark: SparkSession, arguments: Arguments) -> None:
     _show(refresh.run())
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    repair_tables(warehouse, arguments.settled_before)
+    _show(warehouse.snapshot()[REMOVED_ROWS].groupBy("table_name", "reason").count())
+
+
+def _erase(spark: SparkSession, arguments: Arguments) -> None:
+    _show(erase_inactive_peers(Warehouse(spark, arguments.warehouse), arguments.since))
+
+
+def _archive(spark: SparkSession, arguments: Arguments) -> None:
+    archive = MonthlyArchive(spark, arguments.output)
+    archive.write(read_tables(spark, arguments.tables), arguments.month)
+    _show(archive.contents().orderBy("year_month", "table_name"))
+
+
 def _read_calls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["review_calls"]).parquet(path)
 
@@ -190,7 +215,10 @@ def _parser() -> argparse.ArgumentParser:
         "task": {"help": "the task's title"},
         "state": {"choices": STAGE_STATES},
         "time": {"type": time_of_day, "help": "the time of day, such as 17:50"},
-        "--reviewer": {"help": "the checking peer; without one, the event is the autograder's"},
+        "reviewer": {"help": "the checking peer"},
+        "since": {"type": date.fromisoformat, "help": "peers active on or after this day stay"},
+        "--month": {"action": "append", "help": "replace only this yyyy-MM; may be repeated"},
+        "--allow-orphans": {"action": "store_true", "help": "do not check references"},
         "--date": {"type": date.fromisoformat, "default": date.today(), "help": "by default today"},
         "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
         "--retry": {"action": "store_true", "help": "judge unchanged refused files again"},
@@ -218,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         (
             "load-csv",
             _load_csv,
-            "warehouse table path --sep --multiline --retry",
+            "warehouse table path --sep --multiline --retry --allow-orphans",
             "append a CSV file to a table",
         ),
         (
@@ -232,11 +260,20 @@ def _parser() -> argparse.ArgumentParser:
         ("restore", _restore, "warehouse path --sep", "restore all tables from a backup"),
         ("apply-calls", _apply_calls, "warehouse calls", "record review and autograder calls"),
         (
-            "record",
-            _record,
-            "warehouse peer task state time --reviewer --date",
-            "record one review or autograder event",
+            "record-review",
+            _record_review,
+            "warehouse peer reviewer task state time --date",
+            "record one review event",
+        ),
+        (
+            "record-autograder",
+            _record_autograder,
+            "warehouse peer task state time --date",
+            "record one autograder event",
         ),
+        ("repair", _repair, "warehouse --settled-before", "remove faulty rows, settle the ledger"),
+        ("erase", _erase, "warehouse since", "erase inactive peers"),
+        ("archive", _archive, "tables output --month", "archive checks and logs by month"),
         ("publish", _publish, "tables output --report --set", "publish the standard reports"),
         (
             "nightly",

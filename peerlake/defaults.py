@@ -8,6 +8,9 @@ BACKUP_DELIMITER = ","
 # The ledger already holds the points of checks dated before this day.
 LEDGER_SETTLED_BEFORE = date(2024, 12, 1)
 
+# Peers without any activity from this day on are erased.
+INACTIVE_SINCE = date(2024, 12, 1)
+
 # Attendance reports.
 ATTENDANCE_DAY = date(2024, 6, 12)
 EARLY_BEFORE_S = 9 * 3600

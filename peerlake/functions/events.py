@@ -1,6 +1,8 @@
 """What the rows of the review, autograder and badge logs mean."""
 
-from peerlake.schema import ENTRY, EXIT, SECONDS_PER_DAY
+from datetime import time
+
+from peerlake.schema import ENTRY, EXIT, SECONDS_PER_DAY, TimeOfDay
 
 IS_START = "state = 'Start'"
 IS_SUCCESS = "state = 'Success'"
@@ -14,3 +16,11 @@ IS_EXIT = f"state = {EXIT}"
 def elapsed(start: str, end: str) -> str:
     """Seconds between two times of day; an earlier ``end`` falls after midnight."""
     return f"({end} - {start} + if({end} < {start}, {SECONDS_PER_DAY}, 0))"
+
+
+def time_of_day(text: str) -> TimeOfDay:
+    """``HH:mm``, ``HH:mm:ss`` or a number of seconds since midnight."""
+    if text.isdigit():
+        return TimeOfDay(int(text))
+    clock = time.fromisoformat(text)
+    return TimeOfDay(3600 * clock.hour + 60 * clock.minute + clock.second)

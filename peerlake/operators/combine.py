@@ -28,3 +28,9 @@ def lookup_join(
         .join(table.selectExpr("*", key_hash), [*on, "_key_hash"], how)
         .drop("_key_hash")
     )
+
+
+def flag_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """``rows`` with a ``flag`` for whether their columns ``on`` are among the distinct ``keys``."""
+    found = keys.toDF(*on).selectExpr("*", f"true AS {flag}")
+    return lookup_join(rows, found, on).fillna({flag: False})

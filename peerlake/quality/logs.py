@@ -10,7 +10,7 @@ from peerlake.operators.combine import lookup_join, union_all
 from peerlake.schema import STORED_TABLES
 from peerlake.sources.tables import Tables
 
-_LOGS = ("p2p", "autograder", "xp", "time_tracking")
+LOGS = ("p2p", "autograder", "xp", "time_tracking")
 
 
 def repeated_events(tables: Tables) -> DataFrame:
@@ -18,10 +18,11 @@ def repeated_events(tables: Tables) -> DataFrame:
 
     Such rows pay a point, award XP or count a swipe a second time.
     """
-    return union_all(_repeats(tables[name], name) for name in _LOGS)
+    return union_all(repeats_in(tables[name], name) for name in LOGS)
 
 
-def _repeats(log: DataFrame, name: str) -> DataFrame:
+def repeats_in(log: DataFrame, name: str) -> DataFrame:
+    """The ``repeated_events`` of one log."""
     # Inside a struct, nulls are equal to each other.
     events = log.selectExpr("id", f"struct({', '.join(STORED_TABLES[name].columns[1:])}) AS event")
     repeated = (

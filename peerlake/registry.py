@@ -11,6 +11,7 @@ AREAS = (
     "loading",
     "changes",
     "quality",
+    "maintenance",
     "catalog",
     "derived",
     "reports",

@@ -5,7 +5,7 @@ all derive their work from these declarations.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from typing import NewType
 
@@ -84,6 +84,9 @@ class TableSpec:
     def file_name(self) -> str:
         return f"{self.name}.csv"
 
+    def without_references(self) -> "TableSpec":
+        return replace(self, fields=tuple(replace(column, parent=None) for column in self.fields))
+
 
 _ID = Field("id", Kind.BIGINT)
 _CHECK = Field("check_id", Kind.BIGINT, parent="checks")

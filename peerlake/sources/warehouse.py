@@ -89,6 +89,15 @@ class Snapshot(Tables):
         """Whether the table exists and rows were ever written to it."""
         return name in self._layouts and self._layouts[name].has_rows
 
+    def require(self, *names: str) -> None:
+        """Raise unless the warehouse exists and these stored tables, even if empty, were put in."""
+        if not self.version:
+            raise FileNotFoundError(f"no warehouse at {self.root}")
+        for name in names:
+            layout = self._layouts[name]
+            if not (layout.has_rows or layout.revised or f"copied/{name}" in self.marks):
+                raise FileNotFoundError(f"the warehouse at {self.root} has no table {name}")
+
     def not_in(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose key is not in a table; all of them if there is no such table yet."""
         if not self.has_rows(name):

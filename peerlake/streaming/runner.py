@@ -33,6 +33,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).options(**FILE_SOURCE_OPTIONS).parquet(path)
 
 
+def stream_appends(warehouse: Warehouse, name: str, after_version: int) -> DataFrame:
+    """The rows that commits after a version append to any table of a warehouse, as a stream."""
+    reader = warehouse.spark.readStream.schema(warehouse.snapshot()[name].schema)
+    rows = reader.options(**FILE_SOURCE_OPTIONS).parquet(f"{warehouse.root}/{name}/{ADDED}*")
+    version = "bigint(substring_index(split_part(_metadata.file_path, '/', -2), '-', -1))"
+    return rows.where(f"{version} > {after_version:d}")
+
+
 @dataclass(frozen=True)
 class Sink:
     """The warehouse that a stream writes to. Streams that run at the same time need one each.

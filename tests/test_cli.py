@@ -54,9 +54,9 @@ def test_a_time_of_day_is_a_clock_time_or_seconds(spark, school_dir, tmp_path, b
 
 def test_single_events_are_recorded_or_refused(school, warehouse, capsys):
     warehouse.copy_from(school)
-    event = ["record", warehouse.root, "dan", "C1"]
+    event = ["record-autograder", warehouse.root, "dan", "C1"]
     assert main([*event, "Start", "17:45"]) == 1
-    assert main([*event, "Success", "17:50", "--reviewer", "ann"]) == 0
+    assert main(["record-review", warehouse.root, "dan", "ann", "C1", "Success", "17:50"]) == 0
     assert main([*event, "Start", "17:55:30"]) == 0
     assert capsys.readouterr().out.splitlines() == [
         "refused: no_successful_review",
