@@ -29,27 +29,26 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     texts form one group.
 
     Exactly one row of a group is kept: that with the smallest id, null last. Of rows that tie, as
-    repeated rows do, it is the first one read. A hot group is reduced before the first shuffle and
-    split by adaptive execution in the second.
+    repeated rows do, it is the first one read. Only texts that share their hash are compared. A hot
+    group is reduced before each aggregation, and split by adaptive execution in each join.
     """
-    # Written down, the row numbers stay the same when a lost task is run again.
-    rows = Staged(_hashed(docs).withColumn("row_no", F.monotonically_increasing_id())).rows
+    suspects, loners = _split_by_shared_hash(docs)
     text, doc_id = normalized_text("source_row.text"), F.col("source_row.doc_id")
 
     keeper = F.min(F.struct(id_rank("source_row.doc_id"), "row_no", doc_id))
     groups = (
-        _equal_texts(rows)
+        _equal_texts(suspects)
         .agg(keeper.alias("keeper"), F.count("*").alias("size"))
         .where("size > 1")
         .groupBy("digest")
         .agg(F.expr("map_from_entries(collect_list((text, (keeper, size)))) AS by_text"))
     )
-    grouped = lookup_join(rows, Staged(groups).rows, ["digest"]).withColumn(
+    compared = lookup_join(suspects, Staged(groups).rows, ["digest"]).withColumn(
         "copies", F.try_element_at("by_text", text)
     )
     alone = F.col("copies").isNull()
     return unboxed(
-        grouped,
+        compared.unionByName(loners, allowMissingColumns=True),
         keep_id=F.when(alone, doc_id).otherwise(F.col("copies.keeper.doc_id")),
         group_size=F.coalesce("copies.size", F.lit(1)),
         kept=alone | (F.col("row_no") == F.col("copies.keeper.row_no")),
@@ -62,6 +61,19 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     return unboxed(_equal_texts(_hashed(docs)).agg(first))
 
 
+def _split_by_shared_hash(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered rows whose hash another row has too, and the rest. Only hashes are counted."""
+    rows = _hashed(docs)
+    shared = Staged(rows.groupBy("digest").count().where("count > 1")).rows
+    numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
+    flagged = lookup_join(numbered, shared, ["digest"]).selectExpr(
+        *numbered.columns, "nvl2(count, 'shared', 'own') AS hash_is"
+    )
+    # Written down, the row numbers stay the same when a lost task is run again.
+    flagged = Staged(flagged, partition_by=["hash_is"]).rows
+    return flagged.where("hash_is = 'shared'"), flagged.where("hash_is = 'own'")
+
+
 def _hashed(docs: DataFrame) -> DataFrame:
     return docs.select(boxed(docs.columns), content_hash(normalized_text()).alias("digest"))
 

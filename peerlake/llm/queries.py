@@ -122,11 +122,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group of equal texts and whether it is the one that stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return mark_exact_copies(docs).select(
-        "doc_id", "keep_id", "group_size", "kept", F.sha2(
-            normalized_text(), 256
-        ).alias("text_sha256")
-    )
+    digest = F.sha2(normalized_text(), 256).alias("text_sha256")
+    return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate tables of jobs whose shuffles are as large as the corpus."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any
@@ -26,8 +26,8 @@ class Staged(WorkingTable):
 
     measured: dict[str, Any]
 
-    def __init__(self, rows: DataFrame, *measures: str):
-        super().__init__(rows.sparkSession)
+    def __init__(self, rows: DataFrame, *measures: str, partition_by: Sequence[str] = ()):
+        super().__init__(rows.sparkSession, partition_by)
         with _shuffle_cleanup(rows.sparkSession):
             self.measured = self.write(rows, *measures)
 
