@@ -1,6 +1,7 @@
 """Column rules that all corpus operators share."""
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,16 @@ def whole_text(column: str = "text") -> Column:
 
 
 def text_key(column: str = "text") -> Column:
-    """A 128-bit hash of a text, under which findings return to every row that holds it."""
-    return F.unhex(F.md5(whole_text(column)))
+    """The SHA-256 of a text, under which findings return to every row that holds it."""
+    return F.unhex(F.sha2(whole_text(column), 256))
+
+
+def ascii_lower(text: Column) -> Column:
+    """A text with A to Z, and no other letters, in lower case."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
 
 
 def id_rank(column: str = "doc_id") -> Column:

@@ -3,6 +3,8 @@
 Results carry digests in place of texts and ids, so that runs can be compared row by row.
 """
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,15 @@ from peerlake.llm.documents import is_held_out
 from peerlake.llm.exact_copies import mark_exact_copies, normalized_text
 from peerlake.llm.jaccard import jaccard_classes
 from peerlake.llm.language import identify_languages, learn_profiles
+from peerlake.llm.license_notices import COMMON_LICENSES, KEY_PHRASES
+from peerlake.llm.licenses import scan_licenses, template_table
 from peerlake.llm.long_repeats import remove_long_repeats
 from peerlake.llm.pieces import PieceModel, encode_pieces
 from peerlake.llm.repeated_windows import remove_repeated_windows
+from peerlake.llm.staging import Staged
 from peerlake.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 from peerlake.llm.urls import judge_urls, rule_table
+from peerlake.llm.whitening import fit_whitening, is_finite_vector, whiten
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -132,6 +138,80 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(docs, shingle_words=4, threshold=0.85)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Each embedding, rounded down to 256ths, along the leading components of the distinct ones.
+
+    One row per vector and component. ``deviation`` is the vector's squared distance from the mean
+    times ``n`` squared, an exact integer, or null if 64 bits cannot hold it. ``identity_error`` is
+    how far the measured covariance of the whitened distinct vectors is from the identity.
+    """
+    rounded = (
+        read_table(spark, data_dir, "embeddings")
+        .where(is_finite_vector(F.col("embedding")))
+        .selectExpr("vec_id", "transform(embedding, entry -> floor(256 * double(entry))) AS x")
+    )
+    distinct = Staged(rounded.select("x").distinct()).rows
+    model = fit_whitening(distinct, components, "x")
+    fitted = distinct.where(F.size("x") == len(model.mean))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    error = _identity_error(whiten(fitted, model, "x"), len(model.components))
+    return (
+        whiten(rounded, model, "x")
+        .withColumn("deviation", _scaled_distance(fitted, model.count))
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the key phrases stand, all its licenses, and the best similarity."""
+    docs = read_table(spark, data_dir, "documents")
+    phrases = [text for _, text in KEY_PHRASES]
+    base = F.filter("notices", lambda notice: notice.template.isin(phrases))
+    labels = "array_join(array_sort(array_distinct({}.label)), ',')".format
+    return (
+        scan_licenses(docs, template_table(spark, COMMON_LICENSES))
+        .withColumn("base", base)
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "bigint(size(base)) AS n_base",
+            "array_min(base.start) AS first_word",
+            "array_max(base.start) AS last_word",
+            f"{labels('base')} AS base_labels",
+            f"{labels('notices')} AS labels",
+            "coalesce(array_max(notices.similarity), 0) AS score",
+        )
+    )
+
+
+def _scaled_distance(vectors: DataFrame, count: int) -> Column:
+    """The sum of ``(count * x - S)**2``, where ``S`` is the sum of all ``vectors``."""
+    sums = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    totals = F.lit([total for _, total in sorted(sums.collect())]).cast("array<long>")
+    gaps = F.zip_with(
+        "x", totals, lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(count)), total)
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
+def _identity_error(rows: DataFrame, components: int) -> float:
+    errors = [
+        F.abs(F.covar_pop(F.col("whitened")[one], F.col("whitened")[other]) - int(one == other))
+        for one, other in combinations_with_replacement(range(components), 2)
+    ]
+    return max(rows.agg(*errors).first()) if errors else 0.0
+
+
 def _listing(findings: Column) -> Column:
     """Findings as ``kind:start:end``, by start and then in the order of the detectors."""
     kinds = F.array(*(F.lit(detector.kind) for detector in DETECTORS))

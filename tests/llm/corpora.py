@@ -17,13 +17,14 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": _ID, "quality": pa.int32(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": _ID, "text": _TEXT}),
     "pages": pa.schema({"page_id": _ID, "url": _TEXT, "html": _TEXT}),
+    "embeddings": pa.schema({"vec_id": _ID, "embedding": pa.list_(pa.float32())}),
 }
 
 # Names of working and result columns, which every written table carries as extra columns.
 CLASHING = """
     about block bucket columns contaminated copies count digest findings group_size host id ids
     keep_id kept key lang_pred leaks n_links node others rank row_no rule score size source_row
-    text_key verdict _key_hash a.b
+    text_key verdict _key_hash a.b n_words notices whitened word words x
 """.split()
 
 
@@ -70,7 +71,7 @@ def awkward_documents() -> list[tuple]:
 
 
 def write_corpus(folder: Path, **rows: list[tuple]) -> str:
-    """Write the four corpus tables. Those that are not given are empty."""
+    """Write the corpus tables. Those that are not given are empty."""
     for name, schema in SCHEMAS.items():
         given = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
         table = pa.Table.from_pylist(given, schema)
