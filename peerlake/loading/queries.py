@@ -20,7 +20,7 @@ from peerlake.sources.warehouse import Warehouse
 def load_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load each delivery whole or not at all, and report on every file."""
     warehouse, landing = prepare_load(data_dir, read_tables(spark, data_dir).csv_lines, work_dir)
-    return loaders.load_dataset(warehouse, landing, defaults.DELIMITER)
+    return loaders.load_dataset(warehouse, landing, defaults.DELIMITER).drop("reason", "path")
 
 
 def load_with_quarantine(
@@ -28,7 +28,8 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Load the good lines of all deliveries, and return the result of every line."""
     warehouse, landing = prepare_load(data_dir, read_tables(spark, data_dir).csv_lines, work_dir)
-    return loaders.load_with_quarantine(warehouse, landing, defaults.DELIMITER)
+    results = loaders.load_with_quarantine(warehouse, landing, defaults.DELIMITER)
+    return results.select("line_id", "table_name", "result")
 
 
 def load_csv(

@@ -35,6 +35,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._root)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

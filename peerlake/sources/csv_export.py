@@ -61,6 +61,13 @@ def has_exports(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).last_name(_EXPORTS) is not None
 
 
+def is_export(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds the parts of one table, as a finished Spark job writes them."""
+    parts = Folder(spark, folder)
+    is_finished = parts.has(_COMPLETE_MARKER) or parts.has("_SUCCESS")
+    return is_finished and parts.last_name("part-*") is not None
+
+
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the latest complete export under ``path``."""
     exports = Folder(spark, path)

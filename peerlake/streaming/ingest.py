@@ -22,8 +22,8 @@ _CHECKS = STORED_TABLES["checks"]
 
 # Where a check came from, which decides a later contest for its id.
 _ORIGIN = (
-    "line_id bigint, delivery_id bigint, table_name string, line_no bigint, line_text string, "
-    "wave bigint"
+    "line_id bigint, delivery_id bigint, table_name string, path string, line_no bigint, "
+    "line_text string, wave bigint"
 )
 
 

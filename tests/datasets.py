@@ -38,6 +38,15 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, files: dict[str, list[str]], line_end: str = "\n") -> str:
+    """Write each list of lines, under a header, as ``<name>.csv``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        text = "".join(line + line_end for line in ["any;header", *lines])
+        (folder / f"{name}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def numbered(rows) -> list[tuple]:
     """The rows with ids 1, 2, ... in front."""
     return [(number, *row) for number, row in enumerate(rows, start=1)]
