@@ -1,4 +1,4 @@
-"""Recording reviews, autograder results, points and XP, a batch at a time.
+"""Recording reviews, autograder results, points and XP, in batches or one event at a time.
 
 Each module has pure functions that work out what would change. The functions that take a
 ``Warehouse`` commit those changes at once, and skip input that they have already handled.

@@ -2,52 +2,64 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from peerlake.changes.increments import checks_with_news, of_checks
 from peerlake.derived.ledger import PAIR, point_moves
-from peerlake.functions.sql import exprs
+from peerlake.functions.sql import exprs, one_row
 from peerlake.operators.narrowing import Touched
-from peerlake.operators.numbering import last_id, number_rows
+from peerlake.operators.numbering import number_rows
 from peerlake.runtime.scratch import materialize, scratch_scope
 from peerlake.sources.tables import Tables
-from peerlake.sources.warehouse import Transaction, Warehouse
+from peerlake.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The ``p2p_id`` of each review Start whose point the ledger holds, so that none is paid twice.
 PAID_REVIEWS = "paid_reviews"
 
+_LEDGER = "transferred_points"
 
-def ledger_changes(ledger: DataFrame, moves: DataFrame) -> DataFrame:
+
+def ledger_changes(tables: Tables, moves: DataFrame) -> DataFrame:
     """The ledger rows that ``moves`` alter or add.
 
     A known pair is credited on its first row. New pairs get the next ids, in the order of their
-    first move.
+    first move. A warehouse reads only the pages of its ledger that hold these pairs.
     """
     gains = moves.groupBy(*PAIR).agg(*exprs("count(*) AS gained", "min(p2p_id) AS first_move"))
     first_rows = (
-        ledger.join(moves, PAIR, "left_semi")
+        tables.lookup(_LEDGER, moves.select(PAIR).distinct())
         .groupBy(*PAIR)
         .agg(*exprs("min(id) AS id", "min_by(points_amount, id) AS held"))
     )
-    return (
-        number_rows(gains.join(first_rows, PAIR, "left"), ["first_move"], new_pair="id IS NULL")
-        .withColumn("last_id", last_id(ledger))
-        .selectExpr(
-            "coalesce(id, last_id + new_pair) AS id",
-            *PAIR,
-            "coalesce(held, 0) + gained AS points_amount",
-        )
+    merged = gains.join(first_rows, PAIR, "left")
+    return number_rows(merged, ["first_move"], new_pair="id IS NULL").selectExpr(
+        f"coalesce(id, {tables.last_id(_LEDGER)}L + new_pair) AS id",
+        *PAIR,
+        "coalesce(held, 0) + gained AS points_amount",
     )
 
 
 def pay(transaction: Transaction, moves: DataFrame) -> None:
     """Upsert ``moves`` into the ledger and note them as paid."""
-    changes = ledger_changes(transaction.transferred_points, moves)
-    transaction.upsert("transferred_points", changes, ["id"])
+    transaction.upsert(_LEDGER, ledger_changes(transaction, moves), ["id"])
     transaction.append(PAID_REVIEWS, moves.select("p2p_id"))
 
 
+def first_ledger_row(snapshot: Snapshot, **pair: str) -> Row | None:
+    """The row on which one pair, a ``checking_peer`` and a ``checked_peer``, is credited."""
+    return snapshot.find(_LEDGER, **pair).orderBy("id").first()
+
+
+def pay_one(transaction: Transaction, p2p_id: int, held: Row | None, **pair: str) -> None:
+    """Do what ``pay`` does for a single move, whose pair's ``first_ledger_row`` is ``held``."""
+    row_id = held.id if held else transaction.last_id(_LEDGER) + 1
+    points = 1 + (held and held.points_amount or 0)
+    credited = one_row(transaction.spark, id=row_id, **pair, points_amount=points)
+    transaction.upsert(_LEDGER, credited, ["id"])
+    transaction.append(PAID_REVIEWS, credited.selectExpr(f"{p2p_id:d}L AS p2p_id"))
+
+
 def apply_point_transfers(warehouse: Warehouse, tables: Tables, settled_before: date) -> None:
     """Pay for the unpaid reviews in ``tables`` on checks dated ``settled_before`` or later."""
     with scratch_scope(), warehouse.transaction() as transaction:

@@ -99,4 +99,4 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every peer-review call, screened or not, the next free id of the review log."""
     tables = read_tables(spark, data_dir)
     new = reviews.calls_of_stage(tables.review_calls, "p2p").drop("stage")
-    return numbering.assign_ids(tables.p2p, new, ["seq"]).select("id", *new.columns)
+    return numbering.assign_ids(tables.last_id("p2p"), new, ["seq"]).select("id", *new.columns)

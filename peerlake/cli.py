@@ -11,12 +11,9 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from peerlake import Warehouse, build_session, defaults, read_tables
-from peerlake.changes.calls import (
-    CALL_RESULTS,
-    record_autograder_event,
-    record_review_event,
-    replay_review_calls,
-)
+from peerlake.changes.calls import CALL_RESULTS, replay_review_calls
+from peerlake.changes.lookups import keep_lookups
+from peerlake.changes.single import record_autograder_event, record_review_event
 from peerlake.functions.events import time_of_day
 from peerlake.loading.backup import export_tables, restore_tables
 from peerlake.loading.loaders import load_csv, load_dataset, load_with_quarantine
@@ -66,7 +63,9 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _init(spark: SparkSession, arguments: Arguments) -> None:
-    Warehouse(spark, arguments.warehouse).copy_from(read_tables(spark, arguments.tables))
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.copy_from(read_tables(spark, arguments.tables))
+    keep_lookups(warehouse)
 
 
 def _load_csv(spark: SparkSession, arguments: Arguments) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from peerlake.functions.events import IS_START, IS_SUCCESS, IS_VERDICT, elapsed
 from peerlake.functions.sql import exprs
-from peerlake.operators.combine import lookup_join
+from peerlake.operators.combine import flag_matches
 from peerlake.sources.tables import Tables
 
 REVIEW_KEY = ["checked_peer", "task", "checking_peer"]
@@ -33,10 +33,14 @@ def fold_reviews(p2p: DataFrame) -> DataFrame:
     )
 
 
-def unfinished_reviews(tables: Tables) -> DataFrame:
-    """Each check without a review verdict, once for every peer who has started reviewing it."""
+def begun_reviews(tables: Tables) -> DataFrame:
+    """Each check once for every peer who has started reviewing it, and whether it is ``judged``."""
     judged = tables.p2p.where(IS_VERDICT).select("check_id").distinct()
     started = tables.p2p.where(IS_START).select("check_id", "checking_peer")
     checks = tables.checks.withColumnsRenamed({"id": "check_id", "peer": "checked_peer"})
-    waiting = lookup_join(started, judged, ["check_id"], "left_anti").distinct()
-    return waiting.join(checks, "check_id")
+    return flag_matches(started, judged, ["check_id"], "judged").distinct().join(checks, "check_id")
+
+
+def unfinished_reviews(tables: Tables) -> DataFrame:
+    """The ``begun_reviews`` of the checks without a review verdict."""
+    return begun_reviews(tables).where("NOT judged").drop("judged")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,19 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row. What is only selected from it is computed without a job."""
+    return spark.sql("VALUES (0)").select(*(F.lit(value).alias(n) for n, value in values.items()))
+
+
+def any_of(conditions: Sequence[str]) -> str:
+    """Whether any of the conditions holds, as a balanced tree that stays shallow for thousands."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
+
+
 def switch(subject: str, branches: Mapping[str, str]) -> str:
     """The expression that ``branches`` holds for the text in ``subject``, or null."""
     cases = " ".join(f"WHEN {quoted(value)} THEN {result}" for value, result in branches.items())

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.sql import exprs
@@ -38,12 +38,17 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], **counters: str) -> Da
     return ranged.selectExpr(*(f"`{column}`" for column in rows.columns), *map(shifted, counters))
 
 
-def last_id(table: DataFrame) -> Column:
-    """The highest ``id`` of a table, or 0 if it is empty."""
-    return table.selectExpr("coalesce(max(id), 0L)").scalar()
+def id_range(table: DataFrame, column: str = "id") -> tuple[int, ...]:
+    """The lowest and the highest id of a table, or nothing if it has none."""
+    low, high = table.agg(F.min(column), F.max(column)).first()
+    return () if low is None else (low, high)
 
 
-def assign_ids(existing: DataFrame, new: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Give the ``new`` rows consecutive ids after the highest one in ``existing``."""
+def assign_ids(existing: DataFrame | int, new: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Give the ``new`` rows consecutive ids after the highest one in ``existing``.
+
+    That may also be the highest id itself, which ``Tables.last_id`` finds without reading rows.
+    """
+    last = existing if isinstance(existing, int) else max(id_range(existing), default=0)
     numbered = number_rows(new, order_by, _number="true")
-    return numbered.withColumn("id", last_id(existing) + F.col("_number")).drop("_number")
+    return numbered.withColumn("id", F.col("_number") + last).drop("_number")

@@ -7,7 +7,7 @@ size is known, so Spark plans the next join on a measurement instead of an estim
 import logging
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -59,15 +59,21 @@ def _scratch(spark: SparkSession) -> TemporaryFolder:
 
 
 def write_measured(
-    rows: DataFrame, path: str, *measures: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    *measures: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    options: Mapping[str, Any] | None = None,
 ) -> dict[str, Any]:
     """Write ``rows`` to a new Parquet folder and take aggregate ``measures`` in the same pass."""
-    if not measures:
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return {}
     observation = Observation()
-    rows.observe(observation, *exprs(*measures)).write.partitionBy(*partition_by).parquet(path)
-    return observation.get
+    if measures:
+        rows = rows.observe(observation, *exprs(*measures))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*sort_by)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
+    return observation.get if measures else {}
 
 
 class WorkingTable:

@@ -62,11 +62,14 @@ class TableSpec:
     """A table whose first field is its key.
 
     ``forbidden`` maps rule names to SQL conditions that no row may meet, with fields in braces.
+    A warehouse partitions the table by the date ``by_day``, or arranges it for lookups ``by_hash``.
     """
 
     name: str
     fields: tuple[Field, ...]
     forbidden: Mapping[str, str] = field(default_factory=dict)
+    by_day: str | None = None
+    by_hash: tuple[str, ...] = ()
 
     @property
     def key(self) -> Field:
@@ -101,7 +104,7 @@ def _by_name(*specs: TableSpec) -> dict[str, TableSpec]:
 
 # Parents come before the tables that refer to them.
 STORED_TABLES = _by_name(
-    TableSpec("peers", (Field("nickname"), Field("birthday", Kind.DATE))),
+    TableSpec("peers", (Field("nickname"), Field("birthday", Kind.DATE)), by_hash=("nickname",)),
     TableSpec(
         "tasks",
         (
@@ -138,6 +141,7 @@ STORED_TABLES = _by_name(
             "points_not_positive": "{points_amount} <= 0",
             "self_payment": "{checked_peer} = {checking_peer}",
         },
+        by_hash=("checking_peer", "checked_peer"),
     ),
     TableSpec("friends", (_ID, Field("peer1", parent="peers"), Field("peer2", parent="peers"))),
     TableSpec(
@@ -160,6 +164,7 @@ STORED_TABLES = _by_name(
             Field("state", Kind.INT),
         ),
         {"badge_state": f"{{state}} NOT IN ({ENTRY}, {EXIT})"},
+        by_day="visit_date",
     ),
 )
 

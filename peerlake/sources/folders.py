@@ -5,19 +5,32 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from peerlake.schema import SCHEMAS
+from peerlake.sources.footers import stored_id_range
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Snapshot, Warehouse, open_warehouse
 
 
-def read_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The latest version of the warehouse in ``data_dir``, or else the Parquet tables in it.
+class DataFolder(Tables):
+    """Tables that are each a file or folder ``<table>.parquet``, with their declared schemas."""
 
-    Each of those is a file or folder ``<table>.parquet`` and is read with its declared schema.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(lambda name: spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name)))
+        self._spark, self._path = spark, path
+
+    def path_of(self, name: str) -> str:
+        return f"{self._path}/{name}.parquet"
+
+    def latest(self) -> "DataFolder":
+        return DataFolder(self._spark, self._path)
+
+    def id_range(self, name: str) -> tuple[int, ...]:
+        return stored_id_range(self._spark, self.path_of(name), self[name].columns[0])
+
+
+def read_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The latest version of the warehouse in ``data_dir``, or else the Parquet tables in it."""
     snapshot = Warehouse(spark, data_dir).snapshot()
-    if snapshot.version:
-        return snapshot
-    return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name)))
+    return snapshot if snapshot.version else DataFolder(spark, data_dir)
 
 
 def working_copy(
@@ -40,9 +53,5 @@ def working_copy(
         for name in changed:
             transaction.append(name, tables[name])
         for name in read:
-            transaction.link(name, _path(data_dir, name))
+            transaction.link(name, tables.path_of(name))
     return warehouse
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"

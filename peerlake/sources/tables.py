@@ -4,11 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from peerlake.operators.numbering import id_range
 from peerlake.schema import SCHEMAS
 
 
 class Tables:
-    """Tables by name, as ``tables.checks`` or ``tables["checks"]``, each opened on first use."""
+    """Tables by name, as ``tables.checks`` or ``tables["checks"]``, each opened on first use.
+
+    Bundles that know their files answer ``id_range`` and ``near`` without a full scan.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
@@ -23,6 +27,22 @@ class Tables:
         """The same tables opened afresh, with whatever has been stored since."""
         return Tables(self._open_table)
 
+    def id_range(self, name: str) -> tuple[int, ...]:
+        """The lowest and highest id in a table's first column, or nothing if it has none."""
+        return id_range(self[name], self[name].columns[0])
+
+    def last_id(self, name: str) -> int:
+        """The highest id of a table, or 0 if it is empty."""
+        return max(self.id_range(name), default=0)
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Some rows of a table, among them all that have one of the distinct ``keys``."""
+        return self[name]
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that agree with one of the ``keys`` in all columns of these."""
+        return self.near(name, keys).join(keys, keys.columns, "left_semi")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)

@@ -10,62 +10,65 @@ and incremental jobs follow a table by those folders.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerlake.functions.sql import exprs
+from peerlake.functions.sql import exprs, one_row
 from peerlake.operators.combine import union_all
+from peerlake.operators.narrowing import Touched
 from peerlake.runtime.concurrent import run_concurrently
 from peerlake.runtime.files import Folder
-from peerlake.runtime.scratch import output_folder, write_measured
+from peerlake.runtime.scratch import output_folder
 from peerlake.schema import STORED_TABLES
+from peerlake.sources import parts
+from peerlake.sources.footers import stored_id_range
+from peerlake.sources.parts import Part, Shape
 from peerlake.sources.tables import Tables
 
-# Readers merge at most this many upserts; the next one folds them together.
+# Readers merge at most this many upserts; the next one folds the latest of them together.
 MAX_CHANGE_SETS = 8
 
 # Readers list at most this many appends; the next one merges the smaller half of them.
 MAX_PARTS = 64
 
+# A lookup names at most this many keys in its scan. With more, it joins the whole table.
+MAX_LOOKUP_KEYS = 2048
+
 ADDED = "added-"
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """A table's column types, and its folders with their row counts, oldest first.
+    """A table's shape and its folders, oldest first.
 
     Rows in ``changes`` supersede, or remove, older rows with the same ``key``. In a ``summed``
     table, rows with the same key add up instead. ``revised`` is the last version that replaced
-    rows. ``base`` is a Parquet table outside the warehouse that holds the oldest rows.
+    rows, and ``appended`` the last that added some. ``base`` is a Parquet table outside the
+    warehouse that holds the oldest rows.
     """
 
-    columns: dict[str, str]
-    parts: dict[str, int] = field(default_factory=dict)
-    changes: dict[str, int] = field(default_factory=dict)
+    shape: Shape
+    parts: list[Part] = field(default_factory=list)
+    changes: list[Part] = field(default_factory=list)
     key: Sequence[str] = ()
     summed: bool = False
     revised: int = 0
+    appended: int = 0
     base: str | None = None
 
+    @classmethod
+    def parse(cls, shape: dict, parts: list, changes: list, **rest) -> "_Layout":
+        return cls(Shape(**shape), [*map(Part._make, parts)], [*map(Part._make, changes)], **rest)
+
     @property
     def has_rows(self) -> bool:
         return bool(self.base or self.parts)
 
-    @property
-    def change_columns(self) -> dict[str, str]:
-        return self.columns | {"_removed": "boolean"}
-
-
-_EMPTY_STORED_TABLES = {
-    name: _Layout({column.name: column.spark_type for column in spec.fields})
-    for name, spec in STORED_TABLES.items()
-}
-
 
 class Snapshot(Tables):
     """One version of a warehouse. Stored tables that were never written are empty.
@@ -79,8 +82,7 @@ class Snapshot(Tables):
         self.root = root
         self.version: int = manifest["version"]
         self.marks: dict[str, int] = manifest["marks"]
-        written = {name: _Layout(**layout) for name, layout in manifest["tables"].items()}
-        self._layouts = _EMPTY_STORED_TABLES | written
+        self._layouts = {name: _Layout.parse(**table) for name, table in manifest["tables"].items()}
 
     def latest(self) -> "Snapshot":
         return Warehouse(self.spark, self.root, known_version=self.version).snapshot()
@@ -98,43 +100,93 @@ class Snapshot(Tables):
             if not (layout.has_rows or layout.revised or f"copied/{name}" in self.marks):
                 raise FileNotFoundError(f"the warehouse at {self.root} has no table {name}")
 
-    def not_in(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose key is not in a table; all of them if there is no such table yet."""
+    def id_range(self, name: str) -> tuple[int, ...]:
+        """Each folder was measured as it was written. Only a removal at either end needs a scan."""
+        layout = self._layouts[name]
+        folders = layout.parts + layout.changes
+        ids = [end for part in folders for end in (part.low, part.high) if end is not None]
+        if layout.base:
+            ids += stored_id_range(self.spark, layout.base)
+        ends = (min(ids), max(ids)) if ids else ()
+        if any(part.removals and (part.low in ends or part.high in ends) for part in folders):
+            return super().id_range(name)
+        return ends
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Of a table that is arranged by these ``keys``, only their pages are read."""
+        layout = self._layouts[name]
+        pages = _row_count(layout.parts + layout.changes) // parts.PAGE_ROWS
+        if pages > 1 and sorted(layout.shape.by_hash) == sorted(keys.columns):
+            most = min(pages, MAX_LOOKUP_KEYS)
+            hashes = [value for (value,) in keys.selectExpr(layout.shape.key_hash).take(most + 1)]
+            if len(hashes) <= most:
+                return self._read(layout, hashes)
+        return self[name]
+
+    def find(self, name: str, **key: object) -> DataFrame:
+        """The rows with one value of the key that a table is arranged by. This starts no job."""
+        layout = self._layouts[name]
+        hashes = one_row(self.spark, **key).selectExpr(layout.shape.key_hash).first()
+        rows = self._read(layout, hashes)
+        for column, value in key.items():
+            rows = rows.where(F.col(column) == value)
+        return rows
+
+    def not_in(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """The ``rows`` whose id in ``column`` is not in a table, if there is such a table yet."""
         if not self.has_rows(name):
             return rows
-        return rows.join(self[name].select(*key), list(key), "left_anti")
+        known = Touched(rows, column).nearby(self[name], column)
+        return rows.join(known.select(column), column, "left_anti")
 
     def appended_since(self, name: str, version: int) -> DataFrame:
         """The rows that commits after ``version`` have appended to a table."""
-        folders = (f"{name}/{ADDED}{later + 1}" for later in range(version, self.version))
-        exists = Folder(self.spark, self.root).has
-        return self._scan(self._layouts[name].columns, filter(exists, folders))
+        layout = self._layouts[name]
+        folders = (f"{name}/{ADDED}{later + 1}" for later in range(version, layout.appended))
+        found = filter(Folder(self.spark, self.root).has, folders)
+        return layout.shape.scan(self.spark, [f"{self.root}/{folder}" for folder in found])
 
     def revised_since(self, name: str, version: int) -> bool:
         """Whether a commit after ``version`` has upserted into a table or overwritten it."""
         return self._layouts[name].revised > version
 
-    def _scan(
-        self, columns: dict[str, str], folders: Iterable[str], base: str | None = None
-    ) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        paths = ([base] if base else []) + [f"{self.root}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+    def changed_since(self, name: str, version: int) -> bool:
+        """Whether a commit after ``version`` has revised a table or appended to it."""
+        return self.revised_since(name, version) or self._layouts[name].appended > version
 
-    def _change_sets(self, layout: _Layout) -> list[DataFrame]:
-        return [self._scan(layout.change_columns, [folder]) for folder in layout.changes]
+    def shape(self, name: str) -> Shape:
+        return self._layouts[name].shape
 
-    def _read(self, layout: _Layout) -> DataFrame:
-        rows = self._scan(layout.columns, layout.parts, layout.base)
+    def plain_folders(self, name: str) -> list[str] | None:
+        """The folders under ``<root>/<name>`` whose rows are the table's, if it needs no more."""
+        layout = self._layouts[name]
+        if layout.base or layout.changes or layout.summed:
+            return None
+        return [part.folder.removeprefix(f"{name}/") for part in layout.parts]
+
+    def _scan(
+        self, shape: Shape, folders: Sequence[Part], hashes: Collection[int] | None = None
+    ) -> DataFrame:
+        if hashes is None:
+            return shape.scan(self.spark, [f"{self.root}/{part.folder}" for part in folders])
+        return shape.scan_hashes(self.spark, self.root, folders, hashes)
+
+    def _linked(self, layout: _Layout) -> DataFrame:
+        return Shape(layout.shape.columns).scan(self.spark, [layout.base])
+
+    def _read(self, layout: _Layout, hashes: Collection[int] | None = None) -> DataFrame:
+        shape = layout.shape
+        pieces = [self._linked(layout)] if layout.base else []
+        if layout.parts or not pieces:
+            pieces.append(self._scan(shape, layout.parts, hashes))
+        rows = union_all(pieces)
         if layout.summed:
-            amounts = (
-                f"sum({name}) AS {name}" for name in layout.columns if name not in layout.key
-            )
+            amounts = (f"sum({name}) AS {name}" for name in shape.columns if name not in layout.key)
             return rows.groupBy(*layout.key).agg(*exprs(*amounts))
         if not layout.changes:
             return rows
-        changed = _newest(self._change_sets(layout), layout.key)
+        change_sets = [self._scan(shape.of_changes, [part], hashes) for part in layout.changes]
+        changed = _newest(change_sets, layout.key)
         unchanged = rows.join(changed, list(layout.key), "left_anti")
         return changed.where("NOT _removed").drop("_removed").unionByName(unchanged)
 
@@ -148,6 +200,10 @@ def _newest(change_sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     return stacked.selectExpr("*", age).where("_age = 1").drop("_set", "_age")
 
 
+def _row_count(folders: Iterable[Part]) -> int:
+    return sum(part.rows for part in folders)
+
+
 class Transaction(Snapshot):
     """Reads one version and collects the changes, one per table, that make the next."""
 
@@ -156,103 +212,116 @@ class Transaction(Snapshot):
         self._writes: dict[str, Callable[[], _Layout]] = {}
         self._moves: dict[str, str] = {}
 
-    def create(self, name: str, schema: str) -> None:
-        """Declare a table that stays empty until it is written to, unless it exists."""
-        columns = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
-        self._layouts.setdefault(name, _Layout(columns))
+    def create(self, name: str, schema: str, by_hash: Sequence[str] = ()) -> None:
+        """Declare a table that stays empty until it is written to, unless it exists.
+
+        ``by_hash`` is the key under which its rows will be looked up.
+        """
+        if name not in self._layouts:
+            types = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
+            self._layouts[name] = _Layout(Shape(types, by_hash=by_hash))
 
     def link(self, name: str, path: str) -> None:
         """Make the Parquet table at ``path`` a stored table's content, without copying it.
 
         It is never written to, and must stay as it is for as long as the warehouse is used.
         """
-        layout = replace(_EMPTY_STORED_TABLES[name], base=path, revised=self.version + 1)
-        self._plan(name, lambda: layout)
+        self._plan(name, lambda: replace(self._emptied(self._layouts[name]), base=path))
+
+    def clear(self, name: str) -> None:
+        """Leave a table without rows, if it has any."""
+        if self.has_rows(name):
+            self._plan(name, lambda: self._emptied(self._layouts[name]))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        layout = self._layouts.get(name) or _Layout(dict(rows.dtypes))
-        self._plan(name, lambda: self._append(name, layout, rows))
+        self._plan(name, lambda: self._append(name, self._layout_for(name, rows), rows))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        layout = _EMPTY_STORED_TABLES.get(name) or _Layout(dict(rows.dtypes))
-        layout = replace(layout, revised=self.version + 1)
+        layout = self._emptied(self._layout_for(name, rows))
         self._plan(name, lambda: self._add_part(name, layout, rows))
 
     def increment(self, name: str, amounts: DataFrame, key: Sequence[str]) -> None:
         """Upsert by adding ``amounts`` to those of the same keys, without reading the table."""
-        layout = self._layouts.get(name) or _Layout(dict(amounts.dtypes))
-        self._plan(
-            name, lambda: self._add_part(name, replace(layout, key=key, summed=True), amounts)
-        )
+        layout = replace(self._layout_for(name, amounts), key=key, summed=True)
+        self._plan(name, lambda: self._add_part(name, layout, amounts))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: str = "true") -> None:
         """Put rows, one per key, in place of stored rows with the same key.
 
-        A row that fails the SQL condition ``keep`` only removes its key from the table.
+        A row that fails the SQL condition ``keep`` only removes its key from the table. Either way
+        it must have the stored row's values in the columns that the table is arranged by.
         """
-        layout = self._layouts.get(name) or _Layout(dict(rows.dtypes))
-        layout = replace(layout, key=key, revised=self.version + 1)
-        if layout.has_rows:
-            changes = rows.selectExpr(*layout.columns, f"({keep}) IS NOT TRUE AS _removed")
-            self._plan(name, lambda: self._add_changes(name, layout, changes))
-        else:
-            self._plan(name, lambda: self._add_part(name, layout, rows.where(keep)))
+        layout = replace(self._layout_for(name, rows), key=key)
+
+        def write() -> _Layout:
+            if layout.has_rows:
+                changes = rows.selectExpr(*layout.shape.columns, f"({keep}) IS NOT TRUE _removed")
+                written = self._add_changes(name, layout, changes)
+            else:
+                written = self._add_part(name, layout, rows.where(keep))
+            return layout if written == layout else replace(written, revised=self.version + 1)
+
+        self._plan(name, write)
+
+    def _layout_for(self, name: str, rows: DataFrame) -> _Layout:
+        return self._layouts.get(name) or _Layout(Shape(dict(rows.dtypes)))
+
+    def _emptied(self, layout: _Layout) -> _Layout:
+        return _Layout(layout.shape, revised=self.version + 1)
 
     def _plan(self, name: str, write: Callable[[], _Layout]) -> None:
         if name in self._writes:
             raise ValueError(f"this transaction already changes {name}")
         self._writes[name] = write
 
-    def _write(self, name: str, columns: dict[str, str], rows: DataFrame) -> dict[str, int]:
-        """Write a new folder, each file in order of the first column so that ranges of it prune."""
-        folder = f"{name}/{self.version + 1}-{uuid4().hex}"
-        typed = rows.selectExpr(
-            *(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items())
-        ).sortWithinPartitions(1)
-        count = write_measured(typed, f"{self.root}/{folder}", "count(*) AS rows")["rows"]
-        return {folder: count} if count else {}
+    def _write(self, name: str, shape: Shape, rows: DataFrame) -> list[Part]:
+        return shape.write(rows, self.root, f"{name}/{self.version + 1}-")
 
     def _append(self, name: str, layout: _Layout, rows: DataFrame) -> _Layout:
-        written = self._write(name, layout.columns, rows)
+        written = self._write(name, layout.shape, rows)
         if not written:
             return layout
-        ((draft, count),) = written.items()
-        self._moves[draft] = folder = f"{name}/{ADDED}{self.version + 1}"
+        (draft,) = written
+        self._moves[draft.folder] = folder = f"{name}/{ADDED}{self.version + 1}"
+        layout = replace(layout, appended=self.version + 1)
         if layout.changes:
             # The rows must come after any earlier removal of their keys.
-            changes = self._scan(layout.columns, [draft]).selectExpr("*", "false AS _removed")
+            changes = self._scan(layout.shape, written).selectExpr("*", "false AS _removed")
             return self._add_changes(name, layout, changes)
-        return replace(layout, parts=self._few_parts(name, layout) | {folder: count})
+        added = draft._replace(folder=folder)
+        return replace(layout, parts=[*self._few_parts(name, layout), added])
 
     def _add_part(self, name: str, layout: _Layout, rows: DataFrame) -> _Layout:
-        written = self._write(name, layout.columns, rows)
-        return replace(layout, parts=self._few_parts(name, layout) | written)
+        written = self._write(name, layout.shape, rows)
+        return replace(layout, parts=self._few_parts(name, layout) + written)
 
-    def _few_parts(self, name: str, layout: _Layout) -> dict[str, int]:
+    def _few_parts(self, name: str, layout: _Layout) -> list[Part]:
         """The table's parts, merged if there is no room for another."""
-        parts = layout.parts
-        if len(parts) < MAX_PARTS:
-            return parts
-        small = {
-            folder: parts[folder] for folder in sorted(parts, key=parts.get)[: len(parts) // 2]
-        }
-        merged = self._read(replace(layout, parts=small, changes={}, base=None))
-        large = {folder: count for folder, count in parts.items() if folder not in small}
-        return large | self._write(name, layout.columns, merged)
+        if len(layout.parts) < MAX_PARTS:
+            return layout.parts
+        small = sorted(layout.parts, key=lambda part: part.rows)[: len(layout.parts) // 2]
+        merged = self._read(replace(layout, parts=small, changes=[], base=None))
+        large = [part for part in layout.parts if part not in small]
+        return large + self._write(name, layout.shape, merged)
 
     def _add_changes(self, name: str, layout: _Layout, changes: DataFrame) -> _Layout:
         """Write only the changes. The table is rewritten once they have outgrown it."""
-        if len(layout.changes) < MAX_CHANGE_SETS:
-            written = self._write(name, layout.change_columns, changes)
-            return replace(layout, changes=layout.changes | written)
-        folded = _newest([*self._change_sets(layout), changes], layout.key)
-        layout = replace(layout, changes=self._write(name, layout.change_columns, folded))
-        linked = self._scan(layout.columns, [], layout.base).count() if layout.base else 0
-        if sum(layout.changes.values()) < linked + sum(layout.parts.values()):
+        shape = layout.shape.of_changes
+        sets = layout.changes + self._write(name, shape, changes)
+        if len(sets) <= MAX_CHANGE_SETS:
+            return replace(layout, changes=sets)
+        # A set is folded only with later ones of like size, so small upserts stay cheap.
+        first = len(sets) - 2
+        while first and sets[first - 1].rows <= 2 * _row_count(sets[first:]):
+            first -= 1
+        folded = _newest([self._scan(shape, [part]) for part in sets[first:]], layout.key)
+        layout = replace(layout, changes=sets[:first] + self._write(name, shape, folded))
+        linked = self._linked(layout).count() if layout.base else 0
+        if _row_count(layout.changes) < linked + _row_count(layout.parts):
             return layout
-        emptied = replace(layout, parts={}, changes={}, base=None)
+        emptied = replace(layout, parts=[], changes=[], base=None)
         return self._add_part(name, emptied, self._read(layout))
 
     def write_tables(self) -> dict:
@@ -268,14 +337,31 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables under one folder, which need not exist yet."""
+    """The tables under one folder, which need not exist yet.
 
-    def __init__(self, spark: SparkSession, root: str, known_version: int = 0):
+    A new warehouse keeps its badge log partitioned by day, unless ``by_day`` is off.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, known_version: int = 0, by_day: bool = True):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._folder = Folder(spark, self.root)
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._known_version = known_version
+        self._by_day = by_day
+
+    def _first_manifest(self) -> dict:
+        tables = {}
+        for name, spec in STORED_TABLES.items():
+            columns = {column.name: column.spark_type for column in spec.fields}
+            shape = Shape(columns, spec.by_day if self._by_day else None, spec.by_hash)
+            tables[name] = asdict(_Layout(shape))
+        return {"version": 0, "marks": {}, "tables": tables}
+
+    def _manifest(self, version: int) -> dict:
+        if not version:
+            return self._first_manifest()
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
 
     def _latest_manifest(self) -> dict:
         """Versions have no gaps, so the last is found by strides and without a listing."""
@@ -285,9 +371,7 @@ class Warehouse:
                 version, stride = version + stride, 2 * stride
             else:
                 stride //= 2
-        if not version:
-            return {"version": 0, "marks": {}, "tables": {}}
-        manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
+        manifest = self._manifest(version)
         if version != self._known_version:
             self._finish_commit(manifest)
         return manifest
@@ -300,9 +384,10 @@ class Warehouse:
                     self._folder.rename(draft, folder)
         self._known_version = manifest["version"]
 
-    def snapshot(self) -> Snapshot:
-        """The tables as last committed. Later commits do not change the snapshot."""
-        return Snapshot(self.spark, self.root, self._latest_manifest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as last committed, or as of a ``version``. Later commits do not change it."""
+        manifest = self._latest_manifest() if version is None else self._manifest(version)
+        return Snapshot(self.spark, self.root, manifest)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -327,14 +412,15 @@ class Warehouse:
         """The folders that only older versions, or jobs that never committed, have written.
 
         They may be removed once no writer and no reader of an older version is running, and the
-        streams and nightly runs that follow the warehouse have caught up.
+        streams, calls and nightly runs that follow the warehouse have caught up.
         """
         tables = self._latest_manifest()["tables"]
+        used = {part[0] for table in tables.values() for part in table["parts"] + table["changes"]}
         return [
-            f"{self.root}/{folder}"
-            for name, layout in tables.items()
+            f"{self.root}/{name}/{child}"
+            for name in tables
             for child in Folder(self.spark, f"{self.root}/{name}").names()
-            if (folder := f"{name}/{child}") not in layout["parts"] | layout["changes"]
+            if f"{name}/{child}" not in used
         ]
 
 
@@ -343,5 +429,8 @@ def _manifest_name(version: int) -> str:
 
 
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
-    """The warehouse under ``root``, or a new one in the cluster's shared folder."""
-    return Warehouse(spark, root or output_folder(spark, "warehouse"))
+    """The warehouse under ``root``, or a new one in the cluster's shared folder.
+
+    That one serves a single job, for which dealing the badge log into days would not pay.
+    """
+    return Warehouse(spark, root or output_folder(spark, "warehouse"), by_day=bool(root))

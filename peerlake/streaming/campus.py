@@ -68,7 +68,7 @@ def stream_campus_traffic(sink: Sink, swipes: DataFrame) -> StreamingQuery:
         transaction.increment(CAMPUS_TRAFFIC, _window_counts(new), _WINDOW)
 
     schema = "window_date date, window_start_s int, entries bigint, exits bigint"
-    return sink.start(swipes.select(*_SWIPE), apply, CAMPUS_TRAFFIC, schema)
+    return sink.start(swipes.select(*_SWIPE), apply, CAMPUS_TRAFFIC, schema, [COUNTED_SWIPES])
 
 
 def _window_counts(swipes: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from peerlake.sources.csv_lines import IS_DATA, is_file_of, table_rows
 from peerlake.sources.landing import Landing
 from peerlake.sources.tables import Tables
 from peerlake.sources.warehouse import Transaction
-from peerlake.streaming.runner import FILE_SOURCE_OPTIONS, Sink
+from peerlake.streaming.runner import Sink
+from peerlake.streaming.sources import FILE_SOURCE_OPTIONS
 
 NEW_CHECKS = "new_checks"
 

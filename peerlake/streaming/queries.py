@@ -2,20 +2,20 @@
 
 Each reads the files that have arrived, stops, and returns the table that it keeps. That lies in
 ``warehouse_dir``, by default a new folder in the cluster's shared one. Naming the same warehouse
-again resumes the stream with the files added since.
+again resumes the stream with the rows added since. For ``rebuild``, see ``Sink``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake import defaults
-from peerlake.changes.awards import screened_awards
+from peerlake.changes.awards import REJECTED_AWARDS, screened_awards
 from peerlake.schema import STORED_TABLES
 from peerlake.sources.folders import read_tables
 from peerlake.sources.landing import Landing, unpack_lines
 from peerlake.sources.warehouse import Snapshot, open_warehouse
 from peerlake.streaming import campus, ingest, reviews
-from peerlake.streaming.runner import Sink, stream_table
+from peerlake.streaming.runner import Sink
 
 
 def _caught_up(sink: Sink, query: StreamingQuery) -> Snapshot:
@@ -24,79 +24,82 @@ def _caught_up(sink: Sink, query: StreamingQuery) -> Snapshot:
 
 
 def stream_point_transfers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """The points of each pair of peers, from the stream of review events."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    p2p = stream_table(spark, data_dir, "p2p")
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    (p2p,) = sink.follow(data_dir, "p2p", into=reviews.POINT_TOTALS)
     query = reviews.stream_point_transfers(sink, read_tables(spark, data_dir), p2p)
     return _caught_up(sink, query)[reviews.POINT_TOTALS]
 
 
 def stream_validate_xp(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Each arriving award with the reason, if any, for which it was kept out."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    awards = stream_table(spark, data_dir, "xp")
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    (awards,) = sink.follow(data_dir, "xp", into=REJECTED_AWARDS)
     query = reviews.stream_validate_xp(sink, read_tables(spark, data_dir), awards)
     return screened_awards(_caught_up(sink, query))
 
 
 def stream_review_calls(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Which reviews are open, from calls that arrive repeated and out of order."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    calls = stream_table(spark, data_dir, "review_calls")
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    (calls,) = sink.follow(data_dir, "review_calls", into=reviews.REVIEW_STATES)
     query = reviews.stream_review_calls(sink, read_tables(spark, data_dir), calls)
     return _caught_up(sink, query)[reviews.REVIEW_STATES]
 
 
 def stream_check_outcomes(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """The outcome of each check, from the review and autograder streams."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    logs = (stream_table(spark, data_dir, name) for name in ("p2p", "autograder"))
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    logs = sink.follow(data_dir, "p2p", "autograder", into=reviews.CHECK_OUTCOMES)
     query = reviews.stream_check_outcomes(sink, read_tables(spark, data_dir), *logs)
     return _caught_up(sink, query)[reviews.CHECK_OUTCOMES]
 
 
 def stream_overdue_reviews(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """The reviews that got no verdict within an hour."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    p2p = stream_table(spark, data_dir, "p2p")
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    (p2p,) = sink.follow(data_dir, "p2p", into=reviews.OVERDUE_REVIEWS)
     query = reviews.stream_overdue_reviews(sink, read_tables(spark, data_dir), p2p)
     return _caught_up(sink, query)[reviews.OVERDUE_REVIEWS]
 
 
 def stream_daily_attendance(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Entries, exits and breaks per peer and day, from the badge stream."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    query = campus.stream_daily_attendance(sink, stream_table(spark, data_dir, "time_tracking"))
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    (swipes,) = sink.follow(data_dir, "time_tracking", into=campus.DAILY_ATTENDANCE)
+    query = campus.stream_daily_attendance(sink, swipes)
     return _caught_up(sink, query)[campus.DAILY_ATTENDANCE]
 
 
 def stream_campus_traffic(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Entries and exits in sliding one-hour windows of the badge stream."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    query = campus.stream_campus_traffic(sink, stream_table(spark, data_dir, "time_tracking"))
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    (swipes,) = sink.follow(data_dir, "time_tracking", into=campus.CAMPUS_TRAFFIC)
+    query = campus.stream_campus_traffic(sink, swipes)
     return _caught_up(sink, query)[campus.CAMPUS_TRAFFIC]
 
 
 def stream_campus_presence(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """The register of who is inside the campus."""
-    sink = Sink(open_warehouse(spark, warehouse_dir))
-    query = campus.stream_campus_presence(sink, stream_table(spark, data_dir, "time_tracking"))
+    sink = Sink(open_warehouse(spark, warehouse_dir), rebuild=rebuild)
+    (swipes,) = sink.follow(data_dir, "time_tracking", into=campus.CAMPUS_PRESENCE)
+    query = campus.stream_campus_presence(sink, swipes)
     return _caught_up(sink, query)[campus.CAMPUS_PRESENCE]
 
 

@@ -55,7 +55,7 @@ def stream_validate_xp(sink: Sink, tables: Tables, awards: DataFrame) -> Streami
         arrived = Arrivals(transaction.spark, batch, "check_id")
         admit_awards(transaction, of_checks(tables.latest(), arrived), arrived.rows)
 
-    return sink.start(awards, apply, REJECTED_AWARDS, REJECTED_AWARDS_SCHEMA)
+    return sink.start(awards, apply, REJECTED_AWARDS, REJECTED_AWARDS_SCHEMA, ["xp"])
 
 
 def _with_checks(tables: Tables, changed: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
 
     A late call can change the fate of those after it, so valid calls are kept. A batch judges
     afresh only the blocks of ``seq`` that it adds to, and merges their summaries with the stored
-    ones of the same reviews. Invalid calls go to ``dropped_calls``.
+    ones of the same reviews, which it looks up. Invalid calls go to ``dropped_calls``.
     """
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
@@ -118,11 +118,10 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
         block = f"seq div {SEQ_BLOCK} AS block"
         valid = screened.where("valid").selectExpr("seq", block, *REVIEW_KEY, "state")
         summaries = fresh = materialize(_summaries(_whole_blocks(transaction, valid)))
-        summary_key = ["review_hash", *REVIEW_KEY, "block"]
+        summary_key = [*REVIEW_KEY, "block"]
+        transaction.create(CALL_SUMMARIES, fresh.schema.toDDL(), by_hash=REVIEW_KEY)
         if transaction.has_rows(CALL_SUMMARIES):
-            stored = Touched(fresh, "review_hash").matching(
-                transaction[CALL_SUMMARIES], "review_hash"
-            )
+            stored = transaction.lookup(CALL_SUMMARIES, fresh.select(REVIEW_KEY).distinct())
             summaries = materialize(fresh.unionByName(stored.join(fresh, summary_key, "left_anti")))
         transaction.append(VALID_CALLS, valid)
         transaction.append(DROPPED_CALLS, screened.where("NOT valid").drop("valid"))
@@ -133,7 +132,8 @@ def stream_review_calls(sink: Sink, tables: Tables, calls: DataFrame) -> Streami
         "checked_peer string, task string, checking_peer string, "
         "opened bigint, closed bigint, rejected bigint, open_seq bigint"
     )
-    return sink.start(calls, apply, REVIEW_STATES, schema)
+    logs = [VALID_CALLS, DROPPED_CALLS, CALL_SUMMARIES]
+    return sink.start(calls, apply, REVIEW_STATES, schema, logs)
 
 
 def _whole_blocks(transaction: Transaction, calls: DataFrame) -> DataFrame:
@@ -160,7 +160,6 @@ def _summaries(calls: DataFrame) -> DataFrame:
                 "min_by(starts, seq) AS starts_first",
             )
         )
-        .selectExpr(f"xxhash64({review}) AS review_hash", "*")
     )
 
 

@@ -1,44 +1,38 @@
-"""File streams, and a warehouse as their exactly-once sink."""
+"""A warehouse as the exactly-once sink of a stream."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlake.operators.narrowing import Touched
-from peerlake.runtime.files import Folder
 from peerlake.runtime.scratch import WorkingTable, scratch_scope
-from peerlake.schema import SCHEMAS
-from peerlake.sources.warehouse import ADDED, Transaction, Warehouse
+from peerlake.sources.warehouse import Snapshot, Transaction, Warehouse
+from peerlake.streaming.sources import stream_from, stream_table
 
-# Bounds the work of one micro-batch, and so what a failure can cost, while catching up.
-FILE_SOURCE_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30)}
 
+class SourceRewrittenError(RuntimeError):
+    """Rows that a stream has counted were replaced or removed, so its result is out of date."""
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream with its declared schema.
 
-    From a data folder come the table's Parquet files, and from a warehouse the rows that its
-    commits have appended. Rows that replace others are no new events and are not streamed.
-    """
-    if Warehouse(spark, data_dir).snapshot().version:
-        path = f"{data_dir}/{name}/{ADDED}*"
-    elif Folder(spark, data_dir).has("."):
-        # As a glob, the path may name a single file as well as a folder that files are added to.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    else:
-        raise FileNotFoundError(f"no data folder or warehouse at {data_dir}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_SOURCE_OPTIONS).parquet(path)
+class _Origin(NamedTuple):
+    """The version of a warehouse from which a stream follows some of its ``tables``."""
+
+    snapshot: Snapshot
+    tables: Sequence[str]
 
+    def rewritten(self) -> list[str]:
+        latest = self.snapshot.latest()
+        return [name for name in self.tables if latest.revised_since(name, self.snapshot.version)]
 
-def stream_appends(warehouse: Warehouse, name: str, after_version: int) -> DataFrame:
-    """The rows that commits after a version append to any table of a warehouse, as a stream."""
-    reader = warehouse.spark.readStream.schema(warehouse.snapshot()[name].schema)
-    rows = reader.options(**FILE_SOURCE_OPTIONS).parquet(f"{warehouse.root}/{name}/{ADDED}*")
-    version = "bigint(substring_index(split_part(_metadata.file_path, '/', -2), '-', -1))"
-    return rows.where(f"{version} > {after_version:d}")
+    def require_intact(self) -> None:
+        if names := self.rewritten():
+            raise SourceRewrittenError(
+                f"{', '.join(names)} at {self.snapshot.root} was rewritten after this stream began;"
+                " start it with rebuild=True to replace what it has kept"
+            )
 
 
 @dataclass(frozen=True)
@@ -46,11 +40,40 @@ class Sink:
     """The warehouse that a stream writes to. Streams that run at the same time need one each.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default, a stream stops
-    once it has caught up.
+    once it has caught up. With ``rebuild``, a stream whose source was rewritten, as by a restore,
+    a repair or an erasure, empties the tables that it writes to and starts over. Otherwise it fails.
     """
 
     warehouse: Warehouse
     trigger: Mapping[str, Any] = field(default_factory=lambda: {"availableNow": True})
+    rebuild: bool = False
+    _origins: dict[str, _Origin] = field(default_factory=dict, init=False, repr=False)
+
+    def follow(self, data_dir: str, *tables: str, into: str) -> list[DataFrame]:
+        """The ``tables`` of a data folder or warehouse, for the stream that keeps table ``into``.
+
+        A new stream starts from the warehouse's latest version, and a resumed one from the version
+        that it first started from, however the table's files have been merged since.
+        """
+        source = Warehouse(self.warehouse.spark, data_dir)
+        latest, mark = source.snapshot(), f"origin/{into}"
+        if not latest.version:
+            return [stream_table(source.spark, data_dir, name) for name in tables]
+
+        marks = self.warehouse.snapshot().marks
+        origin = _Origin(source.snapshot(marks[mark]) if mark in marks else latest, tables)
+        starts_over = self.rebuild and origin.rewritten()
+        if starts_over or mark not in marks:
+            origin = _Origin(latest, tables)
+            with self.warehouse.transaction() as transaction:
+                transaction.marks[mark] = latest.version
+                if starts_over:
+                    transaction.marks[f"rebuilds/{into}"] = marks.get(f"rebuilds/{into}", 0) + 1
+                    transaction.marks.pop(f"stream/{into}", None)
+        origin.require_intact()
+        self._origins[into] = origin
+        spare = f"{self.warehouse.root}/_origins/{into}-{origin.snapshot.version}"
+        return [stream_from(origin.snapshot, name, f"{spare}/{name}") for name in tables]
 
     def start(
         self,
@@ -58,31 +81,38 @@ class Sink:
         apply: Callable[[Transaction, DataFrame], None],
         name: str,
         schema: str,
+        also_writes: Sequence[str] = (),
     ) -> StreamingQuery:
         """Start, or resume, the stream that keeps the table ``name``, one commit per batch.
 
         The commit records the batch's number, so a batch that Spark repeats after a stop has no
         second effect. The table can be read, empty, before the first batch.
         """
-        mark = f"stream/{name}"
-        if mark not in self.warehouse.snapshot().marks:
+        mark, marks = f"stream/{name}", self.warehouse.snapshot().marks
+        rebuilds = marks.get(f"rebuilds/{name}")
+        if mark not in marks:
             with self.warehouse.transaction() as opening:
                 opening.create(name, schema)
                 opening.marks[mark] = -1
+                for outdated in [name, *also_writes] if rebuilds else []:
+                    opening.clear(outdated)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= self.warehouse.snapshot().marks[mark]:
                 # Spark rebuilds its own state only for a batch that is read to the end.
                 batch.write.format("noop").mode("append").save()
                 return
+            if name in self._origins:
+                self._origins[name].require_intact()
             with scratch_scope(), self.warehouse.transaction() as transaction:
                 apply(transaction, batch)
                 transaction.marks[mark] = batch_id
 
+        checkpoint = f"{name}-{rebuilds}" if rebuilds else name
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(commit)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
+            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{checkpoint}")
             .trigger(**self.trigger)
             .start()
         )

@@ -2,13 +2,13 @@
 
 from collections import Counter
 
-from peerlake import read_tables
-from peerlake.changes import awards, calls, points
+from peerlake import Tables, read_tables
+from peerlake.changes import awards, calls, lookups, points, single
 from peerlake.derived.ledger import ledger_by_pair
 from peerlake.quality.model_rules import ledger_reconciliation
 from peerlake.schema import SCHEMAS, STAGE_STATES
 from tests.comparing import bag_of, rows_of
-from tests.datasets import MAX_INT, frame, march, numbered
+from tests.datasets import MAX_INT, frame, march, numbered, small_school
 
 CALL_TABLES = ("peers", "tasks", "checks", "p2p", "autograder", "transferred_points")
 
@@ -75,6 +75,14 @@ class OneAtATime:
         return None
 
 
+def assert_as_replayed(stored, expected: OneAtATime) -> None:
+    for name in ("checks", "p2p", "autograder"):
+        assert bag_of(stored[name]) == Counter(expected.rows[name])
+    ledger = rows_of(ledger_by_pair(stored.transferred_points))
+    assert {(to, by): amount for _, to, by, amount in ledger} == dict(expected.points)
+    assert len({row[0] for row in ledger}) == len(ledger)
+
+
 def test_a_replay_leaves_the_tables_as_one_call_at_a_time_would(
     spark, warehouse, awkward_dir, awkward_rows
 ):
@@ -88,13 +96,73 @@ def test_a_replay_leaves_the_tables_as_one_call_at_a_time_would(
     stored = warehouse.snapshot()
     for name in ("checks", "p2p", "autograder"):
         assert len(expected.rows[name]) > len(awkward_rows[name])
-        assert bag_of(stored[name]) == Counter(expected.rows[name])
-    ledger = rows_of(ledger_by_pair(stored.transferred_points))
-    assert {(to, by): amount for _, to, by, amount in ledger} == dict(expected.points)
-    assert len({row[0] for row in ledger}) == len(ledger)
+    assert_as_replayed(stored, expected)
     assert dict(rows_of(stored[calls.REJECTED_CALLS].select("seq", "reason"))) == expected.rejected
 
 
+def test_single_calls_see_all_that_any_job_has_stored(spark, warehouse, school, power_cut):
+    def call(stage, checked, checking, task, state, time_s=5, day=march(9)) -> str:
+        nonlocal expected
+        points_so_far, expected = expected.points, OneAtATime(expected.rows)
+        expected.points = points_so_far
+        expected.call(0, stage, checked, checking, task, state, day, time_s)
+        if stage == "p2p":
+            row = single.record_review_event(warehouse, checked, checking, task, state, time_s, day)
+        else:
+            row = single.record_autograder_event(warehouse, checked, task, state, time_s)
+        assert expected.rejected == ({} if row.new_id else {0: row.result})
+        return row.result
+
+    def load(name: str, *rows: tuple) -> None:
+        expected.rows[name] += rows
+        with warehouse.transaction() as transaction:
+            transaction.append(name, frame(spark, SCHEMAS[name], list(rows)))
+
+    expected = OneAtATime(small_school())
+    warehouse.copy_from(school, CALL_TABLES)
+    for wrong in (("zed", "ann", "C1"), ("ann", "ann", "C1"), ("ann", None, "C1"), ("ann", "bob", "")):
+        assert call("p2p", *wrong, "Start") == "invalid"
+    assert call("autograder", "ann", None, "C1", "Start", time_s=86400) == "invalid"
+    with power_cut():
+        single.record_review_event(warehouse, "eve", "ann", "C1", "Start", "10:00")
+
+    # Another job adds a second reviewer to the open check, and a verdict for the next check id.
+    load("p2p", (30, 9, "bob", "Start", 1), (31, 10, "cat", "Success", 9))
+    assert call("p2p", "dan", "bob", "C1", "Start") == "already_open"
+    assert call("p2p", "dan", "bob", "C1", "Failure") == "closed"
+    assert call("p2p", "dan", "ann", "C1", "Success") == "nothing_open"
+    assert call("autograder", "eve", None, "C1", "Start") == "no_successful_review"
+    assert call("p2p", "eve", "ann", "C1", "Start") == "opened"
+    assert call("autograder", "eve", None, "C1", "Start") == "added"
+
+    # A pass that is recorded later but dated earlier is not the latest.
+    assert call("p2p", "eve", "ann", "C1", "Start", day=march(2)) == "opened"
+    assert call("p2p", "eve", "ann", "C1", "Success") == "closed"
+    assert call("autograder", "eve", None, "C1", "Failure") == "added"
+    stored = warehouse.snapshot()
+    assert_as_replayed(stored, expected)
+    assert sorted(rows_of(stored[calls.CALL_RESULTS].select("seq"))) == [(n,) for n in range(-14, 0)]
+
+    with warehouse.transaction() as transaction:
+        transaction.overwrite("p2p", transaction.p2p)
+    lookups.keep_lookups(warehouse)
+    for name in (lookups.OPEN_REVIEWS, lookups.LATEST_PASSES):
+        assert bag_of(stored[name]) == bag_of(warehouse.snapshot()[name])
+
+
+def test_batches_get_the_same_answers_from_the_lookup_tables(spark, warehouse, awkward_dir):
+    tables = read_tables(spark, awkward_dir)
+    for has_come in ("id % 3 = 0", "id % 3 <> 0"):
+        with warehouse.transaction() as transaction:
+            for name in ("checks", "p2p"):
+                transaction.append(name, tables[name].where(has_come))
+        lookups.keep_lookups(warehouse)
+    for question in (lookups.open_reviews_for, lookups.latest_passes_for):
+        looked_up, scanned = (question(t, tables.review_calls) for t in (warehouse.snapshot(), tables))
+        assert bag_of(looked_up.select(scanned.columns)) == bag_of(scanned) != {}
+        assert not any("/p2p/" in file or "/checks/" in file for file in looked_up.inputFiles())
+
+
 def test_stopped_and_overlapping_runs_record_each_call_once(spark, warehouse, school, power_cut):
     log = numbered(
         [
@@ -136,7 +204,8 @@ def test_a_payment_may_take_a_pair_past_32_bits(spark):
     ledger = frame(spark, SCHEMAS["transferred_points"], [(4, "a", "b", 1), (3, "a", "b", MAX_INT)])
     move = "p2p_id bigint, checking_peer string, checked_peer string"
     moves = frame(spark, move, [(1, "a", "b")])
-    assert rows_of(points.ledger_changes(ledger, moves)) == [(3, "a", "b", MAX_INT + 1)]
+    changes = points.ledger_changes(Tables.of(transferred_points=ledger), moves)
+    assert rows_of(changes) == [(3, "a", "b", MAX_INT + 1)]
 
 
 def test_only_justified_awards_are_stored_and_each_once(spark, warehouse, school):

@@ -13,7 +13,8 @@ from peerlake.reports.progress import top_task_per_day
 from peerlake.schema import SCHEMAS, STORED_TABLES
 from peerlake.sources.landing import Landing, unpack_lines
 from peerlake.streaming import ingest, queries, reviews
-from peerlake.streaming.runner import Sink, stream_table
+from peerlake.streaming.runner import Sink
+from peerlake.streaming.sources import stream_table
 from tests.comparing import assert_as_defined, bag_of, rows_of
 from tests.datasets import clock, frame, march, write_file
 
