@@ -1,8 +1,11 @@
 """The further analyses, ready to run on a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.analytics import campus, peers, reviewing, study
+from peerlake import defaults
+from peerlake.analytics import campus, peers, planning, reviewing, study
 from peerlake.sources.folders import read_tables
 
 
@@ -99,3 +102,20 @@ def overlapping_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_completion_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of peers who complete each task within so many days of unlocking it."""
     return study.task_completion_curves(read_tables(spark, data_dir))
+
+
+def assign_reviewers(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = 1,
+    on_campus_since: date = defaults.ON_CAMPUS_SINCE,
+) -> DataFrame:
+    """The checks that wait for a verdict, shared out among impartial reviewers, oldest first."""
+    return planning.assign_reviewers(read_tables(spark, data_dir), capacity, on_campus_since)
+
+
+def common_study_paths(
+    spark: SparkSession, data_dir: str, min_peers: int = 5, min_percent: int = 1
+) -> DataFrame:
+    """The orders in which many peers take up the blocks, and how often each step follows."""
+    return planning.common_study_paths(read_tables(spark, data_dir), min_peers, min_percent)

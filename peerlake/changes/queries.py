@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
-from peerlake.changes import awards, calls, points, reviews
+from peerlake.changes import awards, calls, lookups, points, reviews
 from peerlake.derived.ledger import ledger_by_pair
 from peerlake.operators import numbering
 from peerlake.sources.folders import read_tables, working_copy
@@ -100,3 +100,24 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir)
     new = reviews.calls_of_stage(tables.review_calls, "p2p").drop("stage")
     return numbering.assign_ids(tables.last_id("p2p"), new, ["seq"]).select("id", *new.columns)
+
+
+def reviews_in_progress(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The table of begun reviews without a verdict that a warehouse keeps for review calls."""
+    return _with_lookups(spark, data_dir, warehouse_dir).snapshot()[lookups.OPEN_REVIEWS]
+
+
+def latest_passes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The table of each peer's last passed review of a task, which autograder calls look up."""
+    passes = _with_lookups(spark, data_dir, warehouse_dir).snapshot()[lookups.LATEST_PASSES]
+    return passes.withColumnRenamed("id", "p2p_id")
+
+
+def _with_lookups(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    warehouse = working_copy(spark, data_dir, warehouse_dir, read=["checks", "p2p"])
+    lookups.keep_lookups(warehouse)
+    return warehouse

@@ -1,8 +1,9 @@
-"""The command line. A load or call that refuses any input ends with status 1."""
+"""The command line. Refused input, or a line that is not in the store, ends it with status 1."""
 
 import argparse
 import inspect
 import logging
+import os
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -17,19 +18,25 @@ from peerlake.changes.single import record_autograder_event, record_review_event
 from peerlake.functions.events import time_of_day
 from peerlake.loading.backup import export_tables, restore_tables
 from peerlake.loading.loaders import load_csv, load_dataset, load_with_quarantine
+from peerlake.loading.reconciliation import reconcile_deliveries
 from peerlake.maintenance.erasure import erase_inactive_peers
 from peerlake.maintenance.monthly import MonthlyArchive
+from peerlake.maintenance.pseudonyms import pseudonymise_tables
 from peerlake.maintenance.repair import REMOVED_ROWS, repair_tables
+from peerlake.maintenance.replication import sync_replica
 from peerlake.plans.nightly import NightlyRefresh
 from peerlake.plans.publishing import REPORTS, publish_reports
 from peerlake.registry import ready_made_queries
 from peerlake.schema import SCHEMAS, STAGE_STATES, STORED_TABLES, TimeOfDay
-from peerlake.sources.csv_export import save_csv
+from peerlake.sources.csv_export import current_export, save_csv
 
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 100
 
+# A key on the command line would show in the list of processes.
+_KEY_VARIABLE = "PEERLAKE_RELEASE_KEY"
+
 _FROM_TEXT = {
     str: str,
     int: int,
@@ -83,6 +90,15 @@ def _load_dataset(spark: SparkSession, arguments: Arguments) -> int:
     return _show_refused(load_dataset(*source, arguments.retry).where("NOT loaded"))
 
 
+def _reconcile(spark: SparkSession, arguments: Arguments) -> int:
+    tables, renamed = read_tables(spark, arguments.tables), dict(arguments.rename)
+    files, mismatches = reconcile_deliveries(
+        tables, arguments.landings, arguments.output, arguments.sep, renamed
+    )
+    _show(files.orderBy("path"))
+    return _show_refused(mismatches)
+
+
 def _save_csv(spark: SparkSession, arguments: Arguments) -> None:
     rows = read_tables(spark, arguments.tables)[arguments.table]
     print(save_csv(rows, arguments.table, arguments.path, arguments.sep))
@@ -156,6 +172,20 @@ def _archive(spark: SparkSession, arguments: Arguments) -> None:
     _show(archive.contents().orderBy("year_month", "table_name"))
 
 
+def _sync(spark: SparkSession, arguments: Arguments) -> None:
+    source, replica = read_tables(spark, arguments.tables), Warehouse(spark, arguments.warehouse)
+    changes = sync_replica(source, replica, arguments.output).keys()
+    _show(changes.groupBy("table_name", "change_type").count())
+
+
+def _pseudonymise(spark: SparkSession, arguments: Arguments) -> None:
+    if not (key := os.environ.get(_KEY_VARIABLE)):
+        raise SystemExit(f"set {_KEY_VARIABLE} to the secret key of this release")
+    tables = read_tables(spark, arguments.tables)
+    pseudonymise_tables(tables, arguments.output, key, arguments.min_group)
+    print(current_export(spark, arguments.output))
+
+
 def _read_calls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["review_calls"]).parquet(path)
 
@@ -206,6 +236,8 @@ def _parser() -> argparse.ArgumentParser:
         "tables": {"help": "a warehouse, or a folder of <table>.parquet"},
         "warehouse": {"help": "the warehouse's folder, made if it is missing"},
         "landing": {"help": "a folder of CSV files, or of one numbered such folder per delivery"},
+        "landings": {"nargs": "+", "help": "one or more landing folders"},
+        "--min-group": {"type": int, "default": 5, "help": "the fewest peers to a time of birth"},
         "calls": {"help": "Parquet files of review calls"},
         "path": {"help": "where the CSV files lie"},
         "output": {"help": "the folder to publish in"},
@@ -254,6 +286,12 @@ def _parser() -> argparse.ArgumentParser:
             "warehouse landing --sep --rename --quarantine --retry",
             "load deliveries of ten CSV files",
         ),
+        (
+            "reconcile",
+            _reconcile,
+            "tables output landings --sep --rename",
+            "find delivered lines that are absent or stored with other values",
+        ),
         ("save-csv", _save_csv, "tables table path --sep", "export a table"),
         ("backup", _backup, "tables path --sep", "export all tables"),
         ("restore", _restore, "warehouse path --sep", "restore all tables from a backup"),
@@ -273,6 +311,13 @@ def _parser() -> argparse.ArgumentParser:
         ("repair", _repair, "warehouse --settled-before", "remove faulty rows, settle the ledger"),
         ("erase", _erase, "warehouse since", "erase inactive peers"),
         ("archive", _archive, "tables output --month", "archive checks and logs by month"),
+        ("sync", _sync, "tables warehouse output", "make a warehouse equal other tables"),
+        (
+            "pseudonymise",
+            _pseudonymise,
+            "tables output --min-group",
+            f"write a copy without names, under the key in {_KEY_VARIABLE}",
+        ),
         ("publish", _publish, "tables output --report --set", "publish the standard reports"),
         (
             "nightly",

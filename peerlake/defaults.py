@@ -11,6 +11,12 @@ LEDGER_SETTLED_BEFORE = date(2024, 12, 1)
 # Peers without any activity from this day on are erased.
 INACTIVE_SINCE = date(2024, 12, 1)
 
+# Reviewers are drawn from the peers who have entered the campus from this day on.
+ON_CAMPUS_SINCE = date(2024, 12, 1)
+
+# The key of sample releases. It is public, so a real release needs one of its own.
+SAMPLE_RELEASE_KEY = "sample-release"
+
 # Attendance reports.
 ATTENDANCE_DAY = date(2024, 6, 12)
 EARLY_BEFORE_S = 9 * 3600

@@ -29,6 +29,11 @@ def any_of(conditions: Sequence[str]) -> str:
     return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
 
 
+def row_hash(columns: Sequence[str]) -> str:
+    """A 64-bit hash of the columns. Spark's skips nulls, so their places are hashed as well."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+
+
 def switch(subject: str, branches: Mapping[str, str]) -> str:
     """The expression that ``branches`` holds for the text in ``subject``, or null."""
     cases = " ".join(f"WHEN {quoted(value)} THEN {result}" for value, result in branches.items())

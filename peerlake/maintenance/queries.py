@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import defaults
-from peerlake.maintenance import erasure, repair
+from peerlake.maintenance import erasure, pseudonyms, repair
 from peerlake.maintenance.monthly import MonthlyArchive
 from peerlake.runtime.scratch import output_folder
 from peerlake.schema import STORED_TABLES
@@ -45,3 +45,16 @@ def archive_by_month(
     archive = MonthlyArchive(spark, archive_dir or output_folder(spark, "archive"))
     archive.write(read_tables(spark, data_dir))
     return archive.contents()
+
+
+def pseudonymise_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: str = defaults.SAMPLE_RELEASE_KEY,
+    min_group: int = 5,
+) -> DataFrame:
+    """Write a copy of the tables without names or birthdays, and list its pseudonyms."""
+    tables, output_dir = read_tables(spark, data_dir), output_dir or output_folder(spark, "release")
+    release = pseudonyms.pseudonymise_tables(tables, output_dir, key, min_group)
+    return pseudonyms.pseudonym_census(release)

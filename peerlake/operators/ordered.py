@@ -72,16 +72,25 @@ def look_back(
     ``keys`` must not be null and ``order`` must be unique within a group. ``rows`` is read more
     than once, so a costly input should be materialized first.
     """
-    hot_groups = _hot_groups(rows, keys)
-    if hot_groups is None:
-        return _windowed(rows, keys, order, folds)
-    ordinary = rows.join(hot_groups, list(keys), "left_anti")
-    hot = rows.join(hot_groups, list(keys), "left_semi")
-    return (
-        _windowed(ordinary, keys, order, folds)
-        .unionByName(_windowed_in_ranges(hot, keys, order, folds))
-        .select(*rows.columns, *folds)
-    )
+    return Groups(rows, keys).look_back(rows, order, **folds)
+
+
+class Groups:
+    """The groups of ``rows``, sampled once for a loop whose tables are all spread like them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys, self._hot = list(keys), _hot_groups(rows, keys)
+
+    def look_back(self, rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
+        if self._hot is None:
+            return _windowed(rows, self._keys, order, folds)
+        ordinary = rows.join(self._hot, self._keys, "left_anti")
+        hot = rows.join(self._hot, self._keys, "left_semi")
+        return (
+            _windowed(ordinary, self._keys, order, folds)
+            .unionByName(_windowed_in_ranges(hot, self._keys, order, folds))
+            .select(*rows.columns, *folds)
+        )
 
 
 def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -79,6 +79,13 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def name_columns(self) -> list[str]:
+        """The columns that hold a peer's name."""
+        if self.name == "peers":
+            return [self.key.name]
+        return [column.name for column in self.fields if column.parent == "peers"]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column.name} {column.spark_type}" for column in self.fields)

@@ -4,6 +4,7 @@ import pytest
 
 from peerlake.cli import main
 from tests.comparing import rows_of
+from tests.datasets import deliver
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,3 +65,17 @@ def test_single_events_are_recorded_or_refused(school, warehouse, capsys):
         "added: check 9, autograder event 7",
     ]
     assert rows_of(warehouse.snapshot().autograder.where("id = 7")) == [(7, 9, "Start", 64530)]
+
+
+def test_a_synced_copy_is_reconciled_and_released(school_dir, tmp_path, monkeypatch, capsys):
+    replica, output = str(tmp_path / "replica"), str(tmp_path / "out")
+    assert main(["sync", school_dir, replica, f"{output}/changes"]) == 0
+    landing = deliver(tmp_path / "landing/1", {"peers": ["ann;01.03.2000", "zed;01.03.2000"]})
+    assert main(["reconcile", replica, f"{output}/findings", landing]) == 1
+    assert "zed;01.03.2000" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="PEERLAKE_RELEASE_KEY"):
+        main(["pseudonymise", replica, f"{output}/release"])
+    # The key is made up for the test.
+    monkeypatch.setenv("PEERLAKE_RELEASE_KEY", "not-a-secret")
+    assert main(["pseudonymise", replica, f"{output}/release"]) == 0
+    assert capsys.readouterr().out.strip() == f"{output}/release/export-000001"
