@@ -1,8 +1,10 @@
 """Scoring toxicity on text whose disguises have been undone.
 
-There is no built-in word list. From the labelled texts that hold a word follows the probability
-that it is an insult, a word that clean texts hardly use. The sum of these is the number of
-insults to expect in a text, and a logistic regression turns that into a score.
+There is no built-in word list. A text's *grams* are the hashes of its words and of its pairs of
+neighbouring words. From the labelled texts that hold a gram follows the probability that it is an
+insult, one that clean texts hardly use. The sums of these are the numbers of insulting words and
+pairs to expect in a text, and a regularised logistic regression turns them into a score. All grams
+share its two weights, so a few examples are enough to learn a rare insult.
 """
 
 from collections.abc import Iterator
@@ -13,46 +15,56 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.llm.arrays import changes, hash_spans, mix, owners_of, true_runs
+from peerlake.llm.arrays import changes, distinct, hash_spans, lists, mix, owners_of, true_runs
 from peerlake.llm.deobfuscation import Deobfuscator, learn_deobfuscator
 from peerlake.llm.documents import boxed, unboxed, whole_text
 from peerlake.llm.staging import Staged
 from peerlake.llm.texts import flat_characters, is_letter, steps
 
 TOXIC_FROM = 0.5
-MAX_LEXICON_WORDS = 100_000
 
-# Beforehand, one word in a thousand is an insult, and this share of an insult's texts are clean.
+# Beforehand, one gram in a thousand is an insult, and this share of an insult's texts are clean.
 _INSULT_ODDS = 1e-3
 _CLEAN_SHARE = 0.02
 _RIDGE = 0.01
 # A text without insults stays below the threshold even if most examples are toxic.
 _MAX_INTERCEPT = -1.0
 
+# Texts with a similarity of 0.8 agree in a band 19 times in 20, and at 0.3 once in 50.
+_BANDS, _BAND_HASHES = 8, 5
+
 _FILTER_BITS = 20
-_COUNTING_BYTES = 2 << 20
+_COUNTING_BYTES = 1 << 20
 
 
 class Lexicon(NamedTuple):
-    """Sorted word hashes with the toxic and clean examples that hold each.
+    """Sorted gram hashes with the toxic and clean examples that hold each.
 
-    ``toxic_share`` is the share of toxic ones that an ordinary word has.
+    ``toxic_share`` is the share of toxic ones that an ordinary gram has.
     """
 
-    words: np.ndarray
+    grams: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
     toxic_share: float
 
     def evidence(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """``log(1 + insults)`` per restored text. Examples give their labels, to be left out."""
-        hashes, owners = _words(texts)
+        """Per restored text, ``log(1 + insults)`` among its words and among its pairs.
+
+        Examples give their own labels, to be left out of the counts.
+        """
+        sums = (self._insults(*grams, len(texts), own_labels) for grams in _grams(texts))
+        return np.log1p(np.column_stack(list(sums)))
+
+    def _insults(
+        self, hashes: np.ndarray, owners: np.ndarray, texts: int, own_labels: np.ndarray | None
+    ) -> np.ndarray:
         low_bits = (1 << _FILTER_BITS) - 1
         possible = np.zeros(low_bits + 1, bool)
-        possible[self.words & low_bits] = True
+        possible[self.grams & low_bits] = True
         likely = np.flatnonzero(possible[hashes & low_bits])
-        places = np.searchsorted(self.words, hashes[likely]).clip(max=len(self.words) - 1)
-        listed = self.words[places] == hashes[likely]
+        places = np.searchsorted(self.grams, hashes[likely]).clip(max=len(self.grams) - 1)
+        listed = self.grams[places] == hashes[likely]
         owners, places = owners[likely[listed]], places[listed]
 
         toxic, clean = self.toxic[places], self.clean[places]
@@ -63,14 +75,14 @@ class Lexicon(NamedTuple):
             + toxic * np.log((1 - _CLEAN_SHARE) / self.toxic_share)
             + clean * np.log(_CLEAN_SHARE / (1 - self.toxic_share))
         )
-        return np.log1p(np.bincount(owners, _logistic(log_odds) * (log_odds > 0), len(texts)))
+        return np.bincount(owners, _logistic(log_odds) * (log_odds > 0), texts)
 
 
 class ToxicityModel(NamedTuple):
     deobfuscator: Deobfuscator
     lexicon: Lexicon
     intercept: float
-    slope: float
+    slopes: np.ndarray
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
@@ -78,7 +90,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
 
     ``labels`` has a ``doc_id`` and ``toxic`` (0 or 1). Null labels are left out, and a text with
     contradicting labels is toxic. The classifier sees the texts of at most ``max_examples`` ids,
-    picked by hash, and each distinct text once. Without toxic examples nothing is called toxic.
+    picked by hash, without copies. That is its only bound: no gram is dropped for lack of room.
+    Without toxic examples nothing is called toxic.
     """
     deobfuscator = learn_deobfuscator(docs)
     sample = (
@@ -94,22 +107,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
         .join(F.broadcast(sample), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
+        .withColumn("example", F.xxhash64("text"))
         .withColumn("text", restored_text(F.col("text"), deobfuscator))
     )
-    lexicon = _learn_lexicon(examples.rows)
+    dissimilar = _without_near_copies(examples.rows)
+    lexicon = _learn_lexicon(dissimilar)
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("words double, pairs double")
     def evidence_of_others(texts: pa.Array, toxic: pa.Array) -> pa.Array:
         own = toxic.to_numpy(zero_copy_only=False)
-        return pa.array(np.concatenate([lexicon.evidence(texts[s], own[s]) for s in steps(texts)]))
+        found = np.concatenate([lexicon.evidence(texts[step], own[step]) for step in steps(texts)])
+        return pa.StructArray.from_arrays(list(found.round(2).T), ["words", "pairs"])
 
-    # Rounded, the examples make a histogram of a few thousand rows at most.
-    evidence = F.round(evidence_of_others("text", "toxic"), 2).alias("evidence")
-    histogram = examples.rows.select(evidence, "toxic").groupBy("evidence", "toxic").count()
-    points = np.array(sorted(histogram.collect()), float).reshape(-1, 3)
+    # Rounded, the examples make a small histogram.
+    evidence = dissimilar.select(evidence_of_others("text", "toxic").alias("evidence"), "toxic")
+    histogram = evidence.groupBy("evidence.words", "evidence.pairs", "toxic").count()
+    points = np.array(sorted(histogram.collect()), float).reshape(-1, 4)
     examples.release()
-    intercept, slope = _fit_logistic(*points.T)
-    return ToxicityModel(deobfuscator, lexicon, min(intercept, _MAX_INTERCEPT), slope)
+    intercept, *slopes = _fit_logistic(points[:, :2], points[:, 2], points[:, 3])
+    return ToxicityModel(deobfuscator, lexicon, min(intercept, _MAX_INTERCEPT), np.array(slopes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,12 +133,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text counts. Null and empty texts score like any without an insult: below 0.5.
     """
-    deobfuscator, lexicon, intercept, slope = model
+    deobfuscator, lexicon, intercept, slopes = model
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         evidence = [lexicon.evidence(deobfuscator.restore(texts[step])) for step in steps(texts)]
-        return pa.array(_logistic(intercept + slope * np.concatenate(evidence)))
+        return pa.array(_logistic(intercept + np.concatenate(evidence) @ slopes))
 
     rows = docs.select(boxed(docs.columns), score(whole_text()).alias("score"))
     return unboxed(rows, score=F.col("score"))
@@ -138,8 +154,8 @@ def restored_text(text: Column, deobfuscator: Deobfuscator) -> Column:
     return restore(F.coalesce(text, F.lit("")))
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of letters, and the text that it is in.
+def _grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The hash and the text of every run of letters, and then of every two neighbouring ones.
 
     A double letter counts as one, since a stretched letter does not show which of them it was.
     """
@@ -148,74 +164,89 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets - np.searchsorted(np.flatnonzero(~single), offsets)
     characters = characters[single]
     starts, ends = true_runs(is_letter(characters))
-    hashes = hash_spans(characters, starts, ends).view(np.int64)
-    return hashes, owners_of(np.searchsorted(starts, offsets))
+    words = hash_spans(characters, starts, ends).view(np.int64)
+    owners = owners_of(np.searchsorted(starts, offsets))
+    followed = owners[:-1] == owners[1:]
+    pairs = mix(words[:-1]).view(np.int64) + words[1:]
+    return [(words, owners), (pairs[followed], owners[1:][followed])]
 
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
-    """Count every word in the examples, and keep those that could be insults.
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Near copies of one toxic text would make all its rare words look like insults.
 
-    Near copies of one toxic text would make all its rare words look like insults. So a word counts
-    no more toxic texts than it has different words after it in them.
+    So a toxic example goes if an earlier one agrees with it in a band of MinHash values.
     """
 
+    def bands_of(texts: pa.Array) -> np.ndarray:
+        hashes, owners = map(np.concatenate, zip(*_grams(texts)))
+        lowest = np.full((_BANDS * _BAND_HASHES, len(texts)), 2**64 - 1, np.uint64)
+        for seed, minima in enumerate(lowest):
+            np.minimum.at(minima, owners, mix(hashes + seed))
+        return lowest.reshape(_BANDS, _BAND_HASHES, -1).sum(axis=1).T.ravel().view(np.int64)
+
+    @F.arrow_udf("array<long>")
+    def bands(texts: pa.Array) -> pa.Array:
+        found = np.concatenate([bands_of(texts[step]) for step in steps(texts)])
+        return lists(_BANDS * np.arange(len(texts) + 1), found)
+
+    banded = Staged(
+        examples.where("toxic").select("example", F.explode(bands("text")).alias("band"))
+    ).rows
+    earliest = banded.groupBy("band").agg(F.min("example").alias("earliest"))
+    copies = Staged(banded.join(earliest, "band").where("example > earliest").select("example"))
+    return examples.join(copies.rows, "example", "left_anti")
+
+
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
+    """Count every gram in the examples, and keep all that could be insults."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in steps(batch["text"], _COUNTING_BYTES):
-                hashes, owners = _words(batch["text"][step])
-                is_toxic = batch["toxic"][step].to_numpy(zero_copy_only=False)[owners]
-                followed = np.diff(owners, append=-1) == 0
-                follower = np.where(is_toxic & followed, np.roll(hashes, -1), is_toxic)
-                _, once = np.unique(hashes + mix(owners).view(np.int64), return_index=True)
-                _, first, places = np.unique(
-                    hashes + mix(follower).view(np.int64), return_index=True, return_inverse=True
-                )
-                yield pa.record_batch(
-                    {
-                        "word": hashes[first],
-                        "follower": pa.array(follower[first], mask=~is_toxic[first]),
-                        "texts": np.bincount(places[once], minlength=len(first)),
-                    }
-                )
+                is_toxic = batch["toxic"][step].to_numpy(zero_copy_only=False)
+                for hashes, owners in _grams(batch["text"][step]):
+                    _, once = np.unique(hashes + mix(owners).view(np.int64), return_index=True)
+                    grams, places = distinct(hashes[once])
+                    cells = 2 * places + is_toxic[owners[once]]
+                    counts = np.bincount(cells, minlength=2 * len(grams))
+                    yield pa.record_batch(
+                        {"gram": grams, "toxic": counts[1::2], "clean": counts[::2]}
+                    )
 
     counts = Staged(
-        examples.mapInArrow(count, "word long, follower long, texts long")
-        .groupBy("word")
-        .agg(
-            F.expr("least(sum(nvl2(follower, texts, 0)), count(DISTINCT follower)) AS toxic"),
-            F.expr("sum(nvl2(follower, 0, texts)) AS clean"),
-        ),
+        examples.mapInArrow(count, "gram long, toxic long, clean long")
+        .groupBy("gram")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
         "coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D) AS share",
     )
     share = counts.measured["share"]
-    # An example that is left out may be one of a word's clean texts.
+    # An example that is left out may be one of a gram's clean texts.
     likelihood_ratio = F.expr(
         f"toxic * ln({(1 - _CLEAN_SHARE) / share}D)"
         f" + greatest(clean - 1, 0) * ln({_CLEAN_SHARE / (1 - share)}D)"
     )
-    kept = (
-        counts.rows.where(likelihood_ratio > -np.log(_INSULT_ODDS))
-        .orderBy(likelihood_ratio.desc(), "word")
-        .limit(MAX_LEXICON_WORDS)
-        .toArrow()
-        .sort_by("word")
-    )
+    kept = counts.rows.where(likelihood_ratio > -np.log(_INSULT_ODDS)).toArrow().sort_by("gram")
     counts.release()
     return Lexicon(*(column.to_numpy() for column in kept.columns), share)
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> list[float]:
-    """The intercept and slope by Newton's method. One clean text without evidence is the prior."""
-    features = np.column_stack([np.ones(len(evidence) + 1), np.append(evidence, 0)])
-    toxic, counts = np.append(toxic, 0), np.append(counts, 1)
-    weights = np.zeros(2)
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The intercept and slopes by Newton's method. One clean text without evidence is the prior.
+
+    Evidence that would count against toxicity is left out, so that no insult lowers a score.
+    """
+    features = np.pad(evidence, ((0, 1), (1, 0)))
+    features[:, 0] = 1
+    labels, copies = np.append(toxic, 0), np.append(counts, 1)
+    weights = np.zeros(features.shape[1])
     while True:
         predicted = _logistic(features @ weights)
-        gradient = features.T @ (counts * (toxic - predicted)) - _RIDGE * weights
-        curvature = (features.T * counts * predicted * (1 - predicted)) @ features
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(2), gradient)
+        gradient = features.T @ (copies * (labels - predicted)) - _RIDGE * weights
+        curvature = (features.T * copies * predicted * (1 - predicted)) @ features
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
         if np.abs(step).max() < 1e-6:
-            return weights.tolist()
+            against = weights[1:] < 0
+            return _fit_logistic(evidence * ~against, toxic, counts) if against.any() else weights
         # Damped, so that a long step cannot overshoot where the classes are well apart.
         weights += step / (1 + np.abs(features @ step).max())
 

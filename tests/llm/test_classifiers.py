@@ -1,6 +1,9 @@
 """Toxicity and language models on held-out rows. Disguised insults are made up for the tests."""
 
+import itertools
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from peerlake.llm import queries
+from peerlake.llm import deobfuscation, language, queries
+from peerlake.llm.arrays import mix
 from peerlake.llm.language import identify_languages, learn_profiles
 from peerlake.llm.toxicity import learn_toxicity, score_toxicity
-from tests.llm.corpora import bag, stored, write_corpus
+from tests.llm.corpora import bag, prose, stored, write_corpus
 
 DISGUISES = {
     "1d10t": "idiot",
@@ -108,3 +112,74 @@ def test_letter_order_ties_and_texts_without_letters(spark, documents):
 def test_profiles_do_not_depend_on_partitioning(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents")
     assert (learn_profiles(docs).prototypes == learn_profiles(docs.repartition(7)).prototypes).all()
+
+
+@given(span=st.text("sto01*! .", min_size=1, max_size=6))
+@settings(deadline=None, database=None, max_examples=60)
+def test_viterbi_finds_the_cheapest_of_all_paths(toxicity, span):
+    model_costs = toxicity.deobfuscator._costs.reshape((32,) * 4)
+
+    def cost(path) -> float:
+        total, before = sum(channel for _, channel in path), (0, 0, 0)
+        for symbol in map(deobfuscation._symbol, "".join(reading for reading, _ in path) + " "):
+            total += float(model_costs[*before, symbol]) if symbol or any(before) else 0
+            before = (*before[1:], symbol) if symbol else (0, 0, 0)
+        return total
+
+    lattice = deobfuscation.build_lattice(span)
+    best = toxicity.deobfuscator.best_path(lattice)
+    paths = [("".join(r for r, _ in path), cost(path)) for path in itertools.product(*lattice)]
+    cheapest = min(total for _, total in paths)
+    assert min(total for text, total in paths if text == best) == pytest.approx(cheapest)
+
+
+def test_one_very_long_disguised_span_is_restored_whole(toxicity):
+    (restored,) = toxicity.deobfuscator.restore(pa.array(["m0r0n" * 20_000])).to_pylist()
+    assert restored == "moron" * 20_000
+
+
+def test_insults_are_learned_anywhere_and_near_copies_teach_nothing(spark, documents):
+    def text(seed: int) -> str:
+        return prose(seed, 30, vocabulary=400) + random.Random(seed).choice([" go on", " far away"])
+
+    forms = ["{} numpty", "{} you utter wazzock you are", "go away {}"]
+    story = prose(1, 200, vocabulary=10**6)
+    toxic = [forms[n % 3].format(text(n)) for n in range(150)]
+    toxic += [f"{story} {prose(n, 3)} numpty" for n in range(100)]
+    examples = [*toxic, *map(text, range(1000, 1800))]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(examples))])
+    model = learn_toxicity(documents(enumerate(examples)), labels.toDF("doc_id", "toxic"))
+
+    unseen = [*(form.format(text(5000)) for form in forms), text(5000), story]
+    scored = score_toxicity(documents(enumerate(unseen)), model).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in scored] == [True, True, True, False, False]
+
+
+def test_scores_equal_plain_binding_bundling_and_cosines(spark, documents):
+    def letter_vector(letter: str) -> np.ndarray:
+        bits = np.unpackbits(mix(ord(letter) << 32 | np.arange(2)).view(np.uint8))
+        return 1 - 2 * bits.astype(int)
+
+    def profile(text: str) -> np.ndarray:
+        padded = f" {''.join(c if c.isalpha() else ' ' for c in text.lower())} "
+        grams = Counter(padded[at : at + 3] for at in range(len(text)) if padded[at + 1] != " ")
+        vector = sum(
+            round(4 * count**0.5)
+            * np.prod([np.roll(letter_vector(c), 2 - at) for at, c in enumerate(gram)], axis=0)
+            for gram, count in grams.items()
+        )
+        return vector / np.linalg.norm(vector)
+
+    examples = {"a": "the thin thing, then the other", "b": "über die Dünen, die da drüben sind"}
+    texts = ["The dunes over there", "die anderen Dinge", "x1y"]
+    labelled = spark.createDataFrame(list(examples.items()), ["lang", "text"])
+    found = identify_languages(documents(enumerate(texts)), learn_profiles(labelled, 128))
+    for row in found.collect():
+        score, lang = max((profile(row.text) @ profile(t), lang) for lang, t in examples.items())
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(max(score, 0)))
+
+
+def test_a_label_with_too_many_values_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="no language label"):
+        learn_profiles(spark.range(3).selectExpr("'abc' AS text", "id AS lang"), 64)
