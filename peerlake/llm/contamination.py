@@ -1,11 +1,14 @@
 """Finding benchmark items in a corpus, even with other numbers, names and units in them.
 
-Texts are cut into case-folded words and numbers, and punctuation is dropped. In a text's *template*
-each number, name and unit is a typed slot. Windows of templates are hash-joined with those of the
-benchmark, and windows that line up count only if their slots are filled consistently.
+Texts are cut into case-folded words and numbers, or into characters where a script has no spaces,
+and punctuation is dropped. In a text's *template* each number, name and unit is one typed slot,
+even if it has several words. Windows of templates are hash-joined with those of the benchmark, and
+windows that line up count as far as their slots are filled consistently.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,38 +39,54 @@ UNIT_NAMES = """
     cent dollar euro degree
 """.split()
 
-_FILTER_BITS_PER_WINDOW, _MAX_FILTER_BITS = 512, 1 << 28
-_WINDOW_ROWS = "window long, start long, kinds array<byte>, fills array<long>"
+# The code points of scripts that put no spaces between words: Thai to Myanmar, Khmer, kana and Han.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFD),
+)
+
+# A shorter template fits too many texts by chance, so such an item matches only as it is written.
+MIN_TEMPLATE_TOKENS = 5
+
+_FILTER_BITS_PER_WINDOW, _MAX_FILTER_BITS = 256, 1 << 28
+_WINDOW_ROWS = "templated boolean, window long, start long, kinds array<byte>, fills array<long>"
+
+# Some windows of one width: that width, their starts and their hashes.
+_Windows = tuple[int, np.ndarray, np.ndarray]
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_match: int = 13, min_item: int = 5
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_match: int = 13
 ) -> DataFrame:
     """``docs`` with the ``leaks`` of ``benchmark`` items ``(item_id, text)`` that its text holds.
 
     Windows of ``window`` tokens that match one item at one offset are a leak if they cover
-    ``min_match`` of its tokens, or all of a shorter item, and their slots are consistent: each of
-    the item's values is replaced in one way throughout, and different names stay different. A
-    window that is mostly slots proves nothing, so windows also match as they are written, which
-    covers formulas and changes of case. Items that are null or have fewer than ``min_item`` tokens
-    cannot be told from chance and are not looked for.
+    ``min_match`` of its tokens, or all of a shorter item, however short. They match as written,
+    which covers formulas and changes of case, or as templates of which at most half are slots.
+    Of a template, the longest stretch counts inside which each of the item's values is replaced in
+    one way and different names stay different. So more text around a leak never hides it.
 
     Adds ``leaks``, the best ``(item_id, matched_tokens, item_tokens, reparameterised)`` of each
     item in order, and ``contaminated``. Null and empty texts are clean, as are all texts under an
-    empty benchmark. Repeated items count once, and copies of a text get the same result.
+    empty benchmark. An item without a word or number is in no text. Repeated items count once, and
+    copies of a text get the same result.
     """
-    if not 0 < min_item <= window <= min_match:
-        raise ValueError("expected 0 < min_item <= window <= min_match")
+    if not 0 < window <= min_match:
+        raise ValueError("expected 0 < window <= min_match")
     items = benchmark.select(
         F.struct("item_id", text_key().alias("text_key")).alias("key"), whole_text().alias("text")
     )
 
-    def item_windows(tokens: _Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def item_windows(tokens: _Tokens) -> Iterator[_Windows]:
         widths = np.minimum(np.diff(tokens.offsets), window)[tokens.owners]
-        for width in range(min_item, window + 1):
-            for starts, hashes in tokens.windows(width):
-                fitting = widths[starts] == width
-                yield width, starts[fitting], hashes[fitting]
+        for width in np.unique(widths).tolist():
+            starts, hashes = tokens.windows(width)
+            fitting = widths[starts] == width
+            yield width, starts[fitting], hashes[fitting]
 
     known = Staged(
         _windows(items.distinct(), item_windows),
@@ -102,43 +121,28 @@ def _probe(docs: DataFrame, known: DataFrame, windows: int, widths: Sequence[int
     bloom = docs.sparkSession.sparkContext.broadcast(words)
     widths = sorted(widths)
 
-    def likely_windows(tokens: _Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def likely_windows(tokens: _Tokens) -> Iterator[_Windows]:
         for width in widths:
-            for starts, hashes in tokens.windows(width):
-                for shift in (0, 32):
-                    place = hashes >> shift & bits - 1
-                    passing = np.flatnonzero(bloom.value[place >> 6] >> (place & 63) & 1)
-                    starts, hashes = starts[passing], hashes[passing]
-                yield width, starts, hashes
+            starts, hashes = tokens.windows(width)
+            for shift in (0, 32):
+                place = hashes >> shift & bits - 1
+                passing = np.flatnonzero(bloom.value[place >> 6] >> (place & 63) & 1)
+                starts, hashes = starts[passing], hashes[passing]
+            yield width, starts, hashes
 
     return _windows(
         docs.select(text_key().alias("key"), whole_text().alias("text")), likely_windows
     )
 
 
-def _windows(
-    texts: DataFrame, choose: Callable[["_Tokens"], Iterator[tuple[int, np.ndarray, np.ndarray]]]
-) -> DataFrame:
-    """A row for each window of ``(key, text)`` that ``choose`` gives: width, starts, hashes."""
+def _windows(texts: DataFrame, choose: Callable[["_Tokens"], Iterator[_Windows]]) -> DataFrame:
+    """A row for each window of ``(key, text)``, written or templated, that ``choose`` gives."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in steps(batch["text"]):
-                tokens = _Tokens(batch["text"][step])
-                for width, starts, hashes in choose(tokens):
-                    owners = tokens.owners[starts]
-                    inside = np.add.outer(starts, np.arange(width)).ravel()
-                    offsets = width * np.arange(len(starts) + 1)
-                    yield pa.record_batch(
-                        {
-                            "key": batch["key"][step].take(owners),
-                            "tokens": np.diff(tokens.offsets)[owners],
-                            "window": hashes,
-                            "start": starts - tokens.offsets[owners],
-                            "kinds": lists(offsets, tokens.kinds[inside]),
-                            "fills": lists(offsets, tokens.values[inside].view(np.int64)),
-                        }
-                    )
+                for tokens in _readings(batch["text"][step]):
+                    yield from (tokens.rows(batch["key"][step], *some) for some in choose(tokens))
 
     key_type = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(cut, f"key {key_type}, tokens long, {_WINDOW_ROWS}")
@@ -146,28 +150,40 @@ def _windows(
 
 def _leaks(probed: DataFrame, known: DataFrame, min_match: int) -> DataFrame:
     """``(key, leaks)``. An alignment's group is bounded by the length of its item."""
-    originals = known.toDF("item", "item_tokens", "window", "place", "kinds", "originals")
-    slots = f"filter(arrays_zip(kinds, originals, fills), slot -> slot.kinds <> {WORD})"
-    places = "sequence(place, place + size(kinds) - 1)"
+
+    @F.arrow_udf("int")
+    def consistent(places: pa.Array, slots: pa.Array) -> pa.Array:
+        stretches = map(_longest_consistent, places.to_pylist(), slots.to_pylist())
+        return pa.array(stretches, pa.int32())
+
+    originals = known.toDF(
+        "item", "item_tokens", "templated", "window", "place", "kind", "original"
+    )
+    slots = f"filter(arrays_zip(place, kind, original, fills), slot -> slot.kind <> {WORD})"
+    enough = F.least(F.lit(min_match), "item_tokens")
+    # Only the few alignments with a changed slot are handed to Python.
+    changed = (F.when(~F.col("verbatim"), F.col(name)) for name in ("places", "slots"))
     alignments = (
-        probed.select("key", "window", "start", "fills")
-        .join(originals, "window")
-        .groupBy("key", "item", "item_tokens", F.expr("start - place AS offset"))
+        probed.select("key", "templated", "window", "start", "fills")
+        .join(originals, ["templated", "window"])
+        .withColumn("offset", F.col("start") - F.col("place"))
+        .withColumn("place", F.expr("sequence(place, place + size(kind) - 1)"))
+        .groupBy("key", "item", "item_tokens", "templated", "offset")
         .agg(
             *exprs(
-                f"size(array_distinct(flatten(collect_set({places})))) AS matched_tokens",
-                f"array_distinct(flatten(collect_set({slots}))) AS slots",
+                "sort_array(array_distinct(flatten(collect_set(place)))) AS places",
+                f"sort_array(array_distinct(flatten(collect_set({slots})))) AS slots",
             )
         )
+        .where(F.size("places") >= enough)
+        .withColumn("verbatim", F.expr("slots.original = slots.fills"))
+        .withColumn("matched_tokens", F.coalesce(consistent(*changed), F.size("places")))
     )
-    names = f"filter(slots, slot -> slot.kinds = {NAME})"
+    is_leak = (F.col("matched_tokens") >= enough).alias("is_leak")
     return (
-        alignments.where(f"matched_tokens >= least({min_match}, item_tokens)")
-        .where("size(array_distinct(slots.originals)) = size(slots)")
-        .where(f"size(array_distinct({names}.fills)) = size({names})")
-        .withColumn("verbatim", F.expr("forall(slots, slot -> slot.originals = slot.fills)"))
-        .groupBy("key", "item.item_id")
-        .agg(F.expr("max((matched_tokens, verbatim, item_tokens)) AS best"))
+        alignments.groupBy("key", "item.item_id")
+        .agg(F.max(F.struct(is_leak, "matched_tokens", "verbatim", "item_tokens")).alias("best"))
+        .where("best.is_leak")
         .selectExpr("key", "item_id", "best.*", "NOT best.verbatim AS reparameterised")
         .groupBy("key")
         .agg(
@@ -180,8 +196,74 @@ def _leaks(probed: DataFrame, known: DataFrame, min_match: int) -> DataFrame:
     )
 
 
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each word and number, its kind by its looks, and the offsets of each text's."""
+def _longest_consistent(places: list[int] | None, slots: list[dict] | None) -> int | None:
+    """The most of the matched ``places`` in one stretch whose inner ``slots`` do not conflict.
+
+    The slots at its two ends are not checked, as they may have merged with the text around it.
+    """
+    if places is None:
+        return None
+    last_fill, last_name = {}, {}
+    first, longest = places[0], 0
+    for place, kind, original, fill in map(dict.values, slots):
+        longest = max(longest, bisect_right(places, place) - bisect_left(places, first))
+        ties = [(last_fill, original, fill)] + [(last_name, fill, original)] * (kind == NAME)
+        for latest, one, other in ties:
+            earlier_place, earlier = latest.get(one, (first, other))
+            if earlier != other:
+                first = max(first, earlier_place)
+            latest[one] = place, other
+    return max(longest, len(places) - bisect_left(places, first))
+
+
+class _Tokens(NamedTuple):
+    """One reading of some texts: the hashes of its tokens, their kinds and the text of each."""
+
+    templated: bool
+    values: np.ndarray
+    kinds: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of the windows that lie in one text and are telling."""
+        count = max(len(self.values) - width + 1, 0)
+        first, past = slice(count), slice(width, None)
+        telling, symbols = self.owners[first] == self.owners[width - 1 :], self.values
+        if self.templated:
+            is_slot = self.kinds != WORD
+            telling &= 2 * span_sums(is_slot, first, past) <= width
+            telling &= (np.diff(self.offsets) >= MIN_TEMPLATE_TOKENS)[self.owners[first]]
+            symbols = np.where(is_slot, mix(np.arange(4))[self.kinds], self.values)
+        return np.flatnonzero(telling), rabin_karp(symbols, first, past)[telling].view(np.int64)
+
+    def rows(
+        self, keys: pa.Array, width: int, starts: np.ndarray, hashes: np.ndarray
+    ) -> pa.RecordBatch:
+        owners, inside = self.owners[starts], np.add.outer(starts, np.arange(width)).ravel()
+        offsets = width * np.arange(len(starts) + 1)
+        return pa.record_batch(
+            {
+                "key": keys.take(owners),
+                "tokens": np.diff(self.offsets)[owners],
+                "templated": np.full(len(starts), self.templated),
+                "window": hashes,
+                "start": starts - self.offsets[owners],
+                "kinds": lists(offsets, self.kinds[inside]),
+                "fills": lists(offsets, self.values[inside].view(np.int64)),
+            }
+        )
+
+
+_IS_UNSPACED = np.zeros(0x40000, bool)
+_IS_UNSPACED[np.concatenate([np.arange(low, high + 1) for low, high in UNSPACED_SCRIPTS])] = True
+
+
+def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per token its hash, its kind by its looks, and whether only a space or hyphen precedes it.
+
+    Then come the offsets of each text's tokens.
+    """
     written, _ = flat_characters(texts)
     characters, offsets = flat_characters(pc.utf8_lower(texts))
     numeric = (characters >= ord("0")) & (characters <= ord("9"))
@@ -189,15 +271,18 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numeric[1:-1] |= marks[1:-1] & numeric[:-2] & numeric[2:]
 
     classes = is_letter(characters).view(np.int8) + 2 * numeric.view(np.int8)
-    edges = np.flatnonzero(changes(classes))
+    alone = _IS_UNSPACED.take(characters, mode="clip")
+    edges = np.flatnonzero(changes(classes) | changes(alone) | alone)
     tokens = np.flatnonzero(classes[edges])
     starts, ends = edges[tokens], edges[tokens + 1]
     capitalised = (written[starts] != characters[starts]) & (
         written[ends - 1] == characters[ends - 1]
     )
     kinds = np.select([numeric[starts], capitalised], [NUMBER, NAME], WORD).astype(np.int8)
+    between = characters[starts - 1]
+    joined = (starts == np.roll(ends, 1) + 1) & ((between == ord(" ")) | (between == ord("-")))
     narrow = (characters ^ characters >> 16).astype(np.uint16)
-    return hash_spans(narrow, starts, ends), kinds, np.searchsorted(starts, offsets)
+    return hash_spans(narrow, starts, ends), kinds, joined, np.searchsorted(starts, offsets)
 
 
 _LISTED = {
@@ -208,25 +293,14 @@ _LISTED = {
 }
 
 
-class _Tokens:
-    """The tokens of some texts: their ``values`` as hashes, their ``kinds`` and ``owners``."""
-
-    def __init__(self, texts: pa.Array):
-        self.values, self.kinds, self.offsets = _tokenize(texts)
-        self.owners = owners_of(self.offsets)
-        for kind, listed in _LISTED.items():
-            found = pc.is_in(self.values, pa.array(listed))
-            self.kinds[found.to_numpy(zero_copy_only=False)] = kind
+def _readings(texts: pa.Array) -> Iterator[_Tokens]:
+    """The texts as written, and then as templates, where neighbouring slots of a kind are one."""
+    values, kinds, joined, offsets = _tokenize(texts)
+    owners = owners_of(offsets)
+    yield _Tokens(False, values, np.full_like(kinds, WORD), owners, offsets)
 
-    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Starts and hashes: of all windows as written, then of the templates that differ."""
-        count = max(len(self.values) - width + 1, 0)
-        first, past = slice(count), slice(width, None)
-        whole = self.owners[first] == self.owners[width - 1 :]
-        yield np.flatnonzero(whole), rabin_karp(self.values, first, past)[whole].view(np.int64)
-
-        is_slot = self.kinds != WORD
-        slots = span_sums(is_slot, first, past)
-        telling = whole & (slots > 0) & (2 * slots <= width)
-        template = np.where(is_slot, mix(np.arange(4))[self.kinds], self.values)
-        yield np.flatnonzero(telling), rabin_karp(template, first, past)[telling].view(np.int64)
+    for kind, listed in _LISTED.items():
+        kinds[pc.is_in(values, pa.array(listed)).to_numpy(zero_copy_only=False)] = kind
+    heads = np.flatnonzero((kinds == WORD) | changes(kinds) | ~joined)
+    fills = span_sums(values, heads, np.append(heads, len(values))[1:])
+    yield _Tokens(True, fills, kinds[heads], owners[heads], np.searchsorted(heads, offsets))

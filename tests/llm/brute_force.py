@@ -74,3 +74,23 @@ def jaccard_components(rows: list[tuple], width: int, threshold: str):
     for place, (doc_id, _) in enumerate(rows):
         members = (row[0] for row, label in zip(rows, component) if label == component[place])
         yield doc_id, len(sets[place]), min(members, key=rank), links[place]
+
+
+def is_rewrite(item: list[tuple], text: list[tuple], min_match: int = 13) -> bool:
+    """Whether two fillings ``(kind, value)`` of one template agree over a long enough stretch."""
+    if len(item) < 5:
+        return item == text
+
+    def is_consistent(stretch: list[tuple]) -> bool:
+        return all(
+            (a != b or fill == other) and (a == b or fill != other or a[0] != "name")
+            for (a, fill), (b, other) in combinations(stretch[1:-1], 2)
+        )
+
+    def as_written(tokens: list[tuple]) -> list:
+        words = re.findall(r"[^ -]+", " ".join(value for _, value in tokens))
+        return windows_of(words, min_match)
+
+    stretches = windows_of(list(zip(item, text)), min(min_match, len(item)))
+    is_verbatim = any(passage in as_written(text) for passage in as_written(item))
+    return is_verbatim or any(map(is_consistent, stretches))
