@@ -120,9 +120,8 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES``, its own or that of its aliases."""
-    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES)).select(
-        "page_id", "host", "path", "rule", "verdict", "alias_rule", "alias_group"
-    )
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, rule_table(spark, URL_RULES), carry=["page_id"])
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

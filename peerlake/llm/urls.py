@@ -1,6 +1,6 @@
 """URL block lists that also catch a blocked page's aliases."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,15 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """``pages``, which have a ``url`` and ``html``, with a verdict of ``allow`` or ``block``.
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    redirects: DataFrame | None = None,
+    carry: Sequence[str] = ("url",),
+) -> DataFrame:
+    """The ``carry`` columns of ``pages`` with a verdict of ``allow`` or ``block``.
+
+    Pages have a ``url`` and ``html``, which is read only for its links and is never shuffled.
 
     A rule ``(verdict, host, path)`` fits its host and all subdomains where the path starts with
     its own. The longest rule decides, and of equally long ones that which allows.
@@ -70,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     # "allow" sorts before "block", which gives it precedence.
     spread = in_groups(ruled).groupBy("alias_group").agg(F.min("own").alias("inherited"))
-    rows = lookup_join(pages.select(boxed(pages.columns), url.alias("url")), ruled, ["url"])
+    rows = lookup_join(pages.select(boxed(carry), url.alias("url")), ruled, ["url"])
     return unboxed(
         lookup_join(in_groups(rows), spread, ["alias_group"]),
         host=url_host(F.col("url")),

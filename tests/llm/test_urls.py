@@ -1,7 +1,11 @@
 """URL rules and their spread to aliases. The pages are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
+from peerlake.llm import queries
 from peerlake.llm.urls import judge_urls, page_links, rule_table
 
 RULES = [
@@ -72,3 +76,38 @@ def test_references_are_resolved_against_their_page(spark):
 def test_without_rules_everything_is_allowed(spark):
     pages = spark.createDataFrame([("http://bad.test/", "")], ["url", "html"])
     assert judge_urls(pages, rule_table(spark, [])).first().verdict == "allow"
+
+
+def test_verdicts_equal_a_plain_union_find(spark):
+    chance = random.Random(2)
+    hosts = chance.choices(["plain", "bad", "good"], [30, 3, 1], k=900)
+    hosts[:400] = ["plain"] * 399 + ["bad"]
+    urls = [f"http://{host}.test/{number}" for number, host in enumerate(hosts)]
+    chain, hub = [(n, n + 1) for n in range(399)], [(n, 400) for n in range(401, 550)]
+    links = dict([*chain, *hub, *((n, chance.randrange(550, 900)) for n in range(550, 800))])
+
+    parents = list(range(len(urls)))
+
+    def root(node: int) -> int:
+        while parents[node] != node:
+            node = parents[node]
+        return node
+
+    for source, target in links.items():
+        parents[root(source)] = root(target)
+    ruled = {(root(node), host) for node, host in enumerate(hosts)}
+    inherits = {group for group, host in ruled if host == "bad" and (group, "good") not in ruled}
+    blocked = {
+        url
+        for node, (url, host) in enumerate(zip(urls, hosts))
+        if host == "bad" or host == "plain" and root(node) in inherits
+    }
+    pages = [(url, canonical(urls[links[n]]) if n in links else "") for n, url in enumerate(urls)]
+    found = judge_urls(spark.createDataFrame(pages, ["url", "html"]), rule_table(spark, RULES))
+    assert {row.url for row in found.collect() if row.verdict == "block"} == blocked
+
+
+def test_html_is_read_only_for_its_links(spark, small_dir, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    queries.url_verdicts(spark, small_dir).explain("formatted")
+    assert not re.search(r"html[#:]", capsys.readouterr().out)
