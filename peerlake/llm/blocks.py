@@ -8,6 +8,9 @@ answers are co-grouped with the block, which still knows where each key occurred
 A frequent key therefore costs one entry per block however often it occurs, and the number of
 buckets grows with the corpus so that their size does not. With very many buckets, a packed row
 holds few keys, and the plan turns smoothly into a plain shuffle of pre-aggregated rows.
+
+The bucket of a key that is in every block would still hear from all of them. Such a crowded bucket
+is salted by block. Where its keys need totals, each salt merges its rows into one and asks in turn.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,10 +24,15 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlake.llm.arrays import changes, lists, owners_of, span_sums
 from peerlake.llm.staging import Staged
 from peerlake.llm.texts import from_bytes, raw_bytes, steps
+from peerlake.operators.combine import lookup_join
+
+# A task answers about this many packed rows of one bucket at most.
+GROUP_ROWS = 1 << 21
 
 # What blocks and buckets tell each other: a few columns with one list of integers per message.
 Parcels = list[pa.ListArray]
@@ -65,7 +73,8 @@ def cut_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
 
 def stage_blocks(rows: DataFrame, block_bytes: int) -> Staged:
     """Blocks that every later pass, and every retry of a lost task, finds exactly the same."""
-    return Staged(cut_blocks(rows, block_bytes), "coalesce(sum(text_bytes), 0) AS text_bytes")
+    measures = ("coalesce(sum(text_bytes), 0) AS text_bytes", "count(*) AS blocks")
+    return Staged(cut_blocks(rows, block_bytes), *measures)
 
 
 def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> int:
@@ -81,16 +90,14 @@ def deal(routes: np.ndarray, buckets: int) -> Deal:
     return Deal(tagged & 0xFFFFFFFF, np.append(firsts, len(routes)), tagged[firsts] >> 32)
 
 
-def ask_buckets(
+def send_requests(
     blocks: DataFrame,
     ask: Callable[[pa.RecordBatch], tuple[np.ndarray, Parcels]],
-    answer: Callable[..., Parcels],
     cut_at: int | None = None,
 ) -> DataFrame:
-    """The replies to the parcels that ``ask`` addresses to buckets, for every block.
+    """``(bucket, block, parcel)`` for the parcels that ``ask`` addresses to buckets.
 
-    ``answer`` takes the columns of all parcels of one bucket and replies row by row. With
-    ``cut_at``, ``blocks`` are still rows, and the asking worker cuts them as ``cut_blocks`` would.
+    With ``cut_at``, ``blocks`` are still rows, and the worker cuts them as ``cut_blocks`` would.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,12 +108,17 @@ def ask_buckets(
                 yield pa.record_batch({**addresses, "parcel": _pack(parcels)})
                 _release_memory()
 
-    def reply(requests: pa.Table) -> pa.Table:
-        parcels = _pack(answer(*_unpack(requests["parcel"])))
-        _release_memory()
-        return requests.set_column(2, "parcel", parcels)
+    return blocks.mapInArrow(send, _PARCEL_ROWS)
 
-    return blocks.mapInArrow(send, _PARCEL_ROWS).groupBy("bucket").applyInArrow(reply, _PARCEL_ROWS)
+
+def answer_requests(requests: DataFrame, senders: int, answer: Callable[..., Parcels]) -> DataFrame:
+    """The replies to the requests of about ``senders`` blocks, where no reply depends on another.
+
+    ``answer`` takes the columns of many parcels of one bucket and replies row by row.
+    """
+    calm, crowded = _split_crowded(requests, senders)
+    replies = _replies(calm, answer)
+    return replies if crowded is None else replies.union(_replies(crowded, answer, "salt"))
 
 
 def read_replies(replies: pa.Table) -> list[np.ndarray]:
@@ -153,18 +165,7 @@ def aggregate_by_key(
         found = read(rows)
         examples, values, _ = _reduce(found.keys, found.values, combine)
         order, offsets, addressed = deal(found.routes[examples], buckets)
-        keys = found.keys[examples[order]]
-        # A parcel's keys ascend, so the gaps between them take fewer bits.
-        gaps = np.diff(keys, prepend=np.uint64(0))
-        gaps[offsets[:-1]] = keys[offsets[:-1]]
-        return addressed, [lists(offsets, gaps), lists(offsets, values[order])]
-
-    def answer(gaps: pa.ListArray, given: pa.ListArray) -> Parcels:
-        offsets, values = given.offsets.to_numpy(), given.values.to_numpy()
-        keys = span_sums(gaps.values.to_numpy(), offsets[owners_of(offsets)], slice(1, None))
-        _, totals, groups = _reduce(keys, values, combine)
-        # Most keys occur in one block only. Their correction is zero and compresses away.
-        return [lists(offsets, totals[groups] ^ values)]
+        return addressed, _keyed_parcels(offsets, found.keys[examples[order]], values[order])
 
     def join_back(rows: pa.RecordBatch, replies: pa.Table) -> pa.Table:
         found = read(rows)
@@ -173,10 +174,84 @@ def aggregate_by_key(
             totals[deal(found.routes[examples], buckets).order] ^= read_replies(replies)[0]
         return finish(found, totals[groups])
 
-    replies = Staged(ask_buckets(blocks.rows, ask, answer))
+    replies = Staged(_totals(send_requests(blocks.rows, ask), blocks.measured["blocks"], combine))
     return revisit(blocks.rows, replies.rows, join_back, schema)
 
 
+def _keyed_parcels(offsets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> Parcels:
+    """A parcel's keys ascend, so the gaps between them take fewer bits."""
+    gaps = np.diff(keys, prepend=keys[:1])
+    gaps[offsets[:-1]] = keys[offsets[:-1]]
+    return [lists(offsets, gaps), lists(offsets, values)]
+
+
+class _Tally:
+    """The distinct ``keys`` of some keyed parcels, with the ``totals`` of their values."""
+
+    def __init__(self, combine: np.ufunc, gaps: pa.ListArray, given: pa.ListArray):
+        self._offsets, self._values = given.offsets.to_numpy(), given.values.to_numpy()
+        starts = self._offsets[owners_of(self._offsets)]
+        keys = span_sums(gaps.values.to_numpy(), starts, slice(1, None))
+        examples, self.totals, self._groups = _reduce(keys, self._values, combine)
+        self.keys = keys[examples]
+
+    def corrections(self) -> Parcels:
+        """Most keys occur in one block only. Their correction is zero and compresses away."""
+        return [lists(self._offsets, self.totals[self._groups] ^ self._values)]
+
+
+def _totals(requests: DataFrame, senders: int, combine: np.ufunc) -> DataFrame:
+    """For each keyed parcel, what turns its values into those combined over all ``senders``."""
+    calm, crowded = _split_crowded(requests, senders)
+    replies = _replies(calm, lambda *parcels: _Tally(combine, *parcels).corrections())
+    if crowded is None:
+        return replies
+
+    def merge(asked: pa.Table) -> pa.Table:
+        tally = _Tally(combine, *_unpack(asked["parcel"]))
+        parcel = _pack(_keyed_parcels(np.array([0, len(tally.keys)]), tally.keys, tally.totals))
+        sender = {"bucket": asked["bucket"][:1], "block": asked["salt"][:1]}
+        return pa.table({**sender, "parcel": parcel})
+
+    def hand_down(asked: pa.Table, reply: pa.Table) -> pa.Table:
+        tally = _Tally(combine, *_unpack(asked["parcel"]))
+        tally.totals ^= read_replies(reply)[0]
+        return _addressed(asked, tally.corrections())
+
+    salts = crowded.groupBy("bucket", "salt")
+    merged = _totals(salts.applyInArrow(merge, _PARCEL_ROWS), -(-senders // GROUP_ROWS), combine)
+    from_above = Staged(merged).rows.groupBy("bucket", "block")
+    return replies.union(salts.cogroup(from_above).applyInArrow(hand_down, _PARCEL_ROWS))
+
+
+def _split_crowded(requests: DataFrame, senders: int) -> tuple[DataFrame, DataFrame | None]:
+    """The requests to buckets that one task can answer, and the others, if any, with a ``salt``."""
+    if senders <= GROUP_ROWS:
+        return requests, None
+    requests = Staged(requests).rows
+    salts = requests.groupBy("bucket").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("salts"))
+    crowded = Staged(salts.where("salts > 1"), "count(*) AS buckets")
+    if not crowded.measured["buckets"]:
+        return requests, None
+    salted = lookup_join(requests, crowded.rows, ["bucket"], "inner").selectExpr(
+        *requests.columns, "pmod(xxhash64(block, salts), salts) AS salt"
+    )
+    return lookup_join(requests, crowded.rows, ["bucket"], "left_anti"), salted
+
+
+def _replies(requests: DataFrame, answer: Callable[..., Parcels], *salt: str) -> DataFrame:
+    def reply(asked: pa.Table) -> pa.Table:
+        return _addressed(asked, answer(*_unpack(asked["parcel"])))
+
+    return requests.groupBy("bucket", *salt).applyInArrow(reply, _PARCEL_ROWS)
+
+
+def _addressed(asked: pa.Table, parcels: Parcels) -> pa.Table:
+    replies = asked.select(["bucket", "block"]).append_column("parcel", _pack(parcels))
+    _release_memory()
+    return replies
+
+
 def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     identity = blake2b(b"%d" % TaskContext.get().partitionId(), digest_size=8)
     for batch in batches:

@@ -32,6 +32,11 @@ def id_rank(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(_LAST_ID))
 
 
+def tie_rank(*columns: Column) -> Column:
+    """A hash of columns of any type, which orders rows with one id however they are partitioned."""
+    return F.xxhash64(*(column.cast("string") for column in columns))
+
+
 def is_held_out() -> Column:
     """Whether a row is in the stable fifth of ids that no model learns from. A null id is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from peerlake.llm.documents import boxed, id_rank, unboxed, whole_text
+from peerlake.llm.documents import boxed, id_rank, tie_rank, unboxed, whole_text
 from peerlake.llm.staging import Staged
 from peerlake.operators.combine import lookup_join
 
@@ -28,14 +28,14 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     bytes are compared inside each group, so a collision never costs a document. Null and empty
     texts form one group.
 
-    Exactly one row of a group is kept: that with the smallest id, null last. Of rows that tie, as
-    repeated rows do, it is the first one read. Only texts that share their hash are compared. A hot
+    Exactly one row of a group is kept: that with the smallest id, null last, and of several such
+    the one whose columns have the lowest hash. Only texts that share their hash are compared. A hot
     group is reduced before each aggregation, and split by adaptive execution in each join.
     """
     suspects, loners = _split_by_shared_hash(docs)
     text, doc_id = normalized_text("source_row.text"), F.col("source_row.doc_id")
 
-    keeper = F.min(F.struct(id_rank("source_row.doc_id"), "row_no", doc_id))
+    keeper = F.min(F.struct(*_precedence(), "row_no", doc_id))
     groups = (
         _equal_texts(suspects)
         .agg(keeper.alias("keeper"), F.count("*").alias("size"))
@@ -57,7 +57,7 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """Only the rows that ``mark_exact_copies`` keeps, which spares joining back to the others."""
-    first = F.min_by("source_row", id_rank("source_row.doc_id")).alias("source_row")
+    first = F.min_by("source_row", F.struct(*_precedence())).alias("source_row")
     return unboxed(_equal_texts(_hashed(docs)).agg(first))
 
 
@@ -74,6 +74,10 @@ def _split_by_shared_hash(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where("hash_is = 'shared'"), flagged.where("hash_is = 'own'")
 
 
+def _precedence() -> list[Column]:
+    return [id_rank("source_row.doc_id"), tie_rank(F.col("source_row"))]
+
+
 def _hashed(docs: DataFrame) -> DataFrame:
     return docs.select(boxed(docs.columns), content_hash(normalized_text()).alias("digest"))
 

@@ -32,7 +32,7 @@ from peerlake.llm.arrays import (
     span_sums,
 )
 from peerlake.llm.blocks import aggregate_by_key, stage_blocks
-from peerlake.llm.documents import boxed, id_rank, unboxed, whole_text
+from peerlake.llm.documents import boxed, id_rank, tie_rank, unboxed, whole_text
 from peerlake.llm.staging import Staged
 from peerlake.llm.texts import flat_bytes, from_bytes, split_words
 from peerlake.operators.combine import lookup_join
@@ -62,7 +62,7 @@ def jaccard_classes(
     Returns the ``carry`` columns with ``n_shingles``, ``n_links`` (the other rows that a row links
     with, its copies and repeats included), ``component_id`` (the smallest id that links reach) and
     ``kept``. That is true for exactly one row per component: the one with the smallest id, null
-    last, and of several such the first one read.
+    last, and of several such the one whose text and ``carry`` columns have the lowest hash.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -77,7 +77,7 @@ def jaccard_classes(
             *exprs(
                 "min(row_no) AS node",
                 "count(*) AS copies",
-                "min((rank, row_no, doc_id)) AS keeper",
+                "min((rank, tie, row_no, doc_id)) AS keeper",
                 "first(columns) AS columns",
             )
         )
@@ -96,7 +96,10 @@ def jaccard_classes(
 def _incidence(docs: DataFrame, carry: Sequence[str], width: int, bound: Fraction) -> DataFrame:
     """Per document, its set's key and size and, if it can link, its shared columns rarest first."""
     about = F.struct(
-        boxed(carry), F.col("doc_id").cast("long").alias("doc_id"), id_rank().alias("rank")
+        boxed(carry),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        id_rank().alias("rank"),
+        tie_rank(F.col("text"), boxed(carry)).alias("tie"),
     )
     texts = docs.select(about.alias("about"), whole_text().alias("text"))
     blocks = stage_blocks(texts, BLOCK_BYTES)

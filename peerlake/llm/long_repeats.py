@@ -72,7 +72,7 @@ def _cut_repeats(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFra
         schema="block long, start long, anchor long, text binary",
         bucket_bytes=BUCKET_ANCHORS * bytes_per_anchor,
     )
-    phrases = Staged(shared.withColumn("id", F.unhex(F.md5("text"))))
+    phrases = Staged(shared.withColumn("id", F.expr("unhex(left(sha2(text, 256), 32))")))
     matches = _long_matches(phrases.rows, min_bytes, can_split=anchor_bytes < min_bytes)
     marks = Staged(
         lookup_join(phrases.rows.select("id", "block", "start"), matches, ["id"], "inner")

@@ -21,12 +21,13 @@ from sentencepiece import SentencePieceProcessor
 from peerlake.llm.arrays import hash_spans, lists, offsets_of
 from peerlake.llm.blocks import (
     Parcels,
-    ask_buckets,
+    answer_requests,
     bucket_count,
     cut_blocks,
     deal,
     read_replies,
     revisit,
+    send_requests,
 )
 from peerlake.llm.documents import whole_text
 from peerlake.llm.texts import from_bytes, raw_bytes, steps
@@ -94,8 +95,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel, round_trip: bool = False)
     """
     model.require_independent_chunks()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count, total_bytes = docs.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
     buckets = bucket_count(docs.sparkSession, total_bytes, BUCKET_BYTES)
+    batch_rows = int(docs.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    blocks = total_bytes // BLOCK_BYTES + (count // batch_rows if batch_rows > 0 else 0)
     # In a fixed order, a task that is run again cuts the same blocks, so none are written down.
     texts = texts.sortWithinPartitions("doc_id", "text")
 
@@ -120,7 +123,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, round_trip: bool = False)
         decoded = {"decoded": pa.chunked_array(map(model.decode, ids.chunks))} if round_trip else {}
         return pa.table({"doc_id": rows["doc_id"], "ids": ids, **decoded})
 
-    replies = ask_buckets(texts, ask, answer, cut_at=BLOCK_BYTES)
+    replies = answer_requests(send_requests(texts, ask, cut_at=BLOCK_BYTES), blocks, answer)
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
     return revisit(cut_blocks(texts, BLOCK_BYTES), replies, join_back, schema)
 

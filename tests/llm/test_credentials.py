@@ -103,3 +103,27 @@ def test_weak_parts_are_reported_only_with_a_complement(scanned, name):
     row = scanned[name]
     found = [(part.kind, row.text[part.start : part.end], part.linked) for part in row.findings]
     assert found == CASES[name][1]
+
+
+def test_links_equal_a_comparison_of_all_parts(documents):
+    written = {"secret": "pwd=abc", "identifier": "user=joe", "endpoint": "host=db.test"}
+    chance, texts, expected = random.Random(4), [], []
+    for _ in range(150):
+        text, parts = "", []
+        for role in chance.choices(list(written), k=chance.randrange(9)):
+            text += chance.choice([" ", " ", " ", "\n\n"]) + " " * chance.randrange(25)
+            parts.append((len(text), len(text + written[role]), text.count("\n\n"), role))
+            text += written[role]
+        texts.append(text)
+        expected.append(
+            {
+                (start, end, role)
+                for start, end, scope, role in parts
+                for other_start, other_end, other_scope, other_role in parts
+                if scope == other_scope
+                and (role == "secret") != (other_role == "secret")
+                and max(start - other_end, other_start - end) <= 16
+            }
+        )
+    found = scan_credentials(documents(enumerate(texts)), reach=16).orderBy("doc_id").collect()
+    assert [{(f.start, f.end, f.role) for f in row.findings} for row in found] == expected

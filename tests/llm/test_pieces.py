@@ -6,7 +6,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from peerlake.llm import pieces, queries
+from peerlake.llm import blocks, pieces, queries
 from peerlake.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from tests.llm.brute_force import digest
 from tests.llm.corpora import bag, stored
@@ -35,9 +35,11 @@ def test_ids_and_decoded_texts_equal_the_library(spark, corpus_dir, library):
     )
 
 
+@pytest.mark.parametrize("group_rows", [blocks.GROUP_ROWS, 4])
 def test_runs_of_spaces_and_rare_characters_round_trip(
-    documents, library, tangled_rows, monkeypatch
+    documents, library, tangled_rows, monkeypatch, group_rows
 ):
+    monkeypatch.setattr(blocks, "GROUP_ROWS", group_rows)
     monkeypatch.setattr(pieces, "BLOCK_BYTES", 2000)
     model = PieceModel()
     result = decode_pieces(encode_pieces(documents(tangled_rows), model), model)
