@@ -22,7 +22,10 @@ _OWN_COLUMNS = ("doc_id", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Empty texts stay, and repeated rows go together."""
+    """Drop the documents that score as toxic, judged on the whole text however long it is.
+
+    Empty texts stay, and repeated rows go together.
+    """
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return _as_given(
         score_toxicity(_shielded(docs), model).where(F.col("score") < TOXIC_FROM), docs
@@ -30,27 +33,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the smallest id. Empty texts are all copies."""
+    """Keep one row of each text: that with the smallest id, then the lowest hash of its columns.
+
+    Empty texts are all copies of each other, and very long ones are compared to their last byte.
+    """
     return keep_first_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of similar texts.
+    """Keep one row of each group of similar texts: by smallest id, then by a hash of its columns.
 
-    Groups are linked at a similarity of 0.8 on five-word shingles. Texts without words all stay.
+    Groups are linked at a similarity of 0.8 on all five-word shingles, of texts of any length.
+    Texts without words all stay.
     """
     rows = _shielded(docs)
     return _as_given(jaccard_classes(rows, carry=rows.columns).where("kept"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Empty texts stay; repeated rows go together."""
+    """Drop the documents that hold a benchmark item anywhere in a text of any length.
+
+    Empty texts stay, and repeated rows go together.
+    """
     checked = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return _as_given(checked.where("NOT contaminated"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, ``doc_id``, its ``n_tokens`` piece ``ids`` and the text ``decoded`` from them."""
+    """Per row, ``doc_id``, its ``n_tokens`` piece ``ids`` and the text ``decoded`` from them.
+
+    No text is cut short, an empty one has no ids, and repeated rows are each encoded.
+    """
     return encode_pieces(docs, PieceModel(), round_trip=True).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "decoded"
     )
