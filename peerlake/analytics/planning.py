@@ -31,7 +31,7 @@ def assign_reviewers(tables: Tables, capacity: int, on_campus_since: date) -> Da
     )
 
     entries = tables.time_tracking.where(IS_ENTRY).where(F.col("visit_date") >= on_campus_since)
-    present = tables.peers.selectExpr("nickname AS peer").intersect(entries.select("peer").distinct())
+    present = entries.select("peer").distinct().intersect(tables.peers.select("nickname"))
     passed = awarded(tables, tables.checks.join(present, "peer", "left_semi"))
     members = materialize(passed.selectExpr("task AS pool", "peer AS member").distinct())
 

@@ -2,7 +2,7 @@
 
 This is deferred acceptance in rounds. Each open request proposes to one member who would take it,
 and each member keeps the most urgent requests that fit. A member's *bar*, the priority that a new
-request has to beat, only ever tightens. So a request that nobody would take can be dropped for good.
+request has to beat, only ever tightens. So a request that nobody would take is dropped for good.
 
 A pool's members are ranked with the laxest bar first, which puts those who would take a request at
 the front. The request draws a few places among the members that it may have, from ever shorter
@@ -42,7 +42,8 @@ def match_by_priority(
     unmatched = "count_if(member IS NULL) AS seeking"
     seeking = state.write(requests.select(*_REQUEST, nobody), unmatched)["seeking"]
     pools = Groups(members, ["pool"])
-    askers = Groups(_draws(requests, seeking, 0).select(_ASKER).union(barred.select(_ASKER)), _ASKER)
+    first_draws = _draws(requests, seeking, turn=0)
+    askers = Groups(first_draws.select(_ASKER).union(barred.select(_ASKER)), _ASKER)
 
     for turn in count():
         held, open_requests = (state.rows.where(f"member IS {it}") for it in ("NOT NULL", "NULL"))
@@ -104,7 +105,8 @@ def _proposals(askers: Groups, draws: DataFrame, barred: DataFrame, ranked: Data
 
 
 def _most_urgent(contenders: DataFrame, capacity: int) -> DataFrame:
-    """All contenders, with a ``member`` only where it keeps them. Spark cuts ranks before shuffling."""
+    """All contenders, with a ``member`` only where it keeps them."""
+    # Spark applies a limit on the rank before it shuffles, so a much-asked member is no hot key.
     rank = "row_number() OVER (PARTITION BY member ORDER BY priority, request) AS rank"
     kept = contenders.selectExpr("request", "member", rank).where(F.col("rank") <= capacity)
     return contenders.select(_REQUEST).join(kept.drop("rank"), "request", "left")

@@ -8,7 +8,7 @@ from peerlake.runtime.scratch import WorkingTable, materialize
 
 
 def frequent_sequences(sequences: DataFrame, min_support: int) -> DataFrame:
-    """Every ``path``, of any length, that ``sequences`` of a total weight of ``min_support`` follow.
+    """Every ``path``, of any length, that ``sequences`` weighing ``min_support`` in all follow.
 
     A sequence has a ``weight`` and ``steps``, a list of lists of items in which no item occurs
     twice. It follows a path that takes its items from ever later steps. Returns each path with its

@@ -41,7 +41,7 @@ class Sink:
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``. By default, a stream stops
     once it has caught up. With ``rebuild``, a stream whose source was rewritten, as by a restore,
-    a repair or an erasure, empties the tables that it writes to and starts over. Otherwise it fails.
+    a repair or an erasure, empties the tables that it writes to and starts over. Without, it fails.
     """
 
     warehouse: Warehouse

@@ -120,8 +120,8 @@ def test_single_calls_see_all_that_any_job_has_stored(spark, warehouse, school,
 
     expected = OneAtATime(small_school())
     warehouse.copy_from(school, CALL_TABLES)
-    for wrong in (("zed", "ann", "C1"), ("ann", "ann", "C1"), ("ann", None, "C1"), ("ann", "bob", "")):
-        assert call("p2p", *wrong, "Start") == "invalid"
+    for wrong in (("zed", "C1"), ("ann", "C1"), (None, "C1"), ("bob", "")):
+        assert call("p2p", "ann", *wrong, "Start") == "invalid"
     assert call("autograder", "ann", None, "C1", "Start", time_s=86400) == "invalid"
     with power_cut():
         single.record_review_event(warehouse, "eve", "ann", "C1", "Start", "10:00")
@@ -141,7 +141,7 @@ def test_single_calls_see_all_that_any_job_has_stored(spark, warehouse, school,
     assert call("autograder", "eve", None, "C1", "Failure") == "added"
     stored = warehouse.snapshot()
     assert_as_replayed(stored, expected)
-    assert sorted(rows_of(stored[calls.CALL_RESULTS].select("seq"))) == [(n,) for n in range(-14, 0)]
+    assert sorted(row.seq for row in stored[calls.CALL_RESULTS].collect()) == list(range(-14, 0))
 
     with warehouse.transaction() as transaction:
         transaction.overwrite("p2p", transaction.p2p)
@@ -158,7 +158,8 @@ def test_batches_get_the_same_answers_from_the_lookup_tables(spark, warehouse, a
                 transaction.append(name, tables[name].where(has_come))
         lookups.keep_lookups(warehouse)
     for question in (lookups.open_reviews_for, lookups.latest_passes_for):
-        looked_up, scanned = (question(t, tables.review_calls) for t in (warehouse.snapshot(), tables))
+        looked_up = question(warehouse.snapshot(), tables.review_calls)
+        scanned = question(tables, tables.review_calls)
         assert bag_of(looked_up.select(scanned.columns)) == bag_of(scanned) != {}
         assert not any("/p2p/" in file or "/checks/" in file for file in looked_up.inputFiles())
 

@@ -21,7 +21,9 @@ def keyed(name: str | None, key: bytes = b"k") -> str | None:
     return None if name is None else hmac.new(key, name.encode(), "sha256").hexdigest()
 
 
-def test_a_replica_takes_every_kind_of_change_once(school, tables_of, warehouse, tmp_path, power_cut):
+def test_a_replica_takes_every_kind_of_change_once(
+    school, tables_of, warehouse, tmp_path, power_cut
+):
     rows = small_school()
     rows["peers"].pop()
     rows["tasks"][0] = ("C1", "", 0)

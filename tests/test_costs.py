@@ -116,7 +116,7 @@ def test_the_highest_id_is_found_without_reading_rows(spark, warehouses, medium_
     assert last_id(read_tables(spark, medium_dir)) == 1
 
 
-def test_the_highest_id_follows_removals_and_needs_no_statistics(spark, school, warehouse, tmp_path):
+def test_the_last_id_follows_removals_and_needs_no_statistics(spark, school, warehouse, tmp_path):
     warehouse.copy_from(school, ["xp"])
     with warehouse.transaction() as transaction:
         transaction.upsert("xp", school.xp.where("id >= 5"), ["id"], keep="false")

@@ -31,7 +31,11 @@ BATCH_QUERIES = {
 
 def append_events(warehouse: Warehouse, row_id: int, reviewer: str = "dan") -> None:
     """A made-up Start, excessive award and swipe, which a second call repeats under a new id."""
-    rows = {"p2p": (1, reviewer, "Start", 5), "xp": (1, 999), "time_tracking": ("ann", march(3), 5, 1)}
+    rows = {
+        "p2p": (1, reviewer, "Start", 5),
+        "xp": (1, 999),
+        "time_tracking": ("ann", march(3), 5, 1),
+    }
     with warehouse.transaction() as transaction:
         for name, row in rows.items():
             transaction.append(name, frame(warehouse.spark, SCHEMAS[name], [(row_id, *row)]))

@@ -15,12 +15,14 @@ from tests.datasets import march, numbered
 
 
 def crowded_school(peers: int, waiting: int) -> dict[str, list[tuple]]:
-    """Too few reviewers, a scarce task, and a hub who has a third of the checks and most friends."""
+    """Too few reviewers, a scarce task, and a hub with a third of the checks and most friends."""
     chance = random.Random(peers)
     names = [f"p{number}" for number in range(peers)]
-    passed = [(name, task, march(1)) for task, n in (("A", 1), ("B", 3), ("C", 20)) for name in names[::n]]
-    authors = [names[0] if chance.random() < 1 / 3 else chance.choice(names) for _ in range(waiting)]
-    checks = numbered(passed + [(a, chance.choice("AABCD"), march(chance.randint(2, 30))) for a in authors])
+    strides = {"A": 1, "B": 3, "C": 20}
+    passed = [(name, task, march(1)) for task, nth in strides.items() for name in names[::nth]]
+    authors = chance.choices(names + names[:1] * (peers // 2), k=waiting)
+    handed_in = [(name, chance.choice("AABCD"), march(chance.randint(2, 30))) for name in authors]
+    checks = numbered(passed + handed_in)
     pairs = [(name, names[0]) for name in names if chance.random() < 0.9]
     pairs += [tuple(chance.choices(names, k=2)) for _ in range(5 * peers)]
     return {
@@ -91,7 +93,8 @@ def test_a_crowded_school_is_shared_out_in_few_rounds(tables_of, monkeypatch):
 def test_long_paths_equal_a_count_of_all_subsequences(tables_of):
     chance, blocks, checks, followers = random.Random(0), "ABCDEFGH", [], Counter()
     for peer in range(150):
-        starts = sorted((n + chance.choice([0, 0, 0, 1, 3]), block) for n, block in enumerate(blocks))
+        days = (usual + chance.choice([0, 0, 0, 1, 3]) for usual in range(len(blocks)))
+        starts = sorted(zip(days, blocks))
         for day, block in starts:
             checks += [(f"p{peer}", f"{block}1", march(1) + timedelta(day + n)) for n in (0, 9)]
         for size in range(1, len(blocks) + 1):
