@@ -1,8 +1,8 @@
 """The Parquet folders of a table, written so that Spark can skip most of them.
 
 A log that is asked for by day is partitioned by day. A table that is asked for by a key is sorted
-by a hash of that key, in small pages, and a large folder of it is partitioned by the hash as well.
-The number of partitions grows with the folder, so a key costs one page of one file at any size.
+by a hash of that key, in small pages, and a folder that needs several files is dealt by it.
+The number of buckets grows with the folder, so a key costs one page of one file at any size.
 """
 
 from collections.abc import Collection, Sequence
@@ -22,14 +22,17 @@ PAGE_ROWS = 256
 
 
 class Part(NamedTuple):
-    """A folder with its number of rows and, if the first column is an id, the range of that."""
+    """A folder with its number of rows and, if the first column is an id, the range of that.
+
+    ``buckets`` is the number of its partitions by hash, if it has such.
+    """
 
     folder: str
     rows: int
     low: int | None = None
     high: int | None = None
     removals: int = 0
-    buckets: int = 1
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class Shape:
         if self.by_hash:
             rows = rows.selectExpr("*", f"{self.key_hash} AS _hash")
         part = Part(folder, **self._write(rows, f"{root}/{folder}", self.by_day, measures))
-        if self.by_hash and part.rows > BUCKET_ROWS:
+        if self.by_hash and _needs_buckets(Folder(rows.sparkSession, f"{root}/{folder}"), part):
             part = part._replace(folder=f"{folder}-buckets", buckets=-(-part.rows // BUCKET_ROWS))
             flat = rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{folder}")
             dealt = flat.selectExpr("*", f"pmod(_hash, {part.buckets}) AS _bucket")
@@ -91,10 +94,10 @@ class Shape:
         buckets = {
             f"{part.folder}/_bucket={value % part.buckets}"
             for part in parts
-            if part.buckets > 1
+            if part.buckets
             for value in hashes
         }
-        folders = [part.folder for part in parts if part.buckets == 1]
+        folders = [part.folder for part in parts if not part.buckets]
         folders += filter(Folder(spark, root).has, sorted(buckets))
         # Parquet skips pages for each equality, but for a list only outside its overall range.
         wanted = any_of([f"_hash = {value}L" for value in hashes])
@@ -131,3 +134,8 @@ class Shape:
             sort_by=[*partition_by, "_hash" if self.by_hash else self._names[0]],
             options={"parquet.page.row.count.limit": PAGE_ROWS} if self.by_hash else {},
         )
+
+
+def _needs_buckets(folder: Folder, part: Part) -> bool:
+    """Whether rows, as the tasks wrote them, are too many for a file or lie in several."""
+    return part.rows > BUCKET_ROWS or part.rows > PAGE_ROWS and len(folder.names("part-*")) > 1

@@ -25,9 +25,8 @@ from peerlake.runtime.concurrent import run_concurrently
 from peerlake.runtime.files import Folder
 from peerlake.runtime.scratch import output_folder
 from peerlake.schema import STORED_TABLES
-from peerlake.sources import parts
 from peerlake.sources.footers import stored_id_range
-from peerlake.sources.parts import Part, Shape
+from peerlake.sources.parts import PAGE_ROWS, Part, Shape
 from peerlake.sources.tables import Tables
 
 # Readers merge at most this many upserts; the next one folds the latest of them together.
@@ -87,9 +86,12 @@ class Snapshot(Tables):
     def latest(self) -> "Snapshot":
         return Warehouse(self.spark, self.root, known_version=self.version).snapshot()
 
+    def has_table(self, name: str) -> bool:
+        return name in self._layouts
+
     def has_rows(self, name: str) -> bool:
         """Whether the table exists and rows were ever written to it."""
-        return name in self._layouts and self._layouts[name].has_rows
+        return self.has_table(name) and self._layouts[name].has_rows
 
     def require(self, *names: str) -> None:
         """Raise unless the warehouse exists and these stored tables, even if empty, were put in."""
@@ -115,7 +117,7 @@ class Snapshot(Tables):
     def near(self, name: str, keys: DataFrame) -> DataFrame:
         """Of a table that is arranged by these ``keys``, only their pages are read."""
         layout = self._layouts[name]
-        pages = _row_count(layout.parts + layout.changes) // parts.PAGE_ROWS
+        pages = _row_count(layout.parts + layout.changes) // PAGE_ROWS
         if pages > 1 and sorted(layout.shape.by_hash) == sorted(keys.columns):
             most = min(pages, MAX_LOOKUP_KEYS)
             hashes = [value for (value,) in keys.selectExpr(layout.shape.key_hash).take(most + 1)]
@@ -148,13 +150,14 @@ class Snapshot(Tables):
 
     def revised_since(self, name: str, version: int) -> bool:
         """Whether a commit after ``version`` has upserted into a table or overwritten it."""
-        return self._layouts[name].revised > version
+        return self.has_table(name) and self._layouts[name].revised > version
 
     def changed_since(self, name: str, version: int) -> bool:
         """Whether a commit after ``version`` has revised a table or appended to it."""
         return self.revised_since(name, version) or self._layouts[name].appended > version
 
     def shape(self, name: str) -> Shape:
+        """A table's column types and the arrangement of its files."""
         return self._layouts[name].shape
 
     def plain_folders(self, name: str) -> list[str] | None:
@@ -217,7 +220,7 @@ class Transaction(Snapshot):
 
         ``by_hash`` is the key under which its rows will be looked up.
         """
-        if name not in self._layouts:
+        if not self.has_table(name):
             types = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(schema)}
             self._layouts[name] = _Layout(Shape(types, by_hash=by_hash))
 

@@ -34,6 +34,8 @@ def stream_from(snapshot: Snapshot, name: str, spare_folder: str) -> DataFrame:
     Folders that the snapshot has superseded are not read, so no removed row comes back. If upserts
     have left the table more than a set of files, its rows are written to ``spare_folder``, once.
     """
+    if not snapshot.has_table(name):
+        raise FileNotFoundError(f"the warehouse at {snapshot.root} has no table {name}")
     later, folders = _appends_after(snapshot.version), snapshot.plain_folders(name)
     if folders is not None:
         return _stream_folders(snapshot, name, folders + later)
@@ -61,7 +63,7 @@ def _stream_folders(snapshot: Snapshot, name: str, globs: list[str]) -> DataFram
 
 
 def _appends_after(version: int) -> list[str]:
-    """Globs for all greater versions: those with more digits, or with a greater first odd one."""
+    """Globs for all greater versions: by the first digit that differs, or by having more."""
     digits = str(version)
     greater = [
         f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"

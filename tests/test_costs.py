@@ -13,8 +13,9 @@ from peerlake.changes.single import record_autograder_event, record_review_event
 from peerlake.reports.attendance import frequent_leavers, stayed_all_day
 from peerlake.schema import SCHEMAS
 from peerlake.sources import parts
-from peerlake.streaming import triggers
+from peerlake.streaming import reviews, triggers
 from peerlake.streaming.runner import Sink
+from peerlake.streaming.sources import stream_table
 from tests.comparing import bag_of, rows_of
 from tests.datasets import frame, march
 from tests.measuring import rows_read
@@ -104,6 +105,28 @@ def test_a_triggered_payment_reads_no_more_of_a_tenfold_history(spark, warehouse
     assert large < 2.5 * small and large < SIZES[-1] / 2
 
 
+def test_a_batch_of_streamed_calls_reads_no_more_of_a_tenfold_history(spark, warehouses, tmp_path):
+    def cost(warehouse, peers) -> int:
+        folder = f"{tmp_path}/{peers}"
+        sink = Sink(Warehouse(spark, f"{folder}/sink"))
+
+        def deliver(ids, seq: str, state: str) -> None:
+            call = (seq, "'p2p'", "'p' || id", "'p1'", "'C1'", f"'{state}'", "current_date()", "1")
+            calls = frame(spark, SCHEMAS["review_calls"], []).union(ids.selectExpr(*call))
+            calls.write.mode("append").parquet(f"{folder}/review_calls.parquet")
+            calls = stream_table(spark, folder, "review_calls")
+            reviews.stream_review_calls(sink, warehouse.snapshot(), calls).awaitTermination()
+
+        deliver(spark.range(2, peers), "id", "Start")
+        scattered = spark.range(2, peers, peers // 30)
+        read = rows_read(spark, lambda: deliver(scattered, "1000000 + id div 999", "Success"))
+        assert sink.warehouse.snapshot()[reviews.REVIEW_STATES].where("closed = 1").count() == 30
+        return read
+
+    small, large = map(cost, warehouses, SIZES)
+    assert large < 1.5 * small
+
+
 def test_the_highest_id_is_found_without_reading_rows(spark, warehouses, medium_dir):
     def last_id(tables):
         found = []
