@@ -14,17 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from peerlake.functions.sql import any_of
+from peerlake.operators.combine import union_all
 from peerlake.runtime.files import Folder
 from peerlake.runtime.scratch import write_measured
 
 BUCKET_ROWS = 1 << 20
 PAGE_ROWS = 256
 
+# The code for a much longer filter would not fit into one JVM method.
+_HASHES_PER_SCAN = 256
+
 
 class Part(NamedTuple):
     """A folder with its number of rows and, if the first column is an id, the range of that.
 
-    ``buckets`` is the number of its partitions by hash, if it has such.
+    ``buckets`` is the number of its partitions by hash, if it has such. Each holds one range of
+    hashes, so the keys of other buckets match none of its pages.
     """
 
     folder: str
@@ -70,8 +75,8 @@ class Shape:
         if self.by_hash and _needs_buckets(Folder(rows.sparkSession, f"{root}/{folder}"), part):
             part = part._replace(folder=f"{folder}-buckets", buckets=-(-part.rows // BUCKET_ROWS))
             flat = rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{folder}")
-            dealt = flat.selectExpr("*", f"pmod(_hash, {part.buckets}) AS _bucket")
-            self._write(dealt, f"{root}/{part.folder}", "_bucket")
+            bucket = f"((_hash >> 32) + {1 << 31}) * {part.buckets} >> 32 AS _bucket"
+            self._write(flat.selectExpr("*", bucket), f"{root}/{part.folder}", "_bucket")
         return [part] if part.rows else []
 
     def scan(self, spark: SparkSession, paths: Sequence[str], where: str = "true") -> DataFrame:
@@ -91,8 +96,12 @@ class Shape:
         self, spark: SparkSession, root: str, parts: Sequence[Part], hashes: Collection[int]
     ) -> DataFrame:
         """The rows whose key has one of the ``hashes``. Other buckets are not even listed."""
+        if len(hashes) > _HASHES_PER_SCAN:
+            ordered = sorted(set(hashes))
+            halves = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
+            return union_all(self.scan_hashes(spark, root, parts, half) for half in halves)
         buckets = {
-            f"{part.folder}/_bucket={value % part.buckets}"
+            f"{part.folder}/_bucket={((value >> 32) + (1 << 31)) * part.buckets >> 32}"
             for part in parts
             if part.buckets
             for value in hashes

@@ -79,6 +79,13 @@ def test_a_lookup_opens_one_bucket_of_the_ledger(warehouses):
     assert (len(pair.inputFiles()), len(snapshot.transferred_points.inputFiles())) == (1, 15)
 
 
+@pytest.mark.parametrize("count", [0, 600, 3000])
+def test_any_number_of_keys_finds_its_rows(spark, warehouses, count):
+    keys = spark.range(-count, count, 2).selectExpr("'p' || id AS nickname")
+    found = warehouses[-1].snapshot().lookup("peers", keys).select("nickname")
+    assert bag_of(found) == {(f"p{number}",): 1 for number in range(2, count, 2)}
+
+
 def test_a_small_batch_of_calls_scans_no_log(spark, warehouses):
     calls = [
         (1, "p2p", "p20", "p21", "C1", "Start", march(9), 1),
