@@ -66,12 +66,10 @@ def _split_by_shared_hash(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = _hashed(docs)
     shared = Staged(rows.groupBy("digest").count().where("count > 1")).rows
     numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
-    flagged = lookup_join(numbered, shared, ["digest"]).selectExpr(
-        *numbered.columns, "nvl2(count, 'shared', 'own') AS hash_is"
-    )
     # Written down, the row numbers stay the same when a lost task is run again.
-    flagged = Staged(flagged, partition_by=["hash_is"]).rows
-    return flagged.where("hash_is = 'shared'"), flagged.where("hash_is = 'own'")
+    suspects = Staged(lookup_join(numbered, shared, ["digest"], "inner").drop("count")).rows
+    # Spark would move an anti join below the projection, and hash each text once per join key.
+    return suspects, lookup_join(rows, shared, ["digest"]).where("count IS NULL").drop("count")
 
 
 def _precedence() -> list[Column]:
