@@ -40,6 +40,18 @@ class Part(NamedTuple):
     buckets: int = 0
 
 
+class Probe(NamedTuple):
+    """Hashes of wanted keys: all of them if it is ``complete``, else one for each wanted bucket."""
+
+    hashes: Collection[int]
+    complete: bool = True
+
+
+def bucket_of(key_hash: str, buckets: int) -> str:
+    """SQL for which of so many equal ranges a 64-bit hash lies in."""
+    return f"(({key_hash} >> 32) + {1 << 31}) * {buckets} >> 32"
+
+
 @dataclass(frozen=True)
 class Shape:
     """A table's column types, and the date column or the key that arranges its files."""
@@ -75,7 +87,7 @@ class Shape:
         if self.by_hash and _needs_buckets(Folder(rows.sparkSession, f"{root}/{folder}"), part):
             part = part._replace(folder=f"{folder}-buckets", buckets=-(-part.rows // BUCKET_ROWS))
             flat = rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{folder}")
-            bucket = f"((_hash >> 32) + {1 << 31}) * {part.buckets} >> 32 AS _bucket"
+            bucket = f"{bucket_of('_hash', part.buckets)} AS _bucket"
             self._write(flat.selectExpr("*", bucket), f"{root}/{part.folder}", "_bucket")
         return [part] if part.rows else []
 
@@ -93,13 +105,13 @@ class Shape:
         return rows if paths else rows.limit(0)
 
     def scan_hashes(
-        self, spark: SparkSession, root: str, parts: Sequence[Part], hashes: Collection[int]
+        self, spark: SparkSession, root: str, parts: Sequence[Part], probe: Probe
     ) -> DataFrame:
-        """The rows whose key has one of the ``hashes``. Other buckets are not even listed."""
-        if len(hashes) > _HASHES_PER_SCAN:
-            ordered = sorted(set(hashes))
-            halves = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
-            return union_all(self.scan_hashes(spark, root, parts, half) for half in halves)
+        """The rows, or the whole buckets, that a ``probe`` asks for. Others are not even listed."""
+        hashes = sorted(set(probe.hashes))
+        if probe.complete and len(hashes) > _HASHES_PER_SCAN:
+            halves = hashes[: len(hashes) // 2], hashes[len(hashes) // 2 :]
+            return union_all(self.scan_hashes(spark, root, parts, Probe(half)) for half in halves)
         buckets = {
             f"{part.folder}/_bucket={((value >> 32) + (1 << 31)) * part.buckets >> 32}"
             for part in parts
@@ -109,7 +121,7 @@ class Shape:
         folders = [part.folder for part in parts if not part.buckets]
         folders += filter(Folder(spark, root).has, sorted(buckets))
         # Parquet skips pages for each equality, but for a list only outside its overall range.
-        wanted = any_of([f"_hash = {value}L" for value in hashes])
+        wanted = any_of([f"_hash = {value}L" for value in hashes]) if probe.complete else "true"
         return self.scan(spark, [f"{root}/{folder}" for folder in folders], wanted)
 
     def stream(self, reader: DataStreamReader, folders: str) -> DataFrame:

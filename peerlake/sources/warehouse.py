@@ -10,7 +10,7 @@ and incremental jobs follow a table by those folders.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 
@@ -26,7 +26,7 @@ from peerlake.runtime.files import Folder
 from peerlake.runtime.scratch import output_folder
 from peerlake.schema import STORED_TABLES
 from peerlake.sources.footers import stored_id_range
-from peerlake.sources.parts import PAGE_ROWS, Part, Shape
+from peerlake.sources.parts import PAGE_ROWS, Part, Probe, Shape, bucket_of
 from peerlake.sources.tables import Tables
 
 # Readers merge at most this many upserts; the next one folds the latest of them together.
@@ -35,9 +35,12 @@ MAX_CHANGE_SETS = 8
 # Readers list at most this many appends; the next one merges the smaller half of them.
 MAX_PARTS = 64
 
-# A lookup names at most this many keys in its scan. With more, it joins the whole table.
+# A lookup names at most this many keys in its scan. With more, it reads their buckets whole.
 MAX_LOOKUP_KEYS = 2048
 
+# With more keys than this for each bucket, hardly any bucket could be skipped.
+_KEYS_TO_HIT_A_BUCKET = 4
+
 ADDED = "added-"
 
 
@@ -115,21 +118,30 @@ class Snapshot(Tables):
         return ends
 
     def near(self, name: str, keys: DataFrame) -> DataFrame:
-        """Of a table that is arranged by these ``keys``, only their pages are read."""
+        """Of a table that is arranged by these ``keys``, only their pages or buckets are read."""
         layout = self._layouts[name]
-        pages = _row_count(layout.parts + layout.changes) // PAGE_ROWS
-        if pages > 1 and sorted(layout.shape.by_hash) == sorted(keys.columns):
-            most = min(pages, MAX_LOOKUP_KEYS)
-            hashes = [value for (value,) in keys.selectExpr(layout.shape.key_hash).take(most + 1)]
-            if len(hashes) <= most:
-                return self._read(layout, hashes)
-        return self[name]
+        folders = layout.parts + layout.changes
+        pages = _row_count(folders) // PAGE_ROWS
+        if pages <= 1 or sorted(layout.shape.by_hash) != sorted(keys.columns):
+            return self[name]
+        hashed = keys.selectExpr(f"{layout.shape.key_hash} AS hash")
+        most = min(pages, MAX_LOOKUP_KEYS)
+        hashes = [row.hash for row in hashed.take(most + 1)]
+        if len(hashes) <= most:
+            return self._read(layout, Probe(hashes))
+        bucket_counts = {part.buckets for part in folders}
+        if max(bucket_counts) * _KEYS_TO_HIT_A_BUCKET < MAX_LOOKUP_KEYS:
+            return self[name]
+        # However many the keys, this collects at most one row for each bucket of the table.
+        buckets = exprs(*(bucket_of("hash", count) for count in bucket_counts))
+        examples = hashed.groupBy(*buckets).agg(F.min("hash").alias("hash")).collect()
+        return self._read(layout, Probe([row.hash for row in examples], complete=False))
 
     def find(self, name: str, **key: object) -> DataFrame:
         """The rows with one value of the key that a table is arranged by. This starts no job."""
         layout = self._layouts[name]
         hashes = one_row(self.spark, **key).selectExpr(layout.shape.key_hash).first()
-        rows = self._read(layout, hashes)
+        rows = self._read(layout, Probe(hashes))
         for column, value in key.items():
             rows = rows.where(F.col(column) == value)
         return rows
@@ -167,28 +179,26 @@ class Snapshot(Tables):
             return None
         return [part.folder.removeprefix(f"{name}/") for part in layout.parts]
 
-    def _scan(
-        self, shape: Shape, folders: Sequence[Part], hashes: Collection[int] | None = None
-    ) -> DataFrame:
-        if hashes is None:
+    def _scan(self, shape: Shape, folders: Sequence[Part], probe: Probe | None = None) -> DataFrame:
+        if probe is None:
             return shape.scan(self.spark, [f"{self.root}/{part.folder}" for part in folders])
-        return shape.scan_hashes(self.spark, self.root, folders, hashes)
+        return shape.scan_hashes(self.spark, self.root, folders, probe)
 
     def _linked(self, layout: _Layout) -> DataFrame:
         return Shape(layout.shape.columns).scan(self.spark, [layout.base])
 
-    def _read(self, layout: _Layout, hashes: Collection[int] | None = None) -> DataFrame:
+    def _read(self, layout: _Layout, probe: Probe | None = None) -> DataFrame:
         shape = layout.shape
         pieces = [self._linked(layout)] if layout.base else []
         if layout.parts or not pieces:
-            pieces.append(self._scan(shape, layout.parts, hashes))
+            pieces.append(self._scan(shape, layout.parts, probe))
         rows = union_all(pieces)
         if layout.summed:
             amounts = (f"sum({name}) AS {name}" for name in shape.columns if name not in layout.key)
             return rows.groupBy(*layout.key).agg(*exprs(*amounts))
         if not layout.changes:
             return rows
-        change_sets = [self._scan(shape.of_changes, [part], hashes) for part in layout.changes]
+        change_sets = [self._scan(shape.of_changes, [part], probe) for part in layout.changes]
         changed = _newest(change_sets, layout.key)
         unchanged = rows.join(changed, list(layout.key), "left_anti")
         return changed.where("NOT _removed").drop("_removed").unionByName(unchanged)

@@ -13,6 +13,7 @@ from peerlake.changes.single import record_autograder_event, record_review_event
 from peerlake.reports.attendance import frequent_leavers, stayed_all_day
 from peerlake.schema import SCHEMAS
 from peerlake.sources import parts
+from peerlake.sources import warehouse as warehouse_module
 from peerlake.streaming import reviews, triggers
 from peerlake.streaming.runner import Sink
 from peerlake.streaming.sources import stream_table
@@ -86,6 +87,23 @@ def test_any_number_of_keys_finds_its_rows(spark, warehouses, count):
     assert bag_of(found) == {(f"p{number}",): 1 for number in range(2, count, 2)}
 
 
+def test_more_keys_than_a_scan_can_name_open_only_their_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(parts, "BUCKET_ROWS", 300)
+    monkeypatch.setattr(warehouse_module, "MAX_LOOKUP_KEYS", 4)
+    warehouse.copy_from(Tables.of(**history(spark, 30_000)), ["peers"])
+    # Changes lie in a folder with fewer buckets. They remove p10 and give p5 another birthday.
+    changes = spark.range(5, 5000, 5).selectExpr("'p' || id nickname", "DATE '2024-03-01' birthday")
+    with warehouse.transaction() as transaction:
+        transaction.upsert("peers", changes, ["nickname"], keep="nickname <> 'p10'")
+
+    snapshot, keys = warehouse.snapshot(), spark.range(12).selectExpr("'p' || id AS nickname")
+    assert dict(rows_of(snapshot.lookup("peers", keys))) == {
+        f"p{n}": march(1) if n == 5 else date(2000, 1, 1) for n in range(1, 12) if n != 10
+    }
+    assert len(snapshot.peers.inputFiles()) == 100 + 4
+    assert len(snapshot.near("peers", keys).inputFiles()) <= 12 + 4
+
+
 def test_a_small_batch_of_calls_scans_no_log(spark, warehouses):
     calls = [
         (1, "p2p", "p20", "p21", "C1", "Start", march(9), 1),
