@@ -163,7 +163,8 @@ def _repair(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _erase(spark: SparkSession, arguments: Arguments) -> None:
-    _show(erase_inactive_peers(Warehouse(spark, arguments.warehouse), arguments.since))
+    warehouse = Warehouse(spark, arguments.warehouse)
+    _show(erase_inactive_peers(warehouse, arguments.since, arguments.sep))
 
 
 def _archive(spark: SparkSession, arguments: Arguments) -> None:
@@ -309,7 +310,7 @@ def _parser() -> argparse.ArgumentParser:
             "record one autograder event",
         ),
         ("repair", _repair, "warehouse --settled-before", "remove faulty rows, settle the ledger"),
-        ("erase", _erase, "warehouse since", "erase inactive peers"),
+        ("erase", _erase, "warehouse since --sep", "erase inactive peers"),
         ("archive", _archive, "tables output --month", "archive checks and logs by month"),
         ("sync", _sync, "tables warehouse output", "make a warehouse equal other tables"),
         (

@@ -15,6 +15,9 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DAY_FIRST_DATE = r"\A[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z"
 _TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?\z"
 
+_USUAL_DELIMITERS = ";,|\t"
+_AFTER_OPENING_QUOTE = '"((?:[^"]++|"")*+)"?'
+
 
 def checked_delimiter(sep: str) -> str:
     """``sep``, if it can separate fields."""
@@ -45,6 +48,20 @@ def split_fields(line: str, sep: str) -> str:
             END)"""
 
 
+def possible_fields(line: str, sep: str) -> str:
+    """Every text that may have been meant as a field of ``line``, however broken that is.
+
+    The line is cut at ``sep`` and at each usual delimiter, with stray quotes dropped. A quoted
+    field counts even if the line ends inside it.
+    """
+    marks = dict.fromkeys(checked_delimiter(sep) + _USUAL_DELIMITERS)
+    cuts = ", ".join(f"split({line}, {quoted(re.escape(mark))})" for mark in marks)
+    enclosed = f"regexp_extract_all({line}, {quoted(_AFTER_OPENING_QUOTE)}, 1)"
+    return f"""
+        array_union(transform(concat({cuts}), piece -> btrim(piece, '"')),
+                    transform({enclosed}, piece -> replace(piece, '""', '"')))"""
+
+
 def count_quotes(text: str) -> str:
     """The number of double quotes in ``text``."""
     return f"""(octet_length({text}) - octet_length(replace({text}, '"', '')))"""

@@ -5,9 +5,14 @@ from datetime import date
 
 import pytest
 
+from peerlake.changes.calls import REJECTED_CALLS
 from peerlake.changes.points import pay_stored_reviews
+from peerlake.changes.single import record_review_event
 from peerlake.cli import main
 from peerlake.derived.checks import check_outcomes
+from peerlake.functions.csv_text import possible_fields
+from peerlake.functions.sql import one_row
+from peerlake.loading.loaders import QUARANTINE, load_csv, load_with_quarantine
 from peerlake.maintenance.erasure import erase_inactive_peers
 from peerlake.maintenance.monthly import MonthlyArchive
 from peerlake.maintenance.repair import REMOVED_ROWS, repair_tables
@@ -15,7 +20,7 @@ from peerlake.quality.constraints import orphan_rows
 from peerlake.quality.model_rules import ledger_reconciliation
 from peerlake.reports.points import points_balance
 from tests.comparing import bag_of, rows_of
-from tests.datasets import march, small_school
+from tests.datasets import deliver, march, small_school
 
 JULY = date(2024, 7, 1)
 
@@ -74,6 +79,50 @@ def test_erasure_keeps_the_record_of_those_who_stay(school, warehouse, power_cut
     assert orphan_rows(after).isEmpty()
 
 
+def test_erasure_reaches_the_records_of_loads_calls_and_repairs(tables_of, warehouse, tmp_path):
+    rows = small_school()
+    rows["friends"] += [(50, "bob", "nobody"), (51, "ann", "nobody")]
+    warehouse.copy_from(tables_of(**rows))
+    repair_tables(warehouse, JULY)
+    record_review_event(warehouse, "ann", "bob", "C2", "Success", "09:00")
+    # Made-up lines: two good ones, then orphans, a wrong delimiter and a cut quote.
+    good = deliver(tmp_path / "good", {"friends": ["60;ann;dan", "61;dan;cat"]})
+    bad = ["70;bob;nobody", "71;bobby;ann", "72,ann,eve", '73;ann;"cat']
+    load_csv(warehouse, "friends", good)
+    load_with_quarantine(warehouse, deliver(tmp_path / "bad", {"friends": bad}))
+
+    erase_inactive_peers(warehouse, JULY)
+    after = warehouse.snapshot()
+    (placeholder,) = {name for name, _ in rows_of(after.peers)} - {"ann", "dan"}
+    refused = after[REJECTED_CALLS].select("checked_peer", "checking_peer", "reason")
+    assert rows_of(refused) == [("ann", placeholder, "nothing_open")]
+    lines = after[QUARANTINE].where("reason IS NOT NULL").select("line_no", "line_text")
+    assert dict(rows_of(lines)) == {2: None, 3: bad[1], 4: None, 5: None}
+    removed = after[REMOVED_ROWS].where("table_name = 'friends'")
+    assert dict(rows_of(removed.selectExpr("row_id", "row IS NULL"))) == {50: True, 51: False}
+
+    # The file still counts as loaded, so a rerun neither stores nor reports the erased row.
+    added, _ = load_csv(warehouse, "friends", good)
+    assert rows_of(added.select("id", "peer1", "peer2")) == [(60, "ann", "dan")]
+    assert bag_of(warehouse.snapshot().friends) == bag_of(after.friends)
+
+
+# Made-up lines, each with a name that a plain cut at the delimiter would miss.
+@pytest.mark.parametrize(
+    "line, sep, name",
+    [
+        ('1;"a;b";x', ";", "a;b"),
+        ('1;"say ""hi""";x', ";", 'say "hi"'),
+        ('1;x;"a,b;c', ";", "a,b;c"),
+        ('1;bob";x', ";", "bob"),
+        ("1\tbob \tx", ";", "bob "),
+        ("1^a,b^x", "^", "a,b"),
+    ],
+)
+def test_a_name_is_found_in_a_line_however_broken(spark, line, sep, name):
+    assert name in one_row(spark, line=line).selectExpr(possible_fields("line", sep)).first()[0]
+
+
 @pytest.mark.parametrize("command", [["repair"], ["erase", "2024-07-01"]])
 def test_a_mistyped_warehouse_is_an_error(warehouse, command):
     with pytest.raises(FileNotFoundError, match="no warehouse"):
