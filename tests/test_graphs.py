@@ -9,12 +9,13 @@ import pytest
 from peerlake import read_tables
 from peerlake.definitions import definition
 from peerlake.network.circles import study_groups
+from peerlake.operators.graph import communities
 from peerlake.operators.graph.components import connected_components, strong_components
 from peerlake.operators.graph.pagerank import pagerank
 from peerlake.operators.graph.paths import MAX_LAYER_TABLES, nearest_origins
 from peerlake.operators.graph.triangles import triangles
-from peerlake.runtime.scratch import WorkingTable
-from tests.comparing import rows_of, sql_rows
+from peerlake.runtime.scratch import WorkingTable, materialize
+from tests.comparing import bag_of, rows_of, sql_rows
 from tests.datasets import frame, numbered
 
 EDGES = "source int, target int"
@@ -120,6 +121,34 @@ def test_study_groups_are_the_planted_cliques_in_any_row_order(tables_of):
         assert sorted(rows_of(study_groups(tables_of(friends=numbered(rows))))) == expected
 
 
+def test_skipping_settled_nodes_changes_no_sweep(spark, monkeypatch):
+    def checked(edges, moves, volume, restless, unsure):
+        found = after_few_moves(edges, moves, volume, restless, unsure)
+        expected = communities._prospects(edges, moves, volume)
+        assert bag_of(found.drop("margin")) == bag_of(expected.drop("margin"))
+        revisited.append(unsure.rows.count())
+        return found
+
+    after_few_moves, revisited = communities._after_few_moves, []
+    monkeypatch.setattr(communities, "_after_few_moves", checked)
+    monkeypatch.setattr(communities, "SKIP_FROM_NODES", 0)
+    monkeypatch.setattr(communities, "CALM_SHARE", 1)
+
+    # Thirty loose groups of ten, of which every seventh node starts in another group.
+    chance, nodes = random.Random(0), range(300)
+    pairs = [(a, b, 0.5 if a // 10 == b // 10 else 0.007) for a, b in combinations(nodes, 2)]
+    ties = mutual((a, b) for a, b, density in pairs if chance.random() < density)
+    degrees = Counter(a for a, _ in ties)
+    edges = [(a, b, int(a != b), degrees[a]) for a, b in [*ties, *zip(nodes, nodes)]]
+    start = [(n, degrees[n], n // 10 if n % 7 else chance.randrange(30)) for n in nodes]
+    communities._sweep(
+        materialize(frame(spark, "source int, target int, weight bigint, degree bigint", edges)),
+        frame(spark, "node int, degree bigint, community int", start),
+        len(ties),
+    )
+    assert len(revisited) > 1 and revisited[-1] < len(nodes) / 4
+
+
 def test_study_groups_are_close_knit(spark, medium_dir):
     groups = dict(rows_of(study_groups(read_tables(spark, medium_dir)).drop("group_size")))
     links = sql_rows(medium_dir, definition("mutual_friends"))
