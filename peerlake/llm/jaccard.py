@@ -6,7 +6,8 @@ a column per shingle. Bounds that follow from the set sizes leave little of it t
 * A column with one entry adds nothing, and a row with too few other columns reaches no partner.
 * With columns ordered rarest first, linked rows share a column early in both: in their *prefix*.
 * Rows are cut into blocks of bounded size. Two blocks are multiplied only if their prefixes share
-  a column and the sizes of the rows that hold it are close enough.
+  a column and the sizes of the rows that hold it are close enough. Only the rows that have such
+  a column in their own prefix are sent to that product.
 
 A product yields link counts and a spanning forest, never the pairs themselves.
 """
@@ -126,11 +127,8 @@ def _multiply(matrix: DataFrame, bound: Fraction) -> DataFrame:
     """``(node, root, links)``: per product of two blocks, each linked row and its tree's root."""
     above, below = bound.numerator, bound.denominator
     least_overlap = f"(size * {above} + {below - 1}) div {below}"
-    prefixes = matrix.selectExpr(
-        "node",
-        "size",
-        f"explode(slice(columns, 1, int(size(columns) - {least_overlap} + 1))) AS column",
-    )
+    prefix = f"slice(columns, 1, int(size(columns) - {least_overlap} + 1))"
+    prefixes = matrix.selectExpr("node", "size", f"explode({prefix}) AS column")
     holders = prefixes.groupBy("column").count().where("count > 1")
     prefixes = Staged(lookup_join(prefixes, holders, ["column"], "inner")).rows
     placed = _assign_blocks(prefixes)
@@ -149,15 +147,18 @@ def _multiply(matrix: DataFrame, bound: Fraction) -> DataFrame:
         f"left <= right AND left_max * {below} >= right_min * {above} "
         f"AND right_max * {below} >= left_min * {above}"
     )
+    # Two blocks meet in no more columns than either has entries, so these lists are bounded.
     factors = (
-        meeting.select("left", "right")
-        .distinct()
+        meeting.groupBy("left", "right")
+        .agg(F.expr("collect_list(column) FILTER (WHERE left < right) AS common"))
         .selectExpr("*", "explode(array_distinct(array(left, right))) AS block")
     )
     products = (
         matrix.select("node", "size", "copies", "columns")
         .join(placed, "node")
         .join(factors, "block")
+        .where(f"left = right OR arrays_overlap({prefix}, common)")
+        .drop("common")
         .groupBy("left", "right")
         .applyInArrow(lambda rows: _link(rows, bound), "node long, root long, links long")
     )
