@@ -145,11 +145,14 @@ def learn_deobfuscator(docs: DataFrame) -> Deobfuscator:
 
 
 def build_lattice(span: str) -> list[Choices]:
-    """All that a span may have been before it was disguised."""
-    lattice = []
+    """All that a span may have been before it was disguised.
+
+    Where mostly signs stand between the letters, a.s i.n t.h.e.s.e w.o.r.d.s, a blank is a break.
+    """
+    lattice, blanks_break = [], 3 * span.count(" ") < sum(map(span.count, SPACERS))
     for character, run in groupby(span):
         times = len(list(run))
-        choices = _readings(character)
+        choices = [(" ", 0.0)] if character == " " and blanks_break else _readings(character)
         lattice.append(choices)
         if times == 2:
             lattice.append([*choices, ("", _DOUBLE_FOR_SINGLE)])

@@ -23,6 +23,8 @@ DISGUISES = {
     "m0r0n, l0$3r": "moron, loser",
     "w o r t h l e s s": "worthless",
     "t.r.4.s.h": "trash",
+    "o.n.r.e s.t.u.p.i.d e-r-t-i-o-n": "onre stupid ertion",
+    "s.t u-p i_d": "stupid",
     "stuuuupiiiid": "stupid",
     "disgussssting": "disgusting",
     "is a c l o w n": "is a clown",
