@@ -1,4 +1,4 @@
-"""What a call, a micro-batch or a daily report reads does not grow with the history."""
+"""What a call, a load, a micro-batch or a daily report reads does not grow with the history."""
 
 from datetime import date
 
@@ -10,6 +10,8 @@ from peerlake import Tables, Warehouse, read_tables
 from peerlake.changes.calls import replay_review_calls
 from peerlake.changes.lookups import keep_lookups
 from peerlake.changes.single import record_autograder_event, record_review_event
+from peerlake.loading.loaders import load_csv, load_with_quarantine
+from peerlake.quality import constraints
 from peerlake.reports.attendance import frequent_leavers, stayed_all_day
 from peerlake.schema import SCHEMAS
 from peerlake.sources import parts
@@ -18,7 +20,7 @@ from peerlake.streaming import reviews, triggers
 from peerlake.streaming.runner import Sink
 from peerlake.streaming.sources import stream_table
 from tests.comparing import bag_of, rows_of
-from tests.datasets import frame, march
+from tests.datasets import deliver, frame, march
 from tests.measuring import rows_read
 
 SIZES = (30_000, 300_000)
@@ -152,6 +154,34 @@ def test_a_batch_of_streamed_calls_reads_no_more_of_a_tenfold_history(spark, war
     assert large < 1.5 * small
 
 
+def test_a_small_file_that_names_old_checks_scans_no_table(
+    spark, warehouses, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(constraints, "WIDE_SPAN", 1000)
+    warehouse, checks = warehouses[-1], SIZES[-1]
+    lines = {
+        f"{20 * checks};1;p2;Failure;10:00": "loaded",
+        f"{20 * checks + 1};{checks};p3;Failure;10:00": "loaded",
+        f"{20 * checks + 2};{checks + 99};p3;Failure;10:00": "orphan",
+        f"{20 * checks + 3};1;nobody;Failure;10:00": "orphan",
+        "2;1;p2;Failure;10:00": "duplicate_key",
+    }
+    folder, results = deliver(tmp_path / "1", {"p2p": list(lines)}), []
+    read = rows_read(
+        spark, lambda: results.extend(load_with_quarantine(warehouse, folder).collect())
+    )
+    assert [row.result for row in sorted(results)] == list(lines.values())
+    assert read < checks / 3
+
+
+def test_the_result_of_a_new_file_reads_no_earlier_load(warehouse, tmp_path):
+    for name in ("ann", "bob"):
+        folder = deliver(tmp_path / name, {"peers": [f"{name};2024-03-01"]})
+        added = load_csv(warehouse, "peers", folder).added
+        assert rows_of(added.select("nickname")) == [(name,)]
+    assert len({file.split("/")[-2] for file in added.inputFiles() if "loaded_peers" in file}) == 1
+
+
 def test_the_highest_id_is_found_without_reading_rows(spark, warehouses, medium_dir):
     def last_id(tables):
         found = []
