@@ -44,7 +44,8 @@ def stream_csv_ingest(
         holders = ids.nearby(transaction[NEW_CHECKS], "id")
         # Checks that this stream has added are contested below, so they do not count as stored.
         checks = ids.nearby(stored.checks, "id").join(holders, "id", "left_anti")
-        concerned = Tables.of(peers=stored.peers, tasks=stored.tasks, checks=checks)
+        names = table_rows(staged, _CHECKS).selectExpr("peer AS nickname").distinct()
+        concerned = Tables.of(peers=stored.near("peers", names), tasks=stored.tasks, checks=checks)
         screening = Screening(concerned, staged, [_CHECKS])
         refusals = screening.against_stored().select("line_id", "reason")
         # Unpacked lines know their order of arrival. Other files are numbered batch by batch.

@@ -164,6 +164,19 @@ def test_batches_get_the_same_answers_from_the_lookup_tables(spark, warehouse, a
         assert not any("/p2p/" in file or "/checks/" in file for file in looked_up.inputFiles())
 
 
+def test_the_review_log_is_opened_only_if_an_event_waits_for_its_check(spark, warehouse, school):
+    warehouse.copy_from(school, CALL_TABLES)
+    lookups.keep_lookups(warehouse)
+    assert lookups.premature_events(warehouse.snapshot()).inputFiles() == []
+
+    early = (30, 10, "cat", "Success", 9)
+    with warehouse.transaction() as transaction:
+        transaction.append("p2p", frame(spark, SCHEMAS["p2p"], [early]))
+    assert rows_of(lookups.premature_events(warehouse.snapshot())) == [early]
+    lookups.keep_lookups(warehouse)
+    assert rows_of(lookups.premature_events(warehouse.snapshot())) == [early]
+
+
 def test_stopped_and_overlapping_runs_record_each_call_once(spark, warehouse, school, power_cut):
     log = numbered(
         [
