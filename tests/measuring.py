@@ -1,4 +1,4 @@
-"""Counting what jobs read, from the task metrics that the session keeps in memory."""
+"""Counting what jobs read and move, from the task metrics that the session keeps in memory."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,16 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that all tasks read from files while ``action`` runs. Nothing else may run."""
+    return sum(by_stage(spark, action, "inputRecords"))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all tasks write to shuffles while ``action`` runs."""
+    return sum(by_stage(spark, action, "shuffleWriteRecords"))
+
+
+def by_stage(spark: SparkSession, action: Callable[[], object], metric: str) -> list[int]:
+    """One of Spark's stage metrics, for each stage that ``action`` runs."""
     context = spark.sparkContext._jsc.sc()
 
     def stages() -> list:
@@ -17,7 +27,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     newest_first = stages()
     last_before = newest_first.next().stageId() if newest_first.hasNext() else -1
     action()
-    total, newest_first = 0, stages()
+    values, newest_first = [], stages()
     while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last_before:
-        total += stage.inputRecords()
-    return total
+        values.append(getattr(stage, metric)())
+    return values
