@@ -7,7 +7,8 @@ request has to beat, only ever tightens. So a request that nobody would take is
 A pool's members are ranked with the laxest bar first, which puts those who would take a request at
 the front. The request draws a few places among the members that it may have, from ever shorter
 fronts down to the very first, and proposes to one who would take it. Its cost is thus logarithmic,
-however large its pool is and however many members are barred to it.
+however large its pool is and however many members are barred to it. Fronts follow the number of a
+pool's open requests, and only the members within them are ranked, so rounds get cheaper as they go.
 """
 
 from itertools import count
@@ -15,14 +16,18 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlake.functions.sql import exprs
 from peerlake.operators.combine import lookup_join
 from peerlake.operators.ordered import Groups, total
 from peerlake.runtime.scratch import WorkingTable
 
 _ASKER = ["party", "pool"]
-_REQUEST = ["request", *_ASKER, "priority"]
+_REQUEST = ["priority", "request", *_ASKER]
 _HAS_ROOM = 2**63 - 1
 
+# Ranking this many members costs next to nothing, so no pool's front is cut shorter for its sake.
+CHEAP_FRONT = 2048
+
 
 def match_by_priority(
     requests: DataFrame, members: DataFrame, barred: DataFrame, capacity: int
@@ -32,55 +37,105 @@ def match_by_priority(
     ``members`` ``(pool, member)`` take up to ``capacity`` requests over all their pools, but none
     of a party to which they are ``barred`` ``(party, pool, member)``. A request gets nobody only if
     all who could take it are full with requests of the same or a lower priority number. All three
-    tables hold distinct rows and should be cheap to read again. Draws are hashes, so the result
-    does not depend on the order of rows.
+    tables hold distinct rows and should be cheap to read again, and priorities should have few
+    values, as days do. Draws are hashes, so the result does not depend on the order of rows.
     """
     if capacity < 1:
         raise ValueError("a member must have room for at least one request")
-    state, ranking = WorkingTable(requests.sparkSession), WorkingTable(requests.sparkSession)
-    nobody = F.lit(None).cast(members.schema["member"].dataType).alias("member")
-    unmatched = "count_if(member IS NULL) AS seeking"
-    seeking = state.write(requests.select(*_REQUEST, nobody), unmatched)["seeking"]
-    pools = Groups(members, ["pool"])
-    first_draws = _draws(requests, seeking, turn=0)
-    askers = Groups(first_draws.select(_ASKER).union(barred.select(_ASKER)), _ASKER)
+    roster, offers, fronts, shortlist, ranking = (
+        WorkingTable(requests.sparkSession) for _ in range(5)
+    )
+    open_requests = requests.select(_REQUEST)
+    nothing = F.array().cast(f"array<{open_requests.schema.simpleString()}>")
+    roster.write(
+        members.groupBy("member")
+        .agg(F.collect_list("pool").alias("pools"))
+        .withColumns({"held": nothing, "bar": F.lit(_HAS_ROOM)})
+    )
+    seeking, pools = open_requests.count(), Groups(members, ["pool"])
+    most_draws = _draws(open_requests.withColumn("longest", F.lit(2 * seeking + 1)), seeking, 0)
+    askers = Groups(most_draws.select(_ASKER).union(barred.select(_ASKER)), _ASKER)
 
     for turn in count():
-        held, open_requests = (state.rows.where(f"member IS {it}") for it in ("NOT NULL", "NULL"))
         if not seeking:
-            ranking.release()
-            return held.select("request", "member")
-        asked = members.join(open_requests.select("pool").distinct(), "pool", "left_semi")
-        ranking.write(_ranked(pools, asked, held, capacity, turn))
-        in_the_way = barred.join(open_requests.select(_ASKER).distinct(), _ASKER, "left_semi")
-        draws = _draws(open_requests, seeking, turn)
-        contenders = held.unionByName(_proposals(askers, draws, in_the_way, ranking.rows))
-        seeking = state.write(_most_urgent(contenders, capacity), unmatched)["seeking"]
-
-
-def _ranked(
-    pools: Groups, members: DataFrame, held: DataFrame, capacity: int, turn: int
-) -> DataFrame:
-    """``(pool, member, bar, place)``. Ties are shuffled, so that pools do not all ask the same."""
-    full = held.groupBy("member").agg(F.count("*").alias("load"), F.max("priority").alias("bar"))
-    with_bars = members.join(full.where(F.col("load") >= capacity), "member", "left").selectExpr(
-        "pool",
-        "member",
-        f"coalesce(bar, {_HAS_ROOM}L) AS bar",
-        f"-coalesce(bar, {_HAS_ROOM}L) AS strictness",
-        f"xxhash64(member, pool, {turn}) AS lot",
+            for table in (offers, fronts, shortlist, ranking):
+                table.release()
+            return roster.rows.selectExpr("explode(held.request) AS request", "member")
+        in_the_way = barred.join(open_requests.select(_ASKER), _ASKER, "left_semi")
+        fronts.write(_fronts(open_requests, in_the_way, seeking))
+        shortlist.write(_shortlisted(roster.rows, fronts.rows, turn))
+        ranking.write(_ranked(pools, shortlist.rows, turn))
+        reaching = open_requests.join(fronts.rows.select("pool", "longest"), "pool")
+        proposals = _proposals(askers, _draws(reaching, seeking, turn), in_the_way, ranking.rows)
+        offers.write(proposals)
+        roster.write(_most_urgent(roster.rows, offers.rows, capacity))
+        seeking = offers.write(_turned_down(roster.rows, offers.rows), "count(*) AS n")["n"]
+        open_requests = offers.rows
+
+
+def _fronts(requests: DataFrame, barred: DataFrame, seeking: int) -> DataFrame:
+    """Per asked pool, its ``longest`` front and the ``depth`` at which that ends for any party."""
+    skips = barred.groupBy(_ASKER).count().groupBy("pool").agg(F.max("count").alias("skips"))
+    longest = f"least(greatest(2 * count(*) + 1, {CHEAP_FRONT}), {2 * seeking + 1}) AS longest"
+    return (
+        requests.groupBy("pool")
+        .agg(*exprs(longest, "min(priority) AS most_urgent"))
+        .join(skips, "pool", "left")
+        .selectExpr("pool", "longest", "most_urgent", "longest + coalesce(skips, 0) AS depth")
     )
-    placed = pools.look_back(with_bars, ["strictness", "lot", "member"], place=total("1"))
+
+
+def _lot(turn: int) -> str:
+    """Ties are shuffled, so that pools do not all ask the same members."""
+    return f"xxhash64(member, pool, {turn})"
+
+
+def _shortlisted(roster: DataFrame, fronts: DataFrame, turn: int) -> DataFrame:
+    """``(pool, member, bar)`` for all who could be drawn and be willing, found without a sort.
+
+    A pool's ranking falls into tiers: one for each bar, and among the members with room one for
+    each doubling of their lot. Counting these shows the last tier that begins within the depth.
+    """
+    grade = f"if(bar = {_HAS_ROOM}L, floor(log2(({_lot(turn)} >> 32) + {2**31 + 1})), 0) AS grade"
+    candidates = (
+        roster.selectExpr("explode(pools) AS pool", "member", "bar")
+        .join(fronts, "pool")
+        .where("bar > most_urgent")
+        .selectExpr("*", "-bar AS strictness", grade)
+    )
+    ahead = "sum(count) OVER (PARTITION BY pool ORDER BY strictness, grade) - count AS ahead"
+    last_tiers = (
+        candidates.groupBy("pool", "depth", "strictness", "grade")
+        .count()
+        .selectExpr("*", ahead)
+        .where("ahead < depth")
+        .groupBy("pool")
+        .agg(F.expr("max((strictness, grade)) AS last_tier"))
+    )
+    return (
+        candidates.join(F.broadcast(last_tiers), "pool")
+        .where("(strictness, grade) <= last_tier")
+        .select("pool", "member", "bar")
+    )
+
+
+def _ranked(pools: Groups, members: DataFrame, turn: int) -> DataFrame:
+    """``(pool, member, bar, place)``, with the laxest bar first."""
+    members = members.selectExpr("*", "-bar AS strictness", f"{_lot(turn)} AS lot")
+    placed = pools.look_back(members, ["strictness", "lot", "member"], place=total("1"))
     return placed.select("pool", "member", "bar", "place")
 
 
 def _draws(requests: DataFrame, seeking: int, turn: int) -> DataFrame:
-    """Each request with an ``nth`` allowed member from each ``front``, of which the last is 1."""
-    fronts = [2 * seeking + 1]
-    while fronts[-1] > 1:
-        fronts.append((fronts[-1] + 2) // 3)
-    return requests.select(*_REQUEST, F.explode(F.lit(fronts)).alias("front")).selectExpr(
-        "*", f"pmod(xxhash64(request, front, {turn}), front) AS nth"
+    """Each request with an ``nth`` allowed member from each ``front``, from ``longest`` to 1."""
+    divisors = [1]
+    while divisors[-1] <= 2 * seeking:
+        divisors.append(3 * divisors[-1])
+    return (
+        requests.select("*", F.explode(F.lit(divisors)).alias("divisor"))
+        .where("divisor < 3L * longest")
+        .selectExpr(*_REQUEST, "(longest - 1L + divisor) DIV divisor AS front")
+        .selectExpr("*", f"pmod(xxhash64(request, int(front % {2**31}), {turn}), front) AS nth")
     )
 
 
@@ -104,9 +159,34 @@ def _proposals(askers: Groups, draws: DataFrame, barred: DataFrame, ranked: Data
     return willing.groupBy(_REQUEST).agg(choice)
 
 
-def _most_urgent(contenders: DataFrame, capacity: int) -> DataFrame:
-    """All contenders, with a ``member`` only where it keeps them."""
+def _most_urgent(roster: DataFrame, offers: DataFrame, capacity: int) -> DataFrame:
+    """The roster after the ``offers``, with those that each member ``heard`` and ``let_go``."""
     # Spark applies a limit on the rank before it shuffles, so a much-asked member is no hot key.
     rank = "row_number() OVER (PARTITION BY member ORDER BY priority, request) AS rank"
-    kept = contenders.selectExpr("request", "member", rank).where(F.col("rank") <= capacity)
-    return contenders.select(_REQUEST).join(kept.drop("rank"), "request", "left")
+    heard = (
+        offers.selectExpr("*", rank)
+        .where(F.col("rank") <= capacity)
+        .groupBy("member")
+        .agg(F.collect_list(F.struct(*_REQUEST)).alias("heard"))
+    )
+    line = "if(heard IS NULL, held, sort_array(concat(held, heard))) AS line"
+    return (
+        roster.select("member", "pools", "held")
+        .join(heard.hint("shuffle_hash"), "member", "left")
+        .selectExpr("*", line)
+        .selectExpr(
+            "member",
+            "pools",
+            f"filter(line, (it, n) -> n < {capacity}) AS held",
+            f"if(size(line) < {capacity}, {_HAS_ROOM}L, line[{capacity - 1}].priority) AS bar",
+            "heard.request AS heard",
+            f"filter(line, (it, n) -> n >= {capacity}) AS let_go",
+        )
+    )
+
+
+def _turned_down(roster: DataFrame, offers: DataFrame) -> DataFrame:
+    """The requests that have to ask again."""
+    heard = roster.selectExpr("explode(heard) AS request").hint("shuffle_hash")
+    unheard = offers.join(heard, "request", "left_anti").select(_REQUEST)
+    return unheard.unionByName(roster.selectExpr("inline(let_go)"))
