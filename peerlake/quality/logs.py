@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from peerlake.derived.attendance import PEER_DAY, with_previous_swipe
 from peerlake.functions.events import IS_ENTRY, IS_EXIT
 from peerlake.functions.numbers import then_by_id
-from peerlake.functions.sql import exprs
+from peerlake.functions.sql import exprs, row_hash
 from peerlake.operators.combine import lookup_join, union_all
+from peerlake.operators.membership import KeySet
+from peerlake.runtime.scratch import materialize
 from peerlake.schema import STORED_TABLES
 from peerlake.sources.tables import Tables
 
@@ -22,9 +24,13 @@ def repeated_events(tables: Tables) -> DataFrame:
 
 
 def repeats_in(log: DataFrame, name: str) -> DataFrame:
-    """The ``repeated_events`` of one log."""
+    """The ``repeated_events`` of one log. Only events that share a hash are compared in full."""
+    fields = STORED_TABLES[name].columns[1:]
+    hashed = log.selectExpr("*", f"{row_hash(fields)} AS event_hash")
+    shared = KeySet.of(hashed.groupBy("event_hash").count().where("count > 1").drop("count"))
+    suspects = materialize(shared.matching(hashed, "event_hash").select("id", *fields))
     # Inside a struct, nulls are equal to each other.
-    events = log.selectExpr("id", f"struct({', '.join(STORED_TABLES[name].columns[1:])}) AS event")
+    events = suspects.selectExpr("id", f"struct({', '.join(fields)}) AS event")
     repeated = (
         events.groupBy("event")
         .agg(*exprs("min(id) AS first_id", "count(*) AS copies"))
