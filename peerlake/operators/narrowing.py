@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from peerlake.functions.sql import exprs
+from peerlake.operators.membership import WORD_BYTES, KeySet, as_words
 
 MAX_RANGES = 64
 
+# Spark broadcasts fewer ids than this as they are. More are packed, so that they still fit.
+PACK_FROM_KEYS = 10_000
+
 # Keys fall into blocks of 1, 16, 256, ... neighbouring values.
 _SHIFTS = range(0, 64, 4)
 
@@ -27,24 +31,31 @@ class Touched:
         self._keys = rows.select(F.col(column).alias("key")).where("key IS NOT NULL")
 
     @cached_property
-    def _ranges(self) -> list[tuple]:
-        is_date = isinstance(self._keys.schema["key"].dataType, DateType)
-        number = "unix_date(key)" if is_date else "key"
+    def _are_dates(self) -> bool:
+        return isinstance(self._keys.schema["key"].dataType, DateType)
+
+    @cached_property
+    def _blocks(self) -> list[tuple]:
+        number = "unix_date(key)" if self._are_dates else "key"
         blocks = (
             self._keys.select("key", F.explode(F.lit(list(_SHIFTS))).alias("shift"))
             .groupBy("shift", F.expr(f"shiftright(bigint({number}), shift)"))
-            .agg(*exprs("min(key) AS low", "max(key) AS high"))
+            .agg(*exprs("min(key) AS low", "max(key) AS high", "count(*) AS size"))
             .orderBy(F.desc("shift"))
             .take(MAX_RANGES * len(_SHIFTS) + 1)
         )
         finest = []
         for _, level in groupby(blocks, attrgetter("shift")):
-            ranges = sorted((block.low, block.high) for block in level)
+            ranges = sorted((block.low, block.high, block.size) for block in level)
             if len(ranges) > MAX_RANGES:
                 break
             finest = ranges
         return finest
 
+    @property
+    def _ranges(self) -> list[tuple]:
+        return [(low, high) for low, high, _ in self._blocks]
+
     def nearby(self, table: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` lies in one of the ranges. The filter reaches the scan."""
         within = (F.col(column).between(low, high) for low, high in self._ranges)
@@ -52,4 +63,10 @@ class Touched:
 
     def matching(self, table: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is one of the keys."""
-        return self.nearby(table, column).join(self._keys.toDF(column), column, "left_semi")
+        nearby = self.nearby(table, column)
+        if not self._are_dates and sum(size for *_, size in self._blocks) >= PACK_FROM_KEYS:
+            words = sum(min(size, (high >> 6) - (low >> 6) + 1) for low, high, size in self._blocks)
+            packed = KeySet(as_words(self._keys), words * WORD_BYTES)
+            if packed.is_small:
+                return packed.matching(nearby, column).selectExpr(column, f"* EXCEPT ({column})")
+        return nearby.join(self._keys.toDF(column), column, "left_semi")
