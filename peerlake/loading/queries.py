@@ -71,9 +71,11 @@ def backup_and_restore(
     sep: str = defaults.BACKUP_DELIMITER,
 ) -> DataFrame:
     """Export the ten tables, restore them into an empty warehouse and compare every column."""
+    # A temporary copy is only read whole, so dealing its badge log into days would not pay.
+    is_lasting = bool(work_dir)
     work_dir = work_dir or output_folder(spark, "backup")
     tables = read_tables(spark, data_dir)
-    restored = Warehouse(spark, f"{work_dir}/restored")
+    restored = Warehouse(spark, f"{work_dir}/restored", by_day=is_lasting)
     backup.export_tables(tables, f"{work_dir}/backup", sep)
     backup.restore_tables(restored, f"{work_dir}/backup", sep)
     return backup.compare_tables(tables, restored.snapshot())
