@@ -1,6 +1,7 @@
 """The badge log by peer and day. A break is any exit other than the one that ends a day."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerlake.functions.events import IS_ENTRY, IS_EXIT
 from peerlake.functions.numbers import then_by_id
@@ -36,8 +37,19 @@ def daily_attendance(tables: Tables) -> DataFrame:
 
 
 def days_present(tables: Tables) -> DataFrame:
-    """``(peer, visit_date)`` once for each day on which a peer entered the campus."""
-    return tables.time_tracking.where(IS_ENTRY).select("peer", "visit_date").distinct()
+    """``(peer, visit_date)`` once for each day on which a peer entered the campus.
+
+    Days are gathered as bits, 64 to a row, so a task need not keep a row for each of them.
+    """
+    bits = F.expr("bit_or(shiftleft(1L, unix_date(visit_date) & 63)) AS bits")
+    days = "filter(sequence(0, 63), day -> bit_get(bits, day) = 1)"
+    return (
+        tables.time_tracking.where(IS_ENTRY)
+        .groupBy("peer", F.expr("unix_date(visit_date) & -64 AS first_day"))
+        .agg(bits)
+        .selectExpr("*", f"explode_outer({days}) AS day")
+        .selectExpr("peer", "date_from_unix_date(first_day + day) AS visit_date")
+    )
 
 
 def with_previous_swipe(tables: Tables) -> DataFrame:

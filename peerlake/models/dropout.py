@@ -58,6 +58,8 @@ def _snapshots(tables: Tables, as_of: date) -> DataFrame:
     ages = ", ".join(map(str, [0, *_TRAINING_AGES]))
     return (
         visit_days.unionByName(check_days, allowMissingColumns=True)
+        # A peer has at most two rows a day. Gathered first, their snapshots arise in one task only.
+        .repartition("peer")
         .withColumn("days_ago", F.datediff(F.lit(as_of), "day"))
         .selectExpr("*", f"explode(array({ages})) AS snapshot_age")
         .selectExpr("*", "days_ago - snapshot_age AS age")
