@@ -12,6 +12,7 @@ from peerlake.functions.sql import one_row
 from peerlake.operators.combine import lookup_join
 from peerlake.runtime.concurrent import run_concurrently
 from peerlake.runtime.files import Folder
+from peerlake.runtime.scratch import write_measured
 from peerlake.schema import STORED_TABLES, TableSpec
 from peerlake.sources.csv_export import current_export, new_export
 from peerlake.sources.tables import Tables
@@ -48,12 +49,12 @@ def pseudonymise_tables(
             rows = rows.hint("rebalance", "nickname").sortWithinPartitions("nickname")
         else:
             rows = tables[spec.name].select(spec.columns).withColumns(masks)
-        rows.write.parquet(f"{releases.path}/{draft}/{spec.name}.parquet")
+        write_measured(rows, f"{releases.path}/{draft}/{spec.name}.parquet")
         if copy[spec.name].count() != tables[spec.name].count():
             raise RuntimeError(f"the copy of {spec.name} has another number of rows")
 
     run_concurrently(spark, [partial(write, spec) for spec in STORED_TABLES.values()])
-    if not mentions(copy).distinct().join(mentions(tables).distinct(), "nickname").isEmpty():
+    if _share_a_name(copy, tables):
         raise RuntimeError("the copy holds an original name")
     with new_export(spark, output) as folder:
         releases.rename(draft, folder.rpartition("/")[2])
@@ -94,6 +95,16 @@ def _open(spark: SparkSession, folder: str) -> Tables:
     return Tables(open_table)
 
 
+def _share_a_name(copy: Tables, tables: Tables) -> bool:
+    """Hashes are far shorter than pseudonyms, so names are compared only if two hashes meet."""
+
+    def meet(value: str) -> bool:
+        new, old = (mentions(it).selectExpr(f"{value} AS name").distinct() for it in (copy, tables))
+        return not new.join(old, "name").isEmpty()
+
+    return meet("xxhash64(nickname)") and meet("nickname")
+
+
 def _coarsened(peers: DataFrame, min_group: int) -> DataFrame:
     """``(nickname, born)``. The window runs over one row per month, not over peers."""
     by_month = peers.selectExpr("nickname", "date_format(birthday, 'yyyy-MM') AS month")
