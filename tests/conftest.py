@@ -114,3 +114,13 @@ def power_cut(monkeypatch):
             yield
 
     return block
+
+
+@pytest.fixture
+def large_table_plans(spark):
+    """Plan joins as for tables that are too large for Spark to broadcast by itself."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
