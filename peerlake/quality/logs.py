@@ -1,5 +1,10 @@
 """Finding the single log rows behind a breach of the model, so that they can be corrected."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from peerlake.derived.attendance import PEER_DAY, with_previous_swipe
@@ -14,6 +19,12 @@ from peerlake.sources.tables import Tables
 
 LOGS = ("p2p", "autograder", "xp", "time_tracking")
 
+# Hashes are compared in buckets of about this many. One event in 8,000 then shares one by chance.
+BUCKET_EVENTS = 1 << 19
+
+# A task packs this many Arrow batches of hashes at a time.
+_BATCHES_PER_PACK = 200
+
 
 def repeated_events(tables: Tables) -> DataFrame:
     """``(table_name, row_id, first_id)`` for each log row that repeats one with a lower id.
@@ -26,8 +37,9 @@ def repeated_events(tables: Tables) -> DataFrame:
 def repeats_in(log: DataFrame, name: str) -> DataFrame:
     """The ``repeated_events`` of one log. Only events that share a hash are compared in full."""
     fields = STORED_TABLES[name].columns[1:]
-    hashed = log.selectExpr("*", f"{row_hash(fields)} AS event_hash")
-    shared = KeySet.of(hashed.groupBy("event_hash").count().where("count > 1").drop("count"))
+    buckets = log.count() // BUCKET_EVENTS + 1
+    hashed = log.selectExpr("*", f"pmod({row_hash(fields)}, {buckets << 32}L) AS event_hash")
+    shared = KeySet.of(_shared_hashes(hashed.select("event_hash")))
     suspects = materialize(shared.matching(hashed, "event_hash").select("id", *fields))
     # Inside a struct, nulls are equal to each other.
     events = suspects.selectExpr("id", f"struct({', '.join(fields)}) AS event")
@@ -43,6 +55,32 @@ def repeats_in(log: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _shared_hashes(hashes: DataFrame) -> DataFrame:
+    """The hashes that occur more than once.
+
+    The upper half of a hash names its bucket, so only the four bytes of the lower are shuffled. A
+    pack holds a hash at most twice, however often its event is repeated.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (batch.column(0).to_numpy() for batch in batches if batch.num_rows)
+        while some := list(islice(columns, _BATCHES_PER_PACK)):
+            values, counts = np.unique(np.concatenate(some), return_counts=True)
+            values = np.repeat(values, np.minimum(counts, 2))
+            buckets, starts = np.unique(values >> 32, return_index=True)
+            halves = [part.tobytes() for part in np.split(values.astype("<u4"), starts[1:])]
+            yield pa.record_batch({"bucket": buckets, "halves": pa.array(halves, pa.binary())})
+
+    def compare(packs: pa.Table) -> pa.Table:
+        halves = np.frombuffer(b"".join(packs["halves"].to_pylist()), "<u4")
+        values, counts = np.unique(halves, return_counts=True)
+        upper = packs["bucket"][0].as_py() << 32
+        return pa.table({"event_hash": upper | values[counts > 1].astype(np.int64)})
+
+    packed = hashes.mapInArrow(pack, "bucket bigint, halves binary")
+    return packed.groupBy("bucket").applyInArrow(compare, "event_hash bigint")
+
+
 def unpaired_swipes(tables: Tables) -> DataFrame:
     """The swipes that belong to no visit, each with what is ``missing``: its entry or its exit."""
     swipes = with_previous_swipe(tables)
