@@ -55,11 +55,15 @@ def bucket_of(key_hash: str, buckets: int) -> str:
 
 @dataclass(frozen=True)
 class Shape:
-    """A table's column types, and the date column or the key that arranges its files."""
+    """A table's column types, and the date column or the key that arranges its files.
+
+    Without such a key, rows are sorted by their first column if ``by_id``, or else left in order.
+    """
 
     columns: dict[str, str]
     by_day: str | None = None
     by_hash: Sequence[str] = ()
+    by_id: bool = True
 
     @property
     def key_hash(self) -> str:
@@ -145,8 +149,9 @@ class Shape:
     def _write(
         self, rows: DataFrame, path: str, partition: str | None, measures: Sequence[str] = ()
     ) -> dict:
-        """Each file is in order of the hash or the first column, so that ranges of it prune."""
+        """A file in order of the hash or the first column lets ranges of that prune."""
         partition_by = [partition] if partition else []
+        order = ["_hash"] if self.by_hash else self._names[:1] if self.by_id else []
         if partition:
             # Rebalancing gathers a small partition in one file and splits a large one.
             rows = rows.hint("rebalance", partition)
@@ -158,7 +163,7 @@ class Shape:
             path,
             *measures,
             partition_by=partition_by,
-            sort_by=[*partition_by, "_hash" if self.by_hash else self._names[0]],
+            sort_by=[*partition_by, *order],
             options={"parquet.page.row.count.limit": PAGE_ROWS} if self.by_hash else {},
         )
 

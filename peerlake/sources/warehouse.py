@@ -380,22 +380,31 @@ class Transaction(Snapshot):
 class Warehouse:
     """The tables under one folder, which need not exist yet.
 
-    A new warehouse keeps its badge log partitioned by day, unless ``by_day`` is off.
+    A new warehouse keeps its badge log partitioned by day, unless ``by_day`` is off, and sorts the
+    files of its stored tables by id, unless ``by_id`` is off.
     """
 
-    def __init__(self, spark: SparkSession, root: str, known_version: int = 0, by_day: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        known_version: int = 0,
+        by_day: bool = True,
+        by_id: bool = True,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._folder = Folder(spark, self.root)
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._known_version = known_version
         self._by_day = by_day
+        self._by_id = by_id
 
     def _first_manifest(self) -> dict:
         tables = {}
         for name, spec in STORED_TABLES.items():
             columns = {column.name: column.spark_type for column in spec.fields}
-            shape = Shape(columns, spec.by_day if self._by_day else None, spec.by_hash)
+            shape = Shape(columns, spec.by_day if self._by_day else None, spec.by_hash, self._by_id)
             tables[name] = asdict(_Layout(shape))
         return {"version": 0, "marks": {}, "tables": tables}
 
@@ -472,6 +481,8 @@ def _manifest_name(version: int) -> str:
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """The warehouse under ``root``, or a new one in the cluster's shared folder.
 
-    That one serves a single job, for which dealing the badge log into days would not pay.
+    That one serves a single job, for which neither dealing the badge log into days nor sorting
+    every table would pay.
     """
-    return Warehouse(spark, root or output_folder(spark, "warehouse"), by_day=bool(root))
+    folder, lasts = root or output_folder(spark, "warehouse"), bool(root)
+    return Warehouse(spark, folder, by_day=lasts, by_id=lasts)
